@@ -1,0 +1,28 @@
+"""Every query whose result SQL can state is compared with DuckDB's answer."""
+
+from importlib import import_module
+
+import pytest
+
+from tests.compare import assert_matches_sql
+
+TOPICS = ("workbooks", "sheets", "records", "storage", "production", "audit")
+# These return doubles that are read or rounded rather than computed, so every bit counts.
+EXACT = {"oil_report", "gas_report", "reports_by_spec", "parse_record_values", "valid_records"}
+
+
+def queries_with_sql():
+    for topic in TOPICS:
+        queries = vars(import_module(f"reportflow.queries.{topic}"))
+        for name, sql in vars(import_module(f"reportflow.queries.{topic}_sql")).items():
+            if name.isupper() and name.lower() in queries:
+                yield pytest.param(queries[name.lower()], sql, id=name.lower())
+
+
+def tolerance(query):
+    return 0 if query.__name__ in EXACT else 1e-9
+
+
+@pytest.mark.parametrize("query, sql", list(queries_with_sql()))
+def test_on_the_sample_tables(spark, data_dir, query, sql):
+    assert assert_matches_sql(query(spark, data_dir), data_dir, sql, tolerance(query)) > 0
