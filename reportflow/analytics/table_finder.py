@@ -19,7 +19,7 @@ from reportflow.functions.dates import is_plausible_year
 from reportflow.functions.text import clean_label, strip
 from reportflow.operators.joins import attach
 from reportflow.operators.ordering import highest, running
-from reportflow.operators.reshape import DATA_OFFSET, HEADER_OFFSET, block_of, locate_tables
+from reportflow.operators.reshape import DATA_OFFSET, HEADER_OFFSET, TASK_ROWS, locate_tables
 from reportflow.session import materialize
 from reportflow.specs import PRODUCTION_SPECS, ReportSpec
 
@@ -83,7 +83,7 @@ def _describe_rows(sheets: DataFrame, rows: DataFrame, specs: Sequence[ReportSpe
     described = rows.withColumn("numbers", F.array_compact(F.transform(cells, cell_number))).select(
         "doc_id",
         "row_idx",
-        block_of(F.col("row_idx")).alias("slice"),
+        F.floor(F.col("row_idx") / TASK_ROWS).alias("slice"),
         row_label(cells).alias("raw_label"),
         F.size(numbers).alias("number_count"),
         F.when(may_be_header, F.size(year_columns(cells))).otherwise(0).alias("year_count"),

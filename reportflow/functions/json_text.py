@@ -1,4 +1,10 @@
-"""Records as JSON text, and strict reading of such text."""
+"""Records as JSON text, and strict reading of such text.
+
+Spark's reader is lenient in two ways that matter here: it ignores whatever follows the first
+value, and it turns any value into a string if asked for one. Both are met by marking the start of
+every string in the text. Values without the mark were no strings, and a key without the mark, put
+behind the text as a seal, is one that the text itself cannot supply.
+"""
 
 from collections.abc import Sequence
 
@@ -12,7 +18,8 @@ _READER_OPTIONS = {
     "allowNonNumericNumbers": "true",
     "columnNameOfCorruptRecord": "damage",
 }
-_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+_MARK = "_"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 # Spark's reader also takes these bare words for numbers; no JSON writer produces them.
 _ODD_INFINITY = r"INF|\+Infinity"
 
@@ -23,34 +30,33 @@ def to_json_object(columns: Sequence[str]) -> Column:
 
 
 def from_json_object(text: Column, keys: Sequence[str]) -> Column:
-    """A struct with the variant value of each key; null unless ``text`` is one complete object.
+    """The values of ``keys``, for ``json_string`` and ``json_number`` to pick from.
 
-    ``NaN``, ``Infinity`` and ``-Infinity`` are allowed as values. Spark's reader ignores whatever
-    follows the first value, so the text is read as the first element of an array whose second
-    element is a seal. Only a complete object with nothing behind it leaves the seal in its place.
+    Null unless ``text`` is one complete object. ``NaN`` and infinities are allowed as values.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    members = ", ".join(f"`{key}`: variant" for key in keys)
-    schema = f"items array<struct<{members}, _seal: string>>, damage string"
-    has_odd_infinity = (text.contains("INF") | text.contains("+Inf")) & F.regexp_replace(
-        text, _STRING_LITERAL, ""
-    ).rlike(_ODD_INFINITY)
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    sealed = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":true}]}'))
+    members = ", ".join(f"`{_MARK}{key}`: string" for key in keys)
+    schema = f"items array<struct<{members}, seal: boolean>>, damage string"
+    may_be_odd = text.contains("INF") | text.contains("+Inf")
+    is_odd = F.when(may_be_odd, F.regexp_replace(text, _STRING, "").rlike(_ODD_INFINITY))
 
     def unseal(parsed: Column) -> Column:
-        is_sealed = F.get(parsed["items"], 1)["_seal"] == seal.cast("string")
-        is_whole = parsed["damage"].isNull() & is_sealed & ~has_odd_infinity
-        return F.when(is_whole, F.get(parsed["items"], 0))
+        is_whole = parsed["damage"].isNull() & F.get(parsed["items"], 1)["seal"]
+        return F.when(is_whole & ~is_odd.otherwise(False), F.get(parsed["items"], 0))
 
     # Passing through a one-element array has the text parsed once, however often it is used.
     return F.transform(F.array(F.from_json(sealed, schema, _READER_OPTIONS)), unseal)[0]
 
 
-def json_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string; else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def json_string(values: Column, key: str) -> Column:
+    """The value of ``key`` if it is a JSON string; else null."""
+    value = values[_MARK + key]
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
-def json_number(value: Column) -> Column:
-    """A variant's number, or its string read as one; else null."""
-    return parse_number(value.try_cast("string"))
+def json_number(values: Column, key: str) -> Column:
+    """The value of ``key`` if it is a number, or its string read as one; else null."""
+    # The reader may hand back a bare infinity in quotes.
+    bare = F.btrim(values[_MARK + key], F.lit('"'))
+    return parse_number(F.coalesce(json_string(values, key), bare))

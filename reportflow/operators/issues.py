@@ -53,9 +53,9 @@ def recover_records(issues: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "is_parsed": record.isNotNull(),
-                **{name: json_string(record[name]) for name in RECORD_KEY},
-                "volume_m3": json_number(record["volume_m3"]),
-                "validation_errors": json_string(record["validation_errors"]),
+                **{name: json_string(record, name) for name in RECORD_KEY},
+                "volume_m3": json_number(record, "volume_m3"),
+                "validation_errors": json_string(record, "validation_errors"),
             }
         )
         .drop("_record")

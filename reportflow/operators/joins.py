@@ -3,9 +3,11 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reportflow.session import materialize
+
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, which has one row per key, to ``rows``. Null keys match each other.
@@ -20,6 +22,21 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], bounded: bool
+) -> DataFrame:
+    """Add to each row the ``aggregates`` of its group.
+
+    Groups that are known to be ``bounded`` in size get a window, which needs no second pass.
+    """
+    if bounded:
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+    rows = materialize(rows)
+    facts = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return attach(rows, facts, keys)
+
+
 def labelled_union(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """Like frames as one, with each part's name in the new first ``column``."""
     labelled = (rows.select(F.lit(name).alias(column), "*") for name, rows in parts.items())

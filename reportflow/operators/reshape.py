@@ -7,10 +7,15 @@ A report table looks like this, anywhere in its sheet::
     thousand m3 a day                       the unit row is ignored
     Light           1.5     2.0             data rows, up to ...
     Number of wells placed on production    ... the stop row, or the sheet's end
+
+The rows of ordinary sheets are shuffled once, by sheet, and everything else happens where they
+land. Sheets that a check finds too long for one task go through the same steps spread out, with
+aggregates and joins in the place of windows.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +24,8 @@ from reportflow.functions.cells import cell_number, row_label, row_text, year_co
 from reportflow.functions.dates import year_start
 from reportflow.functions.numbers import nan_to_null, round_binary
 from reportflow.functions.text import alias_label, clean_label, strip
-from reportflow.operators.joins import attach
+from reportflow.operators.joins import with_group_values
+from reportflow.operators.ordering import running, total
 from reportflow.schemas import NAME_LENGTH, VOLUME
 from reportflow.session import materialize
 from reportflow.specs import PRODUCTION_SPECS, REPORT_OPERATOR, ReportSpec
@@ -27,89 +33,86 @@ from reportflow.specs import PRODUCTION_SPECS, REPORT_OPERATOR, ReportSpec
 # How far below the title the header and the first data row lie.
 HEADER_OFFSET, DATA_OFFSET = 1, 3
 
-# Sheets are shuffled in blocks of this many rows, so that a giant one spreads over many tasks.
-BLOCK_ROWS = 8_192
+# The most rows of one sheet that a task is given.
+TASK_ROWS = 16_384
 
 _TABLE = ("doc_id", "spec_no")
 _CONTENT = ("field_name", "production_year", "volume_m3")
+_PLACE = ("row_idx", "col_idx")
 
 
 def locate_tables(
-    sheets: DataFrame, rows: DataFrame, specs: Sequence[ReportSpec] = PRODUCTION_SPECS
+    sheets: DataFrame,
+    rows: DataFrame,
+    specs: Sequence[ReportSpec] = PRODUCTION_SPECS,
+    task_rows: int | None = TASK_ROWS,
 ) -> "ReportTables":
     """Look for every spec's table in every sheet of the spec's source.
 
     ``sheets`` has one ``doc_id`` and ``source_name`` per sheet. ``rows`` has one ``doc_id``,
-    ``row_idx`` and ``cells`` per sheet row, in any order; blank rows may be absent.
+    ``row_idx`` and ``cells`` per sheet row, in any order; blank rows may be absent. Parquet answers
+    the check for long sheets from its footers. ``task_rows=None`` skips it, for sheets that are
+    known to fit a task.
     """
-    specs = tuple(specs)
-    blocks = rows.select("doc_id", block_of(F.col("row_idx")).alias("block"), "row_idx", "cells")
-    offset = F.col("row_idx").cast("long") - F.col("title_row")
-    label = F.lower(strip(row_label(F.col("cells"))))
-    prefix = _setting(specs, lambda spec: F.lit(spec.stop_prefix), "string")
-    is_stop = (offset >= DATA_OFFSET) & label.startswith(prefix)
-    header = F.when(offset == HEADER_OFFSET, year_columns(F.col("cells")))
-    layouts = (
-        _per_block(_find_titles(sheets, rows, specs))
-        .hint("shuffle_hash")
-        .join(blocks, ["doc_id", "block"], "left")
-        .where(F.col("title_row").isNull() | offset.between(0, HEADER_OFFSET) | is_stop)
-        .select(
-            *_TABLE,
-            "title_row",
-            "last_row",
-            F.when(is_stop, F.col("row_idx")).alias("stop_row"),
-            header.alias("years"),
-        )
-        .groupBy(*_TABLE)
-        .agg(*(F.min(name).alias(name) for name in ("title_row", "stop_row", "last_row", "years")))
-        .withColumn("last_row", F.coalesce(F.col("stop_row") - 1, "last_row"))
+    sources = F.lit([spec.source_name for spec in specs]).cast("array<string>")
+    wanted = (
+        sheets.select("doc_id", "source_name", F.posexplode(sources).alias("spec_no", "wanted"))
+        .where("source_name = wanted")
+        .select(*_TABLE)
     )
-    return ReportTables(specs, layouts, blocks)
+    is_far = None if task_rows is None else ~F.col("row_idx").between(0, task_rows - 1)
+    if is_far is None or rows.where(is_far).isEmpty():
+        return ReportTables(specs, wanted, [_Sheets(specs, rows.join(wanted, "doc_id"))])
+    long_ids = materialize(rows.where(is_far).select("doc_id").distinct())
+    short = rows.where(~is_far).join(wanted.join(long_ids, "doc_id", "left_anti"), "doc_id")
+    long = (
+        rows.join(wanted.join(long_ids, "doc_id", "left_semi"), "doc_id")
+        .withColumn("slice", F.floor(F.col("row_idx") / task_rows))
+        .repartition(*_TABLE, "slice")
+    )
+    return ReportTables(specs, wanted, [_Sheets(specs, short), _Sheets(specs, long, is_short=False)])
 
 
 @dataclass(frozen=True)
 class ReportTables:
-    """The tables that ``locate_tables`` found, and every view of their content.
+    """Every view of the tables that ``locate_tables`` found.
 
-    ``layouts`` has one row per sheet and spec, with the table's bounds and year columns.
+    Each view starts with the columns ``spec_name``, ``source_name`` and ``doc_id``.
     """
 
-    specs: tuple[ReportSpec, ...]
-    layouts: DataFrame
-    blocks: DataFrame
+    specs: Sequence[ReportSpec]
+    _wanted: DataFrame
+    _parts: Sequence["_Sheets"]
 
-    def materialized(self) -> "ReportTables":
-        """The same tables with the search done once, for jobs that read several views."""
-        return replace(self, layouts=materialize(self.layouts))
+    def status(self) -> DataFrame:
+        """Each table's ``title_row`` and ``stop_row``, and ``ok`` or the first thing it lacks."""
+        status = (
+            F.when(F.col("title_row").isNull(), "no_title")
+            .when(~F.col("has_years"), "no_years")
+            .when(~F.col("has_numbers"), "no_records")
+            .otherwise("ok")
+        )
+        found = self._wanted.join(self._union(_Sheets.outlines), list(_TABLE), "left")
+        return self._named(found, "title_row", "stop_row", status.alias("status"))
 
     def year_columns(self) -> DataFrame:
         """Which column of each table holds which year."""
-        return self._named(self.layouts, F.inline("years"))
+        return self._named(self._union(_Sheets.year_columns), "col_idx", "production_year")
 
     def labels(self) -> DataFrame:
         """The labelled data rows, with the label as written and as cleaned."""
-        labelled = self._data_rows(_per_block(self.layouts))
-        return self._named(labelled, "row_idx", "raw_label", "field_name")
+        return self._named(self._union(_Sheets.data_rows), "row_idx", "raw_label", "field_name")
 
-    def records(self, keep_negative: bool = False) -> DataFrame:
+    def records(self) -> DataFrame:
         """One record per category and year, in cubic metres per day.
 
         ``row_id`` counts a table's numbers from 0, by row and then column. It is given before
         negative volumes and exact repeats are dropped, so it points at the cell whatever else the
         table holds. Conflicting volumes stay; they are for validation to reject.
         """
-        numbered = self._numbered_volumes()
-        if not keep_negative:
-            numbered = numbered.where(F.col("volume_m3") >= 0)
-        return self._named(
-            numbered.groupBy(*_TABLE, *_CONTENT).agg(F.min("row_id").alias("row_id")),
-            "row_id",
-            "field_name",
-            F.lit(REPORT_OPERATOR).alias("operator"),
-            year_start(F.col("production_year")).alias("production_date"),
-            "volume_m3",
-        )
+        operator = F.lit(REPORT_OPERATOR).alias("operator")
+        columns = ("row_id", "field_name", operator, _production_date(), "volume_m3")
+        return self._named(self._union(_Sheets.records), *columns)
 
     def figures(self) -> DataFrame:
         """The records that would pass validation and fit a stored table, with exact volumes.
@@ -117,161 +120,125 @@ class ReportTables:
         A conflict of volumes is the only rule that a reshaped record can break, so one aggregate
         gives what numbering, validating and conforming the records would.
         """
-        lowest, highest = F.min("volume_m3"), F.max("volume_m3")
-        agreed = (
-            self._volumes(_per_block(self.layouts))
-            .where((F.col("volume_m3") >= 0) & (F.length("field_name") <= NAME_LENGTH))
-            .groupBy(*_TABLE, "field_name", "production_year")
-            .agg(F.when(lowest == highest, lowest.try_cast(VOLUME)).alias("volume_m3"))
-            .where(F.col("volume_m3").isNotNull())
-        )
-        production_date = year_start(F.col("production_year")).alias("production_date")
-        return self._named(agreed, "field_name", production_date, "volume_m3")
+        figures = self._union(_Sheets.figures)
+        return self._named(figures, "field_name", _production_date(), "volume_m3")
 
-    def status(self, numbers: DataFrame | None = None) -> DataFrame:
-        """Each table's bounds, and ``ok`` or the first thing that it lacks.
+    def dropped_cells(self) -> DataFrame:
+        """Every cell of a labelled row and a year column that ends as no record, and why."""
+        columns = (*_PLACE, "field_name", "production_year", "cell_text", "reason")
+        return self._named(self._union(_Sheets.dropped_cells), *columns)
 
-        A job that already holds ``records(keep_negative=True)`` can pass them as ``numbers``.
-        """
-        if numbers is None:
-            numbers = self._named(self._volumes(_per_block(self.layouts)))
-        filled = numbers.select("doc_id", "spec_name", F.lit(True).alias("is_filled")).distinct()
-        status = (
-            F.when(F.col("title_row").isNull(), "no_title")
-            .when(F.get("years", 0).isNull(), "no_years")
-            .when(F.col("is_filled").isNull(), "no_records")
-            .otherwise("ok")
+    def _union(self, view: Callable[["_Sheets"], DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, (view(part).drop("slice") for part in self._parts))
+
+    def _named(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
+        spec_name = _setting([spec.spec_name for spec in self.specs]).alias("spec_name")
+        source_name = _setting([spec.source_name for spec in self.specs]).alias("source_name")
+        return rows.select(spec_name, source_name, "doc_id", *columns)
+
+
+class _Sheets:
+    """The rows of some sheets from their title on, each with the layout of its table.
+
+    Sheets that are not short come with a ``slice`` column.
+    """
+
+    def __init__(self, specs: Sequence[ReportSpec], rows: DataFrame, is_short: bool = True):
+        self._specs, self._is_short = specs, is_short
+        cells, row_idx, offset = F.col("cells"), F.col("row_idx"), F.col("offset")
+        is_title = row_text(cells).contains(_setting([spec.title_marker for spec in specs]))
+        titled = self._per_table(rows, title_row=F.min(F.when(is_title, row_idx)))
+
+        aliases = _setting([_as_map(spec.aliases) for spec in specs], "map<string, string>")
+        labelled = titled.where("row_idx >= title_row").select(
+            "*",
+            F.expr("bigint(row_idx) - title_row AS offset"),
+            row_label(cells).alias("raw_label"),
+        )
+        prefix = _setting([spec.stop_prefix for spec in specs])
+        is_stop = (offset >= DATA_OFFSET) & F.lower(strip(F.col("raw_label"))).startswith(prefix)
+        self._rows = self._per_table(
+            labelled,
+            stop_row=F.min(F.when(is_stop, row_idx)),
+            years=F.min(F.when(offset == HEADER_OFFSET, year_columns(cells))),
+        ).withColumn("field_name", F.upper(alias_label(clean_label(F.col("raw_label")), aliases)))
+
+    def outlines(self) -> DataFrame:
+        has_number = F.exists("years", lambda year: self._product(year["col_idx"]).isNotNull())
+        return self._rows.groupBy(*_TABLE, "title_row", "stop_row").agg(
+            (F.count(F.get("years", 0)) > 0).alias("has_years"),
+            (F.count_if(_is_data_row() & has_number) > 0).alias("has_numbers"),
         )
+
+    def year_columns(self) -> DataFrame:
+        return self._rows.where("offset = 0").select(*_TABLE, F.inline("years"))
+
+    def data_rows(self) -> DataFrame:
+        return self._rows.where(_is_data_row())
+
+    def records(self) -> DataFrame:
+        numbers = self._cells().where("product IS NOT NULL")
+        if self._is_short:
+            position = F.row_number().over(Window.partitionBy(*_TABLE).orderBy(*_PLACE))
+            numbered = numbers.withColumn("row_id", position.cast("long") - 1)
+        else:
+            numbered = running(numbers, _TABLE, _PLACE, before={"row_id": total(F.lit(1))})
+        kept = numbered.where("volume_m3 >= 0").groupBy(*_TABLE, *_CONTENT)
+        return kept.agg(F.min("row_id").alias("row_id"))
+
+    def figures(self) -> DataFrame:
+        kept = F.when(F.col("volume_m3") >= 0, F.col("volume_m3"))
+        agreed = F.when(F.min(kept) == F.max(kept), F.min(kept).try_cast(VOLUME))
         return (
-            self._named(self.layouts, "title_row", "stop_row", "years")
-            .join(filled, ["doc_id", "spec_name"], "left")
-            .withColumn("status", status)
-            .drop("years", "is_filled")
+            self._cells()
+            .groupBy(*_TABLE, "field_name", "production_year")
+            .agg(F.when(F.length("field_name") <= NAME_LENGTH, agreed).alias("volume_m3"))
+            .where("volume_m3 IS NOT NULL")
         )
 
     def dropped_cells(self) -> DataFrame:
-        """Every cell of a labelled row and a year column that ends as no record, and why."""
-        cell, volume, place = F.col("cell"), F.col("volume_m3"), F.struct("row_idx", "col_idx")
-        cells = self._cells(_per_block(self.layouts))
-        repeated = (
-            cells.where(volume >= 0)
-            .groupBy(*_TABLE, *_CONTENT)
-            .agg(F.min(place).alias("first_place"), F.count("*").alias("copies"))
-            .where(F.col("copies") > 1)
-        )
+        volume, place = F.col("volume_m3"), F.struct(*_PLACE)
+        cell = F.get("cells", "col_idx")
+        cells = self._cells().withColumns({"cell_text": cell["text"], "cell_num": cell["num"]})
         reason = (
-            F.when(cell["text"].isNull() & cell["num"].isNull(), "empty")
+            F.when(F.col("cell_text").isNull() & F.col("cell_num").isNull(), "empty")
             .when(volume.isNull(), "not_numeric")
             .when(volume < 0, "negative")
             .when(place > F.col("first_place"), "repeat")
         )
-        return self._named(
-            attach(cells, repeated, [*_TABLE, *_CONTENT]),
-            "row_idx",
-            "col_idx",
-            "field_name",
-            "production_year",
-            cell["text"].alias("cell_text"),
-            reason.alias("reason"),
-        ).where(F.col("reason").isNotNull())
-
-    def _data_rows(self, parts: DataFrame) -> DataFrame:
-        """The labelled data rows in the given blocks of the tables."""
-        aliases = _setting(self.specs, _alias_map, "map<string, string>")
-        first_row = F.col("title_row").cast("long") + DATA_OFFSET
-        category = F.upper(alias_label(clean_label(F.col("raw_label")), aliases))
-        return (
-            self.blocks.join(parts.hint("shuffle_hash"), ["doc_id", "block"])
-            .where(F.col("row_idx").between(first_row, F.col("last_row")))
-            .withColumn("raw_label", row_label(F.col("cells")))
-            .withColumn("field_name", category)
-            .where(F.col("field_name") != "")
-        )
+        compared = self._per_table(cells.drop("cells", "years"), *_CONTENT, first_place=F.min(place))
+        return compared.withColumn("reason", reason).where("reason IS NOT NULL")
 
-    def _cells(self, parts: DataFrame) -> DataFrame:
-        """One row per data row and year column, with the cell and its volume, if it has one."""
-        factor = _setting(self.specs, lambda spec: F.lit(spec.unit_factor), "double")
+    def _cells(self) -> DataFrame:
+        """One row per data row and year column, with its volume if the cell holds a number."""
         return (
-            self._data_rows(parts)
+            self.data_rows()
             .select("*", F.inline("years"))
-            .withColumn("cell", F.get("cells", "col_idx"))
-            .withColumn("volume_m3", nan_to_null(cell_number(F.col("cell")) * factor))
-            .withColumn("volume_m3", round_binary(F.col("volume_m3"), 2))
+            .withColumn("product", self._product(F.col("col_idx")))
+            .withColumn("volume_m3", round_binary(F.col("product"), 2))
         )
 
-    def _volumes(self, parts: DataFrame) -> DataFrame:
-        return self._cells(parts).where(F.col("volume_m3").isNotNull())
-
-    def _numbered_volumes(self) -> DataFrame:
-        """Number the volumes in each block, going on from the table's earlier blocks.
+    def _product(self, col_idx: Column) -> Column:
+        factor = _setting([spec.unit_factor for spec in self._specs], "double")
+        return nan_to_null(cell_number(F.get("cells", col_idx)) * factor)
 
-        Only the rare table that spans several blocks has to be counted beforehand.
-        """
-        spans_blocks = block_of(F.col("title_row")) < block_of(F.col("last_row"))
-        earlier_blocks = (
-            Window.partitionBy(*_TABLE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        )
-        starts = (
-            self._volumes(_per_block(self.layouts.where(spans_blocks)))
-            .groupBy(*_TABLE, "block")
-            .count()
-            .select(*_TABLE, "block", F.sum("count").over(earlier_blocks).alias("first_id"))
-        )
-        parts = _per_block(self.layouts).join(starts, [*_TABLE, "block"], "left")
-        in_block = Window.partitionBy(*_TABLE, "block").orderBy("row_idx", "col_idx")
-        row_id = F.coalesce("first_id", F.lit(0)) + F.row_number().over(in_block) - 1
-        return self._volumes(parts).withColumn("row_id", row_id)
-
-    def _named(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
-        """``columns``, behind the names of the spec, source and sheet that they belong to."""
-        spec_name = _setting(self.specs, lambda spec: F.lit(spec.spec_name), "string")
-        source_name = _setting(self.specs, lambda spec: F.lit(spec.source_name), "string")
-        return rows.select(
-            spec_name.alias("spec_name"), source_name.alias("source_name"), "doc_id", *columns
-        )
-
-
-def _find_titles(sheets: DataFrame, rows: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
-    """The title row and the last row for each sheet and spec.
-
-    All markers are tried on all rows, which spares a shuffle of the rows to learn their source.
-    """
-    first_hits = (
-        F.min(F.when(F.col("text").contains(spec.title_marker), F.col("row_idx"))) for spec in specs
-    )
-    found = (
-        rows.withColumn("text", row_text(F.col("cells")))
-        .groupBy("doc_id")
-        .agg(
-            F.array(*first_hits).cast("array<int>").alias("title_rows"),
-            F.max("row_idx").alias("last_row"),
-        )
-    )
-    sources = F.lit([spec.source_name for spec in specs]).cast("array<string>")
-    return (
-        sheets.select("doc_id", "source_name", F.posexplode(sources).alias("spec_no", "wanted"))
-        .where(F.col("source_name") == F.col("wanted"))
-        .join(found, "doc_id", "left")
-        .select(*_TABLE, F.get("title_rows", "spec_no").alias("title_row"), "last_row")
-    )
+    def _per_table(self, rows: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
+        return with_group_values(rows, [*_TABLE, *keys], aggregates, bounded=self._is_short)
 
 
-def _per_block(tables: DataFrame) -> DataFrame:
-    """One row per table and block that it reaches into; a null block if it has no title."""
-    spanned = F.sequence(block_of(F.col("title_row")), block_of(F.col("last_row")))
-    return tables.withColumn("block", F.explode_outer(spanned))
+def _is_data_row() -> Column:
+    in_section = f"offset >= {DATA_OFFSET} AND (stop_row IS NULL OR row_idx < stop_row)"
+    return F.expr(f"{in_section} AND field_name <> ''")
 
 
-def block_of(row_idx: Column) -> Column:
-    return F.floor(row_idx / BLOCK_ROWS)
+def _production_date() -> Column:
+    return year_start(F.col("production_year")).alias("production_date")
 
 
-def _setting(
-    specs: Sequence[ReportSpec], value: Callable[[ReportSpec], Column], data_type: str
-) -> Column:
-    """One setting of the row's spec. Rows carry only the spec's number through the shuffles."""
-    return F.get(F.array(*map(value, specs)).cast(f"array<{data_type}>"), "spec_no")
+def _setting(values: Sequence[object], data_type: str = "string") -> Column:
+    """The value for the row's spec. Rows carry only the spec's number through the shuffle."""
+    return F.get(F.array(*map(F.lit, values)).cast(f"array<{data_type}>"), "spec_no")
 
 
-def _alias_map(spec: ReportSpec) -> Column:
-    return F.create_map(*(F.lit(text) for entry in spec.aliases.items() for text in entry))
+def _as_map(entries: Mapping[str, str]) -> Column:
+    return F.create_map(*(F.lit(text) for entry in entries.items() for text in entry))

@@ -7,7 +7,7 @@ Rules are independent, so a row can break several. Its codes are kept in rule or
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -89,7 +89,8 @@ def check_rows(records: DataFrame, batches: DataFrame | None = None) -> DataFram
     absent = [name for name in RECORD_COLUMNS if name not in records.columns]
     if absent:
         filled = records.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
-        return with_parsed_values(filled).withColumn("validation_errors", F.lit(MISSING_COLUMNS))
+        parsed = with_parsed_values(filled).drop(*absent)
+        return parsed.withColumn("validation_errors", F.lit(MISSING_COLUMNS))
     checked = with_parsed_values(records).withColumn("validation_errors", join_codes(row_rules()))
     if batches is None:
         return checked
@@ -104,26 +105,30 @@ def check_rows(records: DataFrame, batches: DataFrame | None = None) -> DataFram
 
 
 def check_records(
-    records: DataFrame, scope: Sequence[str] = (), batches: DataFrame | None = None
+    records: DataFrame,
+    scope: Sequence[str] = (),
+    batches: DataFrame | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
     """Apply all rules: those of ``check_rows``, and then the one against duplicates.
 
     Every row is a duplicate that shares its raw key with another row of the same ``scope``, the
-    first one too. Nulls are equal, and rows that break other rules count.
+    first one too. Nulls are equal, and rows that break other rules count. If every scope is known
+    to fit a task, ``bounded`` finds the duplicates with a window and spares a join.
     """
     key = [*scope, *RECORD_KEY]
     errors = F.col("validation_errors")
     checked = check_rows(records, batches)
     if not set(RECORD_COLUMNS) <= set(records.columns):
         return checked
-    repeated = records.groupBy(*key).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
-    is_duplicate = F.col("_copies").isNotNull() & ~errors.eqNullSafe(MISSING_COLUMNS)
-    extended = F.concat_ws(CODE_SEPARATOR, errors, F.lit(DUPLICATE))
-    return (
-        attach(checked, repeated, key)
-        .withColumn("validation_errors", F.when(is_duplicate, extended).otherwise(errors))
-        .drop("_copies")
-    )
+    if bounded:
+        counted = checked.withColumn("_copies", F.count("*").over(Window.partitionBy(*key)))
+    else:
+        copies = records.groupBy(*key).agg(F.count("*").alias("_copies"))
+        counted = attach(checked, copies.where("_copies > 1"), key)
+    is_duplicate = (F.col("_copies") > 1) & ~errors.eqNullSafe(MISSING_COLUMNS)
+    extended = F.when(is_duplicate, F.concat_ws(CODE_SEPARATOR, errors, F.lit(DUPLICATE)))
+    return counted.withColumn("validation_errors", extended.otherwise(errors)).drop("_copies")
 
 
 def check_batches(records: DataFrame, batches: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Run a caller's own extract, transform and load inside the fixed validation and audit frame."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportflow.errors import describe
 from reportflow.operators.validation import (
     check_batches,
     check_records,
@@ -14,7 +14,7 @@ from reportflow.operators.validation import (
     rejected_rows,
     valid_rows,
 )
-from reportflow.schemas import BATCH_RUNS, FAILED, RUN_COUNTERS, SUCCESS
+from reportflow.schemas import BATCH_RUNS
 from reportflow.session import materialize
 from reportflow.sources.logs import Counters, Run
 from reportflow.sources.warehouse import Warehouse
@@ -37,8 +37,13 @@ def run_source(warehouse: Warehouse, source_name: str, stages: Stages) -> Run:
     """Run the stages as one audited run. Rejects never fail it; a stage's error does."""
     with warehouse.runs.audited(source_name) as run:
         extracted = stages.extract(warehouse.spark)
-        run.counters = Counters(extracted.count())
-        checked = materialize(check_records(stages.transform(extracted)))
+        try:
+            checked = materialize(check_records(stages.transform(extracted)))
+        except Exception:
+            # Extraction is lazy, so it may be what failed; then nothing counts as extracted.
+            with suppress(Exception):
+                run.counters = Counters(extracted.count())
+            raise
         run.counters = Counters(*_counters(checked).first())
         origin = {"run_id": F.lit(run.run_id), "source_name": F.lit(source_name)}
         warehouse.issues.append_rejects(rejected_rows(checked).withColumns(origin), ["row_id"])
@@ -52,28 +57,19 @@ def run_batches(warehouse: Warehouse, batches: DataFrame, stages: Stages) -> Non
     ``batches`` lists ``batch_id``, ``source_name`` and ``column_names``. Extracted and transformed
     rows carry their ``batch_id``. A stage's error fails all the runs, and is passed on.
     """
-    runs = warehouse.runs.start_all(batches.select("batch_id", "source_name"), ["batch_id"])
-    counters = runs.select("batch_id", *(F.lit(0).alias(name) for name in RUN_COUNTERS))
-
-    def finish(status: str, message: str | None = None) -> None:
-        outcome = {"status": F.lit(status), "error_message": F.lit(message)}
-        warehouse.runs.finish_all(runs.join(counters, "batch_id", "left").withColumns(outcome))
-
-    try:
-        warehouse.table(BATCH_RUNS).create().append(runs)
+    with warehouse.runs.audited_all(batches, "batch_id") as runs:
+        warehouse.table(BATCH_RUNS).create().append(runs.started)
         extracted = stages.extract(warehouse.spark)
-        sizes = materialize(extracted.groupBy("batch_id").count())
-        counters = counters.join(sizes, "batch_id").withColumn("rows_extracted", F.col("count"))
-        checked = materialize(check_batches(stages.transform(extracted), batches))
-        counters = _counters(checked, "batch_id")
-        rejected = rejected_rows(checked)
-        origin = runs.drop("source_name") if "source_name" in rejected.columns else runs
-        warehouse.issues.append_rejects(rejected.join(origin, "batch_id"), ["row_id"])
+        try:
+            checked = materialize(check_batches(stages.transform(extracted), batches))
+        except Exception:
+            with suppress(Exception):
+                sizes = extracted.groupBy("batch_id").agg(F.count("*").alias("rows_extracted"))
+                runs.counters = materialize(sizes)
+            raise
+        runs.counters = _counters(checked, "batch_id")
+        _log_rejects(warehouse, checked, runs.started)
         stages.load(valid_rows(checked))
-    except Exception as error:
-        finish(FAILED, describe(error))
-        raise
-    finish(SUCCESS)
 
 
 def log_batch_issues(warehouse: Warehouse, records: DataFrame, batches: DataFrame) -> int:
@@ -83,17 +79,16 @@ def log_batch_issues(warehouse: Warehouse, records: DataFrame, batches: DataFram
     """
     checked = materialize(check_batches(records, batches))
     sources = checked.groupBy("batch_id").agg(F.min("source_name").alias("source_name"))
-    outcomes = _counters(checked, "batch_id").join(sources, "batch_id")
-    runs = warehouse.runs.start_all(outcomes, ["batch_id"])
-    rejected = rejected_rows(checked).join(runs.select("batch_id", "run_id"), "batch_id")
-    try:
-        appended = warehouse.issues.append_rejects(rejected, ["row_id"])
-    except Exception as error:
-        failure = {"status": F.lit(FAILED), "error_message": F.lit(describe(error))}
-        warehouse.runs.finish_all(runs.withColumns(failure))
-        raise
-    warehouse.runs.finish_all(runs.withColumn("status", F.lit(SUCCESS)))
-    return appended
+    with warehouse.runs.audited_all(sources, "batch_id") as runs:
+        runs.counters = _counters(checked, "batch_id")
+        return _log_rejects(warehouse, checked, runs.started)
+
+
+def _log_rejects(warehouse: Warehouse, checked: DataFrame, runs: DataFrame) -> int:
+    """Log each reject under its batch's run and, unless it names its own, that run's source."""
+    origin = runs.drop("source_name") if "source_name" in checked.columns else runs
+    rejected = rejected_rows(checked).join(origin, "batch_id")
+    return warehouse.issues.append_rejects(rejected, ["row_id"])
 
 
 def _counters(checked: DataFrame, *keys: str) -> DataFrame:

@@ -60,6 +60,8 @@ class Table:
         return replace(self, fields=(*self.fields, *more))
 
 
+_WORKBOOK = Field("doc_id", "bigint")
+
 _PRODUCTION_FIELDS = (
     Field("id", "bigint", required=True),
     Field("field_name", "string", max_length=NAME_LENGTH),
@@ -69,7 +71,7 @@ _PRODUCTION_FIELDS = (
     Field("province", "string", max_length=10, default="AB"),
     Field("loaded_at", "timestamp_ntz", stamped=True),
 )
-PRODUCTION = Table("production", _PRODUCTION_FIELDS, "id", lineage=(Field("doc_id", "bigint"),))
+PRODUCTION = Table("production", _PRODUCTION_FIELDS, "id", lineage=(_WORKBOOK,))
 OIL_PRODUCTION = replace(PRODUCTION, name="oil_production")
 GAS_PRODUCTION = replace(PRODUCTION, name="gas_production")
 PRODUCTION_TABLES = {OIL.source_name: OIL_PRODUCTION, GAS.source_name: GAS_PRODUCTION}
@@ -101,6 +103,7 @@ QUALITY_ISSUES = Table(
         Field("created_at", "timestamp_ntz", stamped=True),
     ),
     id_column="issue_id",
+    lineage=(_WORKBOOK,),
 )
 
 CORE_TABLES = (OIL_PRODUCTION, GAS_PRODUCTION, ETL_RUNS, QUALITY_ISSUES)

@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     ),
     # Let Spark reclaim the checkpoints that a job no longer uses.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One refresh generates more classes than the default cache holds, and repeats them per source.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the call site of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

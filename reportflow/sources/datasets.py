@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reportflow.operators.joins import labelled_union
 from reportflow.schemas import CORE_TABLES, PRODUCTION_TABLES, RUN_EVENTS
+from reportflow.sources.folders import NEVER_TOO_OLD, as_pattern
 
 CELLS = "array<struct<text: string, num: double>>"
 
@@ -43,12 +44,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files, those added later included."""
-    # A file stream takes a folder or a pattern. The braces make a pattern of a single file too.
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
-        .option("maxFileAge", "36500d")
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
+        .options(maxBytesPerTrigger=BYTES_PER_TRIGGER, **NEVER_TOO_OLD)
+        .parquet(as_pattern(f"{data_dir}/{name}.parquet"))
     )
 
 

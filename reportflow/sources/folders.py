@@ -2,6 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+# A file stream would otherwise ignore a file that is a week older than the newest it has seen.
+NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+
+
+def as_pattern(path: str) -> str:
+    """A pattern for just ``path``. By it a stream can watch a file, or a folder yet to be made."""
+    parent, slash, name = path.rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
+
 
 class Folder:
     """A path on the cluster's storage. It can be listed and marked, but never deleted."""
@@ -28,6 +37,11 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def empty_files(self) -> list[str]:
+        """The names of the files of length 0 directly inside, or its own if the path is one."""
+        entries = self._files.listStatus(self._path)
+        return [e.getPath().getName() for e in entries if e.getLen() == 0 and e.isFile()]
+
     def usage(self) -> tuple[int, int]:
         """The number of files and of bytes below the path."""
         summary = self._files.getContentSummary(self._path)

@@ -36,6 +36,14 @@ class Run:
     counters: Counters = Counters()
 
 
+@dataclass
+class Runs:
+    """Many runs under way. The job sets ``counters`` to a frame with a row for those it knows."""
+
+    started: DataFrame
+    counters: DataFrame | None = None
+
+
 class RunLog:
     """One row per run.
 
@@ -88,13 +96,16 @@ class RunLog:
         error_message: str | None = None,
     ) -> None:
         """Set a run's outcome. The last call wins, and an unknown id changes nothing."""
+        # An id that has been finished is not handed out, or the call would apply to that new run.
+        self._run_ids.advance_to(run_id)
         outcome = {"status": status, **counters._asdict(), "error_message": error_message}
         self.finish_all(self._one_row(run_id=run_id, **outcome))
 
     def finish_all(self, outcomes: DataFrame) -> None:
-        """Finish one run per row of ``run_id``, ``status``, the counters and maybe a message."""
+        """Finish one run per row of ``run_id``, ``status`` and any counters or message."""
         rate = error_rate(F.col("rows_rejected"), F.col("rows_extracted"))
-        self._call(FINISH, outcomes.withColumn("error_rate", rate))
+        filled = with_defaults(outcomes, self._events.definition)
+        self._call(FINISH, filled.withColumn("error_rate", rate))
 
     @contextmanager
     def audited(self, source_name: str) -> Iterator[Run]:
@@ -107,6 +118,22 @@ class RunLog:
             raise
         self.finish(run.run_id, SUCCESS, run.counters)
 
+    @contextmanager
+    def audited_all(self, units: DataFrame, key: str) -> Iterator[Runs]:
+        """Like ``audited``, with one run for each ``key`` in ``units``. An error fails them all."""
+        runs = Runs(self.start_all(units.select(key, "source_name"), [key]))
+
+        def finish(status: str, message: str | None = None) -> None:
+            ended = runs.started.withColumns({"status": F.lit(status), "error_message": F.lit(message)})
+            self.finish_all(ended if runs.counters is None else ended.join(runs.counters, key, "left"))
+
+        try:
+            yield runs
+        except Exception as error:
+            finish(FAILED, describe(error))
+            raise
+        finish(SUCCESS)
+
     def merge(self, events: DataFrame) -> None:
         """Apply and store calls that were made elsewhere, with their own ids and times."""
         self._run_ids.advance_to(events.agg(F.max("run_id")).first()[0])

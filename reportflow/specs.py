@@ -62,8 +62,8 @@ def specs_from_table(settings: DataFrame) -> list[ReportSpec]:
     specs = []
     for row in rows:
         aliases: dict[str, str] = {}
-        for entry in row.aliases or ():
-            if entry is not None and None not in entry:
-                aliases.setdefault(entry.label, entry.replacement)
+        for label, replacement in filter(None, row.aliases or ()):
+            if label is not None and replacement is not None:
+                aliases.setdefault(label, replacement)
         specs.append(ReportSpec(**{**row.asDict(), "aliases": aliases}))
     return specs

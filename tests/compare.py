@@ -1,5 +1,6 @@
 """Building small frames, and comparing results whatever their order."""
 
+import json
 import math
 from pathlib import Path
 
@@ -70,6 +71,14 @@ def assert_matches_sql(rows, data_dir, sql, tolerance=1e-9):
     actual, expected = rows.toArrow(), run_sql(data_dir, sql)
     shapes = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert shapes[0] == shapes[1], shapes
-    values = [[tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected)]
-    assert_same_rows(*values, tolerance)
+    assert_same_rows(_comparable(actual), _comparable(expected), tolerance)
     return actual.num_rows
+
+
+def _comparable(table):
+    """The rows as tuples. JSON is compared by what it says, not by how it is written."""
+    rows = table.to_pylist()
+    if "issue_detail" in table.column_names:
+        for row in rows:
+            row["issue_detail"] = sorted(json.loads(row["issue_detail"]).items())
+    return [tuple(row.values()) for row in rows]

@@ -5,6 +5,7 @@ import pytest
 
 from reportflow.session import build_session
 from reportflow.sources.warehouse import Warehouse
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,17 @@ def data_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def tiny_slices(monkeypatch):
+    """Cut ordered groups into slices so small that even the tests' groups span many."""
+    monkeypatch.setattr("reportflow.operators.ordering.SLICE_ROWS", 5)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse").create()

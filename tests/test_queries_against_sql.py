@@ -26,3 +26,8 @@ def tolerance(query):
 @pytest.mark.parametrize("query, sql", list(queries_with_sql()))
 def test_on_the_sample_tables(spark, data_dir, query, sql):
     assert assert_matches_sql(query(spark, data_dir), data_dir, sql, tolerance(query)) > 0
+
+
+@pytest.mark.parametrize("query, sql", list(queries_with_sql()))
+def test_on_odd_rows(spark, odd_dir, tiny_slices, query, sql):
+    assert assert_matches_sql(query(spark, odd_dir), odd_dir, sql, tolerance(query)) > 0
