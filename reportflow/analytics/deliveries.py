@@ -1,9 +1,11 @@
-"""Recognise files that were delivered before, so that they need not be loaded again."""
+"""Reports on the delivered files: which came before, and whose files cause trouble."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.operators.joins import attach
+from reportflow.functions.numbers import error_rate
+from reportflow.operators.groups import over_groups
+from reportflow.schemas import STAGES, SUCCESS
 from reportflow.session import materialize
 
 
@@ -17,10 +19,25 @@ def find_repeats(workbooks: DataFrame) -> DataFrame:
             "doc_id", "delivered_at", F.sha2("content", 256).alias("content_sha256")
         )
     )
-    groups = digests.groupBy("content_sha256").agg(
-        F.min(F.struct("delivered_at", "doc_id"))["doc_id"].alias("first_doc_id"),
-        F.count("*").alias("copy_count"),
+    copies = {
+        "first": F.min(F.struct("delivered_at", "doc_id")),
+        "copy_count": F.count("*"),
+    }
+    return over_groups(digests, ["content_sha256"], copies).select(
+        "doc_id",
+        "content_sha256",
+        F.col("first.doc_id").alias("first_doc_id"),
+        "copy_count",
+        (F.col("doc_id") != F.col("first.doc_id")).alias("is_repeat"),
+    )
+
+
+def publisher_scorecard(outcomes: DataFrame) -> DataFrame:
+    """How each publisher's workbooks fared, from the ``outcomes`` of a ``WorkbookReview``."""
+    succeeded, rejected = F.col("status") == SUCCESS, F.sum("rows_rejected")
+    return outcomes.groupBy("source_name", "publisher").agg(
+        F.count("*").alias("delivery_count"),
+        *(F.count_if(F.col("failed_stage") == s).alias(f"{s}_failures") for s in STAGES),
+        error_rate(rejected, rejected + F.sum("rows_loaded")).alias("error_rate"),
+        F.max(F.when(succeeded, F.col("delivered_at"))).alias("last_good_delivery_at"),
     )
-    is_repeat = F.col("doc_id") != F.col("first_doc_id")
-    files = attach(digests.drop("delivered_at"), groups, ["content_sha256"])
-    return files.withColumn("is_repeat", is_repeat)

@@ -42,6 +42,35 @@ def latest_figures(figures: DataFrame, sheets: DataFrame) -> DataFrame:
     )
 
 
+def net_totals(figures: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Yearly totals in which nothing counts twice: no repeated editions, and no total rows."""
+    categories = latest_figures(figures.where(F.col("field_name") != TOTAL_LABEL), sheets)
+    return categories.groupBy("source_name", production_year()).agg(
+        F.count_distinct("publisher").alias("publisher_count"),
+        F.count("*").alias("figure_count"),
+        total_volume(),
+    )
+
+
+def overtaken(sheets: DataFrame) -> DataFrame:
+    """The editions delivered after a newer one. Loading them on arrival would undo revisions."""
+    arrival = ("delivered_at", "doc_id")
+    deliveries = with_slices(_editions(sheets, "delivered_at"), REPORT, arrival)
+    newest = {"newest": highest(F.struct(*EDITION_ORDER))}
+    return (
+        running(deliveries, REPORT, arrival, before=newest)
+        .where(F.col("newest.published_at") > F.col("published_at"))
+        .select(
+            "doc_id",
+            *REPORT,
+            "published_at",
+            "delivered_at",
+            F.col("newest.doc_id").alias("newer_doc_id"),
+            F.col("newest.published_at").alias("newer_published_at"),
+        )
+    )
+
+
 def revisions(figures: DataFrame, sheets: DataFrame) -> DataFrame:
     """What each edition added, removed or revised against the last one before it with figures."""
 
@@ -89,7 +118,7 @@ def versions(figures: DataFrame, sheets: DataFrame) -> DataFrame:
         .drop("previous")
     )
     return running(
-        materialize(changes),
+        changes,
         group,
         EDITION_ORDER,
         before={"earlier_versions": total(F.lit(1))},
@@ -132,14 +161,15 @@ def footnoted_labels(labels: DataFrame) -> DataFrame:
         F.count_distinct("doc_id").alias("label_sheets")
     )
     counts = materialize(counts)
+    bases = counts.toDF("source_name", "base_label", "base_sheets")
     return (
         counts.where(label.rlike(r"[A-Z]\z"))
         .withColumn("base_label", F.left(label, F.length(label) - 1))
-        .join(counts.toDF("source_name", "base_label", "base_sheets"), ["source_name", "base_label"])
+        .join(bases, ["source_name", "base_label"])
         .where(F.col("base_sheets") > F.col("label_sheets"))
         .select("source_name", label, "base_label", "label_sheets", "base_sheets")
     )
 
 
-def _editions(sheets: DataFrame) -> DataFrame:
-    return sheets.select(*REPORT, *EDITION_ORDER).dropna()
+def _editions(sheets: DataFrame, *more: str) -> DataFrame:
+    return sheets.select(*REPORT, *EDITION_ORDER, *more).dropna()

@@ -25,7 +25,8 @@ def failure_features(runs: DataFrame) -> DataFrame:
         "runs": total(F.lit(1)),
         "failures": total(failed),
     }
-    return running(with_slices(history, SOURCE, RUN_ORDER), SOURCE, RUN_ORDER, before=earlier).select(
+    sliced = with_slices(history, SOURCE, RUN_ORDER)
+    return running(sliced, SOURCE, RUN_ORDER, before=earlier).select(
         *history.columns,
         F.coalesce("previous.failed", F.lit(0)).alias("previous_failed"),
         F.coalesce(ratio(F.col("failures"), F.col("runs")), F.lit(0.0)).alias("past_failure_share"),

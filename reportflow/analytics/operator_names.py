@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from reportflow.functions.dates import production_year
 from reportflow.functions.text import normalize_name
 from reportflow.operators.chains import connected_groups, follow_chains
-from reportflow.operators.joins import attach
+from reportflow.operators.groups import over_groups, over_small_groups
 from reportflow.schemas import VOLUME_TOTAL
 from reportflow.session import materialize
 
+_DIGEST_LENGTH = 64
+
 
 def resolve_aliases(aliases: DataFrame) -> DataFrame:
     """The ``current_name`` of every renamed operator, or ``in_loop`` if its renames never end.
@@ -65,11 +67,10 @@ def spelling_groups(records: DataFrame) -> DataFrame:
     ).where(F.col("spelling") != "")
     members = spellings.join(connected_groups(_single_edit_links(spellings)), "node", "left")
     members = members.withColumn("root", F.coalesce("root", "node"))
-    commonest = F.min(F.struct((-F.col("row_count")).alias("rank"), "spelling"))["spelling"]
-    groups = members.groupBy("root").agg(
-        commonest.alias("main_spelling"), F.count("*").alias("group_size")
-    )
-    return attach(members, groups, ["root"]).drop("node", "root")
+    commonest = F.min(F.struct((-F.col("row_count")).alias("rank"), "spelling"))
+    grouped = over_groups(members, ["root"], {"main": commonest, "group_size": F.count("*")})
+    main_spelling = F.col("main.spelling").alias("main_spelling")
+    return grouped.select("spelling", "row_count", main_spelling, "group_size")
 
 
 def _single_edit_links(spellings: DataFrame) -> DataFrame:
@@ -79,17 +80,18 @@ def _single_edit_links(spellings: DataFrame) -> DataFrame:
     spellings are one edit apart exactly if they share a pattern. So it is enough to link each to
     the lowest with that pattern, which takes one link per spelling where all pairs would not.
     """
-    text, at, width = F.col("spelling"), F.col("at"), F.col("width")
-    rest = F.concat(F.left(text, at), F.substr(text, at + width + 1))
-    # A digest keeps the shuffle linear in a spelling's length, where its patterns are quadratic.
+    text, at, width, rest = F.col("spelling"), F.col("at"), F.col("width"), F.col("rest")
+    # A digest keeps the shuffle linear in the length of a long spelling, not quadratic.
+    short_form = F.when(F.length(rest) < _DIGEST_LENGTH, rest).otherwise(F.sha2(rest, 256))
+    # Spark sizes tasks by their input, and cannot know that each row is about to become dozens.
+    tasks = int(spellings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     patterns = (
-        spellings.withColumn("width", F.explode(F.lit([0, 1])))
+        spellings.repartition(tasks, "node")
+        .withColumn("width", F.explode(F.lit([0, 1])))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(text) - width)))
-        .select("node", at, F.unhex(F.sha2(rest, 256)).alias("rest"))
-    )
-    shared = (
-        patterns.groupBy("at", "rest")
-        .agg(F.min("node").alias("target"), F.count("*").alias("spellings"))
-        .where(F.col("spellings") > 1)
+        .withColumn("rest", F.concat(F.left(text, at), F.substr(text, at + width + 1)))
+        .select("node", at, short_form.alias("rest"))
     )
-    return attach(patterns, shared, ["at", "rest"], "inner").select("node", "target")
+    # No more spellings can share a pattern than there are characters to fill its gap.
+    linked = over_small_groups(patterns, ["rest", "at"], {"target": F.min("node")})
+    return linked.select("node", "target")

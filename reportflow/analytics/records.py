@@ -3,18 +3,31 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportflow.functions.dates import parse_date
 from reportflow.functions.numbers import parse_number, ratio
-from reportflow.functions.text import is_blank, normalize_name, split_codes
-from reportflow.operators.validation import error_codes, rejected_rows
+from reportflow.functions.text import is_blank, normalize_name, split_codes, strip
+from reportflow.operators.validation import (
+    DUPLICATE,
+    MISSING_COLUMNS,
+    check_rows,
+    error_codes,
+    rejected_rows,
+    valid_rows,
+)
 from reportflow.schemas import RECORD_COLUMNS, RECORD_KEY
+from reportflow.session import materialize
 
 # A frequent-items sketch of this size is off by less than 0.1% of the rows that it has seen.
 _TRACKED_VALUES = 10_000
 
+# Ways of writing a value that have one reading only. '1,234' and '01/02/2024' have two.
+_FOOTNOTED = r"^([+-]?[\d,.]++)[*a-d]\z"
+_WITH_THOUSANDS = r"^[+-]?\d{1,3}(?:(?:,\d{3})++\.\d++|(?:,\d{3}){2,}+)\z"
+_YEAR_FIRST = r"^(\d{4})([/.]?)(\d\d)\2(\d\d)\z"
+
 
 def duplicate_groups(records: DataFrame) -> DataFrame:
     """The keys repeated within a batch. Copies are harmless; different volumes are a conflict."""
@@ -71,11 +84,12 @@ def operator_scorecard(checked: DataFrame) -> DataFrame:
 
     Operators are compared without padding or case; the nameless share the key ``''``.
     """
+
+    def ranked(code: str) -> Column:
+        rows = F.count_if(F.array_contains("codes", code))
+        return F.struct((-rows).alias("rank"), F.lit(code).alias("code"))
+
     codes = split_codes(F.col("validation_errors"))
-    fault_counts = [
-        F.struct((-F.count_if(F.array_contains("codes", code))).alias("rank"), F.lit(code).alias("code"))
-        for code in error_codes()
-    ]
     operator_key = F.coalesce(normalize_name(F.col("operator")), F.lit(""))
     return (
         checked.withColumns({"operator_key": operator_key, "codes": codes})
@@ -84,7 +98,7 @@ def operator_scorecard(checked: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
             F.count_distinct("batch_id").alias("batch_count"),
             F.count("codes").alias("rejected_count"),
-            F.least(*fault_counts).alias("top"),
+            F.least(*map(ranked, error_codes())).alias("top"),
         )
         .withColumn("rejected_share", ratio(F.col("rejected_count"), F.col("row_count")))
         .withColumn("top_issue", F.when(F.col("rejected_count") > 0, F.col("top.code")))
@@ -111,6 +125,34 @@ def common_unreadable_values(records: DataFrame, min_share: float = 0.01) -> Dat
         .where(F.col("raw_value").isNotNull())
         .groupBy("column_name")
         .agg(commonest.alias("commonest"), F.count("*").alias("bad_total"))
-        .select("column_name", F.inline("commonest").alias("raw_value", "approx_count"), "bad_total")
+        .select("column_name", F.inline("commonest"), "bad_total")
+        .withColumnsRenamed({"item": "raw_value", "count": "approx_count"})
         .where(F.col("approx_count") >= cut * F.col("bad_total"))
     )
+
+
+def propose_repairs(checked: DataFrame) -> DataFrame:
+    """The rejects that would pass the row rules if volume and date were written the usual way.
+
+    Padding, footnote marks, thousands separators and other year-first dates are mended; nothing is
+    guessed. The proposals are for resubmission, where they meet the duplicate rule again.
+    """
+    bare = F.regexp_replace(strip(F.col("volume_m3")), _FOOTNOTED, "$1")
+    volume = F.when(bare.rlike(_WITH_THOUSANDS), F.translate(bare, ",", "")).otherwise(bare)
+    date = F.regexp_replace(strip(F.col("production_date")), _YEAR_FIRST, "$1-$3-$4")
+    beyond_repair = F.lit([MISSING_COLUMNS, DUPLICATE])
+    mended = (
+        rejected_rows(checked)
+        .where(~F.arrays_overlap(split_codes(F.col("validation_errors")), beyond_repair))
+        .select(
+            "row_id",
+            "batch_id",
+            "field_name",
+            "operator",
+            F.col("production_date").alias("sent_date"),
+            F.col("volume_m3").alias("sent_volume"),
+            date.alias("production_date"),
+            volume.alias("volume_m3"),
+        )
+    )
+    return valid_rows(check_rows(materialize(mended)))

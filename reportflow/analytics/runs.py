@@ -30,10 +30,9 @@ def finished_runs(runs: DataFrame) -> DataFrame:
 
 def most_recent(runs: DataFrame, count: int = 10) -> DataFrame:
     """The outcomes of the last runs to start, the latest first. Unknown starts come before all."""
-    return (
-        runs.orderBy(F.desc_nulls_first("started_at"), F.desc("run_id"))
-        .limit(count)
-        .select("source_name", "status", "rows_loaded", "rows_rejected", "error_rate", "finished_at")
+    latest = runs.orderBy(F.desc_nulls_first("started_at"), F.desc("run_id")).limit(count)
+    return latest.select(
+        "source_name", "status", "rows_loaded", "rows_rejected", "error_rate", "finished_at"
     )
 
 
@@ -41,7 +40,7 @@ def yearly_summary(runs: DataFrame) -> DataFrame:
     """Outcomes per source and year, with the counters and duration of the successful runs."""
     succeeded = has_status(SUCCESS)
     seconds = seconds_between(F.col("started_at"), F.col("finished_at")).cast("double")
-    sums = {name: F.coalesce(F.sum(F.when(succeeded, F.col(name))), F.lit(0)) for name in RUN_COUNTERS}
+    sums = {name: F.sum(F.when(succeeded, or_zero(name)).otherwise(0)) for name in RUN_COUNTERS}
     pooled_rate = ratio(sums["rows_rejected"], sums["rows_extracted"])
     return runs.groupBy("source_name", F.year("started_at").alias("run_year")).agg(
         F.count("*").alias("run_count"),

@@ -89,8 +89,12 @@ def unit_slips(points: DataFrame, factor: int = 100, min_points: int = 5) -> Dat
     rate, median = F.col("volume_m3"), F.col("median_m3")
     by_rate = F.sort_array(F.collect_list(F.struct(rate, "id", "production_year")))
     direction = F.when(rate >= median * factor, "high").when(rate * factor <= median, "low")
+    whole = Window.partitionBy(*SERIES)
     return (
         producing(points)
+        # Few series span the factor at all, and only those need a median.
+        .withColumn("is_wide", F.max(rate).over(whole) >= F.min(rate).over(whole) * factor)
+        .where("is_wide")
         .groupBy(*SERIES)
         .agg(by_rate.alias("points"))
         .where(F.size("points") >= min_points)

@@ -1,6 +1,5 @@
 """Typical production profiles: series grouped by the shape of their recent years."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +40,7 @@ def cluster_shapes(points: DataFrame, years: range, clusters: int = 4) -> DataFr
 
     The first groups are equal parts by overall rise, from steepest decline to strongest growth.
     MLlib's k-means cannot start from a given grouping; starting from this one makes the result
-    repeatable, and never worse than that plain split. Each pass is one aggregate to a row per group.
+    repeatable, and never worse than that plain split. Each pass collects one row per group.
     """
     shapes = materialize(series_shapes(points, years))
     rise = F.col("shape")[len(years) - 1] - F.col("shape")[0]
@@ -50,9 +49,7 @@ def cluster_shapes(points: DataFrame, years: range, clusters: int = 4) -> DataFr
     grouping = sum(((rise > cut).cast("int") for cut in cuts), F.lit(0))
     means, _ = _regroup(shapes, len(years), grouping, grouping)
     for _ in range(MAX_PASSES if means else 0):
-        nearest = F.array_min(
-            F.array(*(F.struct(_distance(m).alias("d"), F.lit(k).alias("k")) for k, m in means.items()))
-        )["k"]
+        nearest = _nearest(means)
         next_means, moved_share = _regroup(shapes, len(years), grouping, nearest)
         if moved_share <= SETTLED_SHARE:
             break
@@ -81,7 +78,15 @@ def _regroup(shapes: DataFrame, width: int, old: Column, new: Column) -> tuple[M
     return {group.new: group.mean for group in groups}, moved_share
 
 
+def _nearest(means: Means) -> Column:
+    choices = (
+        F.struct(_distance(mean).alias("distance"), F.lit(group).alias("group"))
+        for group, mean in means.items()
+    )
+    return F.array_min(F.array(*choices))["group"]
+
+
 def _distance(mean: Sequence[float]) -> Column:
-    point = F.from_json(F.lit(json.dumps(mean)), "array<double>")
-    squares = F.zip_with("shape", point, lambda a, b: (a - b) * (a - b))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    point = ", ".join(f"{value!r}D" for value in mean)
+    squares = f"zip_with(shape, array({point}), (a, b) -> (a - b) * (a - b))"
+    return F.expr(f"sqrt(aggregate({squares}, 0D, (so_far, square) -> so_far + square))")

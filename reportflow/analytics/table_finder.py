@@ -17,9 +17,8 @@ from reportflow.analytics.logistic import fit_logistic
 from reportflow.functions.cells import cell_number, row_label, row_text, year_columns
 from reportflow.functions.dates import is_plausible_year
 from reportflow.functions.text import clean_label, strip
-from reportflow.operators.joins import attach
-from reportflow.operators.ordering import highest, running
-from reportflow.operators.reshape import DATA_OFFSET, HEADER_OFFSET, TASK_ROWS, locate_tables
+from reportflow.operators.ordering import highest, running, with_slices
+from reportflow.operators.reshape import DATA_OFFSET, HEADER_OFFSET, locate_tables
 from reportflow.session import materialize
 from reportflow.specs import PRODUCTION_SPECS, ReportSpec
 
@@ -47,17 +46,15 @@ def propose_tables(
     is_titled = F.col("header_row") == F.col("title_row") + HEADER_OFFSET
     examples = candidates.where(F.col("problem").isNull()).withColumn("is_titled", is_titled)
     confidence = fit_logistic(examples, FEATURES, "is_titled", penalty=0.0005, tolerance=1e-4)
+    likeliest = F.min_by("header_row", F.struct(-F.col("confidence"), "header_row"))
     chosen = (
         candidates.where(F.col("problem").isNotNull())
         .withColumn("confidence", confidence)
         .where(F.col("confidence") >= min_confidence)
         .groupBy("doc_id", "source_name", "problem")
-        .agg(
-            F.min_by("header_row", F.struct(-F.col("confidence"), "header_row")).alias("header_row"),
-            F.max("confidence").alias("confidence"),
-        )
+        .agg(likeliest.alias("header_row"), F.max("confidence").alias("confidence"))
     )
-    return attach(described.where("is_data"), chosen, _CANDIDATE, "inner").select(
+    return described.where("is_data").join(chosen, list(_CANDIDATE)).select(
         "doc_id", "source_name", "problem", "header_row", "row_idx", "raw_label", "confidence"
     )
 
@@ -76,14 +73,12 @@ def _describe_rows(sheets: DataFrame, rows: DataFrame, specs: Sequence[ReportSpe
         return row_text(cells).rlike(re.escape(spec.title_marker) + r"(?!\d)")
 
     cells, numbers = F.col("cells"), F.col("numbers")
-    # Volumes that happen to lie among the years rarely are whole numbers, all in one row.
-    is_all_years = F.forall(numbers, lambda n: (n % 1 == 0) & is_plausible_year(n))
-    is_mostly_years = F.size(F.filter(numbers, is_plausible_year)) * 2 > F.size(numbers)
-    may_be_header = is_all_years | (is_mostly_years & (F.size(numbers) > 2) & _rises_by_one(numbers))
+    # A volume may happen to lie among the years, but hardly most of a row, and as whole numbers.
+    years = F.filter(numbers, lambda number: (number % 1 == 0) & is_plausible_year(number))
+    may_be_header = F.size(years) * 2 > F.size(numbers)
     described = rows.withColumn("numbers", F.array_compact(F.transform(cells, cell_number))).select(
         "doc_id",
         "row_idx",
-        F.floor(F.col("row_idx") / TASK_ROWS).alias("slice"),
         row_label(cells).alias("raw_label"),
         F.size(numbers).alias("number_count"),
         F.when(may_be_header, F.size(year_columns(cells))).otherwise(0).alias("year_count"),
@@ -98,11 +93,6 @@ def _describe_rows(sheets: DataFrame, rows: DataFrame, specs: Sequence[ReportSpe
     return described.join(sources, "doc_id").withColumns(own).drop("source_name")
 
 
-def _rises_by_one(numbers: Column) -> Column:
-    """Whether some number is followed by its successor, as in any header of several years."""
-    return F.arrays_overlap(numbers, F.transform(numbers, lambda number: number + 1))
-
-
 def _in_candidates(described: DataFrame) -> DataFrame:
     """Give each row the ``header_row`` of the candidate that it lies in or ends, if any."""
     row_idx, is_header = F.col("row_idx"), F.col("year_count") > 0
@@ -117,8 +107,9 @@ def _in_candidates(described: DataFrame) -> DataFrame:
         & (clean_label(F.col("raw_label")) != "")
         & (F.col("number_count") > 0)
     )
+    sliced = with_slices(described, ["doc_id"], ["row_idx"])
     return (
-        running(described, ["doc_id"], ["row_idx"], before=above)
+        running(sliced, ["doc_id"], ["row_idx"], before=above)
         .withColumn("header_row", F.when(is_header, row_idx).when(is_open, F.col("header_above")))
         .withColumn("is_data", is_data)
     )

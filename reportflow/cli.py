@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reportflow.analytics.production import totals_by_year
 from reportflow.analytics.runs import most_recent
-from reportflow.plans import maintenance, workbook_refresh
+from reportflow.plans import maintenance
+from reportflow.plans.workbook_refresh import (
+    RETRIES,
+    RETRY_WAIT,
+    audit_workbooks,
+    refresh_all,
+    with_retry,
+)
 from reportflow.queries import audit, production, records, sheets, storage, workbooks
 from reportflow.schemas import PRODUCTION_TABLES
 from reportflow.session import build_session
@@ -19,7 +26,7 @@ from reportflow.sources.datasets import read_table
 from reportflow.sources.inbox import Inbox
 from reportflow.sources.logs import Run
 from reportflow.sources.warehouse import Warehouse
-from reportflow.specs import GAS, OIL
+from reportflow.specs import GAS, OIL, PRODUCTION_SPECS
 from reportflow.streaming.deliveries import watch_inbox
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -66,11 +73,11 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     def attempt() -> list[Run]:
         targets = in_database if args.to_database else None
         try:
-            return workbook_refresh.refresh_all(warehouse, inbox, strict=args.strict, targets=targets)
+            return refresh_all(warehouse, inbox, PRODUCTION_SPECS, args.strict, targets)
         finally:
             _show_runs_to_sql(warehouse)
 
-    workbook_refresh.with_retry(attempt, args.retries, timedelta(seconds=args.retry_wait))
+    with_retry(attempt, args.retries, timedelta(seconds=args.retry_wait))
 
 
 def _scheduled(spark: SparkSession, args: Namespace) -> None:
@@ -81,7 +88,7 @@ def _scheduled(spark: SparkSession, args: Namespace) -> None:
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Log each delivered workbook as its own run, without loading any."""
     warehouse = _warehouse(spark, args).create()
-    workbook_refresh.audit_workbooks(warehouse, _inbox(spark, args))
+    audit_workbooks(warehouse, _inbox(spark, args))
     _show_runs_to_sql(warehouse)
 
 
@@ -172,21 +179,23 @@ def _parser() -> ArgumentParser:
     add("unpack", _unpack, sampled).add_argument("--inbox", required=True)
     for options, retries in (
         (add("refresh", _refresh, stored, delivered), 0),
-        (add("scheduled", _scheduled, stored, delivered), workbook_refresh.RETRIES),
+        (add("scheduled", _scheduled, stored, delivered), RETRIES),
     ):
-        wait = workbook_refresh.RETRY_WAIT.total_seconds()
+        wait = RETRY_WAIT.total_seconds()
         options.add_argument("--strict", action="store_true", help="fail on any bad workbook")
-        options.add_argument("--to-database", action="store_true", help="load the database's tables")
+        options.add_argument("--to-database", action="store_true", help="load through JDBC")
         options.add_argument("--retries", type=int, default=retries)
         options.add_argument("--retry-wait", type=float, default=wait, metavar="SECONDS")
     add("audit", _audit, stored, delivered)
     add("watch", _watch, stored, delivered)
     add("report", _report, stored).add_argument("--explain", action="store_true")
-    add("purge", _purge, stored).add_argument("--before", required=True, type=datetime.fromisoformat)
+    options = add("purge", _purge, stored)
+    options.add_argument("--before", required=True, type=datetime.fromisoformat)
     hours = maintenance.RUN_TIME_LIMIT / timedelta(hours=1)
-    add("close-abandoned", _close_abandoned, stored).add_argument("--hours", type=float, default=hours)
+    options = add("close-abandoned", _close_abandoned, stored)
+    options.add_argument("--hours", type=float, default=hours, help="time limit of a run")
     add("publish", _publish, stored)
     options = add("query", _query, sampled)
-    options.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    options.add_argument("name", choices=named_queries(), metavar="NAME", help="%(choices)s")
     options.add_argument("--output", help="new folder for the result; without it, rows are shown")
     return parser

@@ -1,11 +1,10 @@
 """Follow links to their end, and group what is linked, in a logarithmic number of passes."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reportflow.session import materialize
+from reportflow.operators.joins import attach
+from reportflow.session import new_folder
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -17,14 +16,14 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     is_open = F.col("is_open")
     linked = links.select(F.col("node").alias("target"), F.lit(True).alias("goes_on"))
-    reach, open_now = _materialize_counting(
-        links.join(linked, "target", "left").select(
+    reach, open_now = _end_pass(
+        attach(links, linked, ["target"]).select(
             "node",
             "target",
             F.lit(1).cast("long").alias("hops"),
             F.col("goes_on").isNotNull().alias("is_open"),
         ),
-        is_open,
+        F.count_if(is_open),
     )
     open_before = None
     while open_now not in (0, open_before):
@@ -35,7 +34,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
             .select("node", "next_target", F.col("hops") + F.col("next_hops"), "next_is_open")
         )
         open_before = open_now
-        reach, open_now = _materialize_counting(reach.where(~is_open).union(jumped), is_open)
+        reached = reach.where(~is_open).union(jumped)
+        reach, open_now = _end_pass(reached, F.count_if(is_open))
     return reach.select(
         "node", *(F.when(~is_open, F.col(name)).alias(name) for name in ("target", "hops"))
     )
@@ -50,17 +50,16 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     costs no more than any other node.
     """
     merges = []
-    edges, remaining = _materialize_counting(_pointing_down(edges), F.lit(True))
+    edges, remaining = _end_pass(_pointing_down(edges), F.count("*"))
     while remaining:
         lowest_neighbours = edges.groupBy("node").agg(F.min("target").alias("target"))
         roots = follow_chains(lowest_neighbours).select("node", "target")
         merges.append(roots)
         shrunk = _relabel(_relabel(edges, "node", roots), "target", roots)
-        edges, remaining = _materialize_counting(_pointing_down(shrunk), F.lit(True))
-    final = reduce(
-        lambda later, roots: materialize(_relabel(roots, "target", later).unionByName(later)),
-        reversed(merges or [edges]),
-    )
+        edges, remaining = _end_pass(_pointing_down(shrunk), F.count("*"))
+    final = merges.pop() if merges else edges
+    for roots in reversed(merges):
+        final, _ = _end_pass(_relabel(roots, "target", final).unionByName(final), F.count("*"))
     return final.select("node", F.col("target").alias("root"))
 
 
@@ -80,8 +79,13 @@ def _relabel(edges: DataFrame, end: str, roots: DataFrame) -> DataFrame:
     return edges.join(renamed, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
 
 
-def _materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Cut the lineage of ``rows``, and count on the way those that meet ``condition``."""
-    seen = Observation()
-    kept = materialize(rows.observe(seen, F.count_if(condition).alias("matches")))
-    return kept, seen.get["matches"]
+def _end_pass(rows: DataFrame, count: Column) -> tuple[DataFrame, int]:
+    """Cut the lineage of ``rows`` by writing them to the shared folder, and count on the way.
+
+    A checkpoint would keep Spark's estimate of their size, which every self-join squares until
+    merely computing it stalls the job. A written table is as large as its files.
+    """
+    spark, seen = rows.sparkSession, Observation()
+    folder = new_folder(spark, "pass")
+    rows.observe(seen, count.alias("count")).write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), seen.get["count"]

@@ -3,38 +3,37 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.session import materialize
+from reportflow.session import materialize_measuring
+
+BROADCAST_BYTES = 32 * 2**20
+# What a row takes in a broadcast hash table besides its values.
+_ROW_OVERHEAD_BYTES = 64
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, which has one row per key, to ``rows``. Null keys match each other.
 
-    An aggregate joined back this way stands in for a window over the group. A window sends a hot
-    group to one task. Here the aggregate combines before its shuffle, and adaptive execution
-    splits the group's side of the join. It can do so only if both sides come straight from a
-    shuffle, which the null-safe comparison also sees to.
+    Adaptive execution splits a hot key of a join only if both sides come straight from a shuffle,
+    which an aggregate on the same keys does not. The null-safe comparison sees to that as well.
     """
     renamed = {key: f"_fact_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(facts.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def with_group_values(
-    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], bounded: bool
-) -> DataFrame:
-    """Add to each row the ``aggregates`` of its group.
+def as_lookup(rows: DataFrame) -> DataFrame | None:
+    """Compute a side of a join that ought to be small, and measure it. ``None`` if it is empty.
 
-    Groups that are known to be ``bounded`` in size get a window, which needs no second pass.
+    It is broadcast if it is in fact small, and left to an ordinary shuffle join if not.
     """
-    if bounded:
-        group = Window.partitionBy(*keys)
-        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
-    rows = materialize(rows)
-    facts = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return attach(rows, facts, keys)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    kept, size = materialize_measuring(rows, F.sum(row_bytes))
+    if not size:
+        return None
+    return F.broadcast(kept) if size <= BROADCAST_BYTES else kept
 
 
 def labelled_union(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Numbering, look-back and running values over ordered groups of any size.
 
 A plain window holds a whole group in one task, and one source or publisher can own a large share
-of a table. These functions cut every group into slices of bounded size, run the window inside
+of a table. These functions cut large groups into slices of bounded size, run the window inside
 each slice, and pass on between slices only the little that the next one needs.
 """
 
@@ -12,9 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reportflow.operators.groups import TASK_ROWS, large_groups
+from reportflow.operators.joins import attach
 from reportflow.session import materialize
 
-SLICE_ROWS = 20_000
+SLICE_ROWS = TASK_ROWS
 
 
 class Numbered(NamedTuple):
@@ -63,20 +65,20 @@ def look_back(
     next one as context, and dropped again afterwards.
     """
     position = F.col("position")
-    seen_in = F.explode(F.sequence(_slice_of(position), _slice_of(position + depth)))
-    window = Window.partitionBy(*group, "slice").orderBy("position")
+    seen_in = F.explode_outer(F.sequence(_slice_of(position), _slice_of(position + depth)))
+    window = Window.partitionBy(*group, "slice").orderBy(*order)
     return (
-        number_rows(rows, [*group, *order])
-        .rows.withColumn("slice", seen_in)
+        _number_large_groups(rows, group, order)
+        .withColumn("slice", seen_in)
         .withColumns(dict(columns(window)))
-        .where(F.col("slice") == _slice_of(position))
+        .where(F.col("slice").eqNullSafe(_slice_of(position)))
         .drop("slice", "position")
     )
 
 
 def with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add the ``slice`` column that ``running`` needs."""
-    numbered = number_rows(rows, [*group, *order]).rows
+    """Add the ``slice`` column that ``running`` needs. It is null in groups that stay whole."""
+    numbered = _number_large_groups(rows, group, order)
     return numbered.withColumn("slice", _slice_of(F.col("position"))).drop("position")
 
 
@@ -114,7 +116,8 @@ def running(
     """Add folds over all rows of the group ``before`` and ``after`` each row, itself excluded.
 
     ``rows`` needs non-null group columns and a ``slice`` column that never falls along ``order``
-    and cuts each group into parts of bounded size. Slices stay valid when rows are filtered.
+    and cuts each group into parts of bounded size, or is null throughout a small group. Slices
+    stay valid when rows are filtered.
     """
     sliced = [*group, "slice"]
     summaries, carried, results = [], [], {}
@@ -126,8 +129,19 @@ def running(
             summaries.append(aggregate(value).alias(carry))
             carried.append(aggregate(F.col(carry)).over(across_slices).alias(carry))
             results[name] = combine(aggregate(value).over(within_slice), F.col(carry))
-    carries = rows.groupBy(*sliced).agg(*summaries).select(*sliced, *carried)
-    return rows.join(carries, sliced).withColumns(results).select(*rows.columns, *results)
+    slices = rows.where("slice IS NOT NULL").groupBy(*sliced).agg(*summaries)
+    with_carries = rows.join(slices.select(*sliced, *carried), sliced, "left")
+    return with_carries.withColumns(results).select(*rows.columns, *results)
+
+
+def _number_large_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a ``position`` to the rows of groups that need slicing, and a null one to the others."""
+    large = large_groups(rows, group, SLICE_ROWS)
+    unnumbered = rows.withColumn("position", F.lit(None).cast("long"))
+    if large is None:
+        return unnumbered
+    numbered = number_rows(attach(rows, large, group, "left_semi"), [*group, *order])
+    return attach(unnumbered, large, group, "left_anti").unionByName(numbered.rows)
 
 
 def _preceding(partition: Sequence[str], order: Sequence[Column]) -> WindowSpec:

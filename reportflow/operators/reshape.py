@@ -24,18 +24,15 @@ from reportflow.functions.cells import cell_number, row_label, row_text, year_co
 from reportflow.functions.dates import year_start
 from reportflow.functions.numbers import nan_to_null, round_binary
 from reportflow.functions.text import alias_label, clean_label, strip
-from reportflow.operators.joins import with_group_values
+from reportflow.operators.groups import TASK_ROWS, over_groups, over_small_groups
+from reportflow.operators.joins import as_lookup
 from reportflow.operators.ordering import running, total
 from reportflow.schemas import NAME_LENGTH, VOLUME
-from reportflow.session import materialize
 from reportflow.specs import PRODUCTION_SPECS, REPORT_OPERATOR, ReportSpec
 
 # How far below the title the header and the first data row lie.
 HEADER_OFFSET, DATA_OFFSET = 1, 3
 
-# The most rows of one sheet that a task is given.
-TASK_ROWS = 16_384
-
 _TABLE = ("doc_id", "spec_no")
 _CONTENT = ("field_name", "production_year", "volume_m3")
 _PLACE = ("row_idx", "col_idx")
@@ -60,17 +57,15 @@ def locate_tables(
         .where("source_name = wanted")
         .select(*_TABLE)
     )
-    is_far = None if task_rows is None else ~F.col("row_idx").between(0, task_rows - 1)
-    if is_far is None or rows.where(is_far).isEmpty():
-        return ReportTables(specs, wanted, [_Sheets(specs, rows.join(wanted, "doc_id"))])
-    long_ids = materialize(rows.where(is_far).select("doc_id").distinct())
-    short = rows.where(~is_far).join(wanted.join(long_ids, "doc_id", "left_anti"), "doc_id")
-    long = (
-        rows.join(wanted.join(long_ids, "doc_id", "left_semi"), "doc_id")
-        .withColumn("slice", F.floor(F.col("row_idx") / task_rows))
-        .repartition(*_TABLE, "slice")
-    )
-    return ReportTables(specs, wanted, [_Sheets(specs, short), _Sheets(specs, long, is_short=False)])
+    if task_rows is None:
+        return ReportTables(specs, wanted, [_Sheets(specs, rows, wanted)])
+    is_near = F.col("row_idx").between(0, task_rows - 1)
+    near, far = rows.where(is_near), rows.where(~is_near).select("doc_id")
+    long = None if far.isEmpty() else as_lookup(wanted.join(far.distinct(), "doc_id"))
+    if long is None:
+        return ReportTables(specs, wanted, [_Sheets(specs, near, wanted)])
+    short = _Sheets(specs, near.join(long, "doc_id", "left_anti"), wanted)
+    return ReportTables(specs, wanted, [short, _LongSheets(specs, rows, long, task_rows)])
 
 
 @dataclass(frozen=True)
@@ -129,7 +124,7 @@ class ReportTables:
         return self._named(self._union(_Sheets.dropped_cells), *columns)
 
     def _union(self, view: Callable[["_Sheets"], DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, (view(part).drop("slice") for part in self._parts))
+        return reduce(DataFrame.unionByName, (view(part) for part in self._parts))
 
     def _named(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
         spec_name = _setting([spec.spec_name for spec in self.specs]).alias("spec_name")
@@ -138,15 +133,13 @@ class ReportTables:
 
 
 class _Sheets:
-    """The rows of some sheets from their title on, each with the layout of its table.
-
-    Sheets that are not short come with a ``slice`` column.
-    """
+    """The rows of the ``wanted`` tables from their title on, each with its table's layout."""
 
-    def __init__(self, specs: Sequence[ReportSpec], rows: DataFrame, is_short: bool = True):
-        self._specs, self._is_short = specs, is_short
+    def __init__(self, specs: Sequence[ReportSpec], rows: DataFrame, wanted: DataFrame):
+        self._specs = specs
         cells, row_idx, offset = F.col("cells"), F.col("row_idx"), F.col("offset")
         is_title = row_text(cells).contains(_setting([spec.title_marker for spec in specs]))
+        rows = self._arrange(rows.join(wanted, "doc_id"))
         titled = self._per_table(rows, title_row=F.min(F.when(is_title, row_idx)))
 
         aliases = _setting([_as_map(spec.aliases) for spec in specs], "map<string, string>")
@@ -177,12 +170,7 @@ class _Sheets:
         return self._rows.where(_is_data_row())
 
     def records(self) -> DataFrame:
-        numbers = self._cells().where("product IS NOT NULL")
-        if self._is_short:
-            position = F.row_number().over(Window.partitionBy(*_TABLE).orderBy(*_PLACE))
-            numbered = numbers.withColumn("row_id", position.cast("long") - 1)
-        else:
-            numbered = running(numbers, _TABLE, _PLACE, before={"row_id": total(F.lit(1))})
+        numbered = self._with_row_ids(self._cells().where("product IS NOT NULL"))
         kept = numbered.where("volume_m3 >= 0").groupBy(*_TABLE, *_CONTENT)
         return kept.agg(F.min("row_id").alias("row_id"))
 
@@ -206,7 +194,7 @@ class _Sheets:
             .when(volume < 0, "negative")
             .when(place > F.col("first_place"), "repeat")
         )
-        compared = self._per_table(cells.drop("cells", "years"), *_CONTENT, first_place=F.min(place))
+        compared = self._per_content(cells, first_place=F.min(place))
         return compared.withColumn("reason", reason).where("reason IS NOT NULL")
 
     def _cells(self) -> DataFrame:
@@ -222,8 +210,42 @@ class _Sheets:
         factor = _setting([spec.unit_factor for spec in self._specs], "double")
         return nan_to_null(cell_number(F.get("cells", col_idx)) * factor)
 
-    def _per_table(self, rows: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
-        return with_group_values(rows, [*_TABLE, *keys], aggregates, bounded=self._is_short)
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition("doc_id")
+
+    def _per_table(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        return over_small_groups(rows, _TABLE, aggregates)
+
+    def _per_content(self, cells: DataFrame, **aggregates: Column) -> DataFrame:
+        return over_small_groups(cells, [*_TABLE, *_CONTENT], aggregates)
+
+    def _with_row_ids(self, numbers: DataFrame) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*_TABLE).orderBy(*_PLACE))
+        return numbers.withColumn("row_id", position.cast("long") - 1)
+
+
+class _LongSheets(_Sheets):
+    """The same for sheets too long for a task. No step brings a sheet's rows together."""
+
+    def __init__(
+        self, specs: Sequence[ReportSpec], rows: DataFrame, wanted: DataFrame, task_rows: int
+    ):
+        self._task_rows = task_rows
+        super().__init__(specs, rows, wanted)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _per_table(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        tables = rows.groupBy(*_TABLE).agg(*(v.alias(name) for name, v in aggregates.items()))
+        return rows.join(as_lookup(tables) or tables, list(_TABLE))
+
+    def _per_content(self, cells: DataFrame, **aggregates: Column) -> DataFrame:
+        return over_groups(cells, [*_TABLE, *_CONTENT], aggregates, self._task_rows)
+
+    def _with_row_ids(self, numbers: DataFrame) -> DataFrame:
+        sliced = numbers.withColumn("slice", F.floor(F.col("row_idx") / self._task_rows))
+        return running(sliced, _TABLE, _PLACE, before={"row_id": total(F.lit(1))})
 
 
 def _is_data_row() -> Column:

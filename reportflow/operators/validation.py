@@ -7,14 +7,14 @@ Rules are independent, so a row can break several. Its codes are kept in rule or
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from reportflow.functions.dates import is_plausible_year, parse_date
 from reportflow.functions.numbers import error_rate, nan_to_null, or_zero, parse_number
 from reportflow.functions.text import CODE_SEPARATOR, is_blank, join_codes, split_codes
-from reportflow.operators.joins import attach
+from reportflow.operators.groups import TASK_ROWS, large_groups, over_groups, over_small_groups
 from reportflow.schemas import RECORD_COLUMNS, RECORD_KEY
 from reportflow.session import materialize
 
@@ -108,27 +108,21 @@ def check_records(
     records: DataFrame,
     scope: Sequence[str] = (),
     batches: DataFrame | None = None,
-    bounded: bool = False,
+    task_rows: int | None = TASK_ROWS,
 ) -> DataFrame:
     """Apply all rules: those of ``check_rows``, and then the one against duplicates.
 
     Every row is a duplicate that shares its raw key with another row of the same ``scope``, the
-    first one too. Nulls are equal, and rows that break other rules count. If every scope is known
-    to fit a task, ``bounded`` finds the duplicates with a window and spares a join.
+    first one too. Nulls are equal, and rows that break other rules count. ``task_rows`` is the
+    largest scope that is handed to one task; ``None`` says that all are known to fit.
     """
-    key = [*scope, *RECORD_KEY]
-    errors = F.col("validation_errors")
-    checked = check_rows(records, batches)
     if not set(RECORD_COLUMNS) <= set(records.columns):
-        return checked
-    if bounded:
-        counted = checked.withColumn("_copies", F.count("*").over(Window.partitionBy(*key)))
-    else:
-        copies = records.groupBy(*key).agg(F.count("*").alias("_copies"))
-        counted = attach(checked, copies.where("_copies > 1"), key)
+        return check_rows(records)
+    errors = F.col("validation_errors")
     is_duplicate = (F.col("_copies") > 1) & ~errors.eqNullSafe(MISSING_COLUMNS)
     extended = F.when(is_duplicate, F.concat_ws(CODE_SEPARATOR, errors, F.lit(DUPLICATE)))
-    return counted.withColumn("validation_errors", extended.otherwise(errors)).drop("_copies")
+    checked = check_rows(_count_copies(records, scope, task_rows), batches)
+    return checked.withColumn("validation_errors", extended.otherwise(errors)).drop("_copies")
 
 
 def check_batches(records: DataFrame, batches: DataFrame) -> DataFrame:
@@ -211,8 +205,22 @@ def validate_batches(records: DataFrame, batches: DataFrame) -> Validation:
     return Validation(valid_rows(checked), rejected_rows(checked), summary)
 
 
+def _count_copies(records: DataFrame, scope: Sequence[str], task_rows: int | None) -> DataFrame:
+    """Add ``_copies``, the number of rows with each row's key.
+
+    Counting the scopes is much cheaper than counting the keys, and if none is large, no key is.
+    The rows are then shuffled by scope, which later joins and aggregates by scope reuse.
+    """
+    key, copies = [*scope, *RECORD_KEY], {"_copies": F.count("*")}
+    if task_rows is None:
+        return over_small_groups(records, key, copies)
+    if scope and large_groups(records, scope, task_rows) is None:
+        return over_small_groups(records.repartition(*scope), key, copies)
+    return over_groups(records, key, copies, task_rows)
+
+
 def _row_counts() -> list[Column]:
-    return [F.count("*").alias("rows_extracted"), F.count("validation_errors").alias("rows_rejected")]
+    return [F.count("*").alias("rows_extracted"), F.count_if(is_rejected()).alias("rows_rejected")]
 
 
 def _summary_columns() -> list[Column]:

@@ -9,6 +9,7 @@ from reportflow.functions.text import normalize_name, strip
 from reportflow.operators import validation
 from reportflow.operators.conform import conform
 from reportflow.operators.issues import with_issue_count
+from reportflow.operators.joins import labelled_union
 from reportflow.plans.custom_source import Stages, run_batches
 from reportflow.queries.sandbox import new_warehouse
 from reportflow.schemas import BATCH_RUNS, PRODUCTION, RECORD_COLUMNS, RUN_COUNTERS
@@ -86,6 +87,11 @@ def frequent_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.common_unreadable_values(_records(spark, data_dir))
 
 
+def repairable_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose values for the rejects whose only fault is how a volume or date is written."""
+    return profiles.propose_repairs(_checked(spark, data_dir))
+
+
 def operator_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group misspelt operator names under their commonest spelling."""
     return spelling_groups(_records(spark, data_dir))
@@ -111,10 +117,11 @@ def stream_record_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving records to an accepted table or a quarantine."""
     routed = streams.route_records(*_arriving(spark, data_dir), new_folder(spark, "stream"))
     ids = ("row_id", "batch_id")
-    return routed.accepted.select(*ids, F.lit("accepted").alias("destination")).unionByName(
-        routed.quarantine.select(*ids, F.lit("quarantine").alias("destination"), "validation_errors"),
-        allowMissingColumns=True,
-    )
+    parts = {
+        "accepted": routed.accepted.select(*ids, F.lit(None).alias("validation_errors")),
+        "quarantine": routed.quarantine.select(*ids, "validation_errors"),
+    }
+    return labelled_union("destination", parts).select(*ids, "destination", "validation_errors")
 
 
 def stream_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ def upper(text: str) -> str:
 
 def number(text: str) -> str:
     bare = rf"regexp_replace({text}, '^[ \t-\r+]+|[ \t-\r]+$', '', 'g')"
-    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') THEN TRY_CAST({bare} AS DOUBLE) + 0 END"
+    is_number = f"regexp_full_match({text}, '{_NUMBER}')"
+    return f"CASE WHEN {is_number} THEN TRY_CAST({bare} AS DOUBLE) + 0 END"
 
 
 def day(text: str) -> str:

@@ -63,6 +63,17 @@ def latest_edition_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return editions.latest_figures(figures, read_table(spark, data_dir, "sheets"))
 
 
+def net_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each year from the latest figures only, and without the tables' own total rows."""
+    figures = _tables(spark, data_dir).figures()
+    return editions.net_totals(figures, read_table(spark, data_dir, "sheets"))
+
+
+def overtaken_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the editions that were delivered after a newer one."""
+    return editions.overtaken(read_table(spark, data_dir, "sheets"))
+
+
 def edition_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each edition added, removed or revised."""
     figures = _tables(spark, data_dir).figures()

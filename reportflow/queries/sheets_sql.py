@@ -146,6 +146,21 @@ WINDOW figure AS (PARTITION BY source_name, publisher, field_name, production_da
 QUALIFY row_number() OVER (figure ORDER BY published_at DESC, doc_id DESC) = 1
 """
 
+NET_YEARLY_TOTALS = f"""
+SELECT source_name, CAST(year(production_date) AS INTEGER) AS production_year,
+       count(DISTINCT publisher) AS publisher_count, count(*) AS figure_count,
+       CAST(sum(volume_m3) AS DECIMAL(25,2)) AS total_volume_m3
+FROM ({LATEST_EDITION_FIGURES}) WHERE field_name <> 'TOTAL' GROUP BY ALL
+"""
+
+OVERTAKEN_EDITIONS = """
+SELECT s.doc_id, source_name, publisher, s.published_at, s.delivered_at,
+       n.doc_id AS newer_doc_id, n.published_at AS newer_published_at
+FROM sheets s JOIN sheets n USING (source_name, publisher)
+WHERE n.published_at > s.published_at AND (n.delivered_at, n.doc_id) < (s.delivered_at, s.doc_id)
+QUALIFY row_number() OVER (PARTITION BY s.doc_id ORDER BY n.published_at DESC, n.doc_id DESC) = 1
+"""
+
 EDITION_REVISIONS = f"""{_WITH},
 successions AS (
     SELECT doc_id, lag(doc_id) OVER (PARTITION BY source_name, publisher

@@ -3,9 +3,10 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark import SparkConf
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -64,3 +65,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Materialize ``rows``, and take the aggregate ``measure`` of them on the way."""
+    seen = Observation()
+    kept = materialize(rows.observe(seen, measure.alias("measure")))
+    return kept, seen.get["measure"]

@@ -2,10 +2,12 @@
 
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from urllib.parse import quote, unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ class Database:
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> "Database":
         """A non-empty ``DATABASE_URL``, or else the ``POSTGRES_*`` variables."""
         if not cls.is_configured(environment):
-            raise RuntimeError(f"No database is configured: set {URL_SETTING} or {PASSWORD_SETTING}.")
+            raise RuntimeError(f"To reach a database, set {URL_SETTING} or {PASSWORD_SETTING}.")
         if environment.get(URL_SETTING):
             return cls.from_url(environment[URL_SETTING])
         user, host, port, name = (environment.get(*entry) for entry in DEFAULT_SETTINGS.items())
@@ -60,14 +62,21 @@ class Database:
         return cls(f"jdbc:{address}", user, password)
 
     @classmethod
-    def in_process(cls, spark: SparkSession) -> "Database":
-        """A new in-memory Derby database for trials. Only a single-machine session can use one."""
+    @contextmanager
+    def in_process(cls, spark: SparkSession) -> Iterator["Database"]:
+        """An in-memory Derby database for the length of a trial on a single machine."""
         if not is_local(spark):
             raise RuntimeError(f"Executors cannot share an in-process database: set {URL_SETTING}.")
         # Derby would otherwise leave a log file in the working directory.
         silent = "java.io.OutputStream.nullOutputStream"
         spark.sparkContext.setSystemProperty("derby.stream.error.method", silent)
-        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+        try:
+            yield cls(f"{url};create=true", connections=4)
+        finally:
+            # Derby frees a database on a request to connect, and reports success as an error.
+            with suppress(Py4JJavaError):
+                spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
 
     def options(self) -> dict[str, str]:
         given = {"url": self.url, "user": self.user, "password": self.password}

@@ -124,8 +124,11 @@ class RunLog:
         runs = Runs(self.start_all(units.select(key, "source_name"), [key]))
 
         def finish(status: str, message: str | None = None) -> None:
-            ended = runs.started.withColumns({"status": F.lit(status), "error_message": F.lit(message)})
-            self.finish_all(ended if runs.counters is None else ended.join(runs.counters, key, "left"))
+            outcome = {"status": F.lit(status), "error_message": F.lit(message)}
+            ended = runs.started.withColumns(outcome)
+            if runs.counters is not None:
+                ended = ended.join(runs.counters, key, "left")
+            self.finish_all(ended)
 
         try:
             yield runs

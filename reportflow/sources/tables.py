@@ -102,13 +102,13 @@ class StoredTable:
     def _update_catalog(self) -> None:
         if not self._catalog_name:
             return
-        location = self._load_target().path.replace("\\", "\\\\").replace("'", "\\'")
+        location = sql_string(self._load_target().path)
         columns = ", ".join(map(_column_ddl, self.definition.fields))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._catalog_name} ({columns}) "
-            f"USING parquet LOCATION '{location}'"
+            f"USING parquet LOCATION {location}"
         )
-        self.spark.sql(f"ALTER TABLE {self._catalog_name} SET LOCATION '{location}'")
+        self.spark.sql(f"ALTER TABLE {self._catalog_name} SET LOCATION {location}")
         self.spark.catalog.refreshTable(self._catalog_name)
 
 
@@ -143,6 +143,11 @@ def store(rows: DataFrame, root: str, name: str) -> StoredTable:
     return table
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a literal, for the places in DDL that take no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _column_ddl(field: Field) -> str:
     column = f"`{field.name}` {field.type}"
     if field.stamped:

@@ -13,7 +13,7 @@ from reportflow.schemas import (
     Table,
 )
 from reportflow.sources.logs import Clock, IssueLog, RunLog
-from reportflow.sources.tables import StoredTable
+from reportflow.sources.tables import StoredTable, sql_string
 
 
 class Warehouse:
@@ -39,7 +39,8 @@ class Warehouse:
     def create(self) -> "Warehouse":
         """Create those of the four tables that are absent, and leave the others untouched."""
         if self.database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+            location = sql_string(f"{self.root}/_catalog")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
         for definition in CORE_TABLES:
             self.table(definition).create()
         return self

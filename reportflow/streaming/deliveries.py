@@ -1,14 +1,14 @@
 """Refresh on delivery: each new good workbook replaces the rows of its publisher."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.operators.issues import issue_rows
 from reportflow.plans.workbook_review import RECORD_ORDER, WorkbookReview, review_workbooks
 from reportflow.schemas import SUCCESS, VOLUME, Table
-from reportflow.session import materialize
 from reportflow.sources.inbox import Inbox
 from reportflow.sources.warehouse import Warehouse
 from reportflow.sources.workbooks import scan_files
@@ -62,10 +62,23 @@ def watch_inbox(
         _log_once(warehouse, review, epoch)
         snapshots.replace(_snapshots_after(review, snapshots.read(), deliveries.read()))
 
-    catch_up(inbox.file_stream(files_per_trigger), warehouse.root, DELIVERIES.name, handle)
+    with _few_listing_tasks(inbox.spark):
+        catch_up(inbox.file_stream(files_per_trigger), warehouse.root, DELIVERIES.name, handle)
     return snapshots.read()
 
 
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """By default Spark starts a task just to look up each file of a micro-batch."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def _log_once(warehouse: Warehouse, review: WorkbookReview, epoch: int) -> None:
     """Log a run and the issues for each workbook, however often the epoch is repeated.
 

@@ -66,7 +66,7 @@ def route_records(records: DataFrame, batches: DataFrame, root: str) -> Routed:
     The duplicate rule needs other rows, and is left to ``flag_duplicates``. Spark's file sink
     makes each row land exactly once.
     """
-    checked = check_rows(records, batches)
+    spark, checked = records.sparkSession, check_rows(records, batches)
     outputs = Routed(valid_rows(checked), rejected_rows(checked))._asdict()
     streams = [
         start(rows.writeStream.format("parquet").option("path", f"{root}/{name}"), root, name)
@@ -78,9 +78,8 @@ def route_records(records: DataFrame, batches: DataFrame, root: str) -> Routed:
     finally:
         for stream in streams:
             stream.stop()
-    spark = records.sparkSession
-    return Routed(
-        *(spark.read.schema(rows.schema).parquet(f"{root}/{name}") for name, rows in outputs.items())
+    return Routed._make(
+        spark.read.schema(rows.schema).parquet(f"{root}/{name}") for name, rows in outputs.items()
     )
 
 
@@ -144,8 +143,8 @@ def track_yearly_totals(records: DataFrame, batches: DataFrame, root: str) -> Da
     totals = KeyedTable(spark, root, YEARLY_TOTALS, year)
 
     def contributions(rows: DataFrame, sign: int) -> DataFrame:
-        signed = rows.select("source_name", production_year(), F.lit(sign), F.col("volume_m3") * sign)
-        return signed.toDF(*YEARLY_TOTALS.columns)
+        volume = (F.col("volume_m3") * sign).alias("total_volume_m3")
+        return rows.select("source_name", production_year(), F.lit(sign).alias("key_count"), volume)
 
     def added_up(parts: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("key_count", "total_volume_m3"))

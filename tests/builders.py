@@ -31,30 +31,27 @@ def sheet_rows(doc_id, grid):
 
 def package(sheets, styles=None, strings=None, options=""):
     """An .xlsx file from the XML inside each sheet's ``sheetData``, by the sheet's name."""
-    parts = {
-        f"worksheet{n}": ("worksheet", f'<worksheet xmlns="{MAIN}"><sheetData>{xml}</sheetData></worksheet>')
-        for n, xml in enumerate(sheets.values())
-    }
+    files, links, tabs = {}, [], []
+
+    def add(name, kind, root, xml):
+        files[f"xl/{name}.xml"] = f'<{root} xmlns="{MAIN}" xmlns:r="{LINKS}">{xml}</{root}>'
+        return f'<Relationship Id="{name}" Type="{LINKS}/{kind}" Target="/xl/{name}.xml"/>'
+
+    for n, (name, xml) in enumerate(sheets.items()):
+        links.append(add(f"sheet{n}", "worksheet", "worksheet", f"<sheetData>{xml}</sheetData>"))
+        tabs.append(f'<sheet name={quoteattr(name)} r:id="sheet{n}"/>')
     if styles is not None:
-        parts["styles"] = ("styles", f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>')
+        links.append(add("styles", "styles", "styleSheet", styles))
     if strings is not None:
-        parts["strings"] = ("sharedStrings", f'<sst xmlns="{MAIN}">{strings}</sst>')
-    tabs = "".join(f'<sheet name={quoteattr(s)} r:id="worksheet{n}"/>' for n, s in enumerate(sheets))
-
-    def links(targets):
-        listed = (f'<Relationship Id="{i}" Type="{LINKS}/{kind}" Target="{i}.xml"/>' for i, kind in targets)
-        return f"<Relationships>{''.join(listed)}</Relationships>"
+        links.append(add("strings", "sharedStrings", "sst", strings))
+    book = add("book", "officeDocument", "workbook", f"{options}<sheets>{''.join(tabs)}</sheets>")
+    files["_rels/.rels"] = f"<Relationships>{book}</Relationships>"
+    files["xl/_rels/book.xml.rels"] = f"<Relationships>{''.join(links)}</Relationships>"
 
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        archive.writestr("_rels/.rels", links([("xl/workbook", "officeDocument")]))
-        archive.writestr("xl/_rels/workbook.xml.rels", links((i, p[0]) for i, p in parts.items()))
-        archive.writestr(
-            "xl/workbook.xml",
-            f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{options}<sheets>{tabs}</sheets></workbook>',
-        )
-        for name, (_, xml) in parts.items():
-            archive.writestr(f"xl/{name}.xml", xml)
+        for name, xml in files.items():
+            archive.writestr(name, xml)
     return content.getvalue()
 
 

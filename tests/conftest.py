@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from reportflow.session import build_session
+from reportflow.sources.database import Database
 from reportflow.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
 
@@ -52,6 +53,12 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse").create()
 
 
+@pytest.fixture
+def database(spark):
+    with Database.in_process(spark) as in_process:
+        yield in_process
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

@@ -6,7 +6,7 @@ Everything here is made up for the tests, and much of it is broken on purpose.
 import json
 import math
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from decimal import Decimal
 
 from reportflow.schemas import RECORD_COLUMNS
@@ -26,7 +26,7 @@ LABELS += ["Heavy", "Sour", "\u2003", "L" * 201, 7, None, {"text": None, "num":
 YEARS = [2021, 2022, 2023, 2023.7, " 2024 ", "+2025", 1900, 2100] * 2
 YEARS += [1899, 1e300, "9" * 30, "2023.0", math.inf, None]
 NUMBERS = [1, 1, 2, 0.002675, 0.000125, 0.000015, " 1.5 ", 0, -0.0, -1e-9, -1, 9e9, 1e10, math.inf]
-NUMBERS += ["-inf", "2f", math.nan, None, {"text": None, "num": None}, {"text": "3", "num": math.nan}]
+NUMBERS += ["-inf", "2f", math.nan, None, {"text": None}, {"text": "3", "num": math.nan}]
 DETAILS = ['{"field_name": "A", "operator": "B", "volume_m3": NaN}'] * 3
 DETAILS += [json.dumps({"field_name": "\xc9\n", "volume_m3": v}) for v in (-math.inf, " 7.", 2.5)]
 DETAILS += ['{"operator": 5, "Field_Name": "A", "volume_m3": true}', " {} ", "[]", "null", ""]
@@ -61,7 +61,8 @@ def write_odd_tables(data_dir, seed=1):
         volumes = [Decimal(text) for text in ("0", "-5", "0.05", "5", "5", "5", "5.01", "500")]
         return [
             (row_id, maybe(["A", "A", "LIGHT SWEET", ""]), pick(NAMES[:11]))
-            + (maybe([*days, date(2021, 12, 31)]), maybe(volumes), maybe(["AB", "ab"]), maybe(TIMES))
+            + (maybe([*days, date(2021, 12, 31)]), maybe(volumes))
+            + (maybe(["AB", "ab"]), maybe(TIMES))
             for row_id in rng.sample(range(-50, 10**12), 400)
         ]
 
@@ -74,6 +75,7 @@ def write_odd_tables(data_dir, seed=1):
     ]
     aliases = [{"label": "Light", "replacement": r} for r in (None, "Heavy", "Sour")]
     aliases += [None, {"label": "Heavy", "replacement": ""}, {"label": "", "replacement": "Blank"}]
+    rename_days = [date(2020, 1, 1), date(1960, 1, 1)]
     tables = {
         "workbooks": [
             delivery(n, maybe([b"", b"a", b"b"]), delivered_at=pick(TIMES)) for n in range(20)
@@ -84,7 +86,10 @@ def write_odd_tables(data_dir, seed=1):
             if n != 5
         ],
         "sheet_rows": [
-            row for n, spec in specs.items() for row in sheet_rows(n, grid(spec)) if rng.random() < 0.95
+            row
+            for n, spec in specs.items()
+            for row in sheet_rows(n, grid(spec))
+            if rng.random() < 0.95
         ],
         "report_specs": [
             ("plain", OIL.source_name, OIL.title_marker, OIL.stop_prefix, 1000.0, None),
@@ -104,7 +109,7 @@ def write_odd_tables(data_dir, seed=1):
         "oil_production": production(),
         "gas_production": production(),
         "operator_aliases": [
-            (pick("ABCDEFGHIJa"), maybe("ABCDEFGHIJKLM"), maybe([date(2020, 1, 1), date(1960, 1, 1)]))
+            (pick("ABCDEFGHIJa"), maybe("ABCDEFGHIJKLM"), maybe(rename_days))
             for _ in range(25)
         ]
         + [("X", "Y", None), ("Y", "X", None), ("W", "X", None)],

@@ -2,7 +2,7 @@ import pytest
 
 from reportflow.cli import main, named_queries
 from reportflow.schemas import GAS_PRODUCTION
-from reportflow.sources.database import Database, DatabaseTable
+from reportflow.sources.database import DatabaseTable
 from reportflow.specs import GAS
 from tests.builders import report, workbook
 from tests.compare import tuples
@@ -32,8 +32,7 @@ def test_from_two_workbooks_to_reports_and_sql(spark, files, stored, capsys):
     assert tuples(spark.sql(runs)) == []
 
 
-def test_a_scheduled_refresh_can_load_a_database(spark, files, stored, monkeypatch):
-    database = Database.in_process(spark)
+def test_a_scheduled_refresh_can_load_a_database(spark, files, stored, database, monkeypatch):
     monkeypatch.setenv("DATABASE_URL", database.url)
     main(["init", *stored])
     main(["publish", *stored])

@@ -15,15 +15,11 @@ from tests.compare import assert_same_rows, frame, tuples
 NOW = datetime(2026, 1, 1)
 
 
-@pytest.fixture
-def database(spark):
-    return Database.in_process(spark)
-
-
 def test_a_full_url_wins():
     url = "postgresql+psycopg2://etl:p%40ss@db.example:6543/stats?sslmode=require"
     found = Database.from_environment({"DATABASE_URL": url, "POSTGRES_PASSWORD": "other"})
-    assert found == Database("jdbc:postgresql://db.example:6543/stats?sslmode=require", "etl", "p@ss")
+    assert found.url == "jdbc:postgresql://db.example:6543/stats?sslmode=require"
+    assert (found.user, found.password) == ("etl", "p@ss")
     assert "p@ss" not in repr(found)
 
 

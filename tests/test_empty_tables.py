@@ -1,0 +1,23 @@
+"""No job may fail because there is nothing to do."""
+
+import pytest
+
+from reportflow.cli import named_queries
+from reportflow.sources.datasets import SCHEMAS
+from tests.compare import write_table
+
+# These report on the tables and runs themselves, which exist even without input.
+FIXED_ROWS = {"all_sources_refresh": 2, "strict_refresh_failure": 2, "create_tables": 4}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_table(folder, name, [])
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", named_queries())
+def test_on_empty_tables(spark, empty_dir, name):
+    assert len(named_queries()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)

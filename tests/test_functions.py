@@ -35,8 +35,8 @@ def test_white_space_is_what_python_strips():
 
 
 def test_labels_lose_layout_spaces_but_keep_ordinary_ones(spark):
-    expected = {"\t\u2003Light sweet\xa0\x1f": "Light sweet", "Tight\xa0oil": "Tightoil", None: None}
-    check(spark, text.clean_label, expected)
+    expected = {"\t\u2003Light sweet\xa0\x1f": "Light sweet", "Tight\xa0oil": "Tightoil"}
+    check(spark, text.clean_label, expected | {None: None})
 
 
 def test_a_zero_width_space_is_not_blank(spark):
@@ -107,7 +107,8 @@ def test_durations_ignore_the_session_zone(spark):
         ([5, None, 2023, 99, 2024], {2: 2023, 4: 2024}),
         ([1899, 1900, 2100, 2101], {1: 1900, 2: 2100}),
         (["Stream", 2023.7, "2024.0", 2025], {1: 2023}),
-        ([" 2023\xa0", 2023, "9" * 400, 1e300, "+2024", math.inf, 2025], {0: 2023, 1: 2023, 4: 2024}),
+        ([" 2023\xa0", 2023, "9" * 400, 1e300, "+2024"], {0: 2023, 1: 2023, 4: 2024}),
+        ([2024, math.inf, 2025], {0: 2024}),
         (["2024a", math.nan], {}),
         ([], {}),
     ],

@@ -41,7 +41,7 @@ def expected_spelling_groups(operators):
 
 
 def test_long_chains_end_and_loops_do_not(spark):
-    chain = [(n, n + 1) for n in range(70)]
+    chain = [(n, n + 1) for n in range(-3000, 70)]
     loops = [(100, 101), (101, 100), (99, 100), (200, 201), (201, 202), (202, 200)]
     expected = [(n, 70, 70 - n) for n, _ in chain] + [(n, None, None) for n, _ in loops]
     assert_same_rows(tuples(follow_chains(frame(spark, LINKS, chain + loops))), expected)
@@ -66,7 +66,7 @@ def test_spelling_groups_of_odd_names(spark):
     rng = random.Random(0)
     names = ["".join(rng.choices("ab\U0001f6e2 \xdf", k=rng.randint(0, 7))) for _ in range(250)]
     names += [None, "XYZW", "XZYW", "q" * 600, "q" * 300 + "r" + "q" * 300]
-    records = frame(spark, "raw_records", [record(n, operator=name) for n, name in enumerate(names)])
+    records = frame(spark, "raw_records", [record(n, operator=s) for n, s in enumerate(names)])
     assert_same_rows(tuples(spelling_groups(records)), expected_spelling_groups(names))
 
 

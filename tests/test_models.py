@@ -43,7 +43,8 @@ def points_of(spark, **series):
         for name, rates in series.items()
         for year, rate in rates.items()
     ]
-    return series_points(frame(spark, "oil_production", rows).withColumn("source_name", F.lit("oil")))
+    stored = frame(spark, "oil_production", rows)
+    return series_points(stored.withColumn("source_name", F.lit("crude_oil")))
 
 
 def test_coverage_estimates(spark, any_dir):
@@ -102,7 +103,7 @@ def test_the_index_is_the_least_squares_fit(spark, any_dir):
         design = np.hstack([np.eye(rates.shape[1])[year], np.eye(len(rates))[series]])
         effects = np.linalg.lstsq(design, np.log(rates.to_numpy()[series, year]), rcond=None)[0]
         index = np.exp(effects - effects[rates.columns.get_loc(2020)]).tolist()
-        expected += [(source_name, y, n, index[i]) for i, (y, n) in enumerate(rates.count().items())]
+        expected += [(source_name, *year, at) for year, at in zip(rates.count().items(), index)]
     assert_same_rows(tuples(production.like_for_like_index(spark, any_dir)), expected)
 
 
@@ -165,7 +166,7 @@ def test_fewer_distinct_shapes_than_clusters(spark, count):
 
 
 def test_failure_risk_is_the_optimum_of_its_objective(spark, any_dir):
-    runs = load_table(any_dir, "etl_runs").sort_by([("started_at", "ascending"), ("run_id", "ascending")])
+    runs = load_table(any_dir, "etl_runs").sort_by("run_id").sort_by("started_at")
     histories, training, held_out = defaultdict(list), [], []
     for run in runs.to_pylist():
         if run["started_at"] and run["status"] in ("success", "failed"):
@@ -206,13 +207,14 @@ def test_tables_are_found_again_in_sheets_whose_title_is_taken_away(spark, data_
     found = {row.doc_id for row in proposed if row.header_row == hidden[row.doc_id] + 1}
     assert len(found) >= 0.97 * len(hidden)
     places = {(row.doc_id, row.row_idx) for row in proposed}
-    labelled = {place for place in tuples(tables.labels(), "doc_id", "row_idx") if place[0] in hidden}
+    labelled = {at for at in tuples(tables.labels(), "doc_id", "row_idx") if at[0] in hidden}
     assert len(places & labelled) >= 0.98 * len(places)
     assert len(places & labelled) >= 0.9 * len(labelled)
 
 
 def test_decoy_titles_are_seen_through(spark, data_dir):
-    table = report(*([f"Stream {n}", 1.5, 2020.5, 3, 4, 5] for n in range(6)), years=range(2020, 2025))
+    data_rows = ([f"Stream {n}", 1.5, 2020, 3, 4, 5] for n in range(6))
+    table = report(*data_rows, years=range(2020, 2025))
     grids = {
         -1: [["Contents: Table S4.1, Table S4.2"], *table],
         -2: [["Table S4.10 Stock changes"], [None, 2023, 2024], ["m3"], ["Tanks", 1, 2], *table],

@@ -37,7 +37,7 @@ def test_an_oil_table_gives_one_record_per_year(spark):
 
 def test_gas_is_in_millions_and_its_alias_is_exact(spark):
     tables = locate(spark, report([" Gasa", 1.0], ["gasa", 2.0], spec=GAS), spec=GAS)
-    assert sorted(tuples(tables.records(), "field_name", "volume_m3")) == [("GAS", 1e6), ("GASA", 2e6)]
+    assert dict(tuples(tables.records(), "field_name", "volume_m3")) == {"GAS": 1e6, "GASA": 2e6}
 
 
 def test_row_ids_leave_gaps_for_negatives_and_repeats_but_not_for_text(spark):

@@ -35,8 +35,9 @@ def oil(spark, warehouse):
 
 
 def test_a_refresh_restarts_ids_and_stamps_the_rows(spark, oil):
+    records = intake(spark, record(9), record(7)).loadable()
     for _ in range(2):
-        assert refresh_table(oil, intake(spark, record(9), record(7)).loadable(), ["row_id"], NOW) == 2
+        assert refresh_table(oil, records, ["row_id"], NOW) == 2
         assert sorted(tuples(oil.read(), "id", "operator", "province", "loaded_at")) == [
             (1, "Operator 7", "AB", NOW),
             (2, "Operator 9", "AB", NOW),
@@ -138,8 +139,8 @@ def test_abandoned_runs_are_closed_once(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path, clock=lambda: EARLIER).create()
     warehouse.runs.start("feed")
     assert close_abandoned(warehouse, NOW, NOW - EARLIER).isEmpty()
-    closed = close_abandoned(warehouse, NOW, timedelta(days=364))
-    assert tuples(closed, "status", "finished_at", "error_message") == [("failed", NOW, "abandoned")]
+    [run] = close_abandoned(warehouse, NOW, timedelta(days=364)).collect()
+    assert (run.status, run.finished_at, run.error_message) == ("failed", NOW, "abandoned")
     assert close_abandoned(warehouse, NOW).isEmpty()
 
 

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from reportflow.queries import audit, audit_sql, records, records_sql
 from reportflow.sources.logs import RunLog
 from reportflow.sources.tables import StoredTable
-from reportflow.specs import GAS
+from reportflow.specs import GAS, OIL
 from reportflow.streaming.deliveries import watch_inbox
 from reportflow.streaming.sinks import KeyedTable
 from tests.builders import deliver, delivery, report
@@ -30,20 +30,20 @@ def fail_after(patch, owner, method, when=lambda self: True):
 
 
 @pytest.mark.parametrize(
-    "query, sql, table, last_written",
+    "query, table, last_written",
     [
-        (records.stream_record_checks, records_sql.STREAM_RECORD_CHECKS, "raw_records", None),
-        (records.stream_duplicate_keys, records_sql.STREAM_DUPLICATE_KEYS, "raw_records", "seen_keys"),
-        (records.stream_daily_error_rate, records_sql.STREAM_DAILY_ERROR_RATE, "raw_records", "daily_error_rates"),
-        (records.stream_yearly_totals, records_sql.STREAM_YEARLY_TOTALS, "raw_records", "yearly_totals"),
-        (audit.stream_run_status, audit_sql.STREAM_RUN_STATUS, "run_events", "run_status"),
-        (audit.stream_issue_alerts, audit_sql.STREAM_ISSUE_ALERTS, "quality_issues", "issue_alerts"),
+        (records.stream_record_checks, "raw_records", None),
+        (records.stream_duplicate_keys, "raw_records", "seen_keys"),
+        (records.stream_daily_error_rate, "raw_records", "daily_error_rates"),
+        (records.stream_yearly_totals, "raw_records", "yearly_totals"),
+        (audit.stream_run_status, "run_events", "run_status"),
+        (audit.stream_issue_alerts, "quality_issues", "issue_alerts"),
     ],
-    ids=["checks", "duplicates", "error rate", "totals", "status", "alerts"],
 )
 def test_shuffled_arrivals_with_restarts_and_a_replay(
-    spark, odd_dir, tmp_path, monkeypatch, query, sql, table, last_written
+    spark, odd_dir, tmp_path, monkeypatch, query, table, last_written
 ):
+    sql = (vars(records_sql) | vars(audit_sql))[query.__name__.upper()]
     monkeypatch.setattr(f"{query.__module__}.new_folder", lambda *_: str(tmp_path / "output"))
     monkeypatch.setattr("reportflow.streaming.sinks.COMPACT_EVERY", 2)
     arrived = str(tmp_path / "input")
@@ -60,9 +60,9 @@ def test_shuffled_arrivals_with_restarts_and_a_replay(
     assert_matches_sql(query(spark, arrived), odd_dir, sql)
 
 
-def edition(doc_id, month, *data_rows, **fields):
-    content = report(*data_rows, **{k: v for k, v in fields.items() if k == "spec"})
-    return delivery(doc_id, content, delivered_at=datetime(2025, month, 1), **fields)
+def edition(doc_id, month, *data_rows, spec=OIL, **fields):
+    content = report(*data_rows, spec=spec)
+    return delivery(doc_id, content, spec, delivered_at=datetime(2025, month, 1), **fields)
 
 
 def test_only_a_newer_good_workbook_replaces_a_snapshot(spark, tmp_path, warehouse):
@@ -97,9 +97,10 @@ def test_a_stopped_watch_resumes_without_repeating_runs_or_issues(
 ):
     inbox = deliver(spark, tmp_path, edition(1, 1, ["Light", 1], ["Heavy", 1], ["Heavy", 2]))
     for owner, method in ((RunLog, "start_numbered"), (StoredTable, "replace")):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             fail_after(patch, owner, method)
-            watch_inbox(warehouse, inbox)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                watch_inbox(warehouse, inbox)
     assert tuples(watch_inbox(warehouse, inbox), "field_name") == [("LIGHT",)]
     assert tuples(warehouse.runs.read(), "run_id", "status", "rows_rejected") == [(1, "success", 2)]
     assert sorted(tuples(warehouse.issues.read(), "issue_id", "run_id")) == [(1, 1), (2, 1)]

@@ -7,13 +7,15 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from reportflow.analytics.records import propose_repairs
 from reportflow.errors import LoadError
 from reportflow.operators.conform import conform, enforce
 from reportflow.operators.issues import issue_rows, recover_records
 from reportflow.operators.validation import check_records, validate
 from reportflow.schemas import ETL_RUNS, OIL_PRODUCTION, RECORD_KEY
+from reportflow.sources.datasets import read_table
 from tests.builders import record
-from tests.compare import frame, tuples
+from tests.compare import assert_same_rows, frame, tuples
 
 NOW = datetime(2026, 1, 1, 12)
 
@@ -69,11 +71,20 @@ def test_no_rows_give_a_rate_of_zero(spark):
     assert tuples(validated(spark).summary) == [("feed", 0, 0, 0, 0, {}, [])]
 
 
-@pytest.mark.parametrize("bounded", [False, True])
-def test_typed_input_is_checked_too(spark, bounded):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_large_batches_give_the_same_codes_when_spread_out(
+    spark, odd_dir, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("reportflow.operators.joins.BROADCAST_BYTES", broadcast_bytes)
+    records, batches = (read_table(spark, odd_dir, n) for n in ("raw_records", "record_batches"))
+    whole, spread = (check_records(records, ["batch_id"], batches, rows) for rows in (None, 2))
+    assert_same_rows(tuples(spread), tuples(whole))
+
+
+def test_typed_input_is_checked_too(spark):
     schema = "field_name int, operator string, production_date timestamp_ntz, volume_m3 double"
     rows = [(1, "A", NOW, math.nan), (2, "A", NOW, math.inf), (3, "A", None, 0), (3, "A", None, 1)]
-    checked = check_records(frame(spark, schema, rows), bounded=bounded)
+    checked = check_records(frame(spark, schema, rows))
     assert dict(tuples(checked, "field_name", "validation_errors")) == {
         1: "invalid_volume",
         2: None,
@@ -81,6 +92,20 @@ def test_typed_input_is_checked_too(spark, bounded):
     }
 
 
+def test_only_values_with_one_reading_are_repaired(spark):
+    volumes = {"1,234.50": 1234.5, "1,234,567": 1234567, "98.5d": 98.5, "\xa01,000.0*": 1000}
+    dates = ["2024/01/01", "20240101", " 2024-01-01 "]
+    hopeless = [{"volume_m3": text} for text in ("1,234", "12,34.5", "5k", "-1,000.0", "1e", None)]
+    hopeless += [{"production_date": text} for text in ("01/02/2024", "2024/02/30", "1800/01/01")]
+    hopeless += [{"volume_m3": "1d", "operator": name} for name in (" ", "Twin", "Twin")]
+    faults = [*({"volume_m3": v} for v in volumes), *({"production_date": d} for d in dates)]
+    records = [record(n, **fields) for n, fields in enumerate([*faults, *hopeless, {}])]
+    repairs = propose_repairs(check_records(frame(spark, "raw_records", records))).orderBy("row_id")
+    assert tuples(repairs, "row_id", "production_date", "volume_m3") == [
+        (n, date(2024, 1, 1), volume) for n, volume in enumerate([*volumes.values(), *[1000] * 3])
+    ]
+
+
 def test_a_record_survives_the_trip_through_its_issues(spark):
     sent = record(7, field_name='\xc9 "x"\n\\', operator=None, volume_m3="-2.50")
     issues = issue_rows(validated(spark, sent).rejected.withColumn("run_id", F.lit(3)))
@@ -101,7 +126,8 @@ def test_defaults_fill_absent_columns_but_not_nulls(spark):
     runs = frame(spark, "source_name string, rows_loaded bigint", [("feed", None)])
     [run] = conform(runs, ETL_RUNS, NOW).collect()
     assert (run.status, run.started_at, run.finished_at) == ("running", NOW, None)
-    assert (run.rows_extracted, run.rows_loaded, run.error_rate, run.violation) == (0, None, 0, None)
+    assert (run.rows_extracted, run.rows_loaded, run.error_rate) == (0, None, 0)
+    assert run.violation is None
 
 
 @pytest.mark.parametrize(
