@@ -13,6 +13,7 @@ from reportflow.operators.validation import (
     DUPLICATE,
     MISSING_COLUMNS,
     check_rows,
+    count_copies,
     error_codes,
     rejected_rows,
     valid_rows,
@@ -33,7 +34,9 @@ def duplicate_groups(records: DataFrame) -> DataFrame:
     """The keys repeated within a batch. Copies are harmless; different volumes are a conflict."""
     key = ["batch_id", *RECORD_KEY]
     return (
-        records.withColumn("volume", parse_number(F.col("volume_m3")))
+        count_copies(records, ["batch_id"])
+        .where("_copies > 1")
+        .withColumn("volume", parse_number(F.col("volume_m3")))
         .groupBy(*key)
         .agg(
             F.min("row_id").alias("first_row_id"),
@@ -41,7 +44,6 @@ def duplicate_groups(records: DataFrame) -> DataFrame:
             F.max("row_id").alias("last_row_id"),
             F.count_distinct("volume").alias("distinct_volumes"),
         )
-        .where(F.col("row_count") > 1)
         .select("first_row_id", *key, "row_count", "last_row_id", "distinct_volumes")
         .withColumn("is_conflict", F.col("distinct_volumes") > 1)
     )

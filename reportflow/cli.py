@@ -75,7 +75,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         try:
             return refresh_all(warehouse, inbox, PRODUCTION_SPECS, args.strict, targets)
         finally:
-            _show_runs_to_sql(warehouse)
+            _compact_run_log(warehouse)
 
     with_retry(attempt, args.retries, timedelta(seconds=args.retry_wait))
 
@@ -89,14 +89,14 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
     """Log each delivered workbook as its own run, without loading any."""
     warehouse = _warehouse(spark, args).create()
     audit_workbooks(warehouse, _inbox(spark, args))
-    _show_runs_to_sql(warehouse)
+    _compact_run_log(warehouse)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Update the publishers' snapshots from the workbooks that came since the last call."""
     warehouse = _warehouse(spark, args)
     watch_inbox(warehouse, _inbox(spark, args))
-    _show_runs_to_sql(warehouse)
+    _compact_run_log(warehouse)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -150,9 +150,8 @@ def _inbox(spark: SparkSession, args: Namespace) -> Inbox:
     return Inbox(spark, args.inbox, elsewhere={name: at for name, at in given.items() if at})
 
 
-def _show_runs_to_sql(warehouse: Warehouse) -> None:
-    if warehouse.database:
-        warehouse.runs.compact()
+def _compact_run_log(warehouse: Warehouse) -> None:
+    warehouse.runs.compact(force=warehouse.database is not None)
 
 
 def _parser() -> ArgumentParser:

@@ -1,6 +1,6 @@
 """Follow links to their end, and group what is linked, in a logarithmic number of passes."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportflow.operators.joins import attach
@@ -16,26 +16,23 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     is_open = F.col("is_open")
     linked = links.select(F.col("node").alias("target"), F.lit(True).alias("goes_on"))
-    reach, open_now = _end_pass(
+    reach = _written(
         attach(links, linked, ["target"]).select(
             "node",
             "target",
             F.lit(1).cast("long").alias("hops"),
             F.col("goes_on").isNotNull().alias("is_open"),
-        ),
-        F.count_if(is_open),
+        )
     )
     open_before = None
-    while open_now not in (0, open_before):
+    while (open_now := reach.where(is_open).count()) not in (0, open_before):
         onward = reach.toDF("target", "next_target", "next_hops", "next_is_open")
         jumped = (
             reach.where(is_open)
             .join(onward, "target")
             .select("node", "next_target", F.col("hops") + F.col("next_hops"), "next_is_open")
         )
-        open_before = open_now
-        reached = reach.where(~is_open).union(jumped)
-        reach, open_now = _end_pass(reached, F.count_if(is_open))
+        reach, open_before = _written(reach.where(~is_open).union(jumped)), open_now
     return reach.select(
         "node", *(F.when(~is_open, F.col(name)).alias(name) for name in ("target", "hops"))
     )
@@ -50,16 +47,15 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     costs no more than any other node.
     """
     merges = []
-    edges, remaining = _end_pass(_pointing_down(edges), F.count("*"))
-    while remaining:
+    edges = _written(_pointing_down(edges))
+    while not edges.isEmpty():
         lowest_neighbours = edges.groupBy("node").agg(F.min("target").alias("target"))
         roots = follow_chains(lowest_neighbours).select("node", "target")
         merges.append(roots)
-        shrunk = _relabel(_relabel(edges, "node", roots), "target", roots)
-        edges, remaining = _end_pass(_pointing_down(shrunk), F.count("*"))
+        edges = _written(_pointing_down(_relabel(_relabel(edges, "node", roots), "target", roots)))
     final = merges.pop() if merges else edges
     for roots in reversed(merges):
-        final, _ = _end_pass(_relabel(roots, "target", final).unionByName(final), F.count("*"))
+        final = _written(_relabel(roots, "target", final).unionByName(final))
     return final.select("node", F.col("target").alias("root"))
 
 
@@ -79,13 +75,12 @@ def _relabel(edges: DataFrame, end: str, roots: DataFrame) -> DataFrame:
     return edges.join(renamed, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
 
 
-def _end_pass(rows: DataFrame, count: Column) -> tuple[DataFrame, int]:
-    """Cut the lineage of ``rows`` by writing them to the shared folder, and count on the way.
+def _written(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows`` by writing them to the shared folder.
 
     A checkpoint would keep Spark's estimate of their size, which every self-join squares until
     merely computing it stalls the job. A written table is as large as its files.
     """
-    spark, seen = rows.sparkSession, Observation()
-    folder = new_folder(spark, "pass")
-    rows.observe(seen, count.alias("count")).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), seen.get["count"]
+    folder = new_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

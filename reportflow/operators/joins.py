@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.session import materialize_measuring
+from reportflow.session import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 # What a row takes in a broadcast hash table besides its values.
@@ -29,10 +29,11 @@ def as_lookup(rows: DataFrame) -> DataFrame | None:
 
     It is broadcast if it is in fact small, and left to an ordinary shuffle join if not.
     """
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    kept, size = materialize_measuring(rows, F.sum(row_bytes))
-    if not size:
+    kept = materialize(rows)
+    if kept.isEmpty():
         return None
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    size = kept.agg(F.sum(row_bytes)).first()[0]
     return F.broadcast(kept) if size <= BROADCAST_BYTES else kept
 
 

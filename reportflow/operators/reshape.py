@@ -87,7 +87,10 @@ class ReportTables:
             .when(~F.col("has_numbers"), "no_records")
             .otherwise("ok")
         )
-        found = self._wanted.join(self._union(_Sheets.outlines), list(_TABLE), "left")
+        outlines = self._union(_Sheets.outlines)
+        facts = (F.max(name).alias(name) for name in outlines.columns if name not in _TABLE)
+        everything = outlines.unionByName(self._wanted, allowMissingColumns=True)
+        found = everything.groupBy(*_TABLE).agg(*facts)
         return self._named(found, "title_row", "stop_row", status.alias("status"))
 
     def year_columns(self) -> DataFrame:

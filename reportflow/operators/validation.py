@@ -104,6 +104,22 @@ def check_rows(records: DataFrame, batches: DataFrame | None = None) -> DataFram
     )
 
 
+def count_copies(
+    records: DataFrame, scope: Sequence[str], task_rows: int | None = TASK_ROWS
+) -> DataFrame:
+    """Add ``_copies``, the number of rows of the same ``scope`` with each row's key.
+
+    Counting the scopes is much cheaper than counting the keys, and if none is large, no key is.
+    The rows are then shuffled by scope, which later joins and aggregates by scope reuse.
+    """
+    key, copies = [*scope, *RECORD_KEY], {"_copies": F.count("*")}
+    if task_rows is None:
+        return over_small_groups(records, key, copies)
+    if scope and large_groups(records, scope, task_rows) is None:
+        return over_small_groups(records.repartition(*scope), key, copies)
+    return over_groups(records, key, copies, task_rows)
+
+
 def check_records(
     records: DataFrame,
     scope: Sequence[str] = (),
@@ -121,7 +137,7 @@ def check_records(
     errors = F.col("validation_errors")
     is_duplicate = (F.col("_copies") > 1) & ~errors.eqNullSafe(MISSING_COLUMNS)
     extended = F.when(is_duplicate, F.concat_ws(CODE_SEPARATOR, errors, F.lit(DUPLICATE)))
-    checked = check_rows(_count_copies(records, scope, task_rows), batches)
+    checked = check_rows(count_copies(records, scope, task_rows), batches)
     return checked.withColumn("validation_errors", extended.otherwise(errors)).drop("_copies")
 
 
@@ -205,20 +221,6 @@ def validate_batches(records: DataFrame, batches: DataFrame) -> Validation:
     return Validation(valid_rows(checked), rejected_rows(checked), summary)
 
 
-def _count_copies(records: DataFrame, scope: Sequence[str], task_rows: int | None) -> DataFrame:
-    """Add ``_copies``, the number of rows with each row's key.
-
-    Counting the scopes is much cheaper than counting the keys, and if none is large, no key is.
-    The rows are then shuffled by scope, which later joins and aggregates by scope reuse.
-    """
-    key, copies = [*scope, *RECORD_KEY], {"_copies": F.count("*")}
-    if task_rows is None:
-        return over_small_groups(records, key, copies)
-    if scope and large_groups(records, scope, task_rows) is None:
-        return over_small_groups(records.repartition(*scope), key, copies)
-    return over_groups(records, key, copies, task_rows)
-
-
 def _row_counts() -> list[Column]:
     return [F.count("*").alias("rows_extracted"), F.count_if(is_rejected()).alias("rows_rejected")]
 

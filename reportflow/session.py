@@ -3,16 +3,19 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
-from typing import Any
 
-from pyspark import SparkConf
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark import SparkConf, SparkContext
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these. They keep large and long-running jobs healthy.
-RECOMMENDED_SETTINGS = {
+# No result depends on any of these settings. They keep large and long-running jobs healthy.
+CONTEXT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Let Spark reclaim the checkpoints that a job no longer uses.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -20,19 +23,19 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Let Spark reclaim the checkpoints that a job no longer uses.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh generates more classes than the default cache holds, and repeats them per source.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Noting the call site of every column expression triples the time it takes to build a plan.
+    # Noting the call site of every column expression is most of the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName("reportflow").config(conf=conf).getOrCreate()
+    """A session for the jobs. ``settings`` and the cluster's own override the SQL defaults."""
+    conf = SparkConf().setAll(list({**CONTEXT_SETTINGS, **(settings or {})}.items()))
+    given = SparkContext.getOrCreate(conf.setIfMissing("spark.app.name", "reportflow")).getConf()
+    defaults = {name: value for name, value in SQL_DEFAULTS.items() if not given.contains(name)}
+    return SparkSession.builder.config(map=defaults).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,10 +68,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Materialize ``rows``, and take the aggregate ``measure`` of them on the way."""
-    seen = Observation()
-    kept = materialize(rows.observe(seen, measure.alias("measure")))
-    return kept, seen.get["measure"]

@@ -21,6 +21,9 @@ from reportflow.sources.tables import IdCounter, StoredTable
 
 Clock = Callable[[], datetime]
 
+# Up to this size, rewriting the run log costs next to nothing.
+SHORT_LOG_BYTES = 128 * 2**20
+
 
 class Counters(NamedTuple):
     rows_extracted: int = 0
@@ -60,7 +63,7 @@ class RunLog:
 
     def read(self) -> DataFrame:
         stored = self.table.read()
-        return apply_events(stored, self._events.read()) if self._events.exists() else stored
+        return apply_events(stored, self._events.read()) if self._events.size_bytes() else stored
 
     def adopt(self, runs: DataFrame) -> None:
         """Take over an existing log with its ids. New runs go on after the highest."""
@@ -142,16 +145,20 @@ class RunLog:
         self._run_ids.advance_to(events.agg(F.max("run_id")).first()[0])
         self.rewrite(lambda runs: apply_events(runs, events))
 
-    def compact(self) -> None:
-        """Fold all calls into the stored rows, where SQL readers see them too."""
-        if self._events.exists():
+    def compact(self, force: bool = True) -> None:
+        """Fold all calls into the stored rows, where SQL readers see them too.
+
+        Without ``force``, a long log is rewritten only once the calls amount to a tenth of it.
+        """
+        pending = self._events.size_bytes()
+        if pending and (force or self.table.size_bytes() <= max(SHORT_LOG_BYTES, 10 * pending)):
             self.rewrite(lambda runs: runs)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Store the log as ``change`` makes it."""
         self.table.replace(change(self.read()))
-        if self._events.exists():
-            self._events.replace(self._events.read().limit(0))
+        if self._events.size_bytes():
+            self._events.clear()
 
     def _call(self, event_type: str, runs: DataFrame) -> None:
         """Append one call. It has one event id, however many runs it speaks for."""

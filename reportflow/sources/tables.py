@@ -37,9 +37,10 @@ class StoredTable:
 
     def create(self) -> "StoredTable":
         """Create the table, empty, unless it exists."""
-        if not self.exists():
-            self._next_version().mark(_COMPLETE)
-        self._update_catalog()
+        if self.exists():
+            self._update_catalog()
+        else:
+            self.clear()
         return self
 
     def read(self, with_lineage: bool = False) -> DataFrame:
@@ -62,6 +63,16 @@ class StoredTable:
         self._write(rows, self._load_target(), "append")
         self._update_catalog()
 
+    def clear(self) -> None:
+        """Replace all rows by none."""
+        self._next_version().mark(_COMPLETE)
+        self._update_catalog()
+
+    def size_bytes(self) -> int:
+        """The size of the current version's files; 0 if there are none, or no table."""
+        current = self._newest_complete()
+        return current.usage()[1] if current else 0
+
     def highest_id(self) -> int | None:
         return self.read().agg(F.max(self.definition.id_column)).first()[0]
 

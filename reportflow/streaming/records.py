@@ -10,7 +10,7 @@ from reportflow.functions.numbers import ratio
 from reportflow.operators.conform import conform, loadable
 from reportflow.operators.joins import attach
 from reportflow.operators.validation import check_rows, is_rejected, rejected_rows, valid_rows
-from reportflow.plans.loads import latest_revision
+from reportflow.plans.loads import revision
 from reportflow.schemas import PRODUCTION, RECORD_KEY, VOLUME, VOLUME_TOTAL, Table
 from reportflow.session import materialize
 from reportflow.streaming.sinks import KeyedTable, catch_up, start
@@ -110,8 +110,9 @@ def flag_duplicates(records: DataFrame, root: str) -> DataFrame:
     flagged = KeyedTable(spark, root, FLAGGED_ROWS, ["row_id"])
 
     def handle(arrivals: DataFrame, epoch: int) -> None:
-        arrivals = materialize(arrivals)
-        new = arrivals.groupBy(*key).agg(F.min("row_id").alias("lowest"), F.count("*").alias("new"))
+        new = materialize(
+            arrivals.groupBy(*key).agg(F.min("row_id").alias("lowest"), F.count("*").alias("new"))
+        )
         keys = materialize(
             attach(new, seen.before(epoch, new), key).select(
                 *key,
@@ -142,22 +143,21 @@ def track_yearly_totals(records: DataFrame, batches: DataFrame, root: str) -> Da
     current = KeyedTable(spark, root, CURRENT_RECORDS, key)
     totals = KeyedTable(spark, root, YEARLY_TOTALS, year)
 
-    def contributions(rows: DataFrame, sign: int) -> DataFrame:
-        volume = (F.col("volume_m3") * sign).alias("total_volume_m3")
-        return rows.select("source_name", production_year(), F.lit(sign).alias("key_count"), volume)
-
-    def added_up(parts: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("key_count", "total_volume_m3"))
-        return parts.groupBy(*year).agg(*sums)
-
-    def handle(revised: DataFrame, epoch: int) -> None:
-        revised = materialize(revised)
-        replaced = current.before(epoch, revised)
-        change = materialize(added_up(contributions(revised, 1).union(contributions(replaced, -1))))
+    def handle(arrivals: DataFrame, epoch: int) -> None:
+        incoming = materialize(arrivals.groupBy(*key).agg(F.max(revision()).alias("latest")))
+        held = current.before(epoch, incoming).select(*key, revision().alias("held"))
+        compared = attach(incoming, held, key).where("held IS NULL OR latest > held")
+        revised = materialize(compared.select(*key, "latest.*", "held"))
+        change = materialize(
+            revised.groupBy("source_name", production_year()).agg(
+                F.count_if(F.col("held").isNull()).alias("key_count"),
+                F.sum(F.col("volume_m3") - F.coalesce("held.volume_m3", F.lit(0))),
+            )
+        )
         current.upsert(revised, epoch)
-        totals.upsert(added_up(totals.before(epoch, change).union(change)), epoch)
+        sums = (F.sum(name).alias(name) for name in ("key_count", "total_volume_m3"))
+        totals.upsert(totals.before(epoch, change).union(change).groupBy(*year).agg(*sums), epoch)
 
     taken = loadable(conform(valid_rows(check_rows(records, batches)), PRODUCTION))
-    latest = taken.groupBy(*key).agg(latest_revision()).select(*key, "latest.*")
-    catch_up(latest, root, YEARLY_TOTALS.name, handle)
+    catch_up(taken.select(*CURRENT_RECORDS.columns), root, YEARLY_TOTALS.name, handle)
     return totals.read()

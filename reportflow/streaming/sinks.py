@@ -50,14 +50,20 @@ class KeyedTable:
         return self._newest(self._table.read()).drop("epoch")
 
     def before(self, epoch: int, keys: DataFrame) -> DataFrame:
-        """The rows of the given distinct ``keys``, as they stood before ``epoch`` began."""
-        earlier = self._table.read().where(F.col("epoch") < epoch)
+        """The rows of the given distinct ``keys``, as they stood before ``epoch`` began.
+
+        The key's first column must not be null. Files outside its range in ``keys`` are skipped.
+        """
+        leading = F.col(self.key[0])
+        in_range = leading.between(*keys.agg(F.min(leading), F.max(leading)).first())
+        earlier = self._table.read().where((F.col("epoch") < epoch) & in_range)
         wanted = attach(earlier, keys.select(*self.key), self.key, "left_semi")
         return self._newest(wanted).drop("epoch")
 
     def upsert(self, changes: DataFrame, epoch: int) -> None:
         if epoch and epoch % COMPACT_EVERY == 0:
-            self._table.replace(self._newest(self._table.read().where(F.col("epoch") < epoch)))
+            settled = self._newest(self._table.read().where(F.col("epoch") < epoch))
+            self._table.replace(settled.orderBy(*self.key))
         self._table.append(changes.withColumn("epoch", F.lit(epoch)))
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, to show that no result depends on the zone.
-            "spark.sql.session.timeZone": "America/Edmonton",
+            "spark.sql.session.timeZone": "America/Denver",
         }
     )
     session.sparkContext.setLogLevel("OFF")
