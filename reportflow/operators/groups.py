@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportflow.operators.joins import as_lookup, attach
+from reportflow.operators.joins import attach, broadcast_if_small
+from reportflow.session import materialize
 
 # The most rows of one group that a task is given.
 TASK_ROWS = 20_000
@@ -22,7 +23,8 @@ def large_groups(
     """The keys and ``aggregates`` of the groups above ``max_rows``, if there are any."""
     named = (value.alias(name) for name, value in aggregates.items())
     groups = rows.groupBy(*keys).agg(F.count("*").alias("_size"), *named)
-    return as_lookup(groups.where(F.col("_size") > max_rows).drop("_size"))
+    large = materialize(groups.where(F.col("_size") > max_rows).drop("_size"))
+    return None if large.isEmpty() else broadcast_if_small(large)
 
 
 def over_small_groups(

@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.session import materialize
-
 BROADCAST_BYTES = 32 * 2**20
 # What a row takes in a broadcast hash table besides its values.
 _ROW_OVERHEAD_BYTES = 64
@@ -24,17 +22,14 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def as_lookup(rows: DataFrame) -> DataFrame | None:
-    """Compute a side of a join that ought to be small, and measure it. ``None`` if it is empty.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure a materialized side of a join, and broadcast it if it is small.
 
-    It is broadcast if it is in fact small, and left to an ordinary shuffle join if not.
+    Spark knows only a wild estimate of its size, and would shuffle the large side to find out.
     """
-    kept = materialize(rows)
-    if kept.isEmpty():
-        return None
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    size = kept.agg(F.sum(row_bytes)).first()[0]
-    return F.broadcast(kept) if size <= BROADCAST_BYTES else kept
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
 def labelled_union(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:

@@ -25,9 +25,10 @@ from reportflow.functions.dates import year_start
 from reportflow.functions.numbers import nan_to_null, round_binary
 from reportflow.functions.text import alias_label, clean_label, strip
 from reportflow.operators.groups import TASK_ROWS, over_groups, over_small_groups
-from reportflow.operators.joins import as_lookup
+from reportflow.operators.joins import broadcast_if_small
 from reportflow.operators.ordering import running, total
 from reportflow.schemas import NAME_LENGTH, VOLUME
+from reportflow.session import materialize
 from reportflow.specs import PRODUCTION_SPECS, REPORT_OPERATOR, ReportSpec
 
 # How far below the title the header and the first data row lie.
@@ -61,9 +62,9 @@ def locate_tables(
         return ReportTables(specs, wanted, [_Sheets(specs, rows, wanted)])
     is_near = F.col("row_idx").between(0, task_rows - 1)
     near, far = rows.where(is_near), rows.where(~is_near).select("doc_id")
-    long = None if far.isEmpty() else as_lookup(wanted.join(far.distinct(), "doc_id"))
-    if long is None:
+    if far.isEmpty() or (long := materialize(wanted.join(far.distinct(), "doc_id"))).isEmpty():
         return ReportTables(specs, wanted, [_Sheets(specs, near, wanted)])
+    long = broadcast_if_small(long)
     short = _Sheets(specs, near.join(long, "doc_id", "left_anti"), wanted)
     return ReportTables(specs, wanted, [short, _LongSheets(specs, rows, long, task_rows)])
 
@@ -89,6 +90,7 @@ class ReportTables:
         )
         outlines = self._union(_Sheets.outlines)
         facts = (F.max(name).alias(name) for name in outlines.columns if name not in _TABLE)
+        # Sheets without a title have no outline, and end up with nulls.
         everything = outlines.unionByName(self._wanted, allowMissingColumns=True)
         found = everything.groupBy(*_TABLE).agg(*facts)
         return self._named(found, "title_row", "stop_row", status.alias("status"))
@@ -136,7 +138,10 @@ class ReportTables:
 
 
 class _Sheets:
-    """The rows of the ``wanted`` tables from their title on, each with its table's layout."""
+    """The rows of the ``wanted`` tables from their title on, each with its table's layout.
+
+    The methods from ``_arrange`` on are the only ones that rely on a sheet fitting a task.
+    """
 
     def __init__(self, specs: Sequence[ReportSpec], rows: DataFrame, wanted: DataFrame):
         self._specs = specs
@@ -160,6 +165,7 @@ class _Sheets:
         ).withColumn("field_name", F.upper(alias_label(clean_label(F.col("raw_label")), aliases)))
 
     def outlines(self) -> DataFrame:
+        """One row per table that has a title."""
         has_number = F.exists("years", lambda year: self._product(year["col_idx"]).isNotNull())
         return self._rows.groupBy(*_TABLE, "title_row", "stop_row").agg(
             (F.count(F.get("years", 0)) > 0).alias("has_years"),
@@ -241,7 +247,7 @@ class _LongSheets(_Sheets):
 
     def _per_table(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         tables = rows.groupBy(*_TABLE).agg(*(v.alias(name) for name, v in aggregates.items()))
-        return rows.join(as_lookup(tables) or tables, list(_TABLE))
+        return rows.join(broadcast_if_small(materialize(tables)), list(_TABLE))
 
     def _per_content(self, cells: DataFrame, **aggregates: Column) -> DataFrame:
         return over_groups(cells, [*_TABLE, *_CONTENT], aggregates, self._task_rows)

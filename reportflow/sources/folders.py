@@ -24,8 +24,12 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def absolute(self) -> str:
+        """The full path with its scheme, which means the same to a catalog or another machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def uri(self) -> str:
-        """The path with its scheme, which means the same on every machine."""
+        """The full path, with special characters escaped."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:

@@ -113,7 +113,7 @@ class StoredTable:
     def _update_catalog(self) -> None:
         if not self._catalog_name:
             return
-        location = sql_string(self._load_target().path)
+        location = sql_string(self._load_target().absolute())
         columns = ", ".join(map(_column_ddl, self.definition.fields))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._catalog_name} ({columns}) "

@@ -12,6 +12,7 @@ from reportflow.schemas import (
     RUN_EVENTS,
     Table,
 )
+from reportflow.sources.folders import Folder
 from reportflow.sources.logs import Clock, IssueLog, RunLog
 from reportflow.sources.tables import StoredTable, sql_string
 
@@ -39,7 +40,7 @@ class Warehouse:
     def create(self) -> "Warehouse":
         """Create those of the four tables that are absent, and leave the others untouched."""
         if self.database:
-            location = sql_string(f"{self.root}/_catalog")
+            location = sql_string(Folder(self.spark, f"{self.root}/_catalog").absolute())
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
         for definition in CORE_TABLES:
             self.table(definition).create()

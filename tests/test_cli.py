@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from reportflow.cli import main, named_queries
@@ -17,7 +19,7 @@ def files(tmp_path):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return ["--warehouse", str(tmp_path / "tables")]
+    return ["--warehouse", os.path.relpath(tmp_path / "the team's tables")]
 
 
 def test_from_two_workbooks_to_reports_and_sql(spark, files, stored, capsys):
