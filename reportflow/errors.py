@@ -1,5 +1,8 @@
 """The errors that jobs raise, and their one-line form for the run log."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 
 class UnsupportedFileError(ValueError):
     """A delivered file is not named like an Excel workbook."""
@@ -17,6 +20,15 @@ class LoadError(RuntimeError):
         self.table = table
 
 
+@contextmanager
+def load_errors(table: str) -> Iterator[None]:
+    """Turn whatever goes wrong in the block into a ``LoadError`` for ``table``."""
+    try:
+        yield
+    except Exception as error:
+        raise LoadError(table, describe(error)) from error
+
+
 def describe(error: BaseException) -> str:
     """The first line of an error's message; Spark's own errors go on with a stack trace."""
     java_error = getattr(error, "java_exception", None)

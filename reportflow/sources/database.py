@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from reportflow.errors import LoadError, describe
+from reportflow.errors import LoadError, load_errors
 from reportflow.schemas import Table
 from reportflow.session import is_local
 
@@ -24,6 +24,7 @@ DEFAULT_SETTINGS = {
     "POSTGRES_DB": "reportflow",
 }
 INSERT_BATCH_ROWS = 1_000
+LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -115,33 +116,31 @@ class DatabaseTable:
     def replace(self, rows: DataFrame) -> None:
         """Empty the table, keeping its definition, and insert ``rows``.
 
-        A task that is lost just after its commit inserts its rows again. A primary key refuses
-        that, and for a table without one the rows are counted afterwards. Either way the load
-        fails, and can be repeated.
+        The rows are counted first, so one that cannot be computed fails the load while the table
+        is still whole. A task that is lost just after its commit inserts its rows a second time;
+        the count shows that too, and the load starts over.
         """
-        # Spark would create a missing table, and hide that the load went to the wrong place.
-        self._row_count()
-        self._write(rows, "overwrite")
-        stored, expected = self._row_count(), rows.count()
-        if stored != expected:
-            raise LoadError(self.name, f"it holds {stored} rows instead of {expected}")
+        with load_errors(self.name):
+            # Spark would create a missing table, and hide that the load went to the wrong place.
+            self._row_count()
+            expected = rows.count()
+            for _ in range(LOAD_ATTEMPTS):
+                self._write(rows, "overwrite")
+                if self._row_count() == expected:
+                    return
+        raise LoadError(self.name, f"it does not hold the {expected} rows that were sent")
 
     def append(self, rows: DataFrame) -> None:
-        self._row_count()
-        self._write(rows, "append")
-
-    def highest_id(self) -> int | None:
-        return self._query(f'max("{self._id}") AS high_id')[0]
+        with load_errors(self.name):
+            self._row_count()
+            self._write(rows, "append")
 
     @property
     def _id(self) -> str:
         return self.definition.id_column
 
     def _row_count(self) -> int:
-        try:
-            return self._query("count(*) AS row_count")[0]
-        except Exception as error:
-            raise LoadError(self.name, describe(error)) from error
+        return self._query("count(*) AS row_count")[0]
 
     def _query(self, aggregates: str) -> tuple:
         query = f"SELECT {aggregates} FROM {self.name}"
@@ -160,8 +159,4 @@ class DatabaseTable:
             "numPartitions": self.database.connections,
             **self.database.options(),
         }
-        try:
-            writer = rows.select(*self.definition.columns).write.format("jdbc")
-            writer.options(**options).mode(mode).save()
-        except Exception as error:
-            raise LoadError(self.name, describe(error)) from error
+        rows.select(*self.definition.columns).write.save(format="jdbc", mode=mode, **options)

@@ -10,7 +10,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportflow.errors import LoadError, describe
+from reportflow.errors import LoadError, load_errors
 from reportflow.schemas import Field, Table
 from reportflow.sources.folders import Folder
 
@@ -86,11 +86,9 @@ class StoredTable:
         lineage = [field for field in self.definition.lineage if field.name in rows.columns]
         fields = (*self.definition.fields, *lineage)
         typed = [f"CAST(`{field.name}` AS {field.type}) AS `{field.name}`" for field in fields]
-        try:
+        with load_errors(self.name):
             writer = rows.selectExpr(*typed).write.mode(mode)
             writer.partitionBy(*self.definition.partition_by).parquet(version.path)
-        except Exception as error:
-            raise LoadError(self.name, describe(error)) from error
 
     def _load_target(self) -> Folder:
         current = self._newest_complete()

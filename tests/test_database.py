@@ -56,6 +56,29 @@ def test_a_refresh_keeps_the_tables_own_definition(spark, database):
         load("LIGHT SWEET")
 
 
+def test_a_misfit_fails_the_load_before_the_table_is_emptied(spark, database):
+    table = DatabaseTable(spark, database, OIL_PRODUCTION).create()
+    table.append(frame(spark, "oil_production", [(9, "OLD")]))
+    records = frame(spark, "row_id bigint, volume_m3 double", [(1, 1e13)])
+    with pytest.raises(LoadError, match="volume_overflow"):
+        refresh_table(table, records, ["row_id"], NOW)
+    assert tuples(table.read(), "field_name") == [("OLD",)]
+
+
+def test_a_load_starts_over_if_a_task_committed_twice(spark, database, monkeypatch):
+    table = DatabaseTable(spark, database, OIL_PRODUCTION).create()
+    write = table._write
+
+    def write_twice_once(rows, mode):
+        monkeypatch.undo()
+        write(rows, mode)
+        write(rows, "append")
+
+    monkeypatch.setattr(table, "_write", write_twice_once)
+    table.replace(frame(spark, "oil_production", [(1, "LIGHT")]))
+    assert tuples(table.read(), "id") == [(1,)]
+
+
 def test_published_tables_read_back_unchanged(spark, data_root, database):
     warehouse = new_warehouse(spark, str(data_root / "sf0.001"), *CORE_TABLES)
     publish(warehouse, database)

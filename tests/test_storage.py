@@ -3,10 +3,12 @@ from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reportflow.errors import LoadError
 from reportflow.operators.issues import orphans
+from reportflow.operators.ordering import number_rows
 from reportflow.plans.loads import Intake, refresh_table, upsert_table
 from reportflow.plans.maintenance import close_abandoned, purge_runs
 from reportflow.schemas import OIL_PRODUCTION, RECORD_COLUMNS
@@ -54,6 +56,18 @@ def test_a_load_that_fails_halfway_leaves_the_old_rows(spark, oil):
     assert [path.rpartition("/")[2] for path in oil.superseded()] == ["v1", "v2", "v3"]
 
 
+def test_tasks_that_die_halfway_leave_no_rows_behind(spark, oil):
+    def dies_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    rows = frame(spark, "oil_production", [(n * 7,) for n in range(50)]).repartition(4)
+    numbered = number_rows(rows.mapInArrow(dies_once, rows.schema), ["id"]).as_ids("id")
+    oil.replace(numbered.mapInArrow(dies_once, rows.schema))
+    assert sorted(tuples(oil.read(), "id")) == [(n,) for n in range(1, 51)]
+
+
 def test_a_load_does_not_create_its_table(spark, tmp_path):
     absent = StoredTable(spark, tmp_path, OIL_PRODUCTION)
     with pytest.raises(RuntimeError, match="oil_production"):
@@ -103,6 +117,18 @@ def test_the_last_finish_wins_and_an_unknown_run_changes_nothing(spark, tmp_path
     assert sorted(tuples(runs.table.read())) == sorted(tuples(runs.read())) == expected
 
 
+def test_a_long_log_is_not_rewritten_for_a_few_calls(spark, warehouse, monkeypatch):
+    runs = warehouse.runs
+    runs.adopt(frame(spark, "etl_runs", [(n, f"feed {n}") for n in range(20_000)]))
+    runs.start("feed")
+    with monkeypatch.context() as patch:
+        patch.setattr("reportflow.sources.logs.SHORT_LOG_BYTES", 0)
+        runs.compact(force=False)
+    assert (runs.table.read().count(), runs.read().count()) == (20_000, 20_001)
+    runs.compact(force=False)
+    assert runs.table.read().count() == 20_001
+
+
 def test_a_finish_for_an_unknown_run_does_not_wait_for_its_id(warehouse):
     warehouse.runs.finish(1, "failed")
     warehouse.runs.start("feed")
