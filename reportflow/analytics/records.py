@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from reportflow.functions.dates import parse_date
 from reportflow.functions.numbers import parse_number, ratio
 from reportflow.functions.text import is_blank, normalize_name, split_codes, strip
+from reportflow.operators.groups import TASK_ROWS, large_groups, over_small_groups
 from reportflow.operators.validation import (
     DUPLICATE,
     MISSING_COLUMNS,
     check_rows,
-    count_copies,
     error_codes,
     rejected_rows,
     valid_rows,
@@ -33,10 +33,11 @@ _YEAR_FIRST = r"^(\d{4})([/.]?)(\d\d)\2(\d\d)\z"
 def duplicate_groups(records: DataFrame) -> DataFrame:
     """The keys repeated within a batch. Copies are harmless; different volumes are a conflict."""
     key = ["batch_id", *RECORD_KEY]
+    if large_groups(records, ["batch_id"], TASK_ROWS) is None:
+        # Most keys occur once. A sort drops them sooner than the two-step aggregate below would.
+        records = over_small_groups(records, key, {"copies": F.count("*")}).where("copies > 1")
     return (
-        count_copies(records, ["batch_id"])
-        .where("_copies > 1")
-        .withColumn("volume", parse_number(F.col("volume_m3")))
+        records.withColumn("volume", parse_number(F.col("volume_m3")))
         .groupBy(*key)
         .agg(
             F.min("row_id").alias("first_row_id"),
@@ -44,6 +45,7 @@ def duplicate_groups(records: DataFrame) -> DataFrame:
             F.max("row_id").alias("last_row_id"),
             F.count_distinct("volume").alias("distinct_volumes"),
         )
+        .where("row_count > 1")
         .select("first_row_id", *key, "row_count", "last_row_id", "distinct_volumes")
         .withColumn("is_conflict", F.col("distinct_volumes") > 1)
     )

@@ -117,7 +117,8 @@ def unit_slips(points: DataFrame, factor: int = 100, min_points: int = 5) -> Dat
 def decline_curves(points: DataFrame, min_points: int = 5) -> DataFrame:
     """An exponential curve per series, by least squares on log rates, and its next year."""
     rate, year = "log_rate", "production_year"
-    fits = producing(points).groupBy(*SERIES).agg(
+    series = producing(points).groupBy(*SERIES)
+    fits = series.agg(
         F.count("*").alias("point_count"),
         F.max(year).alias("last_year"),
         F.regr_slope(rate, year).alias("slope"),

@@ -54,8 +54,16 @@ def propose_tables(
         .groupBy("doc_id", "source_name", "problem")
         .agg(likeliest.alias("header_row"), F.max("confidence").alias("confidence"))
     )
-    return described.where("is_data").join(chosen, list(_CANDIDATE)).select(
-        "doc_id", "source_name", "problem", "header_row", "row_idx", "raw_label", "confidence"
+    proposed = described.where("is_data").join(chosen, list(_CANDIDATE))
+    return proposed.select(
+        "doc_id",
+        "source_name",
+        "problem",
+        "header_row",
+        "row_idx",
+        "raw_label",
+        "number_count",
+        "confidence",
     )
 
 

@@ -253,7 +253,8 @@ class _LongSheets(_Sheets):
         return over_groups(cells, [*_TABLE, *_CONTENT], aggregates, self._task_rows)
 
     def _with_row_ids(self, numbers: DataFrame) -> DataFrame:
-        sliced = numbers.withColumn("slice", F.floor(F.col("row_idx") / self._task_rows))
+        # By now a sheet row has become some ten rows, one per year.
+        sliced = numbers.withColumn("slice", F.floor(F.col("row_idx") / (self._task_rows / 10)))
         return running(sliced, _TABLE, _PLACE, before={"row_id": total(F.lit(1))})
 
 

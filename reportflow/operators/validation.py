@@ -15,6 +15,7 @@ from reportflow.functions.dates import is_plausible_year, parse_date
 from reportflow.functions.numbers import error_rate, nan_to_null, or_zero, parse_number
 from reportflow.functions.text import CODE_SEPARATOR, is_blank, join_codes, split_codes
 from reportflow.operators.groups import TASK_ROWS, large_groups, over_groups, over_small_groups
+from reportflow.operators.joins import attach, broadcast_if_small
 from reportflow.schemas import RECORD_COLUMNS, RECORD_KEY
 from reportflow.session import materialize
 
@@ -104,22 +105,6 @@ def check_rows(records: DataFrame, batches: DataFrame | None = None) -> DataFram
     )
 
 
-def count_copies(
-    records: DataFrame, scope: Sequence[str], task_rows: int | None = TASK_ROWS
-) -> DataFrame:
-    """Add ``_copies``, the number of rows of the same ``scope`` with each row's key.
-
-    Counting the scopes is much cheaper than counting the keys, and if none is large, no key is.
-    The rows are then shuffled by scope, which later joins and aggregates by scope reuse.
-    """
-    key, copies = [*scope, *RECORD_KEY], {"_copies": F.count("*")}
-    if task_rows is None:
-        return over_small_groups(records, key, copies)
-    if scope and large_groups(records, scope, task_rows) is None:
-        return over_small_groups(records.repartition(*scope), key, copies)
-    return over_groups(records, key, copies, task_rows)
-
-
 def check_records(
     records: DataFrame,
     scope: Sequence[str] = (),
@@ -129,16 +114,33 @@ def check_records(
     """Apply all rules: those of ``check_rows``, and then the one against duplicates.
 
     Every row is a duplicate that shares its raw key with another row of the same ``scope``, the
-    first one too. Nulls are equal, and rows that break other rules count. ``task_rows`` is the
-    largest scope that is handed to one task; ``None`` says that all are known to fit.
+    first one too. Nulls are equal, and rows that break other rules count. ``batches``, if given,
+    must have the scope's columns. ``task_rows`` is the largest scope that is handed to one task;
+    ``None`` says that all are known to fit.
+
+    Small scopes are shuffled once, by scope, which later joins and aggregates by scope reuse.
+    Large ones are spread by key, and the rows of a key that is itself large are not moved at all.
     """
     if not set(RECORD_COLUMNS) <= set(records.columns):
         return check_rows(records)
-    errors = F.col("validation_errors")
-    is_duplicate = (F.col("_copies") > 1) & ~errors.eqNullSafe(MISSING_COLUMNS)
-    extended = F.when(is_duplicate, F.concat_ws(CODE_SEPARATOR, errors, F.lit(DUPLICATE)))
-    checked = check_rows(count_copies(records, scope, task_rows), batches)
-    return checked.withColumn("validation_errors", extended.otherwise(errors)).drop("_copies")
+    key, copies = [*scope, *RECORD_KEY], {"_copies": F.count("*")}
+
+    def check_small(rows: DataFrame) -> DataFrame:
+        return _check_counted(over_small_groups(rows.repartition(*scope), key, copies), batches)
+
+    if task_rows is None:
+        return _check_counted(over_small_groups(records, key, copies), batches)
+    if not scope:
+        return _check_counted(over_groups(records, key, copies, task_rows), batches)
+    large = large_groups(records, scope, task_rows)
+    if large is None:
+        return check_small(records)
+    spread = over_groups(attach(records, large, scope, "left_semi"), key, copies, task_rows)
+    large_batches = None
+    if batches is not None:
+        large_batches = broadcast_if_small(materialize(attach(batches, large, scope, "left_semi")))
+    small = check_small(attach(records, large, scope, "left_anti"))
+    return small.unionByName(_check_counted(spread, large_batches))
 
 
 def check_batches(records: DataFrame, batches: DataFrame) -> DataFrame:
@@ -221,6 +223,15 @@ def validate_batches(records: DataFrame, batches: DataFrame) -> Validation:
     return Validation(valid_rows(checked), rejected_rows(checked), summary)
 
 
+def _check_counted(records: DataFrame, batches: DataFrame | None) -> DataFrame:
+    """Apply all rules to records that know the number of ``_copies`` of their key."""
+    errors = F.col("validation_errors")
+    is_duplicate = (F.col("_copies") > 1) & ~errors.eqNullSafe(MISSING_COLUMNS)
+    extended = F.when(is_duplicate, F.concat_ws(CODE_SEPARATOR, errors, F.lit(DUPLICATE)))
+    checked = check_rows(records, batches)
+    return checked.withColumn("validation_errors", extended.otherwise(errors)).drop("_copies")
+
+
 def _row_counts() -> list[Column]:
     return [F.count("*").alias("rows_extracted"), F.count_if(is_rejected()).alias("rows_rejected")]
 

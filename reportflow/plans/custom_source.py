@@ -25,7 +25,8 @@ class Stages:
     """A source's own steps.
 
     ``transform`` returns production records with a unique ``row_id``, by which issues point at
-    them. ``load`` gets only the valid ones, with typed date and volume.
+    them. ``load`` gets only the valid ones, with typed date and volume. The records are computed
+    once, so the stages may read something that changes or is slow.
     """
 
     extract: Callable[[SparkSession], DataFrame]
@@ -38,7 +39,8 @@ def run_source(warehouse: Warehouse, source_name: str, stages: Stages) -> Run:
     with warehouse.runs.audited(source_name) as run:
         extracted = stages.extract(warehouse.spark)
         try:
-            checked = materialize(check_records(stages.transform(extracted)))
+            records = materialize(stages.transform(extracted))
+            checked = materialize(check_records(records))
         except Exception:
             # Extraction is lazy, so it may be what failed; then nothing counts as extracted.
             with suppress(Exception):
@@ -61,14 +63,15 @@ def run_batches(warehouse: Warehouse, batches: DataFrame, stages: Stages) -> Non
         warehouse.table(BATCH_RUNS).create().append(runs.started)
         extracted = stages.extract(warehouse.spark)
         try:
-            checked = materialize(check_batches(stages.transform(extracted), batches))
+            records = materialize(stages.transform(extracted))
+            checked = materialize(check_batches(records, batches))
         except Exception:
             with suppress(Exception):
                 sizes = extracted.groupBy("batch_id").agg(F.count("*").alias("rows_extracted"))
                 runs.counters = materialize(sizes)
             raise
         runs.counters = _counters(checked, "batch_id")
-        _log_rejects(warehouse, checked, runs.started)
+        _log_rejects(warehouse, rejected_rows(checked), runs.started)
         stages.load(valid_rows(checked))
 
 
@@ -77,18 +80,21 @@ def log_batch_issues(warehouse: Warehouse, records: DataFrame, batches: DataFram
 
     Returns the number of issues. A batch that ``batches`` does not list lacks no column.
     """
-    checked = materialize(check_batches(records, batches))
+    checked = check_batches(records, batches)
+    # Valid rows are only counted, so their values need not be kept.
+    reject = F.when(is_rejected(), F.struct(*rejected_rows(checked).columns)).alias("reject")
+    checked = materialize(checked.select("batch_id", "source_name", "validation_errors", reject))
     sources = checked.groupBy("batch_id").agg(F.min("source_name").alias("source_name"))
     with warehouse.runs.audited_all(sources, "batch_id") as runs:
         runs.counters = _counters(checked, "batch_id")
-        return _log_rejects(warehouse, checked, runs.started)
+        rejected = checked.where(is_rejected()).select("reject.*")
+        return _log_rejects(warehouse, rejected, runs.started)
 
 
-def _log_rejects(warehouse: Warehouse, checked: DataFrame, runs: DataFrame) -> int:
+def _log_rejects(warehouse: Warehouse, rejected: DataFrame, runs: DataFrame) -> int:
     """Log each reject under its batch's run and, unless it names its own, that run's source."""
-    origin = runs.drop("source_name") if "source_name" in checked.columns else runs
-    rejected = rejected_rows(checked).join(origin, "batch_id")
-    return warehouse.issues.append_rejects(rejected, ["row_id"])
+    origin = runs.drop("source_name") if "source_name" in rejected.columns else runs
+    return warehouse.issues.append_rejects(rejected.join(origin, "batch_id"), ["row_id"])
 
 
 def _counters(checked: DataFrame, *keys: str) -> DataFrame:

@@ -6,8 +6,9 @@ from reportflow.analytics import operator_names, production, series
 from reportflow.analytics.forecast import forecast_year
 from reportflow.analytics.production_index import like_for_like
 from reportflow.analytics.shapes import cluster_shapes
+from reportflow.operators.joins import labelled_union
 from reportflow.operators.validation import check_records, rejected_rows
-from reportflow.schemas import GAS_PRODUCTION, OIL_PRODUCTION
+from reportflow.schemas import GAS_PRODUCTION, OIL_PRODUCTION, PRODUCTION_TABLES
 from reportflow.session import new_folder
 from reportflow.sources.datasets import read_production, read_table
 from reportflow.sources.tables import store
@@ -94,8 +95,11 @@ def series_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the validation rules over the stored tables, to find rows that should not be there."""
-    checked = check_records(read_production(spark, data_dir), scope=["source_name"])
-    return rejected_rows(checked).select("source_name", "id", "validation_errors")
+    rejected = {
+        source_name: rejected_rows(check_records(read_table(spark, data_dir, table.name)))
+        for source_name, table in PRODUCTION_TABLES.items()
+    }
+    return labelled_union("source_name", rejected).select("source_name", "id", "validation_errors")
 
 
 def operator_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

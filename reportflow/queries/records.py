@@ -9,7 +9,7 @@ from reportflow.functions.text import normalize_name, strip
 from reportflow.operators import validation
 from reportflow.operators.conform import conform
 from reportflow.operators.issues import with_issue_count
-from reportflow.operators.joins import labelled_union
+from reportflow.operators.joins import attach, labelled_union
 from reportflow.plans.custom_source import Stages, run_batches
 from reportflow.queries.sandbox import new_warehouse
 from reportflow.schemas import BATCH_RUNS, PRODUCTION, RECORD_COLUMNS, RUN_COUNTERS
@@ -102,7 +102,7 @@ def custom_source_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, batches = new_warehouse(spark, data_dir), _batches(spark, data_dir)
     tidy = {"field_name": normalize_name(F.col("field_name")), "operator": strip(F.col("operator"))}
     stages = Stages(
-        extract=lambda session: _records(session, data_dir).join(batches, "batch_id", "left_semi"),
+        extract=lambda _: attach(_records(spark, data_dir), batches, ["batch_id"], "left_semi"),
         transform=lambda records: records.withColumns(tidy),
         load=lambda valid: store(valid, warehouse.root, "custom_records"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reportflow.functions.dates import production_year
 from reportflow.functions.numbers import ratio
 from reportflow.operators.conform import conform, loadable
-from reportflow.operators.joins import attach
+from reportflow.operators.joins import attach, broadcast_if_small
 from reportflow.operators.validation import check_rows, is_rejected, rejected_rows, valid_rows
 from reportflow.plans.loads import revision
 from reportflow.schemas import PRODUCTION, RECORD_KEY, VOLUME, VOLUME_TOTAL, Table
@@ -123,7 +123,7 @@ def flag_duplicates(records: DataFrame, root: str) -> DataFrame:
         )
         twins = keys.where(F.col("copy_count") > 1)
         anchors = twins.select(F.col("anchor").alias("row_id"), "batch_id", "anchor")
-        copies = attach(arrivals, twins, key, "inner").where(F.col("row_id") != F.col("anchor"))
+        copies = attach(arrivals, broadcast_if_small(twins), key, "inner").where("row_id <> anchor")
         repeated.upsert(twins, epoch)
         flagged.upsert(anchors.union(copies.select(anchors.columns)), epoch)
         seen.upsert(keys, epoch)
@@ -151,7 +151,7 @@ def track_yearly_totals(records: DataFrame, batches: DataFrame, root: str) -> Da
         change = materialize(
             revised.groupBy("source_name", production_year()).agg(
                 F.count_if(F.col("held").isNull()).alias("key_count"),
-                F.sum(F.col("volume_m3") - F.coalesce("held.volume_m3", F.lit(0))),
+                F.expr("sum(volume_m3 - coalesce(held.volume_m3, 0)) AS total_volume_m3"),
             )
         )
         current.upsert(revised, epoch)

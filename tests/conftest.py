@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
         {
             # As on a cluster, a failed task is tried again.
             "spark.master": "local[*,2]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -43,12 +43,6 @@ def odd_dir(spark, tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.fixture
-def tiny_slices(monkeypatch):
-    """Cut ordered groups into slices so small that even the tests' groups span many."""
-    monkeypatch.setattr("reportflow.operators.ordering.SLICE_ROWS", 5)
-
-
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse").create()

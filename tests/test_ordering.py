@@ -17,7 +17,8 @@ def whole_group():
 
 
 @pytest.fixture
-def rows(spark, settings, tiny_slices):
+def rows(spark, settings, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 5)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(0)
     made = [

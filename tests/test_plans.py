@@ -11,7 +11,7 @@ from reportflow.operators.reshape import locate_tables
 from reportflow.operators.validation import check_records
 from reportflow.plans.lookups import AuditLookup, ProductionLookup
 from reportflow.queries import audit, production, records, sheets
-from reportflow.schemas import OIL_PRODUCTION
+from reportflow.schemas import OIL_PRODUCTION, RECORD_COLUMNS
 from reportflow.sources.datasets import read_table
 from tests.builders import record, report, sheet_rows
 from tests.compare import frame
@@ -78,7 +78,8 @@ def test_ranks_are_limited_before_the_shuffle(spark, data_dir, query):
 def test_a_key_with_half_of_the_records_stays_spread_out(spark):
     made = [record(n, **({"operator": "Hot"} if n % 2 else {})) for n in range(4000)]
     rows = frame(spark, "raw_records", made).repartition(8)
-    checked = check_records(rows, ["batch_id"], task_rows=100)
+    batches = frame(spark, "record_batches", [(1, "feed", RECORD_COLUMNS), (2, "feed", [])])
+    checked = check_records(rows, ["batch_id"], batches, task_rows=100)
     assert checked.where("validation_errors = 'duplicate_record'").count() == 2000
     assert largest_share(checked) < 0.1
 
