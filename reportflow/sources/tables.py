@@ -124,7 +124,8 @@ class StoredTable:
 class IdCounter:
     """The highest id that a table ever handed out, kept beside it as the name of an empty file.
 
-    Unlike the table's own maximum it is read without a scan, and it outlives a purge.
+    Unlike the table's own maximum it is read without a scan, and it outlives a purge. Only the
+    highest of these files counts, so retention may remove the others.
     """
 
     def __init__(self, table: StoredTable):

@@ -1,13 +1,15 @@
 import os
+from pathlib import Path
 
 import pytest
 
 from reportflow.cli import main, named_queries
 from reportflow.schemas import GAS_PRODUCTION
 from reportflow.sources.database import DatabaseTable
+from reportflow.sources.warehouse import Warehouse
 from reportflow.specs import GAS
 from tests.builders import report, workbook
-from tests.compare import tuples
+from tests.compare import load_table, tuples
 
 
 @pytest.fixture
@@ -43,12 +45,28 @@ def test_a_scheduled_refresh_can_load_a_database(spark, files, stored, database,
     assert tuples(loaded, "id", "field_name", "volume_m3") == [(1, "GAS", 3_000_000)]
 
 
+def test_unpacked_workbooks_can_be_audited_and_watched(spark, data_root, stored, tmp_path):
+    inbox = ["--inbox", str(tmp_path / "my inbox")]
+    main(["unpack", "--data", str(data_root / "sf0.001"), *inbox])
+    main(["audit", *inbox, *stored])
+    main(["watch", *inbox, *stored])
+    main(["close-abandoned", "--hours", "0", *stored])
+    contents = load_table(data_root / "sf0.001", "workbooks")["content"]
+    runs = Warehouse(spark, stored[1]).runs.table.read()
+    assert runs.count() == 2 * len(contents) - contents.null_count
+    assert runs.where("error_message = 'abandoned'").isEmpty()
+
+
 def test_a_failure_reaches_the_caller(stored, tmp_path):
     with pytest.raises(FileNotFoundError):
         main(["refresh", "--inbox", str(tmp_path / "absent"), *stored])
 
 
+def test_every_named_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in named_queries() if f"| `{name}` |" not in catalogue] == []
+
+
 def test_a_named_query_writes_its_result(spark, data_dir, tmp_path):
-    assert all(query.__doc__ for query in named_queries().values())
     main(["query", "latest_runs", "--data", data_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 10
