@@ -8,9 +8,8 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportflow.analytics.production import totals_by_year
-from reportflow.analytics.runs import most_recent
 from reportflow.plans import maintenance
+from reportflow.plans.reports import REPORTS, USUAL_REPORTS
 from reportflow.plans.workbook_refresh import (
     RETRIES,
     RETRY_WAIT,
@@ -31,7 +30,7 @@ from reportflow.streaming.deliveries import watch_inbox
 
 Command = Callable[[SparkSession, Namespace], None]
 
-SHOWN_ROWS = 250
+SHOWN_ROWS, SHOWN_CHARACTERS = 250, 60
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -100,15 +99,12 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
-    """Show the yearly totals of both sources, and the latest runs."""
+    """Report on the warehouse: by default the yearly totals and the latest runs."""
     warehouse = _warehouse(spark, args)
-    reports = {
-        f"{table.name} by year": totals_by_year(warehouse.table(table).read())
-        for table in PRODUCTION_TABLES.values()
-    }
-    for title, rows in {**reports, "latest runs": most_recent(warehouse.runs.read())}.items():
-        print(title)
-        rows.show(SHOWN_ROWS, truncate=False)
+    for name in args.only:
+        print(name)
+        rows = REPORTS[name](warehouse)
+        _deliver(rows, args.output and f"{args.output}/{name}")
         if args.explain:
             rows.explain("formatted")
 
@@ -122,7 +118,7 @@ def _close_abandoned(spark: SparkSession, args: Namespace) -> None:
     """Mark the runs that never finished as failed."""
     warehouse = _warehouse(spark, args)
     closed = maintenance.close_abandoned(warehouse, warehouse.clock(), timedelta(hours=args.hours))
-    closed.show(SHOWN_ROWS, truncate=False)
+    _deliver(closed)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -132,11 +128,15 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a data folder."""
-    rows = named_queries()[args.name](spark, args.data)
-    if args.output:
-        rows.write.parquet(args.output)
+    _deliver(named_queries()[args.name](spark, args.data), args.output)
+
+
+def _deliver(rows: DataFrame, folder: str | None = None) -> None:
+    """Write all rows to a new folder, or show the first ones."""
+    if folder:
+        rows.write.parquet(folder)
     else:
-        rows.show(SHOWN_ROWS)
+        rows.show(SHOWN_ROWS, truncate=SHOWN_CHARACTERS)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -151,7 +151,7 @@ def _inbox(spark: SparkSession, args: Namespace) -> Inbox:
 
 
 def _compact_run_log(warehouse: Warehouse) -> None:
-    warehouse.runs.compact(force=warehouse.database is not None)
+    warehouse.runs.compact(force=warehouse.catalog_database is not None)
 
 
 def _parser() -> ArgumentParser:
@@ -164,6 +164,8 @@ def _parser() -> ArgumentParser:
     delivered.add_argument("--gas", help="a workbook or folder to use for gas instead")
     sampled = ArgumentParser(add_help=False)
     sampled.add_argument("--data", required=True, help="folder of Parquet input tables")
+    written = ArgumentParser(add_help=False)
+    written.add_argument("--output", help="new folder for the result; without it, rows are shown")
 
     parser = ArgumentParser(prog="reportflow")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -187,14 +189,15 @@ def _parser() -> ArgumentParser:
         options.add_argument("--retry-wait", type=float, default=wait, metavar="SECONDS")
     add("audit", _audit, stored, delivered)
     add("watch", _watch, stored, delivered)
-    add("report", _report, stored).add_argument("--explain", action="store_true")
+    options = add("report", _report, stored, written)
+    options.add_argument("--only", nargs="+", choices=REPORTS, default=USUAL_REPORTS)
+    options.add_argument("--explain", action="store_true", help="also print each query plan")
     options = add("purge", _purge, stored)
     options.add_argument("--before", required=True, type=datetime.fromisoformat)
     hours = maintenance.RUN_TIME_LIMIT / timedelta(hours=1)
     options = add("close-abandoned", _close_abandoned, stored)
     options.add_argument("--hours", type=float, default=hours, help="time limit of a run")
     add("publish", _publish, stored)
-    options = add("query", _query, sampled)
+    options = add("query", _query, sampled, written)
     options.add_argument("name", choices=named_queries(), metavar="NAME", help="%(choices)s")
-    options.add_argument("--output", help="new folder for the result; without it, rows are shown")
     return parser

@@ -3,6 +3,8 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import PythonException
+
 
 class UnsupportedFileError(ValueError):
     """A delivered file is not named like an Excel workbook."""
@@ -31,6 +33,9 @@ def load_errors(table: str) -> Iterator[None]:
 
 def describe(error: BaseException) -> str:
     """The first line of an error's message; Spark's own errors go on with a stack trace."""
+    if isinstance(error, PythonException):
+        # An error in an executor's Python comes as a traceback, with the message at its end.
+        return str(error).strip().rpartition("\n")[2]
     java_error = getattr(error, "java_exception", None)
     message = java_error.toString() if java_error is not None else str(error)
     return message.strip().partition("\n")[0] or type(error).__name__

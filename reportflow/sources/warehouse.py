@@ -20,34 +20,34 @@ from reportflow.sources.tables import StoredTable, sql_string
 class Warehouse:
     """The tables under ``root``. All state is in storage, so any session can open them.
 
-    With ``database``, SQL can also query the tables by name in that catalog database.
+    With ``catalog_database``, SQL can also query the tables by name in that database.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        database: str | None = None,
+        catalog_database: str | None = None,
         clock: Clock = utc_now,
     ):
         self.spark = spark
         self.root = str(root)
-        self.database = database
+        self.catalog_database = catalog_database
         self.clock = clock
         self.runs = RunLog(self.table(ETL_RUNS), self.table(RUN_EVENTS), clock)
         self.issues = IssueLog(self.table(QUALITY_ISSUES), clock)
 
     def create(self) -> "Warehouse":
         """Create those of the four tables that are absent, and leave the others untouched."""
-        if self.database:
+        if name := self.catalog_database:
             location = sql_string(Folder(self.spark, f"{self.root}/_catalog").absolute())
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {location}")
         for definition in CORE_TABLES:
             self.table(definition).create()
         return self
 
     def table(self, definition: Table) -> StoredTable:
-        return StoredTable(self.spark, self.root, definition, self.database)
+        return StoredTable(self.spark, self.root, definition, self.catalog_database)
 
     def production(self, source_name: str) -> StoredTable:
         """The production table of a source."""

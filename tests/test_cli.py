@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from reportflow.cli import main, named_queries
+from reportflow.plans.reports import REPORTS
 from reportflow.schemas import GAS_PRODUCTION
 from reportflow.sources.database import DatabaseTable
 from reportflow.sources.warehouse import Warehouse
@@ -24,7 +25,7 @@ def stored(spark, tmp_path):
     return ["--warehouse", os.path.relpath(tmp_path / "the team's tables")]
 
 
-def test_from_two_workbooks_to_reports_and_sql(spark, files, stored, capsys):
+def test_from_two_workbooks_to_reports_and_sql(spark, files, stored, tmp_path, capsys):
     stored += ["--catalog-database", "from_cli"]
     main(["refresh", "--strict", *files, *stored])
     main(["report", *stored])
@@ -32,6 +33,9 @@ def test_from_two_workbooks_to_reports_and_sql(spark, files, stored, capsys):
     assert "1500.00" in shown and "3000000.00" in shown
     runs = "SELECT source_name, status FROM from_cli.etl_runs ORDER BY run_id"
     assert tuples(spark.sql(runs)) == [("crude_oil", "success"), ("natural_gas", "success")]
+    main(["report", "--only", *REPORTS, "--output", str(tmp_path / "reports"), *stored])
+    freshness = spark.read.parquet(str(tmp_path / "reports" / "freshness"))
+    assert tuples(freshness, "is_overdue") == [(False,)] * 2
     main(["purge", "--before", "2999-01-01", *stored])
     assert tuples(spark.sql(runs)) == []
 

@@ -38,6 +38,13 @@ def broken_later(spark):
     return rows.where(F.assert_true(F.col("row_id") < 0, "out of order").isNull())
 
 
+def broken_in_python(rows):
+    def fail(batches):
+        raise OSError("out of order")
+
+    return rows.mapInArrow(fail, rows.schema)
+
+
 @pytest.mark.parametrize("run", [as_one_run, as_a_batch])
 def test_the_load_gets_typed_valid_rows_after_the_issues_are_logged(warehouse, run):
     seen = {}
@@ -63,6 +70,7 @@ def test_the_load_gets_typed_valid_rows_after_the_issues_are_logged(warehouse, r
         ({"extract": broken}, (0, 0, 0)),
         ({"extract": broken_later}, (0, 0, 0)),
         ({"transform": broken}, (3, 0, 0)),
+        ({"transform": broken_in_python}, (3, 0, 0)),
         ({"load": broken}, (2, 1, 1)),
     ],
 )

@@ -92,7 +92,7 @@ def test_an_upsert_stamps_only_what_it_changes_and_can_be_repeated(spark, oil):
 
 
 def test_sql_sees_the_current_version_and_the_defaults(spark, warehouse, oil):
-    reopened = Warehouse(spark, warehouse.root, database="reopened").create()
+    reopened = Warehouse(spark, warehouse.root, catalog_database="reopened").create()
     assert spark.table("reopened.oil_production").count() == 2
     reopened.production("crude_oil").replace(oil.read().limit(0))
     spark.sql("INSERT INTO reopened.oil_production (id) VALUES (1)")
