@@ -23,7 +23,7 @@ def strip(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether ``text`` is null, empty or only white space."""
-    return text.isNull() | (F.ltrim(text, F.lit(WHITE_SPACE)) == "")
+    return text.isNull() | ~text.rlike(f"[^{WHITE_SPACE}]")
 
 
 def normalize_name(name: Column) -> Column:

@@ -1,6 +1,7 @@
 """Running a stream until it has caught up, and tables that a stream can upsert into."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reportflow.operators.joins import attach
 from reportflow.schemas import Field, Table
+from reportflow.session import is_local
 from reportflow.sources.tables import StoredTable
 
 # Superseded rows are cleared out of a keyed table once in this many micro-batches.
@@ -28,7 +30,28 @@ def catch_up(
     After a stop the last epoch may be handed over again, so ``handle`` must be idempotent.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    start(writer, root, name).awaitTermination()
+    with _one_task_per_core(stream.sparkSession):
+        start(writer, root, name).awaitTermination()
+
+
+@contextmanager
+def _one_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Replace two task counts that suit a stream badly, unless the session has chosen its own.
+
+    By default Spark starts a task just to look up each file of a micro-batch. It also keeps state
+    in 200 parts, all of which a single machine would have to commit in every micro-batch.
+    """
+    names = ["spark.sql.sources.parallelPartitionDiscovery.parallelism"]
+    if is_local(spark):
+        names.append("spark.sql.shuffle.partitions")
+    unset = [name for name in names if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 class KeyedTable:

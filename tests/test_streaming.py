@@ -60,6 +60,12 @@ def test_shuffled_arrivals_with_restarts_and_a_replay(
     assert_matches_sql(query(spark, arrived), odd_dir, sql)
 
 
+def test_a_stream_leaves_the_session_settings_as_they_were(spark, odd_dir):
+    before = spark.conf.getAll
+    audit.stream_run_status(spark, odd_dir)
+    assert spark.conf.getAll == before
+
+
 def edition(doc_id, month, *data_rows, spec=OIL, **fields):
     content = report(*data_rows, spec=spec)
     return delivery(doc_id, content, spec, delivered_at=datetime(2025, month, 1), **fields)
