@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportflow.operators.joins import attach
-from reportflow.session import new_folder
+from reportflow.session import written
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     is_open = F.col("is_open")
     linked = links.select(F.col("node").alias("target"), F.lit(True).alias("goes_on"))
-    reach = _written(
+    reach = written(
         attach(links, linked, ["target"]).select(
             "node",
             "target",
@@ -32,7 +32,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
             .join(onward, "target")
             .select("node", "next_target", F.col("hops") + F.col("next_hops"), "next_is_open")
         )
-        reach, open_before = _written(reach.where(~is_open).union(jumped)), open_now
+        reach, open_before = written(reach.where(~is_open).union(jumped)), open_now
     return reach.select(
         "node", *(F.when(~is_open, F.col(name)).alias(name) for name in ("target", "hops"))
     )
@@ -47,15 +47,15 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     costs no more than any other node.
     """
     merges = []
-    edges = _written(_pointing_down(edges))
+    edges = written(_pointing_down(edges))
     while not edges.isEmpty():
         lowest_neighbours = edges.groupBy("node").agg(F.min("target").alias("target"))
         roots = follow_chains(lowest_neighbours).select("node", "target")
         merges.append(roots)
-        edges = _written(_pointing_down(_relabel(_relabel(edges, "node", roots), "target", roots)))
+        edges = written(_pointing_down(_relabel(_relabel(edges, "node", roots), "target", roots)))
     final = merges.pop() if merges else edges
     for roots in reversed(merges):
-        final = _written(_relabel(roots, "target", final).unionByName(final))
+        final = written(_relabel(roots, "target", final).unionByName(final))
     return final.select("node", F.col("target").alias("root"))
 
 
@@ -73,14 +73,3 @@ def _relabel(edges: DataFrame, end: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes at one end of the edges by their roots, where they have one."""
     renamed = roots.select(F.col("node").alias(end), F.col("target").alias("root"))
     return edges.join(renamed, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
-
-
-def _written(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` by writing them to the shared folder.
-
-    A checkpoint would keep Spark's estimate of their size, which every self-join squares until
-    merely computing it stalls the job. A written table is as large as its files.
-    """
-    folder = new_folder(rows.sparkSession, "pass")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

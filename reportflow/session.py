@@ -1,5 +1,7 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -7,6 +9,8 @@ from collections.abc import Mapping
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from reportflow.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # No result depends on any of these settings. They keep large and long-running jobs healthy.
@@ -41,7 +45,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it.
 
-    Only a single-machine session may go without one; it then gets a temporary folder.
+    Only a single-machine session may go without one; it then gets a temporary folder, which goes
+    when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -49,6 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="reportflow-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -68,3 +74,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now into a scratch table, which goes when the application ends.
+
+    Unlike a checkpoint, a table is compressed, can be read column by column, and is known to be
+    as large as its files. A checkpoint keeps Spark's estimate, which every self-join squares.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    Folder(spark, folder).discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -13,7 +13,7 @@ def as_pattern(path: str) -> str:
 
 
 class Folder:
-    """A path on the cluster's storage. It can be listed and marked, but never deleted."""
+    """A path on the cluster's storage."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -57,3 +57,7 @@ class Folder:
     def mark(self, name: str) -> None:
         """Put an empty file in the folder, creating the folder if need be."""
         self._files.createNewFile(self._path.suffix(f"/{name}"))
+
+    def discard_at_exit(self) -> None:
+        """Have a scratch folder that this application made removed when the application ends."""
+        self._files.deleteOnExit(self._path)
