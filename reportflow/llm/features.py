@@ -14,7 +14,7 @@ from reportflow.llm.words import hash_strings, split_words
 FEATURE_BITS = 22
 FEATURE_COUNT = 2**FEATURE_BITS
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(3, 9)
 
 
 class Features(NamedTuple):
@@ -25,17 +25,12 @@ class Features(NamedTuple):
 
     @classmethod
     def of(cls, row_count: int, groups: Iterable[tuple[np.ndarray, np.ndarray]]) -> "Features":
-        """From groups of row numbers and feature hashes. Equal hashes of two groups differ."""
-        cells = np.concatenate(
-            [
-                rows << FEATURE_BITS | (chain_hash(hashes, n) >> 64 - FEATURE_BITS).view(np.int64)
-                for n, (rows, hashes) in enumerate(groups)
-            ]
-        )
+        """From groups of row numbers and columns, in any order and with any repeats."""
+        cells = np.concatenate([rows << FEATURE_BITS | columns for rows, columns in groups])
         cells.sort()
         cells = cells[run_starts(cells)]
         bounds = np.searchsorted(cells, np.arange(row_count + 1) << FEATURE_BITS)
-        return cls((cells & FEATURE_COUNT - 1).astype(np.int32), bounds)
+        return cls((cells & (FEATURE_COUNT - 1)).astype(np.int32), bounds)
 
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
@@ -79,29 +74,42 @@ def style_features(texts: pa.Array) -> Features:
     outlines = pc.replace_substring_regex(words.vocabulary, r"\pL+", "a")
     shapes = hash_strings(pc.replace_substring_regex(outlines, "[0-9]+", "0"))[words.codes]
     shapes = chain_hash(shapes, run_starts(spelling) | run_starts(rows))
-    return Features.of(len(texts), [*_ngrams(rows, spelling, 2), *_ngrams(rows, shapes, 3)])
+    groups = enumerate([*_ngrams(rows, spelling, 2), *_ngrams(rows, shapes, 3)])
+    return Features.of(len(texts), ((at, _columns(hashes, kind)) for kind, (at, hashes) in groups))
+
 
+def lexical_features(texts: pa.Array, only: np.ndarray | None = None) -> Features:
+    """Runs of letters and digits in lower case, and their beginnings, which inflections share.
 
-def lexical_features(texts: pa.Array) -> Features:
-    """Runs of letters and digits in lower case, and their beginnings, which inflections share."""
+    With ``only``, other columns are dropped before they cost anything per word.
+    """
     tokens = split_words(texts)
     spaced = pc.replace_substring_regex(pc.utf8_lower(tokens.vocabulary), r"[^\pL\pM\pN]+", " ")
     words = split_words(spaced)
     of_token = pa.ListArray.from_arrays(offsets(words.counts), words.codes).take(tokens.codes)
     rows = owners(tokens.counts)[of_token.value_parent_indices().to_numpy()]
-    codes = of_token.flatten().to_numpy()
-    lengths = pc.utf8_length(words.vocabulary).to_numpy()[codes]
-    groups = [(rows, hash_strings(words.vocabulary)[codes])]
-    for length in _STEM_LENGTHS:
-        stems = hash_strings(pc.utf8_slice_codeunits(words.vocabulary, 0, length))
-        groups.append((rows[lengths >= length], stems[codes[lengths >= length]]))
-    return Features.of(len(texts), groups)
+    codes, lengths = of_token.flatten().to_numpy(), pc.utf8_length(words.vocabulary).to_numpy()
+
+    def group(strings: pa.Array, least_length: int) -> tuple[np.ndarray, np.ndarray]:
+        columns, applies = _columns(hash_strings(strings), least_length), lengths >= least_length
+        if only is not None:
+            applies &= np.isin(columns, only, kind="table")
+        places = np.flatnonzero(applies[codes])
+        return rows[places], columns[codes[places]]
+
+    stems = (group(pc.utf8_slice_codeunits(words.vocabulary, 0, n), n) for n in _STEM_LENGTHS)
+    return Features.of(len(texts), [group(words.vocabulary, 0), *stems])
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(values / 2))
 
 
+def _columns(hashes: np.ndarray, kind: int) -> np.ndarray:
+    """The column of each feature. Equal hashes of two kinds of feature get different ones."""
+    return (chain_hash(hashes, kind) >> (64 - FEATURE_BITS)).view(np.int64)
+
+
 def _ngrams(rows: np.ndarray, tokens: np.ndarray, longest: int):
     """For each length, the rows and hashes of the n-grams that lie within one text."""
     hashes = tokens

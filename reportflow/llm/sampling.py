@@ -70,6 +70,8 @@ def labelled_sample(
     keys = F.broadcast(docs.sparkSession.createDataFrame(chosen.select(["key"])))
     sample = texts.join(keys, "key", "left_semi").select("key", "text").dropDuplicates(["key"])
     sample = sample.mapInArrow(with_features, "key long, features array<int>").toArrow()
-    lists = sample["features"].take(pc.index_in(chosen["key"], sample["key"])).combine_chunks()
-    features = Features(lists.flatten().to_numpy(), offsets(lists.value_lengths().to_numpy()))
-    return features, chosen["label"].to_numpy()
+    # The order of the rows must not depend on how the tasks were cut.
+    rows = [row.values.to_numpy() for row in sample["features"]]
+    rows = [rows[place] for place in pc.index_in(chosen["key"], sample["key"]).to_pylist()]
+    columns = np.concatenate([np.empty(0, np.int32), *rows])
+    return Features(columns, offsets([len(row) for row in rows])), chosen["label"].to_numpy()

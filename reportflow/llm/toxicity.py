@@ -38,8 +38,9 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def weight_sums(texts: pa.Array) -> pa.Array:
             chunks = text_chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
-            found = (lexical_features(chunk["text"]).restricted(self.cues) for chunk in chunks)
-            return pa.array(np.concatenate([[], *(cues.dot(self.weights) for cues in found)]))
+            found = (lexical_features(chunk["text"], only=self.cues) for chunk in chunks)
+            sums = (features.restricted(self.cues).dot(self.weights) for features in found)
+            return pa.array(np.concatenate([[], *sums]))
 
         total = weight_sums(or_empty(text))
         return F.array(*(1 / (1 + F.exp(limit - total)) for limit in self.thresholds.tolist()))
