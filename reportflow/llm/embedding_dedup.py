@@ -4,11 +4,15 @@ Equal vectors are reduced to one with a count. Every other vector is a *host* of
 and a *visitor* of the nearby cells that the traversal reaches. It visits only cells numbered from
 its own upwards, so each pair meets at most once and links can be counted without being listed.
 Consecutive cells form a tile, to which a vector travels once; crowded tiles are cut into parts.
+
+A large group of near copies would still cost the square of its size. So the members of a dense
+core are known to be linked with each other, and only visit the vectors outside it.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -17,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.llm.arrays import matrix, offsets, run_bounds, run_starts
+from reportflow.llm.arrays import matrix, offsets, owners, run_bounds, run_starts
 from reportflow.llm.components import component_roots, lowest_reachable, with_root
+from reportflow.llm.dense_cores import DenseCores
 from reportflow.llm.multi_index import MultiIndex, unit_rows
 from reportflow.llm.sampling import lowest_hashes
 from reportflow.llm.tiles import PARTS, cut_into_parts
@@ -26,6 +31,7 @@ from reportflow.operators.joins import attach
 from reportflow.session import written
 
 _ROWS_AT_ONCE = 1024
+_ADDRESS = "tile long, is_host boolean, host_parts long, visitor_parts long"
 _FINDINGS = "slot long, links long, id long, root long"
 
 
@@ -143,7 +149,7 @@ def _usable_vectors(embeddings: DataFrame, id_col: str, vector_col: str) -> Data
 def _units_by_length(rows: pa.Table | pa.RecordBatch) -> dict[int, np.ndarray]:
     lengths = pc.list_value_length(rows["vector"])
     return {
-        length: unit_rows(matrix(rows["vector"].filter(pc.equal(lengths, length))))
+        length: _units(rows.filter(pc.equal(lengths, length)))
         for length in pc.unique(lengths).to_pylist()
     }
 
@@ -153,59 +159,65 @@ def _search(
 ) -> DataFrame:
     """What the tiles find among ``count`` distinct vectors of one ``length``."""
     sample_rows = max(settings.sample_values // length, 2)
-    sample = lowest_hashes(distinct, F.col("digest"), count, sample_rows).select("vector").toArrow()
+    sample = lowest_hashes(distinct, F.col("digest"), count, sample_rows).select("vector")
+    sample = _units(sample.toArrow())
     size = min(math.isqrt(count // settings.cell_vectors) + 1, settings.max_centroids, len(sample))
-    index = MultiIndex.fit(unit_rows(matrix(sample["vector"])), size, threshold, settings.recall)
+    index = MultiIndex.fit(sample, size, threshold, settings.recall)
+    cores = DenseCores.find(sample, threshold)
 
-    def count_cells(batches):
+    def survey(batches):
         for batch in _slices(batches):
-            homes, rows, cells = _visits(index, batch)
-            yield pa.record_batch({"cell": cells, "is_host": cells == homes[rows]})
+            units = _units(batch)
+            core, (rows, cells) = cores.of(units), index.traverse(units)
+            # A core's member has no home, so all its cells lie upwards.
+            homes = np.where(core < 0, cells[: len(batch)], -1)
+            order = np.lexsort((cells, rows))
+            order = order[cells[order] >= homes[rows[order]]]
+            visits = pa.ListArray.from_arrays(run_bounds(rows[order]), cells[order])
+            yield pa.record_batch({**_columns(batch), "core": core, "home": homes, "cells": visits})
 
+    vectors = distinct.select("slot", "id", "copies", "vector")
+    schema = f"{vectors.schema.toDDL()}, core long, home long, cells array<long>"
+    surveyed = written(vectors.mapInArrow(survey, schema))
     # One row per cell, so at most max_centroids squared.
     loads = (
-        distinct.select("vector")
-        .mapInArrow(count_cells, "cell long, is_host boolean")
+        surveyed.select("home", F.explode("cells").alias("cell"))
         .groupBy("cell")
-        .agg(F.count_if("is_host").alias("hosts"), F.count("*").alias("visits"))
+        .agg(F.expr("count_if(cell = home) AS hosts"), F.count("*").alias("visits"))
         .where("hosts > 0")
         .toArrow()
     )
     layout = _Layout.of(loads, size, max(settings.part_values // length, 8))
+    routed = surveyed.mapInArrow(lambda batches: layout.route(batches), f"{schema}, {_ADDRESS}")
+    parts = cut_into_parts(routed, F.col("slot")).groupBy("tile", *PARTS)
+    verified = parts.applyInArrow(lambda part: _verify(part, threshold), _FINDINGS)
+    return verified.union(_links_within_cores(surveyed.where("core >= 0")))
 
-    def route(batches):
-        for batch in _slices(batches):
-            yield from layout.route(batch, *_visits(index, batch))
 
-    vectors = distinct.select("slot", "id", "copies", "vector")
-    routed = vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, {_Layout.COLUMNS}")
-    parts = cut_into_parts(routed, F.col("slot")).groupBy("tile", *PARTS)
-    return parts.applyInArrow(lambda part: _verify(part, threshold), _FINDINGS)
+def _links_within_cores(members: DataFrame) -> DataFrame:
+    """Each member links with all other rows of its core. There are a thousand cores at most."""
+    cores = members.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("id").alias("root"))
+    return members.join(F.broadcast(cores), "core").selectExpr("slot", "rows - copies", "id", "root")
+
+
+def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return unit_rows(matrix(rows["vector"]))
+
+
+def _columns(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    return dict(zip(batch.column_names, batch.columns))
 
 
-def _slices(batches):
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             yield batch.slice(start, _ROWS_AT_ONCE)
 
 
-def _visits(index: MultiIndex, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's own cell; and the rows and cells of the visits to those and to higher cells."""
-    rows, cells = index.traverse(unit_rows(matrix(batch["vector"])))
-    homes = cells[: len(batch)]
-    upwards = cells >= homes[rows]
-    return homes, rows[upwards], cells[upwards]
-
-
 @dataclass(frozen=True)
 class _Layout:
     """The tile of each cell, -1 for an empty one, and the numbers of parts of each tile."""
 
-    COLUMNS = (
-        "home long, tile long, is_host boolean, cells array<long>, "
-        "host_parts long, visitor_parts long"
-    )
-
     tile_of: np.ndarray
     host_parts: np.ndarray
     visitor_parts: np.ndarray
@@ -221,38 +233,44 @@ class _Layout:
         host_parts = np.maximum(np.add.reduceat(hosts, starts) // part_hosts, 1)
         return cls(tile_of, host_parts, -(-np.add.reduceat(visits, starts) // part_visitors))
 
-    def route(self, batch: pa.RecordBatch, homes: np.ndarray, rows: np.ndarray, cells: np.ndarray):
-        """Each vector once as a host, and once per visited tile with the cells it visits there."""
-        addressed = partial(self._addressed, batch, homes)
-        yield addressed(np.arange(len(batch)), homes, True)
-        order = np.lexsort((cells, rows))
-        order = order[self.tile_of[cells[order]] >= 0]
-        yield addressed(rows[order], cells[order], False)
-
-    def _addressed(self, batch, homes, rows, cells, is_host: bool) -> pa.RecordBatch:
+    def route(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each vector once to its home, and once per visited tile with the cells it visits there."""
+        for batch in _slices(batches):
+            homes = batch["home"].to_numpy()
+            yield self._addressed(batch, np.flatnonzero(homes >= 0), homes[homes >= 0], True)
+            rows, cells = _visits(batch["cells"])
+            has_hosts = self.tile_of[cells] >= 0
+            yield self._addressed(batch, rows[has_hosts], cells[has_hosts], False)
+
+    def _addressed(
+        self, batch: pa.RecordBatch, rows: np.ndarray, cells: np.ndarray, is_host: bool
+    ) -> pa.RecordBatch:
         bounds = run_bounds(rows * len(self.host_parts) + self.tile_of[cells])
-        rows, tiles = rows[bounds[:-1]], self.tile_of[cells[bounds[:-1]]]
+        tiles = self.tile_of[cells[bounds[:-1]]]
         return pa.record_batch(
             {
-                **dict(zip(batch.column_names, batch.take(rows).columns)),
-                "home": homes[rows],
-                "tile": tiles,
-                "is_host": np.full(len(rows), is_host),
+                **_columns(batch.take(rows[bounds[:-1]])),
                 "cells": pa.ListArray.from_arrays(bounds, cells),
+                "tile": tiles,
+                "is_host": np.full(len(tiles), is_host),
                 "host_parts": self.host_parts[tiles],
                 "visitor_parts": self.visitor_parts[tiles],
             }
         )
 
 
+def _visits(cells: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the cell of every entry of the lists."""
+    return owners(cells.value_lengths().to_numpy()), cells.flatten().to_numpy()
+
+
 def _verify(part: pa.Table, threshold: float) -> pa.Table:
     """For each linked vector of a part: its links there, and the lowest id it reaches there."""
-    units = unit_rows(matrix(part["vector"]))
+    units = _units(part)
     slots, ids, copies, homes, is_host = (
         part[name].to_numpy() for name in ("slot", "id", "copies", "home", "is_host")
     )
-    lists = part["cells"].combine_chunks()
-    rows, cells = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    rows, cells = _visits(part["cells"].combine_chunks())
     order = np.argsort(cells, kind="stable")
     rows, cells = rows[order], cells[order]
 

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from reportflow.llm.dense_cores import DenseCores
 from reportflow.llm.embedding_dedup import IndexSettings, measure_recall, near_duplicate_vectors
 from reportflow.llm.multi_index import MultiIndex, unit_rows
 from tests.compare import frame, tuples
@@ -31,7 +32,9 @@ def test_nine_in_ten_links_at_the_threshold_are_found_and_none_below_it(spark):
     assert measure_recall(embeddings, found, max_queries=6000) == pytest.approx(len(linked) / 1500)
 
 
-def test_a_crowded_cell_is_cut_into_parts_without_losing_or_doubling_a_link(spark):
+@pytest.mark.parametrize("least_crowd", [4, 10**6], ids=["as a core", "cut into parts"])
+def test_a_crowd_neither_loses_nor_doubles_a_link(spark, monkeypatch, least_crowd):
+    monkeypatch.setattr("reportflow.llm.dense_cores._LEAST_CROWD", least_crowd)
     random = np.random.default_rng(1)
     others = unit_rows(random.standard_normal((600, 32)))
     crowd = turned(np.tile(others[0], (300, 1)), 0.9999, random)
@@ -44,6 +47,18 @@ def test_a_crowded_cell_is_cut_into_parts_without_losing_or_doubling_a_link(spar
     assert sorted(tuples(found)) == expected
 
 
+def test_the_fringe_of_a_dense_core_is_compared_with_all_of_it(spark):
+    random = np.random.default_rng(3)
+    centre = np.tile(unit_rows(random.standard_normal((1, 16))), (150, 1))
+    vectors = np.vstack([turned(centre, cosine, random) for cosine in (0.999, 0.99, 0.97, 0.9)])
+    cores = DenseCores.find(vectors, 0.95).of(vectors)
+    assert (cores[:300] == 0).all() and (cores[300:] == -1).all()
+    embeddings = frame(spark, SCHEMA, list(enumerate(vectors.tolist())))
+    found = near_duplicate_vectors(embeddings, settings=IndexSettings(max_centroids=1))
+    links = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    assert sorted(tuples(found, "vec_id", "n_links")) == list(enumerate(links))
+
+
 def test_awkward_vectors_have_defined_results(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     alike = [(10, [1.0, 2.0]), (10, [1.0, 2.0]), (11, [1e300, 2e300]), (12, [1e-300, 2e-300])]
