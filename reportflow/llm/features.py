@@ -1,4 +1,4 @@
-"""Hashed indicator features of texts, for the linear classifiers."""
+"""Hashed features of texts, for the linear classifiers."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reportflow.llm.arrays import chain_hash, offsets, owners, run_starts
+from reportflow.llm.arrays import chain_hash, offsets, owners, run_bounds, run_starts
 from reportflow.llm.words import hash_strings, split_words
 
 FEATURE_BITS = 22
@@ -18,17 +18,31 @@ _STEM_LENGTHS = range(3, 9)
 
 
 class Features(NamedTuple):
-    """A sparse matrix of ones: the ``columns`` set in one row after another, cut at ``bounds``."""
+    """A sparse matrix: the ``columns`` of one row after another, cut at ``bounds``.
+
+    A column's value in a row is the number of times that it is listed there.
+    """
 
     columns: np.ndarray
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, row_count: int, groups: Iterable[tuple[np.ndarray, np.ndarray]]) -> "Features":
-        """From groups of row numbers and columns, in any order and with any repeats."""
+    def of(
+        cls,
+        row_count: int,
+        groups: Iterable[tuple[np.ndarray, np.ndarray]],
+        log_counts: bool = False,
+    ) -> "Features":
+        """From groups of row numbers and columns, in any order.
+
+        A feature that occurs has the value 1; with ``log_counts``, one more for each doubling.
+        """
         cells = np.concatenate([rows << FEATURE_BITS | columns for rows, columns in groups])
         cells.sort()
-        cells = cells[run_starts(cells)]
+        runs = run_bounds(cells)
+        cells = cells[runs[:-1]]
+        if log_counts:
+            cells = np.repeat(cells, np.log2(np.diff(runs)).astype(int) + 1)
         bounds = np.searchsorted(cells, np.arange(row_count + 1) << FEATURE_BITS)
         return cls((cells & (FEATURE_COUNT - 1)).astype(np.int32), bounds)
 
@@ -79,7 +93,7 @@ def style_features(texts: pa.Array) -> Features:
 
 
 def lexical_features(texts: pa.Array, only: np.ndarray | None = None) -> Features:
-    """Runs of letters and digits in lower case, and their beginnings, which inflections share.
+    """Log counts of the words in lower case, and of their beginnings, which inflections share.
 
     With ``only``, other columns are dropped before they cost anything per word.
     """
@@ -98,7 +112,7 @@ def lexical_features(texts: pa.Array, only: np.ndarray | None = None) -> Feature
         return rows[places], columns[codes[places]]
 
     stems = (group(pc.utf8_slice_codeunits(words.vocabulary, 0, n), n) for n in _STEM_LENGTHS)
-    return Features.of(len(texts), [group(words.vocabulary, 0), *stems])
+    return Features.of(len(texts), [group(words.vocabulary, 0), *stems], log_counts=True)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -17,8 +17,8 @@ from reportflow.llm.columns import or_empty
 from reportflow.llm.features import Features, lexical_features, sigmoid
 from reportflow.llm.sampling import SampleBound, labelled_sample
 
-# A feature is a candidate if its G statistic reaches this, which chance does once in 20,000 times.
-_LEAST_EVIDENCE = 15.0
+# A feature is a candidate if its G statistic reaches this, which chance does once in 1,000 times.
+_LEAST_EVIDENCE = 10.83
 _LEAST_GAP = 1e-3
 _STEPS = 600
 _CHUNK_BYTES = 2 * 2**20
@@ -80,7 +80,7 @@ def fit_toxicity(
     labels: DataFrame,
     label_col: str = "toxic",
     flag_grades: int = 3,
-    sparsity: float = 0.3,
+    penalty: float = 0.05,
     bound: SampleBound = SampleBound(),
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -88,9 +88,10 @@ def fit_toxicity(
     """Learn from the grades in ``labels``, 0 for harmless, as far as ``bound`` allows.
 
     Labels that are only 0 and 1 say nothing of severity. The flagged texts are then spread over
-    ``flag_grades`` grades by how many cues they hold; 1 leaves them as they are. ``sparsity`` is
-    the price of a unit of weight. See ``labelled_sample`` for null and repeated labels. Without
-    any toxic example, no text is toxic.
+    ``flag_grades`` grades by how many cues they hold; 1 leaves them as they are. A weight w costs
+    ``penalty`` times w + w squared, which drops idle cues and shares weight among those that occur
+    together. See ``labelled_sample`` for null and repeated labels. Without any toxic example, no
+    text is toxic.
     """
     features, grades = labelled_sample(
         docs, labels, label_col, lexical_features, bound, id_col, text_col
@@ -98,17 +99,17 @@ def fit_toxicity(
     grades = np.maximum(grades, 0)
     cues = _candidate_cues(features, grades > 0)
     features = features.restricted(cues)
-    weights, thresholds = fit_cumulative_link(features, len(cues), grades, sparsity)
+    weights, thresholds = fit_cumulative_link(features, len(cues), grades, penalty)
     if grades.max(initial=0) == 1 and flag_grades > 1:
         cue_counts = features.dot((weights > 1).astype(float))[grades > 0]
         cuts = np.unique(np.quantile(cue_counts, np.arange(1, flag_grades) / flag_grades))
         grades[grades > 0] += np.searchsorted(cuts, cue_counts)
-        weights, thresholds = fit_cumulative_link(features, len(cues), grades, sparsity)
+        weights, thresholds = fit_cumulative_link(features, len(cues), grades, penalty)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], thresholds)
 
 
 def fit_cumulative_link(
-    features: Features, width: int, grades: np.ndarray, sparsity: float
+    features: Features, width: int, grades: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest penalised likelihood, by projected Adam steps.
 
@@ -127,8 +128,9 @@ def fit_cumulative_link(
         narrowness = 1 / np.expm1(limits[grades + 1] - limits[grades])
         lower = sigmoid(limits[grades] - totals) + narrowness
         upper = -sigmoid(totals - limits[grades + 1]) - narrowness
-        by_limit = np.bincount(grades, lower, levels + 2) + np.bincount(grades + 1, upper, levels + 2)
-        by_weight = sparsity - np.bincount(features.columns, (lower + upper)[rows], width)
+        by_limit = np.bincount(np.append(grades, grades + 1), np.append(lower, upper), levels + 2)
+        pull = np.bincount(features.columns, (lower + upper)[rows], width)
+        by_weight = penalty * (1 + 2 * values[:width]) - pull
         slope = np.concatenate([by_weight, np.cumsum(by_limit[levels:0:-1])[::-1]])
         mean, spread = 0.9 * mean + 0.1 * slope, 0.95 * spread + 0.05 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-3)
