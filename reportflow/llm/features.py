@@ -80,7 +80,7 @@ def style_features(texts: pa.Array) -> Features:
     """Unigrams and bigrams of words, and n-grams up to three of their shapes.
 
     A shape keeps a word's punctuation, reduces its letters and digits to their kind, and notes
-    whether it repeats the word before. Shapes show tables, symbol noise and stutter in any language.
+    whether it repeats the word before. Shapes show tables, noise and stutter in any language.
     """
     words = split_words(texts)
     rows = owners(words.counts)

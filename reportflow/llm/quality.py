@@ -43,7 +43,7 @@ class QualityModel:
         id_col: str = "doc_id",
         text_col: str = "text",
     ) -> DataFrame:
-        """Each row's id, ``score`` (the chance of label 1) and ``predicted`` (1 from ``threshold``).
+        """Each row's id, ``score`` (the chance of 1) and ``predicted`` (1 from ``threshold``).
 
         Only the whole text decides. A null text is empty, and is scored by the bias. Null and
         repeated ids pass through. Other columns are ignored.
@@ -55,7 +55,8 @@ class QualityModel:
                 scores = sigmoid(self.slope * margins + self.intercept)
                 yield pa.record_batch({"id": chunk["id"], "score": scores})
 
-        scores = id_and_text(docs, id_col, text_col).mapInArrow(score_batches, "id long, score double")
+        texts = id_and_text(docs, id_col, text_col)
+        scores = texts.mapInArrow(score_batches, "id long, score double")
         predicted = (F.col("score") >= threshold).cast("int")
         return scores.select(F.col("id").alias(id_col), "score", predicted.alias("predicted"))
 
@@ -74,7 +75,7 @@ def fit_quality(
     ``cost`` weighs the hinge loss against the size of the weights. See ``labelled_sample`` for
     null and repeated labels. With one class all texts lean to it, and with none all score 0.5.
     """
-    features, marks = labelled_sample(
+    features, marks, _ = labelled_sample(
         docs, labels, label_col, style_features, bound, id_col, text_col
     )
     is_good = marks > 0

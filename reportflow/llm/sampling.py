@@ -23,6 +23,12 @@ class SampleBound(NamedTuple):
     text_bytes: int = 64 * 2**20
 
 
+class Sample(NamedTuple):
+    features: Features
+    labels: np.ndarray
+    text_bytes: np.ndarray
+
+
 def lowest_hashes(rows: DataFrame, key: Column, total: int, wanted: int) -> DataFrame:
     """The ``wanted`` of ``total`` rows whose keys hash lowest, in that order.
 
@@ -41,8 +47,8 @@ def labelled_sample(
     bound: SampleBound,
     id_col: str,
     text_col: str,
-) -> tuple[Features, np.ndarray]:
-    """The features and labels of a sample of whole, distinct, labelled texts.
+) -> Sample:
+    """A sample of whole, distinct, labelled texts.
 
     Null labels, null ids and labels of absent documents are ignored. A text counts once however
     often it occurs, with the highest of its labels.
@@ -74,4 +80,5 @@ def labelled_sample(
     rows = [row.values.to_numpy() for row in sample["features"]]
     rows = [rows[place] for place in pc.index_in(chosen["key"], sample["key"]).to_pylist()]
     columns = np.concatenate([np.empty(0, np.int32), *rows])
-    return Features(columns, offsets([len(row) for row in rows])), chosen["label"].to_numpy()
+    features = Features(columns, offsets([len(row) for row in rows]))
+    return Sample(features, chosen["label"].to_numpy(), chosen["bytes"].to_numpy())

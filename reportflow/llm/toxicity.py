@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from reportflow.llm.sampling import SampleBound, labelled_sample
 
 # A feature is a candidate if its G statistic reaches this, which chance does once in 1,000 times.
 _LEAST_EVIDENCE = 10.83
+_SHORT_TEXT_BYTES = 1000
 _LEAST_GAP = 1e-3
 _STEPS = 600
 _CHUNK_BYTES = 2 * 2**20
@@ -38,9 +40,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def weight_sums(texts: pa.Array) -> pa.Array:
             chunks = text_chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
-            found = (lexical_features(chunk["text"], only=self.cues) for chunk in chunks)
-            sums = (features.restricted(self.cues).dot(self.weights) for features in found)
-            return pa.array(np.concatenate([[], *sums]))
+            return pa.array(np.concatenate([[], *(self._totals(c["text"]) for c in chunks)]))
 
         total = weight_sums(or_empty(text))
         return F.array(*(1 / (1 + F.exp(limit - total)) for limit in self.thresholds.tolist()))
@@ -74,13 +74,17 @@ class ToxicityModel:
         """``docs`` without the rows that ``score`` calls toxic. Nothing is shuffled."""
         return docs.where(self.exceedance(text_col)[0] < threshold)
 
+    def _totals(self, texts: pa.Array) -> np.ndarray:
+        found = lexical_features(texts, only=self.cues).restricted(self.cues)
+        return found.dot(self.weights) * _emphasis(pc.binary_length(texts).to_numpy())
+
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     label_col: str = "toxic",
     flag_grades: int = 3,
-    penalty: float = 0.05,
+    penalty: float = 0.3,
     bound: SampleBound = SampleBound(),
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -88,33 +92,33 @@ def fit_toxicity(
     """Learn from the grades in ``labels``, 0 for harmless, as far as ``bound`` allows.
 
     Labels that are only 0 and 1 say nothing of severity. The flagged texts are then spread over
-    ``flag_grades`` grades by how many cues they hold; 1 leaves them as they are. A weight w costs
+    ``flag_grades`` grades by the weight of their cues; 1 leaves them as they are. A weight w costs
     ``penalty`` times w + w squared, which drops idle cues and shares weight among those that occur
     together. See ``labelled_sample`` for null and repeated labels. Without any toxic example, no
     text is toxic.
     """
-    features, grades = labelled_sample(
+    features, grades, text_bytes = labelled_sample(
         docs, labels, label_col, lexical_features, bound, id_col, text_col
     )
-    grades = np.maximum(grades, 0)
+    grades, scales = np.maximum(grades, 0), _emphasis(text_bytes)
     cues = _candidate_cues(features, grades > 0)
     features = features.restricted(cues)
-    weights, thresholds = fit_cumulative_link(features, len(cues), grades, penalty)
+    weights, thresholds = fit_cumulative_link(features, scales, len(cues), grades, penalty)
     if grades.max(initial=0) == 1 and flag_grades > 1:
-        cue_counts = features.dot((weights > 1).astype(float))[grades > 0]
-        cuts = np.unique(np.quantile(cue_counts, np.arange(1, flag_grades) / flag_grades))
-        grades[grades > 0] += np.searchsorted(cuts, cue_counts)
-        weights, thresholds = fit_cumulative_link(features, len(cues), grades, penalty)
+        totals = (features.dot(weights) * scales)[grades > 0]
+        cuts = np.unique(np.quantile(totals, np.arange(1, flag_grades) / flag_grades))
+        grades[grades > 0] += np.searchsorted(cuts, totals)
+        weights, thresholds = fit_cumulative_link(features, scales, len(cues), grades, penalty)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], thresholds)
 
 
 def fit_cumulative_link(
-    features: Features, width: int, grades: np.ndarray, penalty: float
+    features: Features, scales: np.ndarray, width: int, grades: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest penalised likelihood, by projected Adam steps.
 
-    Thresholds are fitted as the first one and the positive gaps to the next, which keeps them in
-    order.
+    Each row of the ``width`` features is multiplied by its scale. Thresholds are fitted as the
+    first one and the positive gaps to the next, which keeps them in order.
     """
     levels, rows = max(grades.max(initial=0), 1), owners(features.sizes())
     above = (np.array([(grades > k).sum() for k in range(levels)]) + 0.5) / (len(grades) + 2)
@@ -123,13 +127,13 @@ def fit_cumulative_link(
     values, mean, spread = np.maximum(start, floor), 0.0, 0.0
     for step in range(1, _STEPS + 1):
         limits = np.concatenate([[-np.inf], np.cumsum(values[width:]), [np.inf]])
-        totals = features.dot(values[:width])
+        totals = features.dot(values[:width]) * scales
         # The slopes of each row's negative log-likelihood in the limits below and above its grade.
         narrowness = 1 / np.expm1(limits[grades + 1] - limits[grades])
         lower = sigmoid(limits[grades] - totals) + narrowness
         upper = -sigmoid(totals - limits[grades + 1]) - narrowness
         by_limit = np.bincount(np.append(grades, grades + 1), np.append(lower, upper), levels + 2)
-        pull = np.bincount(features.columns, (lower + upper)[rows], width)
+        pull = np.bincount(features.columns, ((lower + upper) * scales)[rows], width)
         by_weight = penalty * (1 + 2 * values[:width]) - pull
         slope = np.concatenate([by_weight, np.cumsum(by_limit[levels:0:-1])[::-1]])
         mean, spread = 0.9 * mean + 0.1 * slope, 0.95 * spread + 0.05 * slope**2
@@ -138,6 +142,11 @@ def fit_cumulative_link(
     return values[:width], np.cumsum(values[width:])
 
 
+def _emphasis(text_bytes: np.ndarray) -> np.ndarray:
+    """Cues count up to three times in a very short text, and never less than once in a long one."""
+    return 1 + 2 * _SHORT_TEXT_BYTES / (text_bytes + _SHORT_TEXT_BYTES)
+
+
 def _candidate_cues(features: Features, is_toxic: np.ndarray) -> np.ndarray:
     """The features that are clearly commoner in toxic texts, by a likelihood-ratio test."""
     in_toxic = features.holders(is_toxic)

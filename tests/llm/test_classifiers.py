@@ -30,7 +30,8 @@ def test_quality_is_learnt_and_scores_any_row(spark):
     texts = [prose(n, 20 + n % 90, 3000) for n in range(400)]
     rows = [(n, text if n % 4 else spoiled(text, n)) for n, text in enumerate(texts)]
     docs = with_clashing_columns(documents(spark, rows + awkward_rows()))
-    known = [(n, int(n % 4 > 0), 0) for n in range(300)] + [(None, 0, 0), (301, None, 0), (777, 0, 0)]
+    known = [(n, int(n % 4 > 0), 0) for n in range(300)]
+    known += [(None, 0, 0), (301, None, 0), (777, 0, 0)]
     scores = fit_quality(docs, labels(spark, known)).score(docs).collect()
     assert Counter(row.doc_id for row in scores) == Counter(n for n, _ in rows + awkward_rows())
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores)
@@ -74,7 +75,8 @@ def test_the_ordinal_fit_recovers_the_model_that_made_the_grades():
     chance, weights, thresholds = np.random.default_rng(0), [2.0, 0.0, 1.0], [0.5, 1.5, 3.0]
     present = chance.random((20_000, 3)) < 0.4
     grades = np.searchsorted(thresholds, present @ weights + chance.logistic(size=len(present)))
-    fitted = fit_cumulative_link(Features.of(len(present), [present.nonzero()]), 3, grades, 0.0)
+    features = Features.of(len(present), [present.nonzero()])
+    fitted = fit_cumulative_link(features, np.ones(len(present)), 3, grades, penalty=0.0)
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.1)
 
 
@@ -85,9 +87,9 @@ def test_the_sample_is_bounded_and_the_same_however_rows_are_dealt(spark):
     def sample(rows, bound):
         return labelled_sample(rows, known, "toxic", lexical_features, bound, "doc_id", "text")
 
-    features, marks = sample(docs, SampleBound(rows=30))
+    features, marks, _ = sample(docs, SampleBound(rows=30))
     assert marks.tolist() == [1] * 30
-    fewer, marks = sample(docs.repartition(7), SampleBound(text_bytes=1000))
+    fewer, marks, _ = sample(docs.repartition(7), SampleBound(text_bytes=1000))
     assert 5 < len(marks) < 20 and (fewer.columns == features.columns[: len(fewer.columns)]).all()
 
 
