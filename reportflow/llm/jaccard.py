@@ -63,10 +63,12 @@ class JaccardJoin:
         texts = id_and_text(docs, id_col, text_col)
         texts = texts.withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
         listed = written(texts.select("id", "digest", F.octet_length("text").alias("bytes")))
-        firsts = listed.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-        copies = attach(listed, firsts.where("n > 1"), ["digest"], "inner")
-        copies = written(copies.where("NOT id <=> first").select("id", "digest"))
-        originals = attach(texts, broadcast_if_small(copies), ["id", "digest"], "left_anti")
+        repeated = listed.groupBy("digest").count().where("count > 1").select("digest")
+        repeated = broadcast_if_small(written(repeated))
+        copies = texts.join(repeated, "digest", "left_semi").groupBy("digest")
+        originals = texts.join(repeated, "digest", "left_anti").unionByName(
+            copies.agg(F.min("id").alias("id"), F.first("text").alias("text"))
+        )
 
         total_bytes = listed.agg(F.sum(F.col("bytes") + 64)).first()[0] or 0
         read_block = partial(ShingleBlock, similarity=similarity)

@@ -60,9 +60,7 @@ class ShingleBlock:
     SCHEMA = "id long, digest binary, size long, unshared long, prefix array<long>, shingles binary"
 
     def __init__(self, rows: pa.Table, similarity: Similarity):
-        digests = rows["digest"].to_numpy()
-        self.rows = rows.take(np.unique(digests, return_index=True)[1])
-        self.similarity = similarity
+        self.rows, self.similarity = rows, similarity
         self.shingles, self.sizes = shingle_sets(self.rows["text"], similarity.words)
         self.distinct, self.places = np.unique(self.shingles, return_inverse=True)
 
@@ -104,7 +102,7 @@ def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     sizes = np.array([len(shingles) for shingles in sets])
     width = 1 << int(_BITMAP_BITS_PER_SHINGLE * sizes.max() // 64).bit_length()
     shingles, flat = np.concatenate(sets), np.zeros(len(sets) * width, np.uint64)
-    word = owners(sizes) * width + (shingles >> 6 & width - 1).astype(np.int64)
+    word = owners(sizes) * width + ((shingles >> 6) & (width - 1)).astype(np.int64)
     np.bitwise_xor.at(flat, word, np.uint64(1) << (shingles & 63))
     return flat.reshape(len(sets), width)
 

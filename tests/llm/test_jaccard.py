@@ -40,7 +40,8 @@ def families():
         for n in range(members):
             words = list(chance.choice(versions))
             at = chance.choice([0, len(words), chance.randrange(len(words))])
-            words[at : at + chance.randint(0, 2)] = prose(f"{family} {n}", chance.randint(0, 4)).split()
+            inserted = prose(f"{family} {n}", chance.randint(0, 4)).split()
+            words[at : at + chance.randint(0, 2)] = inserted
             versions.append(words)
         texts += map(" ".join, versions)
     passage = prose("passage", 70, 5000)
@@ -66,7 +67,7 @@ def test_groups_and_pairs_are_those_of_brute_force(spark, similarity, part_shing
 def test_the_threshold_is_included_and_awkward_rows_have_defined_groups(spark):
     words = [f"w{n}" for n in range(15)]
     # 8 of 10 shingles link, 8 of 11 do not.
-    edge = [(1, " ".join(words[:12])), (2, " ".join(words[:14])), (3, "a b c " + " ".join(words[:12]))]
+    edge = enumerate(map(" ".join, (words[:12], words[:14], [*"abc", *words[:12]])), 1)
     shared_id = [(7, prose(1, 20)), (7, prose(2, 20)), (8, prose(1, 20)), (6, prose(2, 20))]
     rows = [*edge, *shared_id, *awkward_rows(), (9010, ""), (9011, prose("nameless", 30))]
     join = JaccardJoin(with_clashing_columns(documents(spark, rows)))
