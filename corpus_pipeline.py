@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from reportflow.llm.datasets import read_table
 from reportflow.llm.jaccard import drop_near_duplicates
 from reportflow.llm.mixing import SourceMixer
+from reportflow.llm.packing import pack_pieces, tokenize_pieces
 from reportflow.llm.pii import fit_pii
-from reportflow.llm.queries import MIX_MAX_REPEATS, MIX_SHARE, MIX_WEIGHTS, packing_manifest
+from reportflow.llm.queries import MIX_MAX_REPEATS, MIX_SHARE, MIX_WEIGHTS
 from reportflow.llm.toxicity import fit_toxicity
 from reportflow.session import build_session, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labelled documents finds toxic. Null and empty texts are harmless."""
+    """Drop what a model of the labelled documents finds toxic. Null and empty texts stay."""
     return fit_toxicity(docs, read_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
@@ -44,8 +45,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeats included. A null or empty text is one end token."""
-    return packing_manifest(docs)
+    """Place the token ids of every row, repeats included. A null or empty text is one end token.
+
+    ``packing.assemble_sequences`` joins the result to one row per sequence.
+    """
+    return pack_pieces(tokenize_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
