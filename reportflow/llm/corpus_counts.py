@@ -117,7 +117,7 @@ def _requests(sender: int, tallies: list[Tally], hop: _Hop) -> pa.Table:
     digits, mask = np.arange(2**hop.bits), 2**hop.bits - 1
     keys, counts = [], []
     for tally in tallies:
-        key_digits = (tally.keys >> (64 - hop.address_bits + hop.shift) & mask).astype(np.int64)
+        key_digits = ((tally.keys >> (64 - hop.address_bits + hop.shift)) & mask).astype(np.int64)
         cuts = np.searchsorted(key_digits, digits[1:])
         gaps = (np.diff(part, prepend=np.uint64(0)) for part in np.split(tally.keys, cuts))
         keys.append(_packed(gaps))
@@ -125,7 +125,7 @@ def _requests(sender: int, tallies: list[Tally], hop: _Hop) -> pa.Table:
     return pa.table(
         {
             "sender": np.full(len(digits), sender),
-            "receiver": sender & ~(mask << hop.shift) | digits << hop.shift,
+            "receiver": (sender & ~(mask << hop.shift)) | (digits << hop.shift),
             "keys": list(zip(*keys)),
             "counts": list(zip(*counts)),
         }

@@ -77,7 +77,8 @@ def near_duplicate_vectors(
     distinct = written(
         vectors.where("vector IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .agg(F.min("id"), F.count("*"), F.first("vector"))
+        .toDF("digest", "id", "copies", "vector")
         .withColumns({"slot": F.monotonically_increasing_id(), "length": F.size("vector")})
     )
     searches = [
@@ -197,7 +198,8 @@ def _search(
 def _links_within_cores(members: DataFrame) -> DataFrame:
     """Each member links with all other rows of its core. There are a thousand cores at most."""
     cores = members.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("id").alias("root"))
-    return members.join(F.broadcast(cores), "core").selectExpr("slot", "rows - copies", "id", "root")
+    members = members.join(F.broadcast(cores), "core")
+    return members.selectExpr("slot", "rows - copies AS links", "id", "root")
 
 
 def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -234,7 +236,7 @@ class _Layout:
         return cls(tile_of, host_parts, -(-np.add.reduceat(visits, starts) // part_visitors))
 
     def route(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each vector once to its home, and once per visited tile with the cells it visits there."""
+        """Each vector once to its home, and once per visited tile with its cells there."""
         for batch in _slices(batches):
             homes = batch["home"].to_numpy()
             yield self._addressed(batch, np.flatnonzero(homes >= 0), homes[homes >= 0], True)

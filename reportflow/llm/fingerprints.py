@@ -113,7 +113,8 @@ def compare_versions(
 
     Returns the id, ``old_fingerprint``, ``new_fingerprint`` and the fields of ``difference``. A
     null text, or a document that one side lacks, is empty. Null ids match nothing, so they are left
-    out. Of several rows with one id, that with the lowest digests counts. Other columns are ignored.
+    out. Of several rows with one id, the one with the lowest digests counts. Other columns are
+    ignored.
     """
 
     def sketches(docs: DataFrame, name: str) -> DataFrame:
@@ -181,7 +182,8 @@ def _table(entries: Column, width: Column) -> Column:
 
                 return F.transform(indexes(size), cell_sum)
 
-            return bind(F.filter(indexes(F.size(placed)), lambda i: placed[i] % half == 0), cell_sums)
+            places = F.filter(indexes(F.size(placed)), lambda i: placed[i] % half == 0)
+            return bind(places, cell_sums)
 
         markers = F.sequence(F.lit(0), size * half, F.lit(half))
         return bind(F.sort_array(F.concat(markers, *map(in_row, range(_ROWS)))), gather)
@@ -193,8 +195,10 @@ def _peel(cells: Column, width: Column) -> Column:
     """Take lone digests out of a table, all at once in each round, until there are no more."""
 
     def lone(table: Column, sign: int) -> Column:
-        alone = F.filter(table, lambda c: (c["count"] == sign) & (c["check"] == _check(c["digest"])))
-        return F.array_distinct(alone["digest"])
+        def is_alone(cell: Column) -> Column:
+            return (cell["count"] == sign) & (cell["check"] == _check(cell["digest"]))
+
+        return F.array_distinct(F.filter(table, is_alone)["digest"])
 
     def state(table: Column, removed: Column, added: Column) -> Column:
         return bind(

@@ -57,7 +57,9 @@ def score_documents(
     distinct_tokens = vocabulary + (train_tokens > 0)
 
     def read_block(rows):
-        return _ScoringBlock(rows, order, smoothing, fingerprint_bits, train_tokens, distinct_tokens)
+        return _ScoringBlock(
+            rows, order, smoothing, fingerprint_bits, train_tokens, distinct_tokens
+        )
 
     scores = map_with_counts(texts, total_bytes, read_block, _SCORES, block_bytes)
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))

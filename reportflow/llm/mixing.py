@@ -38,13 +38,12 @@ class SourceMixer:
         source_col: str = "source",
     ):
         size = word_count(text_col) if size is None else F.coalesce(size.cast("long"), F.lit(0))
+        hashed = F.xxhash64(F.lit(seed), id_col, text_col)
         self._rows = docs.select(
             F.struct("*").alias("row"),
             F.col(source_col).alias("source"),
             size.alias("size"),
-            F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 64 - _HASH_BITS).alias(
-                "hash"
-            ),
+            F.shiftrightunsigned(hashed, 64 - _HASH_BITS).alias("hash"),
         )
         self._measures = written(self._rows.drop("row"))
         self.sources = written(
@@ -56,7 +55,8 @@ class SourceMixer:
         names = self.sources.select("source", F.isnull("source").alias("is_null"))
         turn = (F.col("position") % len(cycle)).cast("int")
         weight = F.get(F.lit([float(weight) for weight in cycle]), turn)
-        return number_rows(names, ["is_null", "source"]).rows.select("source", weight.alias("weight"))
+        in_order = number_rows(names, ["is_null", "source"]).rows
+        return in_order.select("source", weight.alias("weight"))
 
     def targets(self, weights: DataFrame, share: float, max_repeats: float) -> DataFrame:
         """Each ``source``, its ``source_size`` and its ``target``.
@@ -113,12 +113,17 @@ class SourceMixer:
             boundaries = written(
                 attach(rows, broadcast_if_small(searches), ["source", "prefix"], "inner")
                 .groupBy("source", "budget", "left", "bucket")
-                .agg(F.sum("size").alias("tokens"), F.min("hash").alias("low"), F.max("hash").alias("high"))
+                .agg(
+                    F.sum("size").alias("tokens"),
+                    F.min("hash").alias("low"),
+                    F.max("hash").alias("high"),
+                )
                 .withColumn("left", left - (F.sum(tokens).over(running) - tokens))
                 .where((left > 0) & (left <= tokens))
             )
             nearer = F.col("low") - (2 * left < tokens).cast("long")
-            settled = settled.union(boundaries.where("low = high").select("source", "budget", nearer))
+            single = boundaries.where("low = high")
+            settled = settled.union(single.select("source", "budget", nearer))
             searches = boundaries.where("low < high").select(
                 "source", "budget", left, bucket.alias("prefix")
             )
@@ -151,4 +156,5 @@ class SourceMixer:
             .agg(F.collect_list("threshold").alias("thresholds"))
         )
         copies = F.size(F.filter("thresholds", lambda threshold: F.col("hash") <= threshold))
-        return attach(self._rows, broadcast_if_small(limits), ["source"]).withColumn("copies", copies)
+        limited = attach(self._rows, broadcast_if_small(limits), ["source"])
+        return limited.withColumn("copies", copies)

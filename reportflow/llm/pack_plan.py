@@ -39,7 +39,8 @@ def best_fit(counts: np.ndarray) -> list[Pattern]:
         left = int(counts[length])
         while left:
             place = bisect_left(by_gap, (length,))
-            gap, lengths, repeats = by_gap.pop(place) if place < len(by_gap) else (capacity, (), left)
+            has_room = place < len(by_gap)
+            gap, lengths, repeats = by_gap.pop(place) if has_room else (capacity, (), left)
             each = min(gap // length, left)
             filled = min(repeats, left // each)
             insort(by_gap, (gap - each * length, lengths + (length,) * each, filled))

@@ -69,11 +69,12 @@ def pack_pieces(
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of equal length are
     placed in the order of a hash of their row, so reruns agree; repeated rows are all placed.
-    Columns with the two names are replaced. A length that is not from 1 to ``capacity`` is an error.
+    Columns with the two names are replaced. A length outside 1 to ``capacity`` is an error.
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
-    rows = written(pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("hash")))
+    hashed = F.xxhash64("*").alias("hash")
+    rows = written(pieces.select(F.struct("*").alias("row"), "length", hashed))
     counts = np.zeros(capacity + 1, np.int64)
     checked = F.when(F.col("length").between(1, capacity), F.col("length"))
     for length, count in rows.groupBy(checked).count().collect():
@@ -119,7 +120,7 @@ def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, capacity: int, end_id: int
 
 
 def _slots(patterns: list[Pattern]) -> pa.Table:
-    """For each run of ``each`` equal lengths in a pattern, the ranks of the pieces that go there."""
+    """For each run of ``each`` equal lengths in a pattern, the ranks of its pieces."""
     slots, used, sequence = [], {}, 0
     for lengths, repeats in patterns:
         offset = 0
@@ -138,6 +139,7 @@ def _ranked(rows: DataFrame, counts: np.ndarray, task_pieces: int) -> DataFrame:
     shares = F.from_json(F.lit(str((counts // task_pieces + 1).tolist())), "array<long>")
     salted = rows.withColumn("salt", F.pmod("hash", F.get(shares, F.col("length").cast("int"))))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    starts = salted.groupBy("length", "salt").count().select("length", "salt", earlier.alias("base"))
+    starts = salted.groupBy("length", "salt").count().withColumn("base", earlier)
     in_share = F.row_number().over(Window.partitionBy("length", "salt").orderBy("hash"))
-    return salted.join(starts, ["length", "salt"]).withColumn("rank", F.col("base") + in_share - 1)
+    ranked = salted.withColumn("rank", in_share - 1).join(starts, ["length", "salt"])
+    return ranked.withColumn("rank", F.col("base") + F.col("rank"))

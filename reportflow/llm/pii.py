@@ -163,24 +163,26 @@ def _covers(spans: Column) -> Column:
 def _filled_in(leading: Column, further: Column) -> Column:
     """The ``leading`` spans and those of ``further`` that overlap none of them, by position."""
 
-    def ranked(spans: Column, rank: int) -> Column:
-        return F.transform(
-            spans, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s.alias("span"))
-        )
+    def marked(spans: Column, is_further: bool) -> Column:
+        mark = F.lit(is_further).alias("is_further")
+        return F.transform(spans, lambda span: F.struct(span.alias("span"), mark))
+
+    def with_ends(entries: Column) -> Column:
+        ends = F.sort_array(entries["span"]["end"])
+        return F.struct(entries.alias("entries"), ends.alias("ends"))
 
-    def kept(ordered: Column) -> Column:
-        def is_clear(entry: Column, i: Column) -> Column:
-            after_last = F.coalesce(F.get(reach, i - 1) <= entry["start"], F.lit(True))
-            before_next = F.coalesce(entry["span"]["end"] <= F.get(ordered["all"], i + 1)["start"], F.lit(True))
-            return (entry["rank"] == 0) | (after_last & before_next)
+    def kept(sides: Column) -> Column:
+        entries, ends = sides["entries"], sides["ends"]
 
-        reach = ordered["ends"]
-        return F.filter(ordered["all"], is_clear)["span"]
+        def is_wanted(entry: Column, i: Column) -> Column:
+            meets_earlier = F.get(ends, i - 1) > entry["span"]["start"]
+            meets_later = entry["span"]["end"] > F.get(entries, i + 1)["span"]["start"]
+            return ~(entry["is_further"] & F.coalesce(meets_earlier | meets_later, F.lit(False)))
 
-    def with_ends(entries: Column) -> Column:
-        return F.struct(entries.alias("all"), F.sort_array(entries["span"]["end"]).alias("ends"))
+        return F.filter(entries, is_wanted)["span"]
 
-    return bind(bind(F.sort_array(F.concat(ranked(leading, 0), ranked(further, 1))), with_ends), kept)
+    in_order = F.sort_array(F.concat(marked(leading, False), marked(further, True)))
+    return bind(bind(in_order, with_ends), kept)
 
 
 def _source(text: str | Column) -> Column:

@@ -25,8 +25,9 @@ _GIVEN_NAMES = (
     "Ahmed|Alice|Amanda|Andrew|Anna|Anthony|Barbara|Brian|Carlos|Charles|Christopher|Daniel|David|"
     "Elizabeth|Emily|Emma|Fatima|Francisco|François|George|Hans|Isabelle|Jacques|James|Jane|Javier|"
     "Jennifer|Jessica|John|José|Joseph|Juan|Julia|Jürgen|Karen|Kevin|Klaus|Laura|Linda|Lisa|Luis|"
-    "Manuel|Margaret|Maria|María|Marie|Mary|Matthew|Michael|Michelle|Mohammed|Nancy|Olivia|Patricia|"
-    "Paul|Peter|Philippe|Pierre|Priya|Richard|Robert|Sarah|Sophie|Stefan|Steven|Susan|Thomas|William"
+    "Manuel|Margaret|Maria|María|Marie|Mary|Matthew|Michael|Michelle|Mohammed|Nancy|Olivia|"
+    "Patricia|Paul|Peter|Philippe|Pierre|Priya|Richard|Robert|Sarah|Sophie|Stefan|Steven|Susan|"
+    "Thomas|William"
 )
 _TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra)"
 _CAPITALISED = rf"(?!{_TITLE}\b)\p{{Lu}}\p{{Ll}}++"
@@ -217,7 +218,8 @@ FINDERS = (
     ),
     Finder(
         "name",
-        rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?:(?<=\b{_TITLE}\.? ){_CAPITALISED}(?: {_CAPITALISED})?"
+        rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])"
+        rf"(?:(?<=\b{_TITLE}\.? ){_CAPITALISED}(?: {_CAPITALISED})?"
         rf"|(?=\p{{L}}++ \p{{Lu}})(?:{_GIVEN_NAMES})(?: {_CAPITALISED}){{1,2}})",
         r" \p{Lu}",
         lambda value: F.lit(None).cast("boolean"),

@@ -34,13 +34,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
-
-
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The placed pieces of ``docs``, with a checksum in the place of their token ids."""
-    return pack_pieces(tokenize_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Where each piece of each document lies in the training sequences, and its ids' checksum."""
+    pieces = tokenize_pieces(read_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,9 +56,10 @@ def page_records(
     the highest. Rows that tie for the lowest id are all responses. Other columns are ignored.
     """
     page, first, digest = F.col("id"), F.col("first"), F.col("digest")
+    url = F.regexp_replace(F.regexp_replace(or_empty(url_col), "\r", "%0D"), "\n", "%0A")
     rows = pages.select(
         F.col(id_col).cast("long").alias("id"),
-        F.regexp_replace(F.regexp_replace(or_empty(url_col), "\r", "%0D"), "\n", "%0A").alias("url"),
+        url.alias("url"),
         or_empty(html_col).cast("binary").alias("payload"),
     ).withColumns({"digest": F.sha2("payload", 256), "bytes": F.octet_length("payload")})
     firsts = written(
@@ -86,7 +87,8 @@ def page_records(
         "Content-Length": F.octet_length(http) + F.when(is_revisit, 0).otherwise(F.col("bytes")),
     }
     head = F.concat(_header("WARC/1.1", fields), http).cast("binary")
-    return rows.join(broadcast_if_small(firsts), "digest", "left").select(head.alias("head"), "payload")
+    rows = rows.join(broadcast_if_small(firsts), "digest", "left")
+    return rows.select(head.alias("head"), "payload")
 
 
 def record_pages(records: DataFrame) -> DataFrame:
@@ -139,7 +141,8 @@ def _header(first_line: str, fields: dict[str, Column]) -> Column:
 def _record_id(page: Column, digest: Column) -> Column:
     """A name-based UUID, so that a revisit can name its response without looking it up."""
     name = F.md5(F.concat_ws(":", page, digest))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _records(stream: BinaryIO, name: str) -> Iterator[tuple[bytes, bytes | None]]:

@@ -12,7 +12,7 @@ from tests.compare import frame
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for working columns or results.
-CLASHING = ("id", "row", "size", "hash", "digest", "block", "root", "score", "copies", "length", "key")
+CLASHING = "id row size hash digest block root score copies length key".split()
 
 
 def words_of(text):

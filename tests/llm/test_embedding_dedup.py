@@ -38,7 +38,8 @@ def test_a_crowd_neither_loses_nor_doubles_a_link(spark, monkeypatch, least_crow
     random = np.random.default_rng(1)
     others = unit_rows(random.standard_normal((600, 32)))
     crowd = turned(np.tile(others[0], (300, 1)), 0.9999, random)
-    vectors = random.permutation(np.vstack([others, crowd, crowd[:20], np.tile(others[1], (50, 1))]))
+    copies = [crowd[:20], np.tile(others[1], (50, 1))]
+    vectors = random.permutation(np.vstack([others, crowd, *copies]))
     embeddings = frame(spark, SCHEMA, list(enumerate(vectors.tolist())))
     found = near_duplicate_vectors(embeddings, settings=IndexSettings(part_values=32 * 200))
     linked = vectors @ vectors.T >= 0.95

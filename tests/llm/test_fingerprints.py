@@ -60,7 +60,8 @@ def test_stored_fingerprints_alone_yield_a_small_difference_and_admit_a_large_on
     rows = {row.doc_id: row for row in changes.withColumn("found", found).collect()}
     assert rows[2].found.complete and not rows[3].found.complete
     for row in rows.values():
-        assert row.found.complete == ((row.found.removed, row.found.added) == (row.removed, row.added))
+        is_all = (row.found.removed, row.found.added) == (row.removed, row.added)
+        assert row.found.complete == is_all
 
 
 def test_empty_snapshots_have_no_changes(spark):

@@ -47,7 +47,8 @@ def test_thresholds_are_nested_and_as_near_as_a_sort_would_come(spark):
     docs = spark.range(30_000).selectExpr("id AS doc_id", "'' AS text", "'hot' AS source")
     mixer = SourceMixer(docs, size=F.col("doc_id") % 97)
     budgets = [0.0, 1e9, *(1234.5 * n**2 for n in range(1, 30))]
-    found = mixer.thresholds(frame(spark, "source string, budget double", [("hot", b) for b in budgets]))
+    asked = frame(spark, "source string, budget double", [("hot", b) for b in budgets])
+    found = mixer.thresholds(asked)
     hashes = F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id", "text"), 4)
     in_order = sorted(tuples(docs, hashes, F.col("doc_id") % 97))
     sums = [0]

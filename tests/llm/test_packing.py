@@ -14,7 +14,9 @@ from reportflow.llm.tokens import TextEncoder
 from tests.compare import frame, tuples
 from tests.llm.corpora import awkward_rows, documents, multiset, prose, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\xa0 .,!'sİßΣé😀7ǅ́\x1c", "word", "'ll", "<|endoftext|>", "J̌"]
+CHARACTERS = " \n\t\xa0 .,!'sİßΣé😀7ǅ́\x1c"
+FRAGMENTS = [*CHARACTERS, "word", "'ll", "<|endoftext|>", "J̌"]
+TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 
 
 def encoder_of(name):
@@ -29,7 +31,7 @@ def encoder(request):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(), max_size=4))
+@given(st.lists(TRICKY_TEXTS | st.text(), max_size=4))
 def test_the_encoder_gives_the_ids_of_its_tokenizer(encoder, texts):
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
@@ -55,7 +57,8 @@ def test_exact_complements_beat_plain_best_fit():
 def test_pieces_are_whole_and_fill_their_sequences_without_gaps(spark):
     capacity, tokenizer = 64, encoder_of(TOKENIZER_FILE).tokenizer
     edges = [(1000 + n, "a " * n) for n in (62, 63, 64, 127)]
-    rows = [(n, prose(n, n % 50)) for n in range(200)] + [(7, "a b c")] * 150 + edges + awkward_rows()
+    rows = [(n, prose(n, n % 50)) for n in range(200)] + [(7, "a b c")] * 150
+    rows += edges + awkward_rows()
     pieces = tokenize_pieces(with_clashing_columns(documents(spark, rows)), capacity=capacity)
     placed = pack_pieces(pieces, capacity, task_pieces=40)
 

@@ -67,7 +67,8 @@ def test_records_survive_a_round_trip_through_warc_files(spark, archive, tmp_pat
 
 def test_foreign_records_are_restored_byte_for_byte(spark, tmp_path):
     def record(kind, content_type, block):
-        fields = f"warc-type:  {kind}\r\nContent-Type: {content_type}\r\ncontent-length: {len(block)}"
+        fields = f"warc-type:  {kind}\r\nContent-Type: {content_type}"
+        fields += f"\r\ncontent-length: {len(block)}"
         return f"WARC/1.0\r\n{fields}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
     image = bytes(range(256))
@@ -87,17 +88,16 @@ def test_foreign_records_are_restored_byte_for_byte(spark, tmp_path):
         read_warc_files(spark, str(tmp_path / "cut.warc")).collect()
 
 
-@pytest.mark.parametrize(("stored_digest", "complaint"), [("ab", "damaged"), ("cd", "missing")])
-def test_a_damaged_archive_fails_to_read(spark, tmp_path, stored_digest, complaint):
+@pytest.mark.parametrize(("payloads", "complaint"), [(1, "damaged"), (0, "missing")])
+def test_a_damaged_archive_fails_to_read(spark, tmp_path, payloads, complaint):
     # An archive that is corrupt on purpose.
     tables = {
-        "heads": {"head": [b"WARC/1.1\r\n\r\n"], "digest": ["ab"], "is_stored": [True]},
-        "payloads": {"digest": [stored_digest], "payload": [b"other bytes"]},
+        "heads": pa.table({"head": [b"WARC/1.1\r\n\r\n"], "digest": ["ab"], "is_stored": [True]}),
+        "payloads": pa.table({"digest": ["ab"], "payload": [b"other bytes"]})[:payloads],
     }
-    for name, columns in tables.items():
+    for name, rows in tables.items():
         (tmp_path / name).mkdir()
-        rows = pa.table(columns)
-        pq.write_table(rows.filter(pa.array([columns["digest"] == ["ab"]])), tmp_path / name / "part")
+        pq.write_table(rows, tmp_path / name / "part")
     with pytest.raises(Exception, match=complaint):
         ContentArchive(spark, str(tmp_path)).read().collect()
 
