@@ -43,12 +43,29 @@ def latest_figures(figures: DataFrame, sheets: DataFrame) -> DataFrame:
 
 
 def net_totals(figures: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Yearly totals in which nothing counts twice: no repeated editions, and no total rows."""
-    categories = latest_figures(figures.where(F.col("field_name") != TOTAL_LABEL), sheets)
-    return categories.groupBy("source_name", production_year()).agg(
-        F.count_distinct("publisher").alias("publisher_count"),
-        F.count("*").alias("figure_count"),
-        total_volume(),
+    """Yearly totals in which nothing counts twice.
+
+    A publisher's year is taken whole from the latest edition that has a category for it, so one
+    that was renamed, footnoted or withdrawn does not live on under its old label. Total rows are
+    left out. So are sheets without a publisher or an edition time, since nobody can tell which
+    other sheet they repeat.
+    """
+    stated = (
+        figures.where(F.col("field_name") != TOTAL_LABEL)
+        .groupBy("doc_id", production_year())
+        .agg(F.count("*").alias("figure_count"), total_volume())
+    )
+    latest = F.max(F.struct(*EDITION_ORDER, "figure_count", "total_volume_m3"))
+    return (
+        stated.join(_editions(sheets), "doc_id")
+        .groupBy(*REPORT, "production_year")
+        .agg(latest.alias("latest"))
+        .groupBy("source_name", "production_year")
+        .agg(
+            F.count("*").alias("publisher_count"),
+            F.sum("latest.figure_count").alias("figure_count"),
+            F.sum("latest.total_volume_m3").cast(VOLUME_TOTAL).alias("total_volume_m3"),
+        )
     )
 
 

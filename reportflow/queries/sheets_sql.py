@@ -146,11 +146,15 @@ WINDOW figure AS (PARTITION BY source_name, publisher, field_name, production_da
 QUALIFY row_number() OVER (figure ORDER BY published_at DESC, doc_id DESC) = 1
 """
 
-NET_YEARLY_TOTALS = f"""
+NET_YEARLY_TOTALS = f"""{_WITH}
 SELECT source_name, CAST(year(production_date) AS INTEGER) AS production_year,
        count(DISTINCT publisher) AS publisher_count, count(*) AS figure_count,
        CAST(sum(volume_m3) AS DECIMAL(25,2)) AS total_volume_m3
-FROM ({LATEST_EDITION_FIGURES}) WHERE field_name <> 'TOTAL' GROUP BY ALL
+FROM (
+    SELECT * FROM published WHERE field_name <> 'TOTAL'
+    QUALIFY rank() OVER (PARTITION BY source_name, publisher, production_date
+                         ORDER BY published_at DESC, doc_id DESC) = 1
+) GROUP BY ALL
 """
 
 OVERTAKEN_EDITIONS = """
