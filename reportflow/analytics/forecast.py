@@ -2,14 +2,13 @@
 
 All is done on log rates. A series first gets a robust guess: its median yearly growth carries each
 of its last three rates forward, and the middle result is taken, so one slipped unit does no harm.
-A linear regression then learns how that guess is best corrected: how much to trust the last rate
+A ridge regression then learns how that guess is best corrected: how much to trust the last rate
 against earlier ones, and how much of the growth to believe.
 """
 
 import math
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +20,9 @@ RECENT_YEARS = 3
 GROWTH_STEPS = 12
 # A miss by more than a factor of two is a slip in the data, and nothing to learn from.
 OUTLIER = math.log(2)
-# With fewer examples than this the robust guess stands uncorrected.
-MIN_EXAMPLES = 100
+# The ridge penalty weighs as much as this many examples that need no correction, with features of
+# a typical size. So the correction grows smoothly from nothing as examples come in.
+PRIOR_EXAMPLES, TYPICAL_FEATURE = 50, 0.05
 
 
 def forecast_year(points: DataFrame, year: int) -> DataFrame:
@@ -64,16 +64,17 @@ def _examples(points: DataFrame) -> DataFrame:
         .where(F.col("span") == RECENT_YEARS)
         .withColumn("growth", clip(median_of_sorted(F.col("steps")), OUTLIER))
         .withColumn("guess", F.sort_array(F.array(*carried))[RECENT_YEARS // 2])
-        .withColumn("features", F.array(growth, *inliers))
+        .withColumn("features", F.array(F.lit(TYPICAL_FEATURE), growth, *inliers))
         .select(*SERIES, year, "volume_m3", "actual_volume_m3", "guess", "features")
     )
 
 
 def _fit_correction(training: DataFrame) -> Column:
     """The learnt correction, as an expression over ``features``."""
-    if training.count() < MIN_EXAMPLES:
-        return F.lit(0.0)
-    vectors = training.withColumn("features", array_to_vector("features"))
-    model = LinearRegression(solver="normal").fit(vectors)
-    terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+    features = [F.col("features")[i] for i in range(RECENT_YEARS + 2)]
+    products = [F.sum(a * b) for a in features for b in (*features, F.col("label"))]
+    sums = np.array([value or 0.0 for value in training.agg(*products).first()])
+    moments = sums.reshape(len(features), -1)
+    penalty = PRIOR_EXAMPLES * TYPICAL_FEATURE**2 * np.eye(len(features))
+    weights = np.linalg.solve(moments[:, :-1] + penalty, moments[:, -1]).tolist()
+    return sum(feature * weight for feature, weight in zip(features, weights))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from reportflow.analytics.series import SERIES, producing
 from reportflow.functions.numbers import clip, median_of_sorted
-from reportflow.session import materialize
+from reportflow.operators.ordering import number_rows
 
 # The grouping is final once no more than this share of the series would still change group.
 SETTLED_SHARE = 0.01
-MAX_PASSES = 100
+# Shapes that are nearer than this differ by rounding only.
+SAME_SHAPE = 1e-9
 
 Means = dict[int, list[float]]
 
@@ -40,16 +41,17 @@ def cluster_shapes(points: DataFrame, years: range, clusters: int = 4) -> DataFr
 
     The first groups are equal parts by overall rise, from steepest decline to strongest growth.
     MLlib's k-means cannot start from a given grouping; starting from this one makes the result
-    repeatable, and never worse than that plain split. Each pass collects one row per group.
+    repeatable, and never worse than that plain split. A group that runs empty starts anew from the
+    series that fits its own group worst. Every pass lowers the sum of squared distances, so the
+    grouping settles; each collects one row per group.
     """
-    shapes = materialize(series_shapes(points, years))
     rise = F.col("shape")[len(years) - 1] - F.col("shape")[0]
-    parts = [part / clusters for part in range(1, clusters)]
-    cuts = shapes.select(rise.alias("rise")).approxQuantile("rise", parts, 1e-4)
-    grouping = sum(((rise > cut).cast("int") for cut in cuts), F.lit(0))
+    rising = series_shapes(points, years).withColumn("rise", rise)
+    shapes, size = number_rows(rising, ["rise", *SERIES])
+    grouping = F.expr(f"int(position * {clusters} DIV {max(size, 1)})")
     means, _ = _regroup(shapes, len(years), grouping, grouping)
-    for _ in range(MAX_PASSES if means else 0):
-        nearest = _nearest(means)
+    while means:
+        nearest = _nearest(_refilled(shapes, means, clusters))["group"]
         next_means, moved_share = _regroup(shapes, len(years), grouping, nearest)
         if moved_share <= SETTLED_SHARE:
             break
@@ -58,7 +60,7 @@ def cluster_shapes(points: DataFrame, years: range, clusters: int = 4) -> DataFr
     return (
         shapes.withColumn("cluster_id", grouping)
         .withColumn("distance", F.coalesce(*distances, F.lit(None).cast("double")))
-        .drop("shape")
+        .drop("shape", "rise", "position")
     )
 
 
@@ -78,12 +80,23 @@ def _regroup(shapes: DataFrame, width: int, old: Column, new: Column) -> tuple[M
     return {group.new: group.mean for group in groups}, moved_share
 
 
+def _refilled(shapes: DataFrame, means: Means, clusters: int) -> Means:
+    """The means, and for each empty group the shape that is farthest from all before it."""
+    for group in sorted(set(range(clusters)) - set(means)):
+        farthest = F.max(F.struct(_nearest(means)["distance"], "shape"))
+        distance, shape = shapes.agg(farthest).first()[0]
+        if distance > SAME_SHAPE:
+            means = {**means, group: shape}
+    return means
+
+
 def _nearest(means: Means) -> Column:
+    """The ``distance`` to the nearest mean, and its ``group``."""
     choices = (
         F.struct(_distance(mean).alias("distance"), F.lit(group).alias("group"))
         for group, mean in means.items()
     )
-    return F.array_min(F.array(*choices))["group"]
+    return F.array_min(F.array(*choices))
 
 
 def _distance(mean: Sequence[float]) -> Column:

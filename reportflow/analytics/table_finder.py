@@ -32,12 +32,13 @@ def propose_tables(
     sheets: DataFrame,
     rows: DataFrame,
     specs: Sequence[ReportSpec] = PRODUCTION_SPECS,
-    min_confidence: float = 0.5,
 ) -> DataFrame:
     """The labelled rows of the likeliest table in each sheet that has a ``problem``.
 
     The problem is the sheet's status or, where the marker matched only the start of a longer
-    number as in ``Table S4.10``, ``decoy_title``. A sheet with no likely table gets no rows.
+    number as in ``Table S4.10``, ``decoy_title``. The best candidate is proposed however low its
+    ``confidence``. If no sheet has a sound title to learn from, that is null and the first
+    candidate is proposed. A sheet without any row of years gets no rows.
     """
     described = materialize(_in_candidates(materialize(_describe_rows(sheets, rows, specs))))
     verdicts = _verdicts(locate_tables(sheets, rows, specs).status(), described)
@@ -45,12 +46,15 @@ def propose_tables(
 
     is_titled = F.col("header_row") == F.col("title_row") + HEADER_OFFSET
     examples = candidates.where(F.col("problem").isNull()).withColumn("is_titled", is_titled)
+    # Where sheets hold one table only, nothing shows what a wrong one is like. So each titled table
+    # is also a counter-example, placed as a well count is: behind the stop label, not before it.
+    misplaced = {"ends_at_stop": F.lit(0.0), "follows_stop": F.lit(1.0), "is_titled": F.lit(False)}
+    examples = examples.union(examples.where("is_titled").withColumns(misplaced))
     confidence = fit_logistic(examples, FEATURES, "is_titled", penalty=0.0005, tolerance=1e-4)
     likeliest = F.min_by("header_row", F.struct(-F.col("confidence"), "header_row"))
     chosen = (
         candidates.where(F.col("problem").isNotNull())
         .withColumn("confidence", confidence)
-        .where(F.col("confidence") >= min_confidence)
         .groupBy("doc_id", "source_name", "problem")
         .agg(likeliest.alias("header_row"), F.max("confidence").alias("confidence"))
     )

@@ -134,13 +134,33 @@ def test_the_held_out_year_affects_no_forecast(spark, data_dir):
     assert_same_rows(*(tuples(forecast, *SERIES, "forecast_m3") for forecast in forecasts))
 
 
-@pytest.mark.parametrize("copies", [1, 30], ids=["too few examples", "nothing to learn"])
+@pytest.mark.parametrize("copies", [1, 30], ids=["few examples", "many examples"])
 def test_a_slipped_unit_does_not_throw_the_forecast(spark, copies):
     steady = dict.fromkeys(range(2015, 2024), 10) | {2024: 10_000}
     forecast = forecast_year(points_of(spark, **{f"s{n}": steady for n in range(copies)}), 2025)
     assert tuples(forecast, "forecast_m3") == [(pytest.approx(10),)] * copies
 
 
+def test_the_correction_grows_smoothly_with_the_number_of_examples(spark):
+    # Each of these series is one example, of a rise by a tenth after three steady years.
+    example = {2010: 100, 2011: 100, 2012: 100, 2013: 110}
+    for count in (0, 5, 99, 101):
+        others = {f"s{n}": example for n in range(count)}
+        points = points_of(spark, steady=dict.fromkeys(range(2022, 2025), 100), **others)
+        expected = 100 * 1.1 ** (count / (count + 50))
+        assert tuples(forecast_year(points, 2025), "forecast_m3") == [(pytest.approx(expected),)]
+
+
+def test_many_equal_shapes_do_not_swallow_the_others(spark):
+    years = range(2016, 2026)
+    flat = {f"flat {n}": dict.fromkeys(years, n + 1) for n in range(160)}
+    profiles = [{year: 1000 - loss * (year - 2016) for year in years} for loss in (40, 70, 100)]
+    falling = {f"falling {n}": profiles[n % 3] for n in range(40)}
+    clusters = cluster_shapes(points_of(spark, **flat, **falling), years).collect()
+    assert sorted(Counter(row.cluster_id for row in clusters).values()) == [13, 13, 14, 160]
+    assert max(row.distance for row in clusters) < 1e-9
+
+
 def test_shape_clusters_are_settled_and_tighter_than_a_split_by_rise(spark, data_dir):
     rates = rates_by_series(spark, data_dir)[list(range(2016, 2026))].dropna()
     shapes = np.log(rates.div(rates.median(axis=1), axis=0)).clip(-1, 1)
@@ -230,3 +250,15 @@ def test_decoy_titles_are_seen_through(spark, data_dir):
         (-1, "no_years", 3): 6,
         (-2, "decoy_title", 6): 6,
     }
+
+
+@pytest.mark.parametrize("titled", [50, 0])
+def test_the_only_table_of_an_untitled_sheet_is_proposed(spark, titled):
+    grid = report(["Light", 1.5, 2])[:-1]
+    untitled = [[], ["Daily output"], *grid[2:]]
+    sheets = frame(spark, "sheets", [(n, "crude_oil") for n in range(-titled, 10)])
+    made = [row for n in range(-titled, 10) for row in sheet_rows(n, grid if n < 0 else untitled)]
+    proposals = propose_tables(sheets, frame(spark, "sheet_rows", made)).collect()
+    found = sorted((row.doc_id, row.raw_label) for row in proposals)
+    assert found == [(n, "Light") for n in range(10)]
+    assert all(row.confidence > 0.9 if titled else row.confidence is None for row in proposals)
