@@ -13,7 +13,7 @@ land. Sheets that a check finds too long for one task go through the same steps
 aggregates and joins in the place of windows.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,6 +27,7 @@ from reportflow.functions.text import alias_label, clean_label, strip
 from reportflow.operators.groups import TASK_ROWS, over_groups, over_small_groups
 from reportflow.operators.joins import broadcast_if_small
 from reportflow.operators.ordering import running, total
+from reportflow.operators.report_settings import FixedSettings, Settings, SettingsTable
 from reportflow.schemas import NAME_LENGTH, VOLUME
 from reportflow.session import materialize
 from reportflow.specs import PRODUCTION_SPECS, REPORT_OPERATOR, ReportSpec
@@ -34,7 +35,7 @@ from reportflow.specs import PRODUCTION_SPECS, REPORT_OPERATOR, ReportSpec
 # How far below the title the header and the first data row lie.
 HEADER_OFFSET, DATA_OFFSET = 1, 3
 
-_TABLE = ("doc_id", "spec_no")
+_TABLE = ("doc_id", "spec")
 _CONTENT = ("field_name", "production_year", "volume_m3")
 _PLACE = ("row_idx", "col_idx")
 
@@ -42,7 +43,7 @@ _PLACE = ("row_idx", "col_idx")
 def locate_tables(
     sheets: DataFrame,
     rows: DataFrame,
-    specs: Sequence[ReportSpec] = PRODUCTION_SPECS,
+    specs: Sequence[ReportSpec] | DataFrame = PRODUCTION_SPECS,
     task_rows: int | None = TASK_ROWS,
 ) -> "ReportTables":
     """Look for every spec's table in every sheet of the spec's source.
@@ -50,23 +51,19 @@ def locate_tables(
     ``sheets`` has one ``doc_id`` and ``source_name`` per sheet. ``rows`` has one ``doc_id``,
     ``row_idx`` and ``cells`` per sheet row, in any order; blank rows may be absent. Parquet answers
     the check for long sheets from its footers. ``task_rows=None`` skips it, for sheets that are
-    known to fit a task.
+    known to fit a task. ``specs`` may also be a table of any size, see ``SettingsTable``.
     """
-    sources = F.lit([spec.source_name for spec in specs]).cast("array<string>")
-    wanted = (
-        sheets.select("doc_id", "source_name", F.posexplode(sources).alias("spec_no", "wanted"))
-        .where("source_name = wanted")
-        .select(*_TABLE)
-    )
+    settings = SettingsTable(specs) if isinstance(specs, DataFrame) else FixedSettings(specs)
+    wanted = settings.wanted(sheets)
     if task_rows is None:
-        return ReportTables(specs, wanted, [_Sheets(specs, rows, wanted)])
+        return ReportTables(settings, wanted, [_Sheets(settings, rows, wanted)])
     is_near = F.col("row_idx").between(0, task_rows - 1)
     near, far = rows.where(is_near), rows.where(~is_near).select("doc_id")
     if far.isEmpty() or (long := materialize(wanted.join(far.distinct(), "doc_id"))).isEmpty():
-        return ReportTables(specs, wanted, [_Sheets(specs, near, wanted)])
+        return ReportTables(settings, wanted, [_Sheets(settings, near, wanted)])
     long = broadcast_if_small(long)
-    short = _Sheets(specs, near.join(long, "doc_id", "left_anti"), wanted)
-    return ReportTables(specs, wanted, [short, _LongSheets(specs, rows, long, task_rows)])
+    short = _Sheets(settings, near.join(long, "doc_id", "left_anti"), wanted)
+    return ReportTables(settings, wanted, [short, _LongSheets(settings, rows, long, task_rows)])
 
 
 @dataclass(frozen=True)
@@ -76,7 +73,7 @@ class ReportTables:
     Each view starts with the columns ``spec_name``, ``source_name`` and ``doc_id``.
     """
 
-    specs: Sequence[ReportSpec]
+    _settings: Settings
     _wanted: DataFrame
     _parts: Sequence["_Sheets"]
 
@@ -91,7 +88,7 @@ class ReportTables:
         outlines = self._union(_Sheets.outlines)
         facts = (F.max(name).alias(name) for name in outlines.columns if name not in _TABLE)
         # Sheets without a title have no outline, and end up with nulls.
-        everything = outlines.unionByName(self._wanted, allowMissingColumns=True)
+        everything = outlines.unionByName(self._wanted.select(*_TABLE), allowMissingColumns=True)
         found = everything.groupBy(*_TABLE).agg(*facts)
         return self._named(found, "title_row", "stop_row", status.alias("status"))
 
@@ -110,9 +107,15 @@ class ReportTables:
         negative volumes and exact repeats are dropped, so it points at the cell whatever else the
         table holds. Conflicting volumes stay; they are for validation to reject.
         """
-        operator = F.lit(REPORT_OPERATOR).alias("operator")
-        columns = ("row_id", "field_name", operator, _production_date(), "volume_m3")
-        return self._named(self._union(_Sheets.records), *columns)
+        return self._named(self._union(_Sheets.records), *_record_columns())
+
+    def traced_records(self) -> DataFrame:
+        """The records, and from the same pass one more row for each table that has a title.
+
+        Only that row has a ``status_if_empty``: the table's status, should it have no records.
+        """
+        traced = self._union(_Sheets.traced_records)
+        return self._named(traced, *_record_columns(), "status_if_empty")
 
     def figures(self) -> DataFrame:
         """The records that would pass validation and fit a stored table, with exact volumes.
@@ -132,9 +135,8 @@ class ReportTables:
         return reduce(DataFrame.unionByName, (view(part) for part in self._parts))
 
     def _named(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
-        spec_name = _setting([spec.spec_name for spec in self.specs]).alias("spec_name")
-        source_name = _setting([spec.source_name for spec in self.specs]).alias("source_name")
-        return rows.select(spec_name, source_name, "doc_id", *columns)
+        names = (self._settings.value(name).alias(name) for name in ("spec_name", "source_name"))
+        return rows.select(*names, "doc_id", *columns)
 
 
 class _Sheets:
@@ -143,20 +145,20 @@ class _Sheets:
     The methods from ``_arrange`` on are the only ones that rely on a sheet fitting a task.
     """
 
-    def __init__(self, specs: Sequence[ReportSpec], rows: DataFrame, wanted: DataFrame):
-        self._specs = specs
+    def __init__(self, settings: Settings, rows: DataFrame, wanted: DataFrame):
+        self._settings = settings
         cells, row_idx, offset = F.col("cells"), F.col("row_idx"), F.col("offset")
-        is_title = row_text(cells).contains(_setting([spec.title_marker for spec in specs]))
+        is_title = row_text(cells).contains(settings.value("title_marker"))
         rows = self._arrange(rows.join(wanted, "doc_id"))
         titled = self._per_table(rows, title_row=F.min(F.when(is_title, row_idx)))
 
-        aliases = _setting([_as_map(spec.aliases) for spec in specs], "map<string, string>")
+        aliases = settings.value("aliases")
         labelled = titled.where("row_idx >= title_row").select(
             "*",
             F.expr("bigint(row_idx) - title_row AS offset"),
             row_label(cells).alias("raw_label"),
         )
-        prefix = _setting([spec.stop_prefix for spec in specs])
+        prefix = settings.value("stop_prefix")
         is_stop = (offset >= DATA_OFFSET) & F.lower(strip(F.col("raw_label"))).startswith(prefix)
         self._rows = self._per_table(
             labelled,
@@ -183,6 +185,28 @@ class _Sheets:
         kept = numbered.where("volume_m3 >= 0").groupBy(*_TABLE, *_CONTENT)
         return kept.agg(F.min("row_id").alias("row_id"))
 
+    def traced_records(self) -> DataFrame:
+        is_title, is_kept = F.col("offset") == 0, F.col("volume_m3") >= 0
+        rows = self._rows.where(_is_data_row() | is_title)
+        years = F.inline_outer(F.when(~is_title, F.col("years")))
+        cells = self._with_volumes(rows.select("*", years))
+        numbered = self._with_row_ids(
+            cells.where(F.col("product").isNotNull() | is_title).select(
+                *_TABLE, *_PLACE, *_CONTENT, F.get("years", 0).isNotNull().alias("has_years")
+            )
+        )
+        status = (
+            F.when(F.count("volume_m3") > 0, "ok")
+            .when(F.max("has_years"), "no_records")
+            .otherwise("no_years")
+        )
+        # The title row takes the first number, and shares one group with all negative volumes.
+        content = (F.when(is_kept, F.col(name)).alias(name) for name in _CONTENT)
+        return numbered.groupBy(*_TABLE, *content).agg(
+            (F.min("row_id") - 1).alias("row_id"),
+            F.when(F.min("row_id") == 0, status).alias("status_if_empty"),
+        )
+
     def figures(self) -> DataFrame:
         kept = F.when(F.col("volume_m3") >= 0, F.col("volume_m3"))
         agreed = F.when(F.min(kept) == F.max(kept), F.min(kept).try_cast(VOLUME))
@@ -208,19 +232,18 @@ class _Sheets:
 
     def _cells(self) -> DataFrame:
         """One row per data row and year column, with its volume if the cell holds a number."""
-        return (
-            self.data_rows()
-            .select("*", F.inline("years"))
-            .withColumn("product", self._product(F.col("col_idx")))
-            .withColumn("volume_m3", round_binary(F.col("product"), 2))
-        )
+        return self._with_volumes(self.data_rows().select("*", F.inline("years")))
+
+    def _with_volumes(self, cells: DataFrame) -> DataFrame:
+        scaled = cells.withColumn("product", self._product(F.col("col_idx")))
+        return scaled.withColumn("volume_m3", round_binary(F.col("product"), 2))
 
     def _product(self, col_idx: Column) -> Column:
-        factor = _setting([spec.unit_factor for spec in self._specs], "double")
+        factor = self._settings.value("unit_factor")
         return nan_to_null(cell_number(F.get("cells", col_idx)) * factor)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition("doc_id")
+        return rows.repartition(*self._settings.spread_by)
 
     def _per_table(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         return over_small_groups(rows, _TABLE, aggregates)
@@ -236,11 +259,9 @@ class _Sheets:
 class _LongSheets(_Sheets):
     """The same for sheets too long for a task. No step brings a sheet's rows together."""
 
-    def __init__(
-        self, specs: Sequence[ReportSpec], rows: DataFrame, wanted: DataFrame, task_rows: int
-    ):
+    def __init__(self, settings: Settings, rows: DataFrame, wanted: DataFrame, task_rows: int):
         self._task_rows = task_rows
-        super().__init__(specs, rows, wanted)
+        super().__init__(settings, rows, wanted)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -263,14 +284,10 @@ def _is_data_row() -> Column:
     return F.expr(f"{in_section} AND field_name <> ''")
 
 
-def _production_date() -> Column:
-    return year_start(F.col("production_year")).alias("production_date")
-
-
-def _setting(values: Sequence[object], data_type: str = "string") -> Column:
-    """The value for the row's spec. Rows carry only the spec's number through the shuffle."""
-    return F.get(F.array(*map(F.lit, values)).cast(f"array<{data_type}>"), "spec_no")
+def _record_columns() -> list[Column | str]:
+    operator = F.lit(REPORT_OPERATOR).alias("operator")
+    return ["row_id", "field_name", operator, _production_date(), "volume_m3"]
 
 
-def _as_map(entries: Mapping[str, str]) -> Column:
-    return F.create_map(*(F.lit(text) for entry in entries.items() for text in entry))
+def _production_date() -> Column:
+    return year_start(F.col("production_year")).alias("production_date")

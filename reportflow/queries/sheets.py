@@ -10,7 +10,7 @@ from reportflow.operators.reshape import ReportTables, locate_tables
 from reportflow.session import new_folder
 from reportflow.sources.datasets import read_table
 from reportflow.sources.tables import store
-from reportflow.specs import GAS, OIL, PRODUCTION_SPECS, ReportSpec, specs_from_table
+from reportflow.specs import GAS, OIL, PRODUCTION_SPECS, ReportSpec
 
 _ORIGIN = ("spec_name", "source_name")
 
@@ -27,7 +27,7 @@ def gas_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reports_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpivot every table that the report settings name, in one job."""
-    specs = specs_from_table(read_table(spark, data_dir, "report_specs"))
+    specs = read_table(spark, data_dir, "report_specs")
     return _tables(spark, data_dir, specs).records().drop("source_name", "operator")
 
 
@@ -64,7 +64,7 @@ def latest_edition_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each year from the latest figures only, and without the tables' own total rows."""
+    """Total each year from each publisher's latest edition of it, without the total rows."""
     figures = _tables(spark, data_dir).figures()
     return editions.net_totals(figures, read_table(spark, data_dir, "sheets"))
 
@@ -104,7 +104,7 @@ def untitled_table_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tables(
-    spark: SparkSession, data_dir: str, specs: Sequence[ReportSpec] = PRODUCTION_SPECS
+    spark: SparkSession, data_dir: str, specs: Sequence[ReportSpec] | DataFrame = PRODUCTION_SPECS
 ) -> ReportTables:
     sheets, rows = (read_table(spark, data_dir, name) for name in ("sheets", "sheet_rows"))
     return locate_tables(sheets, rows, specs)

@@ -3,15 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
-
 # Report tables give province-wide figures, so all their records carry this operator.
 REPORT_OPERATOR = "AER Summary"
 REPORT_SHEET = "Tables"
 
-# Settings become literals of the query plan, which is no place for a large table.
-MAX_SPECS = 1_000
-
 
 @dataclass(frozen=True)
 class ReportSpec:
@@ -48,22 +43,3 @@ GAS = ReportSpec(
     aliases={"Gasa": "Gas"},
 )
 PRODUCTION_SPECS = (OIL, GAS)
-
-
-def specs_from_table(settings: DataFrame) -> list[ReportSpec]:
-    """Read a hand-kept table of report settings.
-
-    Its ``aliases`` column lists ``(label, replacement)`` entries. The first entry of a label
-    counts, and entries with a null are ignored.
-    """
-    rows = settings.take(MAX_SPECS + 1)
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"One job takes at most {MAX_SPECS} report settings; split the table.")
-    specs = []
-    for row in rows:
-        aliases: dict[str, str] = {}
-        for label, replacement in filter(None, row.aliases or ()):
-            if label is not None and replacement is not None:
-                aliases.setdefault(label, replacement)
-        specs.append(ReportSpec(**{**row.asDict(), "aliases": aliases}))
-    return specs

@@ -1,18 +1,17 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from reportflow.operators.conform import conform, loadable
 from reportflow.operators.reshape import locate_tables
 from reportflow.operators.validation import check_records, valid_rows
 from reportflow.schemas import PRODUCTION, RECORD_COLUMNS
 from reportflow.sources.datasets import read_table
-from reportflow.specs import GAS, MAX_SPECS, OIL, specs_from_table
+from reportflow.specs import GAS, OIL
 from tests.builders import report, sheet_rows
 from tests.compare import assert_same_rows, frame, tuples
 
-VIEWS = ["status", "year_columns", "labels", "records", "figures", "dropped_cells"]
+VIEWS = "status year_columns labels records traced_records figures dropped_cells".split()
 
 
 def locate(spark, *grids, spec=OIL):
@@ -73,7 +72,7 @@ def test_status_names_the_first_thing_that_a_sheet_lacks(spark):
 
 
 def test_long_sheets_give_the_same_results_when_spread_out(spark, odd_dir, odd_sheets):
-    specs = specs_from_table(read_table(spark, odd_dir, "report_specs"))
+    specs = read_table(spark, odd_dir, "report_specs")
     whole, spread = (locate_tables(*odd_sheets, specs, task_rows=rows) for rows in (None, 9))
     for view in VIEWS:
         assert_same_rows(tuples(getattr(spread, view)()), tuples(getattr(whole, view)()), 0)
@@ -97,6 +96,24 @@ def test_no_specs_give_no_records(odd_sheets):
     assert locate_tables(*odd_sheets, specs=[]).records().count() == 0
 
 
-def test_a_table_too_large_to_be_settings_is_refused(spark):
-    with pytest.raises(ValueError, match="report settings"):
-        specs_from_table(spark.range(MAX_SPECS + 1).select(F.col("id").alias("spec_name")))
+def test_a_table_of_thousands_of_settings_is_joined_and_never_collected(spark, monkeypatch):
+    aliases = [None, ("Light", None), ("Light", "First"), ("Light", "Second")]
+    made = [(f"{n}", "crude_oil", "Table S4.1", "number", n, aliases) for n in range(2000)]
+    specs = frame(spark, "report_specs", [*made, ("gas", "natural_gas", "Table", None, 1, None)])
+    rows = frame(spark, "sheet_rows", sheet_rows(1, report(["Light", 1.5])))
+    with monkeypatch.context() as patch:
+        for method in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(specs), method, None)
+        records = locate_tables(frame(spark, "sheets", [(1, "crude_oil")]), rows, specs).records()
+    found = tuples(records, "spec_name", "field_name", "volume_m3")
+    assert sorted(found) == sorted((f"{n}", "FIRST", 1.5 * n) for n in range(2000))
+
+
+def test_one_pass_gives_both_the_records_and_the_status(odd_sheets):
+    tables = locate_tables(*odd_sheets)
+    traced = tables.traced_records().collect()
+    records = [row[:-1] for row in traced if row.status_if_empty is None]
+    assert_same_rows(records, tuples(tables.records()), 0)
+    status = {row.doc_id: row.status_if_empty for row in traced} | {r[2]: "ok" for r in records}
+    for doc_id, expected in tuples(tables.status(), "doc_id", "status"):
+        assert status.get(doc_id, "no_title") == expected
