@@ -1,5 +1,7 @@
 """Strict reading of dates, and calendar arithmetic that no session time zone can shift."""
 
+import re
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
@@ -8,13 +10,27 @@ from pyspark.sql import functions as F
 # The years in which production is plausible, both included.
 FIRST_YEAR, LAST_YEAR = 1900, 2100
 
+ISO = "iso"
+ISO_ONLY = (ISO,)
+
+_DATE_PARTS = ("yyyy", "MM", "dd")
 # A bare cast would also accept '2024', padded text and '2024-01-01 junk'.
 _DATE = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 
 
-def parse_date(text: Column) -> Column:
-    """The day of an ISO date or of an ISO timestamp in whole seconds; else null."""
-    return F.when(text.rlike(_DATE), F.substring(text, 1, 10).try_cast("date"))
+def parse_date(text: Column, formats: Sequence[str] = ISO_ONLY) -> Column:
+    """The day that the first fitting of the ``formats`` reads in the whole of ``text``; else null.
+
+    ``iso`` is an ISO date or an ISO timestamp in whole seconds. In any other format, ``yyyy``,
+    ``MM`` and ``dd`` stand for that many digits and all else for itself. A month or day that the
+    format leaves out is the first. A format fits only if it gives a real day of year 1 or later.
+    """
+    return F.coalesce(*(_day_in_format(text, name) for name in formats))
+
+
+def fitting_format(text: Column, formats: Sequence[str]) -> Column:
+    """The format by which ``parse_date`` reads ``text``; else null."""
+    return F.coalesce(*(F.when(_day_in_format(text, name).isNotNull(), name) for name in formats))
 
 
 def is_plausible_year(year: Column) -> Column:
@@ -48,3 +64,17 @@ def timestamp_literal(moment: datetime) -> Column:
 def utc_now() -> datetime:
     """The clock of all stored timestamps."""
     return datetime.now(UTC).replace(tzinfo=None)
+
+
+def _day_in_format(text: Column, name: str) -> Column:
+    if name == ISO:
+        return F.when(text.rlike(_DATE), F.substring(text, 1, 10).try_cast("date"))
+    if name.count("yyyy") != 1 or any(name.count(part) > 1 for part in _DATE_PARTS):
+        raise ValueError(f"The date format {name!r} needs yyyy once, and MM and dd once at most.")
+    shape = re.sub("|".join(_DATE_PARTS), lambda part: "[0-9]" * len(part[0]), re.escape(name))
+    year, month, day = (
+        F.substring(text, name.index(part) + 1, len(part)) if part in name else F.lit("01")
+        for part in _DATE_PARTS
+    )
+    fits = text.rlike(rf"^{shape}\z") & (year != "0000")
+    return F.when(fits, F.concat_ws("-", year, month, day).try_cast("date"))

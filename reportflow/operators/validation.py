@@ -1,17 +1,19 @@
 """The data-quality rules for production records, and the split into valid and rejected rows.
 
 Rules are independent, so a row can break several. Its codes are kept in rule order in the column
-``validation_errors``, joined by ``;``; the column is null on a valid row.
+``validation_errors``, joined by ``;``; the column is null on a valid row. Dates that come as text
+are read by the caller's ``date_formats``, see ``parse_date``.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from reportflow.functions.dates import is_plausible_year, parse_date
+from reportflow.functions.dates import ISO_ONLY, is_plausible_year, parse_date
 from reportflow.functions.numbers import error_rate, nan_to_null, or_zero, parse_number
 from reportflow.functions.text import CODE_SEPARATOR, is_blank, join_codes, split_codes
 from reportflow.operators.groups import TASK_ROWS, large_groups, over_groups, over_small_groups
@@ -56,7 +58,7 @@ def is_rejected() -> Column:
     return F.col("validation_errors").isNotNull()
 
 
-def with_parsed_values(records: DataFrame) -> DataFrame:
+def with_parsed_values(records: DataFrame, date_formats: Sequence[str] = ISO_ONLY) -> DataFrame:
     """Add ``parsed_volume`` and ``parsed_date``, null where the value cannot be read.
 
     Volume and date may be text or already typed.
@@ -70,7 +72,7 @@ def with_parsed_values(records: DataFrame) -> DataFrame:
     if isinstance(records.schema["production_date"].dataType, temporal):
         date = date.cast("date")
     else:
-        date = parse_date(date.cast("string"))
+        date = parse_date(date.cast("string"), date_formats)
     return records.withColumns({"parsed_volume": volume, "parsed_date": date})
 
 
@@ -81,7 +83,9 @@ def missing_columns() -> Column:
     )
 
 
-def check_rows(records: DataFrame, batches: DataFrame | None = None) -> DataFrame:
+def check_rows(
+    records: DataFrame, batches: DataFrame | None = None, date_formats: Sequence[str] = ISO_ONLY
+) -> DataFrame:
     """Apply every rule that needs no other row. Works on streams too.
 
     Without a required column no other rule is tried. That goes for all rows if ``records`` lacks
@@ -92,7 +96,8 @@ def check_rows(records: DataFrame, batches: DataFrame | None = None) -> DataFram
         filled = records.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
         parsed = with_parsed_values(filled).drop(*absent)
         return parsed.withColumn("validation_errors", F.lit(MISSING_COLUMNS))
-    checked = with_parsed_values(records).withColumn("validation_errors", join_codes(row_rules()))
+    parsed = with_parsed_values(records, date_formats)
+    checked = parsed.withColumn("validation_errors", join_codes(row_rules()))
     if batches is None:
         return checked
     incomplete = batches.where(missing_columns().isNotNull()).select(
@@ -110,6 +115,7 @@ def check_records(
     scope: Sequence[str] = (),
     batches: DataFrame | None = None,
     task_rows: int | None = TASK_ROWS,
+    date_formats: Sequence[str] = ISO_ONLY,
 ) -> DataFrame:
     """Apply all rules: those of ``check_rows``, and then the one against duplicates.
 
@@ -124,14 +130,15 @@ def check_records(
     if not set(RECORD_COLUMNS) <= set(records.columns):
         return check_rows(records)
     key, copies = [*scope, *RECORD_KEY], {"_copies": F.count("*")}
+    check = partial(_check_counted, date_formats=date_formats)
 
     def check_small(rows: DataFrame) -> DataFrame:
-        return _check_counted(over_small_groups(rows.repartition(*scope), key, copies), batches)
+        return check(over_small_groups(rows.repartition(*scope), key, copies), batches)
 
     if task_rows is None:
-        return _check_counted(over_small_groups(records, key, copies), batches)
+        return check(over_small_groups(records, key, copies), batches)
     if not scope:
-        return _check_counted(over_groups(records, key, copies, task_rows), batches)
+        return check(over_groups(records, key, copies, task_rows), batches)
     large = large_groups(records, scope, task_rows)
     if large is None:
         return check_small(records)
@@ -140,12 +147,14 @@ def check_records(
     if batches is not None:
         large_batches = broadcast_if_small(materialize(attach(batches, large, scope, "left_semi")))
     small = check_small(attach(records, large, scope, "left_anti"))
-    return small.unionByName(_check_counted(spread, large_batches))
+    return small.unionByName(check(spread, large_batches))
 
 
-def check_batches(records: DataFrame, batches: DataFrame) -> DataFrame:
+def check_batches(
+    records: DataFrame, batches: DataFrame, date_formats: Sequence[str] = ISO_ONLY
+) -> DataFrame:
     """Apply all rules to many batches at once, judging each ``batch_id`` on its own."""
-    return check_records(records, ["batch_id"], batches)
+    return check_records(records, ["batch_id"], batches, date_formats=date_formats)
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:
@@ -194,14 +203,16 @@ def count_errors(checked: DataFrame, batches: DataFrame) -> DataFrame:
     return by_rule.unionByName(by_column)
 
 
-def validate(records: DataFrame, source_name: str) -> Validation:
+def validate(
+    records: DataFrame, source_name: str, date_formats: Sequence[str] = ISO_ONLY
+) -> Validation:
     """Validate one frame of records as a whole. Extra columns pass through to both outputs.
 
     The summary is one row. Besides counts and error rate it has the map
     ``validation_errors_by_type`` and the array ``missing_columns``.
     """
     absent = [name for name in RECORD_COLUMNS if name not in records.columns]
-    checked = materialize(check_records(records))
+    checked = materialize(check_records(records, date_formats=date_formats))
     codes = split_codes(F.col("validation_errors"))
     by_type = {code: F.count_if(F.array_contains(codes, code)) for code in error_codes()}
     by_type[MISSING_COLUMNS] = F.lit(len(absent)).cast("long")
@@ -216,19 +227,23 @@ def validate(records: DataFrame, source_name: str) -> Validation:
     return Validation(valid_rows(checked), rejected, summary)
 
 
-def validate_batches(records: DataFrame, batches: DataFrame) -> Validation:
+def validate_batches(
+    records: DataFrame, batches: DataFrame, date_formats: Sequence[str] = ISO_ONLY
+) -> Validation:
     """Validate many batches in one pass. The summary has one row per listed batch."""
-    checked = materialize(check_batches(records, batches))
+    checked = materialize(check_batches(records, batches, date_formats))
     summary = summarize_batches(checked, batches)
     return Validation(valid_rows(checked), rejected_rows(checked), summary)
 
 
-def _check_counted(records: DataFrame, batches: DataFrame | None) -> DataFrame:
+def _check_counted(
+    records: DataFrame, batches: DataFrame | None, date_formats: Sequence[str]
+) -> DataFrame:
     """Apply all rules to records that know the number of ``_copies`` of their key."""
     errors = F.col("validation_errors")
     is_duplicate = (F.col("_copies") > 1) & ~errors.eqNullSafe(MISSING_COLUMNS)
     extended = F.when(is_duplicate, F.concat_ws(CODE_SEPARATOR, errors, F.lit(DUPLICATE)))
-    checked = check_rows(records, batches)
+    checked = check_rows(records, batches, date_formats)
     return checked.withColumn("validation_errors", extended.otherwise(errors)).drop("_copies")
 
 

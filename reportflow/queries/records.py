@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reportflow.analytics import records as profiles
 from reportflow.analytics.operator_names import spelling_groups
+from reportflow.functions.dates import ISO, fitting_format, parse_date
 from reportflow.functions.text import normalize_name, strip
 from reportflow.operators import validation
 from reportflow.operators.conform import conform
@@ -18,19 +19,27 @@ from reportflow.sources.datasets import read_table, stream_table
 from reportflow.sources.tables import store
 from reportflow.streaming import records as streams
 
+# Where a date has two readings, the month comes first.
+FEED_DATE_FORMATS = (ISO, "yyyy/MM/dd", "MM/dd/yyyy", "dd/MM/yyyy", "FYyyyy")
+
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid records, the quarantined ones and a summary; show each record's verdict."""
     result = validation.validate_batches(_records(spark, data_dir), _batches(spark, data_dir))
-    root = new_folder(spark, "validation")
-    valid = store(result.valid, root, "valid_records").read()
-    rejected = store(result.rejected, root, "quarantine").read()
-    store(result.summary, root, "batch_summaries")
-    ids = ("row_id", "batch_id")
-    return valid.select(*ids, F.lit(True).alias("is_valid")).unionByName(
-        rejected.select(*ids, F.lit(False).alias("is_valid"), "validation_errors"),
-        allowMissingColumns=True,
-    )
+    return _stored_verdicts(result, "row_id", "batch_id")
+
+
+def validate_with_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for feeds that write dates in several ways; also show how each date was read."""
+    written = F.col("production_date")
+    reading = {
+        "date_format": fitting_format(written, FEED_DATE_FORMATS),
+        "day": parse_date(written, FEED_DATE_FORMATS),
+    }
+    records = _records(spark, data_dir).withColumns(reading)
+    result = validation.validate_batches(records, _batches(spark, data_dir), FEED_DATE_FORMATS)
+    verdicts = _stored_verdicts(result, "row_id", "batch_id", *reading)
+    return verdicts.withColumnRenamed("day", "parsed_date")
 
 
 def parse_record_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +149,17 @@ def stream_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.track_yearly_totals(*_arriving(spark, data_dir), new_folder(spark, "stream"))
 
 
+def _stored_verdicts(result: validation.Validation, *shown: str) -> DataFrame:
+    root = new_folder(result.valid.sparkSession, "validation")
+    valid = store(result.valid, root, "valid_records").read()
+    rejected = store(result.rejected, root, "quarantine").read()
+    store(result.summary, root, "batch_summaries")
+    return valid.select(*shown, F.lit(True).alias("is_valid")).unionByName(
+        rejected.select(*shown, F.lit(False).alias("is_valid"), "validation_errors"),
+        allowMissingColumns=True,
+    )
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_records")
 

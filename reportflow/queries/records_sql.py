@@ -62,6 +62,26 @@ VALIDATE_RECORDS = f"""{WITH_CHECKED}
 SELECT row_id, batch_id, validation_errors IS NULL AS is_valid, validation_errors FROM checked
 """
 
+# How each date format other than ISO is rewritten as an ISO date.
+_REWRITES = {
+    "yyyy/MM/dd": (r"^(\d{4})/(\d\d)/(\d\d)$", r"\1-\2-\3"),
+    "MM/dd/yyyy": (r"^(\d\d)/(\d\d)/(\d{4})$", r"\3-\1-\2"),
+    "dd/MM/yyyy": (r"^(\d\d)/(\d\d)/(\d{4})$", r"\3-\2-\1"),
+    "FYyyyy": (r"^FY(\d{4})$", r"\1-01-01"),
+}
+_READINGS = {"iso": day("production_date")} | {
+    name: day(f"regexp_replace(production_date, '{shape}', '{iso}')")
+    for name, (shape, iso) in _REWRITES.items()
+}
+_FIRST_FORMAT = " ".join(f"WHEN ({sql}) IS NOT NULL THEN '{n}'" for n, sql in _READINGS.items())
+_FIRST_READING = f"coalesce({', '.join(_READINGS.values())})"
+
+VALIDATE_WITH_DATE_FORMATS = f"""{WITH_CHECKED.replace(_READINGS["iso"], _FIRST_READING)}
+SELECT row_id, batch_id, CASE {_FIRST_FORMAT} END AS date_format, parsed_date,
+       validation_errors IS NULL AS is_valid, validation_errors
+FROM checked
+"""
+
 PARSE_RECORD_VALUES = f"{WITH_CHECKED} SELECT row_id, parsed_volume, parsed_date FROM parsed"
 
 VALID_RECORDS = f"""{WITH_CHECKED}

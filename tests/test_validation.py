@@ -12,10 +12,12 @@ from reportflow.errors import LoadError
 from reportflow.operators.conform import conform, enforce
 from reportflow.operators.issues import issue_rows, recover_records
 from reportflow.operators.validation import check_records, validate
+from reportflow.queries.records import duplicate_key_groups
+from reportflow.queries.records_sql import DUPLICATE_KEY_GROUPS
 from reportflow.schemas import ETL_RUNS, OIL_PRODUCTION, RECORD_KEY
 from reportflow.sources.datasets import read_table
 from tests.builders import record
-from tests.compare import assert_same_rows, frame, tuples
+from tests.compare import assert_matches_sql, assert_same_rows, frame, tuples
 
 NOW = datetime(2026, 1, 1, 12)
 
@@ -149,3 +151,9 @@ def test_strict_conforming_fails_on_a_violation(spark, table, schema, value, vio
 def test_strict_conforming_fails_on_a_repeated_id(spark):
     with pytest.raises(LoadError, match="oil_production: id 4 is repeated"):
         enforce(frame(spark, "id bigint", [(3,), (4,), (4,)]), OIL_PRODUCTION)
+
+
+def test_duplicate_groups_are_the_same_when_batches_count_as_large(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("reportflow.analytics.records.TASK_ROWS", 2)
+    groups = duplicate_key_groups(spark, odd_dir)
+    assert assert_matches_sql(groups, odd_dir, DUPLICATE_KEY_GROUPS) > 0
