@@ -7,10 +7,10 @@ window, and only the few large ones take a costlier way that keeps them spread o
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from reportflow.operators.joins import attach, broadcast_if_small
+from reportflow.operators.joins import attach, broadcast_at_size, broadcast_bytes
 from reportflow.session import materialize
 
 # The most rows of one group that a task is given.
@@ -23,8 +23,9 @@ def large_groups(
     """The keys and ``aggregates`` of the groups above ``max_rows``, if there are any."""
     named = (value.alias(name) for name, value in aggregates.items())
     groups = rows.groupBy(*keys).agg(F.count("*").alias("_size"), *named)
-    large = materialize(groups.where(F.col("_size") > max_rows).drop("_size"))
-    return None if large.isEmpty() else broadcast_if_small(large)
+    large, seen = groups.where(F.col("_size") > max_rows).drop("_size"), Observation()
+    large = materialize(large.observe(seen, broadcast_bytes(large).alias("bytes")))
+    return broadcast_at_size(large, size) if (size := seen.get["bytes"]) else None
 
 
 def over_small_groups(

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
@@ -27,9 +27,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Spark knows only a wild estimate of its size, and would shuffle the large side to find out.
     """
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    return broadcast_at_size(rows, rows.agg(broadcast_bytes(rows)).first()[0])
+
+
+def broadcast_bytes(rows: DataFrame) -> Column:
+    """An aggregate for what ``rows`` would take as a broadcast; 0 only if there are none."""
+    row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
+def broadcast_at_size(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
 
 
 def labelled_union(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:

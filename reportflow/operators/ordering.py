@@ -7,6 +7,7 @@ each slice, and pass on between slices only the little that the next one needs.
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +18,7 @@ from reportflow.operators.joins import attach
 from reportflow.session import materialize
 
 SLICE_ROWS = TASK_ROWS
+RANGES_PER_TASK = 4
 
 
 class Numbered(NamedTuple):
@@ -47,11 +49,45 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> Numbered:
     for part, first_tick, count in parts:
         shifts[part] = size - first_tick
         size += count
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_part")
+    shift = F.get(_integers(shifts), "_part")
     numbered = ranged.withColumn("position", F.col("_tick") + shift)
     return Numbered(numbered.drop("_part", "_tick"), size)
 
 
+def with_offsets(rows: DataFrame, key: str, **sizes: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Add, under each name, the sum of that size over the rows with a lower ``key``.
+
+    Also returns the sum of each size over all rows. ``key`` is a unique integer. The rows are read
+    three times, so they should be stored ones. They are not sorted as a whole: quantiles cut
+    them into ranges, and one row of sums per range is collected.
+    """
+    ranges = RANGES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    quantiles = rows.approxQuantile(key, [n / ranges for n in range(1, ranges)], 0.25 / ranges)
+    cuts = [min(int(cut), 2**63 - 1) for cut in quantiles]
+
+    def narrow(passed: Column, step: Column) -> Column:
+        is_passed = F.get(_integers(cuts), passed + step - 1) <= F.col(key)
+        return F.when(is_passed, passed + step).otherwise(passed)
+
+    steps = F.lit([2**bit for bit in range(len(cuts).bit_length(), -1, -1)])
+    ranged = rows.withColumn("_range", F.aggregate(steps, F.lit(0), narrow))
+    sums = ranged.groupBy("_range").agg(*(F.sum(size).alias(n) for n, size in sizes.items()))
+    by_range = {row["_range"]: row for row in sums.collect()}
+    in_range = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    offsets, totals = {}, {}
+    for name, size in sizes.items():
+        own = (by_range[n][name] if n in by_range else 0 for n in range(len(cuts) + 1))
+        *starts, totals[name] = accumulate(own, initial=0)
+        offsets[name] = F.get(_integers(starts), "_range") + F.sum(size).over(in_range) - size
+    return ranged.withColumns(offsets).drop("_range"), totals
+
+
+def number_stored_rows(rows: DataFrame, key: str) -> Numbered:
+    """Like ``number_rows`` by a unique integer, for rows that need not be stored once more."""
+    numbered, totals = with_offsets(rows, key, position=F.lit(1))
+    return Numbered(numbered, totals["position"])
+
+
 def look_back(
     rows: DataFrame,
     group: Sequence[str],
@@ -148,5 +184,10 @@ def _preceding(partition: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _integers(values: Sequence[int]) -> Column:
+    """An array literal that takes one call to build, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
+
+
 def _slice_of(position: Column) -> Column:
     return F.floor(position / SLICE_ROWS)
