@@ -8,8 +8,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportflow.plans import maintenance
+from reportflow.plans import maintenance, migration
 from reportflow.plans.reports import REPORTS, USUAL_REPORTS
+from reportflow.plans.sheet_archive import SheetArchive
 from reportflow.plans.workbook_refresh import (
     RETRIES,
     RETRY_WAIT,
@@ -18,9 +19,9 @@ from reportflow.plans.workbook_refresh import (
     with_retry,
 )
 from reportflow.queries import audit, production, records, sheets, storage, workbooks
-from reportflow.schemas import PRODUCTION_TABLES
 from reportflow.session import build_session
-from reportflow.sources.database import Database, DatabaseTable
+from reportflow.sources.database import Database
+from reportflow.sources.database_warehouse import DatabaseWarehouse
 from reportflow.sources.datasets import read_table
 from reportflow.sources.inbox import Inbox
 from reportflow.sources.logs import Run
@@ -66,15 +67,11 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Replace the oil table and then the gas table from the delivered workbooks."""
     warehouse, inbox = _warehouse(spark, args), _inbox(spark, args)
 
-    def in_database(source_name: str) -> DatabaseTable:
-        return DatabaseTable(spark, Database.from_environment(), PRODUCTION_TABLES[source_name])
-
     def attempt() -> list[Run]:
-        targets = in_database if args.to_database else None
         try:
-            return refresh_all(warehouse, inbox, PRODUCTION_SPECS, args.strict, targets)
+            return refresh_all(warehouse, inbox, PRODUCTION_SPECS, args.strict)
         finally:
-            _compact_run_log(warehouse)
+            warehouse.runs.compact()
 
     with_retry(attempt, args.retries, timedelta(seconds=args.retry_wait))
 
@@ -88,14 +85,14 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
     """Log each delivered workbook as its own run, without loading any."""
     warehouse = _warehouse(spark, args).create()
     audit_workbooks(warehouse, _inbox(spark, args))
-    _compact_run_log(warehouse)
+    warehouse.runs.compact()
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Update the publishers' snapshots from the workbooks that came since the last call."""
     warehouse = _warehouse(spark, args)
     watch_inbox(warehouse, _inbox(spark, args))
-    _compact_run_log(warehouse)
+    warehouse.runs.compact()
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -118,12 +115,22 @@ def _close_abandoned(spark: SparkSession, args: Namespace) -> None:
     """Mark the runs that never finished as failed."""
     warehouse = _warehouse(spark, args)
     closed = maintenance.close_abandoned(warehouse, warehouse.clock(), timedelta(hours=args.hours))
-    _deliver(closed)
+    _deliver(closed, args.output)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Copy the warehouse's four tables to the database that the environment names."""
-    maintenance.publish(_warehouse(spark, args), Database.from_environment())
+    """Replace the four tables of the environment's database by those of the warehouse."""
+    migration.publish(_warehouse(spark, args), Database.from_environment())
+
+
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Add to the environment's database the rows of the warehouse that it lacks."""
+    migration.migrate(_warehouse(spark, args), Database.from_environment())
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Add the sheets of new workbooks to an archive, and list the files that cannot be read."""
+    _deliver(SheetArchive(spark, args.archive).add(_inbox(spark, args)), args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -140,6 +147,8 @@ def _deliver(rows: DataFrame, folder: str | None = None) -> None:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    if getattr(args, "in_database", False):
+        return DatabaseWarehouse(spark, args.warehouse, Database.from_environment())
     return Warehouse(spark, args.warehouse, args.catalog_database)
 
 
@@ -150,10 +159,6 @@ def _inbox(spark: SparkSession, args: Namespace) -> Inbox:
     return Inbox(spark, args.inbox, elsewhere={name: at for name, at in given.items() if at})
 
 
-def _compact_run_log(warehouse: Warehouse) -> None:
-    warehouse.runs.compact(force=warehouse.catalog_database is not None)
-
-
 def _parser() -> ArgumentParser:
     stored = ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
@@ -176,6 +181,11 @@ def _parser() -> ArgumentParser:
         options.set_defaults(command=command)
         return options
 
+    in_database = {
+        "dest": "in_database",
+        "action": "store_true",
+        "help": "the production tables and both logs are in the environment's database",
+    }
     add("init", _init, stored)
     add("unpack", _unpack, sampled).add_argument("--inbox", required=True)
     for options, retries in (
@@ -184,20 +194,24 @@ def _parser() -> ArgumentParser:
     ):
         wait = RETRY_WAIT.total_seconds()
         options.add_argument("--strict", action="store_true", help="fail on any bad workbook")
-        options.add_argument("--to-database", action="store_true", help="load through JDBC")
+        options.add_argument("--to-database", **in_database)
         options.add_argument("--retries", type=int, default=retries)
         options.add_argument("--retry-wait", type=float, default=wait, metavar="SECONDS")
     add("audit", _audit, stored, delivered)
     add("watch", _watch, stored, delivered)
     options = add("report", _report, stored, written)
     options.add_argument("--only", nargs="+", choices=REPORTS, default=USUAL_REPORTS)
+    options.add_argument("--from-database", **in_database)
     options.add_argument("--explain", action="store_true", help="also print each query plan")
     options = add("purge", _purge, stored)
     options.add_argument("--before", required=True, type=datetime.fromisoformat)
     hours = maintenance.RUN_TIME_LIMIT / timedelta(hours=1)
-    options = add("close-abandoned", _close_abandoned, stored)
+    options = add("close-abandoned", _close_abandoned, stored, written)
     options.add_argument("--hours", type=float, default=hours, help="time limit of a run")
     add("publish", _publish, stored)
+    add("migrate", _migrate, stored)
+    options = add("archive", _archive, delivered, written)
+    options.add_argument("--archive", required=True, help="folder of the decoded sheets")
     options = add("query", _query, sampled, written)
     options.add_argument("name", choices=named_queries(), metavar="NAME", help="%(choices)s")
     return parser

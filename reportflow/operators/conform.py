@@ -51,7 +51,8 @@ def enforce(rows: DataFrame, table: Table, now: datetime | None = None) -> DataF
     """Like ``conform``, but strict, as a database would be.
 
     A violation fails the job that computes the rows, which costs no extra pass. Ids that come
-    with the rows are checked for repeats at once.
+    with the rows are checked for repeats at once. If the rows have a ``position``, the error names
+    it; that also keeps Spark from testing rows early that never get one.
     """
     if table.id_column in rows.columns:
         repeated = rows.groupBy(table.id_column).count().where(F.col("count") > 1).first()
@@ -59,6 +60,8 @@ def enforce(rows: DataFrame, table: Table, now: datetime | None = None) -> DataF
             raise LoadError(table.name, f"{table.id_column} {repeated[0]} is repeated")
     violation = F.col("violation")
     message = F.concat(F.lit(f"A row does not fit table {table.name}: "), violation)
+    if "position" in rows.columns:
+        message = F.concat_ws(" at position ", message, "position")
     fits = F.assert_true(violation.isNull(), message).isNull()
     return conform(rows, table, now).where(fits).drop("violation")
 

@@ -17,7 +17,7 @@ from reportflow.schemas import RECORD_COLUMNS, RECORD_KEY
 UNKNOWN_ERROR = "unknown_error"
 
 # These say where a record came from. They are no part of the record, so not of its JSON either.
-LINEAGE_COLUMNS = ("run_id", "doc_id", "spec_name", "batch_id", "row_id", "submitted_at")
+LINEAGE_COLUMNS = ("run_id", "doc_id", "spec_name", "batch_id", "row_id", "submitted_at", "_place")
 
 
 def issue_rows(rejected: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Run a caller's own extract, transform and load inside the fixed validation and audit frame."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportflow.functions.dates import ISO_ONLY
 from reportflow.operators.validation import (
     check_batches,
     check_records,
@@ -25,13 +26,15 @@ class Stages:
     """A source's own steps.
 
     ``transform`` returns production records with a unique ``row_id``, by which issues point at
-    them. ``load`` gets only the valid ones, with typed date and volume. The records are computed
-    once, so the stages may read something that changes or is slow.
+    them. ``load`` gets only the valid ones, with typed date and volume. The checked records are
+    stored once, so counters, issues and load all see the same rows. Dates that come as text are
+    read by ``date_formats``.
     """
 
     extract: Callable[[SparkSession], DataFrame]
     transform: Callable[[DataFrame], DataFrame]
     load: Callable[[DataFrame], object]
+    date_formats: Sequence[str] = ISO_ONLY
 
 
 def run_source(warehouse: Warehouse, source_name: str, stages: Stages) -> Run:
@@ -39,8 +42,8 @@ def run_source(warehouse: Warehouse, source_name: str, stages: Stages) -> Run:
     with warehouse.runs.audited(source_name) as run:
         extracted = stages.extract(warehouse.spark)
         try:
-            records = materialize(stages.transform(extracted))
-            checked = materialize(check_records(records))
+            records = stages.transform(extracted)
+            checked = materialize(check_records(records, date_formats=stages.date_formats))
         except Exception:
             # Extraction is lazy, so it may be what failed; then nothing counts as extracted.
             with suppress(Exception):
@@ -63,8 +66,8 @@ def run_batches(warehouse: Warehouse, batches: DataFrame, stages: Stages) -> Non
         warehouse.table(BATCH_RUNS).create().append(runs.started)
         extracted = stages.extract(warehouse.spark)
         try:
-            records = materialize(stages.transform(extracted))
-            checked = materialize(check_batches(records, batches))
+            records = stages.transform(extracted)
+            checked = materialize(check_batches(records, batches, stages.date_formats))
         except Exception:
             with suppress(Exception):
                 sizes = extracted.groupBy("batch_id").agg(F.count("*").alias("rows_extracted"))
@@ -86,7 +89,7 @@ def log_batch_issues(warehouse: Warehouse, records: DataFrame, batches: DataFram
     checked = materialize(checked.select("batch_id", "source_name", "validation_errors", reject))
     sources = checked.groupBy("batch_id").agg(F.min("source_name").alias("source_name"))
     with warehouse.runs.audited_all(sources, "batch_id") as runs:
-        runs.counters = _counters(checked, "batch_id")
+        runs.counters = _counters(checked, "batch_id").withColumn("rows_loaded", F.lit(0))
         rejected = checked.where(is_rejected()).select("reject.*")
         return _log_rejects(warehouse, rejected, runs.started)
 

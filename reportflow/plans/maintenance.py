@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportflow.functions.dates import timestamp_literal
-from reportflow.schemas import CORE_TABLES, ETL_RUNS, FAILED, RUNNING
-from reportflow.sources.database import Database, DatabaseTable
+from reportflow.schemas import FAILED, RUNNING
 from reportflow.sources.warehouse import Warehouse
 
 ABANDONED = "abandoned"
@@ -22,7 +21,7 @@ def purge_runs(warehouse: Warehouse, started_before: datetime) -> None:
     """
     is_old = F.coalesce(F.col("started_at") < timestamp_literal(started_before), F.lit(False))
     old_runs = warehouse.runs.read().where(is_old)
-    warehouse.issues.table.replace(warehouse.issues.read().join(old_runs, "run_id", "left_anti"))
+    warehouse.issues.adopt(warehouse.issues.read().join(old_runs, "run_id", "left_anti"))
     warehouse.runs.rewrite(lambda runs: runs.where(~is_old))
 
 
@@ -42,17 +41,3 @@ def close_abandoned(
     abandoned = warehouse.runs.read().where(is_abandoned)
     warehouse.runs.rewrite(lambda runs: runs.withColumns(changes))
     return warehouse.runs.read().join(abandoned, "run_id", "left_semi")
-
-
-def publish(warehouse: Warehouse, database: Database) -> list[DatabaseTable]:
-    """Copy the four tables to a relational database, for dashboards that read from one.
-
-    Missing tables are created, and the rows of existing ones are replaced.
-    """
-    published = []
-    for definition in CORE_TABLES:
-        source = warehouse.runs if definition is ETL_RUNS else warehouse.table(definition)
-        target = DatabaseTable(warehouse.spark, database, definition).create()
-        target.replace(source.read())
-        published.append(target)
-    return published

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from reportflow.analytics import issue_review, production, runs, series
 from reportflow.sources.warehouse import Warehouse
 from reportflow.specs import GAS, OIL
+from reportflow.streaming.deliveries import PublisherSnapshots
 
 
 def _month_start(moment: datetime) -> datetime:
@@ -20,6 +21,7 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "overview": lambda w: production.overview(w.read_production()),
     "top-operators": lambda w: production.top_operators(w.read_production()),
     "unit-slips": lambda w: series.unit_slips(series.series_points(w.read_production())),
+    "snapshots": lambda w: PublisherSnapshots(w).read(),
     "latest-runs": lambda w: runs.most_recent(w.runs.read()),
     "audit-summary": lambda w: runs.yearly_summary(w.runs.read()),
     "freshness": lambda w: runs.freshness(w.runs.read(), _month_start(w.clock())),

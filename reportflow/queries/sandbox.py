@@ -1,10 +1,15 @@
 """Fresh inboxes and warehouses in the shared folder, filled from the tables of a data folder."""
 
+import uuid
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from reportflow.schemas import ETL_RUNS, QUALITY_ISSUES, Table
-from reportflow.session import new_folder
+from reportflow.schemas import Table
+from reportflow.session import is_local, new_folder
+from reportflow.sources.database import Database
 from reportflow.sources.datasets import read_table
 from reportflow.sources.inbox import Inbox
 from reportflow.sources.warehouse import Warehouse
@@ -22,7 +27,17 @@ def new_inbox(spark: SparkSession, data_dir: str, *specs: ReportSpec) -> Inbox:
 def new_warehouse(spark: SparkSession, data_dir: str, *copied: Table) -> Warehouse:
     """A warehouse whose ``copied`` tables start as those of the data folder, the rest empty."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse")).create()
-    fill = {ETL_RUNS: warehouse.runs.adopt, QUALITY_ISSUES: warehouse.issues.adopt}
     for table in copied:
-        fill.get(table, warehouse.table(table).replace)(read_table(spark, data_dir, table.name))
+        warehouse.table(table).replace(read_table(spark, data_dir, table.name))
     return warehouse
+
+
+def new_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The database that the environment names, with table names that nothing else uses.
+
+    A single-machine session may go without, and then gets one inside its own process.
+    """
+    if is_local(spark) and not Database.is_configured():
+        return Database.in_process(spark)
+    prefix = f"trial_{uuid.uuid4().hex[:12]}_"
+    return nullcontext(replace(Database.from_environment(), table_prefix=prefix))

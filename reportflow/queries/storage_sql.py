@@ -73,3 +73,31 @@ UNION ALL
 SELECT 'date', id, field_name, operator, production_date, volume_m3
 FROM oil_production WHERE production_date BETWEEN DATE '2020-01-01' AND DATE '2021-12-31'
 """
+
+_PRODUCTION_OUTCOME = """
+    if(greatest(length(field_name), length(operator)) > 200 OR length(province) > 10,
+       'too_long', 'loaded'), id, concat(field_name, operator, province)"""
+
+DATABASE_MIGRATION = f"""
+WITH runs AS (
+    SELECT 'etl_runs' AS table_name,
+           if(length(source_name) > 100 OR length(status) > 20, 'too_long', 'loaded') AS outcome,
+           run_id AS id, concat(source_name, status, error_message) AS texts
+    FROM etl_runs
+), everything AS (
+    FROM runs
+    UNION ALL SELECT 'oil_production', {_PRODUCTION_OUTCOME} FROM oil_production
+    UNION ALL SELECT 'gas_production', {_PRODUCTION_OUTCOME} FROM gas_production
+    UNION ALL SELECT 'quality_issues',
+        CASE WHEN greatest(length(source_name), length(row_identifier), length(issue_type)) > 100
+             THEN 'too_long'
+             WHEN run_id IS NOT NULL
+                  AND run_id NOT IN (SELECT id FROM runs WHERE outcome = 'loaded')
+             THEN 'orphan' ELSE 'loaded' END,
+        issue_id, concat(source_name, row_identifier, issue_type, issue_detail)
+    FROM quality_issues
+)
+SELECT table_name, outcome, count(*) AS row_count, max(id) AS max_id,
+       CAST(sum(length(texts)) AS BIGINT) AS text_length
+FROM everything GROUP BY ALL
+"""

@@ -20,7 +20,10 @@ RECORD_COLUMNS = (*RECORD_KEY, "volume_m3")
 
 @dataclass(frozen=True)
 class Field:
-    """A stored column. A ``stamped`` one defaults to the time of writing."""
+    """A stored column. A ``stamped`` one defaults to the time of writing.
+
+    In a database it may be ``indexed``, or hold the ids of the table that it ``references``.
+    """
 
     name: str
     type: str
@@ -28,6 +31,8 @@ class Field:
     max_length: int | None = None
     default: str | int | None = None
     stamped: bool = False
+    indexed: bool = False
+    references: str | None = None
 
 
 @dataclass(frozen=True)
@@ -65,9 +70,9 @@ _WORKBOOK = Field("doc_id", "bigint")
 
 _PRODUCTION_FIELDS = (
     Field("id", "bigint", required=True),
-    Field("field_name", "string", max_length=NAME_LENGTH),
+    Field("field_name", "string", max_length=NAME_LENGTH, indexed=True),
     Field("operator", "string", max_length=NAME_LENGTH),
-    Field("production_date", "date"),
+    Field("production_date", "date", indexed=True),
     Field("volume_m3", VOLUME),
     Field("province", "string", max_length=10, default="AB"),
     Field("loaded_at", "timestamp_ntz", stamped=True),
@@ -81,10 +86,10 @@ ETL_RUNS = Table(
     "etl_runs",
     (
         Field("run_id", "bigint", required=True),
-        Field("source_name", "string", required=True, max_length=100),
+        Field("source_name", "string", required=True, max_length=100, indexed=True),
         Field("started_at", "timestamp_ntz", stamped=True),
         Field("finished_at", "timestamp_ntz"),
-        Field("status", "string", required=True, max_length=20, default=RUNNING),
+        Field("status", "string", required=True, max_length=20, default=RUNNING, indexed=True),
         *(Field(counter, "bigint", default=0) for counter in RUN_COUNTERS),
         Field("error_rate", RATE, default=0),
         Field("error_message", "string"),
@@ -96,7 +101,7 @@ QUALITY_ISSUES = Table(
     "quality_issues",
     (
         Field("issue_id", "bigint", required=True),
-        Field("run_id", "bigint"),
+        Field("run_id", "bigint", indexed=True, references=ETL_RUNS.name),
         Field("source_name", "string", required=True, max_length=100),
         Field("row_identifier", "string", max_length=100),
         Field("issue_type", "string", required=True, max_length=100),

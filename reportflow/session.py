@@ -23,10 +23,6 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams never forget a key, so their state has to be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # One refresh generates more classes than the default cache holds, and repeats them per source.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the call site of every column expression is most of the time it takes to build a plan.

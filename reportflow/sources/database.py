@@ -2,17 +2,16 @@
 
 import os
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from urllib.parse import quote, unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from reportflow.errors import LoadError, load_errors
-from reportflow.schemas import Table
+from reportflow.errors import load_errors
+from reportflow.schemas import CORE_TABLES, Field, Table
 from reportflow.session import is_local
 
 URL_SETTING, PASSWORD_SETTING = "DATABASE_URL", "POSTGRES_PASSWORD"
@@ -26,15 +25,22 @@ DEFAULT_SETTINGS = {
 INSERT_BATCH_ROWS = 1_000
 LOAD_ATTEMPTS = 3
 
+_RETURN_GENERATED_KEYS = 1
+
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection. ``connections`` limits how many tasks use the database at a time."""
+    """A JDBC connection to PostgreSQL or Derby.
+
+    ``connections`` limits how many tasks use the database at a time. All table names start with
+    ``table_prefix``, by which a trial keeps clear of the real tables.
+    """
 
     url: str = field(repr=False)
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     connections: int = 8
+    table_prefix: str = ""
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> "Database":
@@ -83,80 +89,216 @@ class Database:
         given = {"url": self.url, "user": self.user, "password": self.password}
         return {name: value for name, value in given.items() if value is not None}
 
+    @contextmanager
+    def transaction(self, spark: SparkSession) -> Iterator["Transaction"]:
+        """Statements that are committed together when the block ends, or not at all."""
+        properties = spark._jvm.java.util.Properties()
+        for name in self.options().keys() - {"url"}:
+            properties.setProperty(name, getattr(self, name))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        with closing(connection):
+            connection.setAutoCommit(False)
+            try:
+                yield Transaction(connection)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def column_type(self, column: Field) -> str:
+        if column.type != "string":
+            return column.type.upper().removesuffix("_NTZ")
+        if column.max_length is None:
+            return "CLOB" if self._is_derby else "TEXT"
+        # Derby counts a character beyond the basic plane twice.
+        return f"VARCHAR({column.max_length * (2 if self._is_derby else 1)})"
+
+    def column_default(self, column: Field) -> str | None:
+        if column.stamped:
+            return "CURRENT_TIMESTAMP" if self._is_derby else "(now() AT TIME ZONE 'UTC')"
+        return None if column.default is None else repr(column.default)
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+
+class Transaction:
+    """Single statements on an open connection. Parameters are sent as text."""
+
+    def __init__(self, connection):
+        self._connection = connection
+
+    def execute(self, sql: str, *parameters: object) -> int:
+        """Run a statement, and return the number of rows that it changed."""
+        return self._prepared(sql, parameters).executeUpdate()
+
+    def insert(self, sql: str, *parameters: object) -> int:
+        """Insert one row, and return the id that the database gave it."""
+        statement = self._prepared(sql, parameters, _RETURN_GENERATED_KEYS)
+        statement.executeUpdate()
+        return _first_integer(statement.getGeneratedKeys())
+
+    def integer(self, sql: str) -> int:
+        """The one integer that a query returns; 0 for null."""
+        return _first_integer(self._prepared(sql, ()).executeQuery())
+
+    def is_generated(self, table: str, column: str) -> bool:
+        """Whether the database fills a column with ids of its own."""
+        with closing(self._prepared(f"SELECT {column} FROM {table}", ())) as statement:
+            return statement.getMetaData().isAutoIncrement(1)
+
+    def _prepared(self, sql: str, parameters: Sequence[object], *options: int):
+        statement = self._connection.prepareStatement(sql, *options)
+        for place, value in enumerate(parameters, 1):
+            statement.setString(place, None if value is None else str(value))
+        return statement
+
 
 class DatabaseTable:
     """The table ``definition`` in a database. Loads can use it in place of a ``StoredTable``.
 
-    Each task commits its own rows, so unlike a stored table it is not replaced in one step.
+    Tasks write a load's rows to a staging table, from which one transaction moves them. So a load
+    takes effect whole or not at all. No load creates the table itself.
     """
 
     def __init__(self, spark: SparkSession, database: Database, definition: Table):
         self.spark = spark
         self.database = database
         self.definition = definition
-        self.name = definition.name
+        self.name = database.table_prefix + definition.name
+        self._id = f'"{definition.id_column}"'
 
     def create(self) -> "DatabaseTable":
-        """Create the table, with the database's default column types, unless it exists."""
-        nulls = (F.lit(None).cast(f.type).alias(f.name) for f in self.definition.fields)
-        self._write(self.spark.range(0).select(*nulls), "ignore")
+        """Create the table with its keys, limits, defaults and indexes, unless it exists."""
+        with suppress(Py4JJavaError):
+            self._require()
+            return self
+        with self.database.transaction(self.spark) as transaction:
+            columns = ", ".join(map(self._column_ddl, self.definition.fields))
+            transaction.execute(f"CREATE TABLE {self.name} ({columns})")
+            for name in (column.name for column in self.definition.fields if column.indexed):
+                transaction.execute(f'CREATE INDEX {self.name}_by_{name} ON {self.name} ("{name}")')
         return self
 
     def read(self) -> DataFrame:
         """The table's rows, fetched in parallel by ranges of ids."""
-        low, high = self._query(f'min("{self._id}") AS low_id, max("{self._id}") AS high_id')
         ranges = {
-            "partitionColumn": self._id,
-            "lowerBound": low or 0,
-            "upperBound": high or 0,
+            "partitionColumn": self.definition.id_column,
+            "lowerBound": self._integer(f"SELECT min({self._id}) FROM {self.name}"),
+            "upperBound": self._integer(f"SELECT max({self._id}) FROM {self.name}"),
             "numPartitions": self.database.connections,
         }
-        return self._reader().options(dbtable=self.name, **ranges).load()
+        reader = self.spark.read.format("jdbc").options(fetchsize=10_000, preferTimestampNTZ=True)
+        return reader.options(dbtable=self.name, **ranges, **self.database.options()).load()
 
     def replace(self, rows: DataFrame) -> None:
-        """Empty the table, keeping its definition, and insert ``rows``.
+        """Empty the table, keeping its definition, and insert ``rows``."""
+        parents = {column.references for table in CORE_TABLES for column in table.fields}
+        emptying = "DELETE FROM" if self.definition.name in parents else "TRUNCATE TABLE"
+        with self._loading(rows, self.definition.columns) as (transaction, insert):
+            transaction.execute(f"{emptying} {self.name}")
+            transaction.execute(insert)
+            self._generate_ids_above_stored(transaction)
+
+    def add_missing(self, rows: DataFrame) -> None:
+        """Insert those of ``rows`` whose ids the table does not hold."""
+        held = f"SELECT 1 FROM {self.name} held WHERE held.{self._id} = staged.{self._id}"
+        with self._loading(rows, self.definition.columns) as (transaction, insert):
+            if transaction.execute(f"{insert} WHERE NOT EXISTS ({held})"):
+                self._generate_ids_above_stored(transaction)
 
-        The rows are counted first, so one that cannot be computed fails the load while the table
-        is still whole. A task that is lost just after its commit inserts its rows a second time;
-        the count shows that too, and the load starts over.
+    def append_in_order(self, rows: DataFrame, order: str) -> None:
+        """Insert rows that have no ids yet. The database numbers them by the column ``order``."""
+        columns = [name for name in self.definition.columns if name != self.definition.id_column]
+        with self._loading(rows, columns, order) as (transaction, insert):
+            transaction.execute(f'{insert} ORDER BY "{order}"')
+
+    def insert_row(self, **values: object) -> int:
+        """Commit one row, with defaults for the other columns, and return its new id."""
+        places = ", ".join(map(self._parameter, values))
+        sql = f"INSERT INTO {self.name} ({_quoted(values)}) VALUES ({places})"
+        with load_errors(self.name), self.database.transaction(self.spark) as transaction:
+            return transaction.insert(sql, *values.values())
+
+    def update_row(self, row_id: int, **values: object) -> None:
+        """Commit new values for the row with this id, if there is one."""
+        changes = ", ".join(f'"{name}" = {self._parameter(name)}' for name in values)
+        sql = f"UPDATE {self.name} SET {changes} WHERE {self._id} = {row_id:d}"
+        with load_errors(self.name), self.database.transaction(self.spark) as transaction:
+            transaction.execute(sql, *values.values())
+
+    @contextmanager
+    def _loading(
+        self, rows: DataFrame, columns: Sequence[str], *more: str
+    ) -> Iterator[tuple[Transaction, str]]:
+        """Stage the rows, and give a transaction and the statement that inserts their ``columns``.
+
+        A task that is lost just after its commit stages its rows a second time. The count shows
+        that, and staging starts over.
         """
+        staging, rows = f"staged_{uuid.uuid4().hex}", rows.select(*columns, *more)
         with load_errors(self.name):
-            # Spark would create a missing table, and hide that the load went to the wrong place.
-            self._row_count()
+            self._require()
             expected = rows.count()
-            for _ in range(LOAD_ATTEMPTS):
-                self._write(rows, "overwrite")
-                if self._row_count() == expected:
-                    return
-        raise LoadError(self.name, f"it does not hold the {expected} rows that were sent")
+            try:
+                for _ in range(LOAD_ATTEMPTS):
+                    self._write(rows, staging, "overwrite")
+                    if self._integer(f"SELECT count(*) FROM {staging}") == expected:
+                        break
+                else:
+                    raise RuntimeError(f"the database did not get just the {expected} rows sent")
+                names = _quoted(columns)
+                insert = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging} staged"
+                with self.database.transaction(self.spark) as transaction:
+                    yield transaction, insert
+            finally:
+                with suppress(Py4JJavaError), self.database.transaction(self.spark) as transaction:
+                    transaction.execute(f"DROP TABLE {staging}")
 
-    def append(self, rows: DataFrame) -> None:
-        with load_errors(self.name):
-            self._row_count()
-            self._write(rows, "append")
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        options = {"batchsize": INSERT_BATCH_ROWS, "numPartitions": self.database.connections}
+        options |= {"dbtable": table, **self.database.options()}
+        rows.write.save(format="jdbc", mode=mode, **options)
 
-    @property
-    def _id(self) -> str:
-        return self.definition.id_column
-
-    def _row_count(self) -> int:
-        return self._query("count(*) AS row_count")[0]
-
-    def _query(self, aggregates: str) -> tuple:
-        query = f"SELECT {aggregates} FROM {self.name}"
-        return tuple(self._reader().option("query", query).load().collect()[0])
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(
-            **self.database.options(), fetchsize=10_000, preferTimestampNTZ=True
-        )
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        options = {
-            "dbtable": self.name,
-            "truncate": True,
-            "batchsize": INSERT_BATCH_ROWS,
-            "numPartitions": self.database.connections,
-            **self.database.options(),
-        }
-        rows.select(*self.definition.columns).write.save(format="jdbc", mode=mode, **options)
+    def _generate_ids_above_stored(self, transaction: Transaction) -> None:
+        if transaction.is_generated(self.name, self._id):
+            highest = transaction.integer(f"SELECT max({self._id}) FROM {self.name}")
+            restart = f"ALTER COLUMN {self._id} RESTART WITH {max(highest, 0) + 1}"
+            transaction.execute(f"ALTER TABLE {self.name} {restart}")
+
+    def _require(self) -> None:
+        self._integer(f"SELECT count(*) FROM {self.name} WHERE 1 = 0")
+
+    def _integer(self, query: str) -> int:
+        with self.database.transaction(self.spark) as transaction:
+            return transaction.integer(query)
+
+    def _parameter(self, name: str) -> str:
+        """Text is not cast, since a cast would cut it to the column's length without an error."""
+        column = self.definition.fields[self.definition.columns.index(name)]
+        if column.type == "string":
+            return "?"
+        return f"CAST(CAST(? AS VARCHAR(40)) AS {self.database.column_type(column)})"
+
+    def _column_ddl(self, column: Field) -> str:
+        parts = [f'"{column.name}"', self.database.column_type(column)]
+        if default := self.database.column_default(column):
+            parts.append(f"DEFAULT {default}")
+        if column.required:
+            parts.append("NOT NULL")
+        if column.name == self.definition.id_column:
+            parts.append("GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY")
+        if column.references:
+            parent = self.database.table_prefix + column.references
+            parts.append(f"REFERENCES {parent} ON DELETE CASCADE")
+        return " ".join(parts)
+
+
+def _quoted(names: Iterable[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)
+
+
+def _first_integer(result) -> int:
+    with closing(result):
+        result.next()
+        return result.getLong(1)

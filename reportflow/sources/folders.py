@@ -1,5 +1,8 @@
 """The few file-system calls that jobs need, on whatever storage the session is set up for."""
 
+import re
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # A file stream would otherwise ignore a file that is a week older than the newest it has seen.
@@ -8,7 +11,7 @@ NEVER_TOO_OLD = {"maxFileAge": "36500d"}
 
 def as_pattern(path: str) -> str:
     """A pattern for just ``path``. By it a stream can watch a file, or a folder yet to be made."""
-    parent, slash, name = path.rpartition("/")
+    parent, slash, name = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path).rpartition("/")
     return f"{parent}{slash}{{{name}}}"
 
 
@@ -18,7 +21,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path = self._hadoop("fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -35,29 +38,53 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def names(self) -> list[str]:
-        """The names directly inside; none if the folder does not exist."""
+        """The names directly inside, fetched in one piece; none if the folder does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
-
-    def empty_files(self) -> list[str]:
-        """The names of the files of length 0 directly inside, or its own if the path is one."""
-        entries = self._files.listStatus(self._path)
-        return [e.getPath().getName() for e in entries if e.getLen() == 0 and e.isFile()]
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files and of bytes below the path."""
-        summary = self._files.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+    def size_bytes(self) -> int:
+        """The size of all files below the path."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def has(self, name: str) -> bool:
-        return self._files.exists(self._path.suffix(f"/{name}"))
+        return self._files.exists(self._inside(name))
 
     def mark(self, name: str) -> None:
         """Put an empty file in the folder, creating the folder if need be."""
-        self._files.createNewFile(self._path.suffix(f"/{name}"))
+        self._files.create(self._inside(name), True).close()
+
+    def make(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def move(self, name: str, new_name: str) -> bool:
+        """Rename something below the folder. False means that it is no longer there."""
+        try:
+            moved = self._files.rename(self._inside(name), self._inside(new_name))
+        except Py4JJavaError:
+            if self.has(name):
+                raise
+            return False
+        if not moved and self.has(name):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
+        return moved
+
+    def discard(self) -> None:
+        """Remove a scratch folder that this application made."""
+        self._files.delete(self._path, True)
 
     def discard_at_exit(self) -> None:
-        """Have a scratch folder that this application made removed when the application ends."""
+        """The same, but only when the application ends."""
         self._files.deleteOnExit(self._path)
+
+    def _inside(self, name: str):
+        return self._path.suffix(f"/{name}")
+
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")

@@ -1,5 +1,6 @@
 """The audit trail: the log of runs, and the log of the issues that they found."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,16 +15,14 @@ from reportflow.functions.dates import timestamp_literal
 from reportflow.functions.numbers import error_rate
 from reportflow.operators.conform import with_defaults
 from reportflow.operators.issues import issue_rows
-from reportflow.operators.ordering import number_rows
+from reportflow.operators.ordering import Numbered, number_rows
 from reportflow.operators.run_events import FINISH, START, apply_events
 from reportflow.schemas import FAILED, SUCCESS
+from reportflow.sources.database import DatabaseTable
 from reportflow.sources.tables import IdCounter, StoredTable
 
 Clock = Callable[[], datetime]
 
-# Up to this size, rewriting the run log costs next to nothing.
-SHORT_LOG_BYTES = 128 * 2**20
-
 
 class Counters(NamedTuple):
     rows_extracted: int = 0
@@ -47,11 +46,44 @@ class Runs:
     counters: DataFrame | None = None
 
 
-class RunLog:
-    """One row per run.
+class RunSink(ABC):
+    """A log with one row per run."""
+
+    @abstractmethod
+    def start(self, source_name: str) -> int:
+        """Log a ``running`` run and return its id, which no run had before."""
+
+    @abstractmethod
+    def finish(
+        self,
+        run_id: int,
+        status: str,
+        counters: Counters = Counters(),
+        error_message: str | None = None,
+    ) -> None:
+        """Set a run's outcome. The last call wins, and an unknown id changes nothing."""
+
+    def compact(self) -> None:
+        """Let those who read the log's table directly see all calls, if they do not anyway."""
+
+    @contextmanager
+    def audited(self, source_name: str) -> Iterator[Run]:
+        """Log a block as a run. An error fails it, with its counters so far, and is passed on."""
+        run = Run(self.start(source_name))
+        try:
+            yield run
+        except Exception as error:
+            self.finish(run.run_id, FAILED, run.counters, describe(error))
+            raise
+        self.finish(run.run_id, SUCCESS, run.counters)
+
+
+class RunLog(RunSink):
+    """The run log as a stored table.
 
     Start and finish calls are appended to a table of events and applied when the log is read, so
-    a call costs the same however long the log is. ``compact`` folds them into the stored rows.
+    a call rewrites nothing, and several writers can make calls at once. ``compact`` folds them
+    into the stored rows; it, ``merge`` and ``rewrite`` must have the log to themselves.
     """
 
     def __init__(self, table: StoredTable, events: StoredTable, clock: Clock):
@@ -67,11 +99,10 @@ class RunLog:
 
     def adopt(self, runs: DataFrame) -> None:
         """Take over an existing log with its ids. New runs go on after the highest."""
-        self._run_ids.advance_to(runs.agg(F.max("run_id")).first()[0])
+        self._run_ids.last()
         self.table.replace(runs)
 
     def start(self, source_name: str) -> int:
-        """Log a ``running`` run and return its id, which no run had before."""
         run_id = self._run_ids.reserve(1)
         self._call(START, self._one_row(run_id=run_id, source_name=source_name))
         return run_id
@@ -98,7 +129,6 @@ class RunLog:
         counters: Counters = Counters(),
         error_message: str | None = None,
     ) -> None:
-        """Set a run's outcome. The last call wins, and an unknown id changes nothing."""
         # An id that has been finished is not handed out, or the call would apply to that new run.
         self._run_ids.advance_to(run_id)
         outcome = {"status": status, **counters._asdict(), "error_message": error_message}
@@ -110,17 +140,6 @@ class RunLog:
         filled = with_defaults(outcomes, self._events.definition)
         self._call(FINISH, filled.withColumn("error_rate", rate))
 
-    @contextmanager
-    def audited(self, source_name: str) -> Iterator[Run]:
-        """Log a block as a run. An error fails it, with its counters so far, and is passed on."""
-        run = Run(self.start(source_name))
-        try:
-            yield run
-        except Exception as error:
-            self.finish(run.run_id, FAILED, run.counters, describe(error))
-            raise
-        self.finish(run.run_id, SUCCESS, run.counters)
-
     @contextmanager
     def audited_all(self, units: DataFrame, key: str) -> Iterator[Runs]:
         """Like ``audited``, with one run for each ``key`` in ``units``. An error fails them all."""
@@ -145,17 +164,14 @@ class RunLog:
         self._run_ids.advance_to(events.agg(F.max("run_id")).first()[0])
         self.rewrite(lambda runs: apply_events(runs, events))
 
-    def compact(self, force: bool = True) -> None:
-        """Fold all calls into the stored rows, where SQL readers see them too.
-
-        Without ``force``, a long log is rewritten only once the calls amount to a tenth of it.
-        """
-        pending = self._events.size_bytes()
-        if pending and (force or self.table.size_bytes() <= max(SHORT_LOG_BYTES, 10 * pending)):
+    def compact(self) -> None:
+        """Fold all calls into the stored rows, where SQL readers see them too."""
+        if self._events.size_bytes():
             self.rewrite(lambda runs: runs)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Store the log as ``change`` makes it."""
+        """Store the log as ``change`` makes it. The ids of runs that it drops stay used."""
+        self._run_ids.last()
         self.table.replace(change(self.read()))
         if self._events.size_bytes():
             self._events.clear()
@@ -174,33 +190,47 @@ class RunLog:
         return self.table.spark.range(1, numPartitions=1).select(*columns)
 
 
-class IssueLog:
-    """One row per rejected record and error code."""
+class IssueSink(ABC):
+    """A log with one row per rejected record and error code."""
 
-    def __init__(self, table: StoredTable, clock: Clock):
+    def __init__(self, table: StoredTable | DatabaseTable, clock: Clock):
         self.table = table
         self._clock = clock
-        self._issue_ids = IdCounter(table)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def last_id(self) -> int:
-        return self._issue_ids.last()
-
-    def adopt(self, issues: DataFrame) -> None:
-        """Take over an existing log with its ids. New issues go on after the highest."""
-        self._issue_ids.advance_to(issues.agg(F.max("issue_id")).first()[0])
-        self.table.replace(issues)
-
     def append_rejects(self, rejected: DataFrame, order: Sequence[str]) -> int:
         """Log the issues of rejected records in ``order``, and return how many they are."""
         return self.append(issue_rows(rejected), order)
 
     def append(self, issues: DataFrame, order: Sequence[str]) -> int:
-        """Log rows made by ``issue_rows``. Nothing is written if there are none."""
+        """Log rows made by ``issue_rows`` in ``order``, and return how many they are."""
         numbered = number_rows(issues, [*order, "code_no"])
-        if numbered.size:
-            rows = numbered.as_ids("issue_id", self._issue_ids.reserve(numbered.size))
-            self.table.append(with_defaults(rows, self.table.definition, self._clock()))
+        self.append_numbered(numbered)
         return numbered.size
+
+    @abstractmethod
+    def append_numbered(self, issues: Numbered) -> None:
+        """Log issue rows that have their positions. Nothing is written if there are none."""
+
+
+class IssueLog(IssueSink):
+    """The issue log as a stored table."""
+
+    def __init__(self, table: StoredTable, clock: Clock):
+        super().__init__(table, clock)
+        self._issue_ids = IdCounter(table)
+
+    def last_id(self) -> int:
+        return self._issue_ids.last()
+
+    def adopt(self, issues: DataFrame) -> None:
+        """Replace the log by rows with their own ids. No id that it ever held is used again."""
+        self.last_id()
+        self.table.replace(issues)
+
+    def append_numbered(self, issues: Numbered) -> None:
+        if issues.size:
+            rows = issues.as_ids("issue_id", self._issue_ids.reserve(issues.size))
+            self.table.append(with_defaults(rows, self.table.definition, self._clock()))

@@ -2,10 +2,12 @@
 
 Spark's overwrite mode deletes the old rows before the new ones are safe, and cannot read the table
 that it writes. So each replacement goes to a new folder, ``v1``, ``v2`` and so on, which is marked
-once it is complete. The table is the newest marked folder. A table has one writer at a time.
+once it is complete. The table is the newest marked folder. Any number of writers may append at
+once, but a replacement must have the table to itself.
 """
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from reportflow.schemas import Field, Table
 from reportflow.sources.folders import Folder
 
 _COMPLETE = "_COMPLETE"
+_COUNTER = "_last_id"
+_COUNTER_LISTINGS = 1_000
 
 
 class StoredTable:
@@ -37,10 +41,9 @@ class StoredTable:
 
     def create(self) -> "StoredTable":
         """Create the table, empty, unless it exists."""
-        if self.exists():
-            self._update_catalog()
-        else:
-            self.clear()
+        if not self.exists():
+            (self.folder / "v1").mark(_COMPLETE)
+        self._update_catalog()
         return self
 
     def read(self, with_lineage: bool = False) -> DataFrame:
@@ -55,12 +58,24 @@ class StoredTable:
         """Replace all rows. If that fails or is stopped, the old ones stay."""
         self._load_target()
         version = self._next_version()
-        self._write(rows, version, "errorifexists")
+        self._write(rows, version)
         version.mark(_COMPLETE)
         self._update_catalog()
 
     def append(self, rows: DataFrame) -> None:
-        self._write(rows, self._load_target(), "append")
+        """Add rows. They are written apart and moved in, since Spark's own appends collide."""
+        if self.definition.partition_by:
+            raise LoadError(self.name, "a partitioned table can only be replaced")
+        version = self._load_target().path.rpartition("/")[2]
+        draft = f"_draft-{uuid.uuid4().hex}"
+        apart = self.folder / draft
+        try:
+            self._write(rows, apart)
+            for name in apart.names():
+                if name != "_SUCCESS":
+                    self.folder.move(f"{draft}/{name}", f"{version}/{name}")
+        finally:
+            apart.discard()
         self._update_catalog()
 
     def clear(self) -> None:
@@ -71,7 +86,7 @@ class StoredTable:
     def size_bytes(self) -> int:
         """The size of the current version's files; 0 if there are none, or no table."""
         current = self._newest_complete()
-        return current.usage()[1] if current else 0
+        return current.size_bytes() if current else 0
 
     def highest_id(self) -> int | None:
         return self.read().agg(F.max(self.definition.id_column)).first()[0]
@@ -82,12 +97,12 @@ class StoredTable:
         paths = [f"{self.folder.path}/v{number}" for number in self._versions()]
         return paths[: paths.index(current.path)] if current else []
 
-    def _write(self, rows: DataFrame, version: Folder, mode: str) -> None:
+    def _write(self, rows: DataFrame, version: Folder) -> None:
         lineage = [field for field in self.definition.lineage if field.name in rows.columns]
         fields = (*self.definition.fields, *lineage)
         typed = [f"CAST(`{field.name}` AS {field.type}) AS `{field.name}`" for field in fields]
         with load_errors(self.name):
-            writer = rows.selectExpr(*typed).write.mode(mode)
+            writer = rows.selectExpr(*typed).write
             writer.partitionBy(*self.definition.partition_by).parquet(version.path)
 
     def _load_target(self) -> Folder:
@@ -122,29 +137,52 @@ class StoredTable:
 
 
 class IdCounter:
-    """The highest id that a table ever handed out, kept beside it as the name of an empty file.
+    """The highest id that a table ever handed out or held, kept beside it as the name of a folder.
 
-    Unlike the table's own maximum it is read without a scan, and it outlives a purge. Only the
-    highest of these files counts, so retention may remove the others.
+    Unlike the table's own maximum it outlives a purge. Ids are claimed by renaming that one folder.
+    Of writers that try at once, only one finds it still there, and the others try again. That takes
+    storage that renames in one step, as HDFS does; on others, keep to one writer.
     """
 
     def __init__(self, table: StoredTable):
-        self._marks = table.folder / "_ids"
+        self._table = table
+        self._folder = table.folder / _COUNTER
 
     def last(self) -> int:
-        return max(map(int, self._marks.names()), default=0)
+        """The highest id so far, those of rows that came in by SQL or a plain load included.
+
+        Only ids above the counter are looked for, so Parquet answers from its footers.
+        """
+        last, id_column = self._counted(), self._table.definition.id_column
+        if id_column and self._table.size_bytes():
+            higher = self._table.read().select(id_column).where(F.col(id_column) > last)
+            for (last,) in higher.orderBy(F.desc(id_column)).take(1):
+                self.advance_to(last)
+        return last
 
     def advance_to(self, used_id: int | None) -> None:
-        if used_id is not None:
-            self._marks.mark(str(used_id))
+        while used_id is not None and (last := self._counted()) < used_id:
+            self._folder.move(str(last), str(used_id))
 
     def reserve(self, count: int) -> int:
         """Take the next ``count`` ids for good, and return the first of them."""
         last = self.last()
-        if count:
-            self.advance_to(last + count)
+        while count and not self._folder.move(str(last), str(last + count)):
+            last = self._counted()
         return last + 1
 
+    def _counted(self) -> int:
+        if not self._folder.exists():
+            # The counter appears whole. A rival's draft ends up inside it, where it is ignored.
+            draft = f"_draft-{uuid.uuid4().hex}"
+            (self._table.folder / f"{draft}/0").make()
+            self._table.folder.move(draft, _COUNTER)
+        # A listing misses the folder if another writer renames it just then.
+        for _ in range(_COUNTER_LISTINGS):
+            if numbers := [int(name) for name in self._folder.names() if name.isdigit()]:
+                return max(numbers)
+        raise LoadError(self._table.name, f"its id counter at {self._folder.path} is empty")
+
 
 def store(rows: DataFrame, root: str, name: str) -> StoredTable:
     """Create or replace the table ``name`` with ``rows``, taking their schema as it is."""

@@ -34,8 +34,7 @@ class Warehouse:
         self.root = str(root)
         self.catalog_database = catalog_database
         self.clock = clock
-        self.runs = RunLog(self.table(ETL_RUNS), self.table(RUN_EVENTS), clock)
-        self.issues = IssueLog(self.table(QUALITY_ISSUES), clock)
+        self.runs, self.issues = self._open_logs()
 
     def create(self) -> "Warehouse":
         """Create those of the four tables that are absent, and leave the others untouched."""
@@ -57,3 +56,7 @@ class Warehouse:
         """The rows of both production tables, with the ``source_name`` of their table."""
         tables = {name: self.production(name).read() for name in PRODUCTION_TABLES}
         return labelled_union("source_name", tables)
+
+    def _open_logs(self) -> tuple[RunLog, IssueLog]:
+        runs = RunLog(self.table(ETL_RUNS), self.table(RUN_EVENTS), self.clock)
+        return runs, IssueLog(self.table(QUALITY_ISSUES), self.clock)

@@ -1,5 +1,6 @@
 """Refresh on delivery: each new good workbook replaces the rows of its publisher."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,35 +9,68 @@ from pyspark.sql import functions as F
 from reportflow.operators.issues import issue_rows
 from reportflow.plans.workbook_review import RECORD_ORDER, WorkbookReview, review_workbooks
 from reportflow.schemas import SUCCESS, VOLUME, Table
+from reportflow.session import materialize
 from reportflow.sources.inbox import Inbox
 from reportflow.sources.warehouse import Warehouse
 from reportflow.sources.workbooks import scan_files
 from reportflow.specs import PRODUCTION_SPECS, ReportSpec
-from reportflow.streaming.sinks import catch_up
+from reportflow.streaming import sinks
 
 FILES_PER_TRIGGER = 200_000
 
-# Each workbook that has arrived, with the one run that it was given.
-DELIVERIES = Table.plain(
-    "deliveries",
+# Each workbook that has arrived with the one run that it was given, and those that are done with.
+DELIVERIES = Table.plain("deliveries", doc_id="bigint", run_id="bigint")
+HANDLED_DELIVERIES = Table.plain("handled_deliveries", doc_id="bigint")
+SNAPSHOT_FIGURES = Table.plain(
+    "snapshot_figures",
     doc_id="bigint",
-    run_id="bigint",
-    epoch="bigint",
-    source_name="string",
-    publisher="string",
-    delivered_at="timestamp_ntz",
-    status="string",
-)
-PUBLISHER_SNAPSHOTS = Table.plain(
-    "publisher_snapshots",
-    source_name="string",
-    publisher="string",
+    write_id="string",
     field_name="string",
     production_date="date",
     volume_m3=VOLUME,
+)
+SNAPSHOT_EDITIONS = Table.plain(
+    "snapshot_editions",
+    source_name="string",
+    publisher="string",
+    delivered_at="timestamp_ntz",
     doc_id="bigint",
+    write_id="string",
 )
 
+_PUBLISHER = ("source_name", "publisher")
+_WRITE = ["doc_id", "write_id"]
+
+
+class PublisherSnapshots:
+    """Each publisher's valid records, from its last delivered workbook that succeeded.
+
+    Figures are appended, and then a row that names them as their publisher's edition. The latest
+    such row counts. So a publisher's rows are replaced in one step and without touching those of
+    any other, and figures that a stopped or repeated write leaves behind are never read.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._figures = warehouse.table(SNAPSHOT_FIGURES).create()
+        self._editions = warehouse.table(SNAPSHOT_EDITIONS).create()
+
+    def read(self) -> DataFrame:
+        current = self._figures.read().join(_latest(self._editions.read()), _WRITE)
+        return current.select(*_PUBLISHER, "field_name", "production_date", "volume_m3", "doc_id")
+
+    def update(self, review: WorkbookReview) -> None:
+        succeeded = review.outcomes.where(F.col("status") == SUCCESS)
+        editions = materialize(_latest(succeeded.withColumn("write_id", F.lit(uuid.uuid4().hex))))
+        if not editions.isEmpty():
+            figures = review.valid().withColumn("volume_m3", F.col("volume_m3").try_cast(VOLUME))
+            self._figures.append(figures.join(editions.select(_WRITE), "doc_id"))
+            self._editions.append(editions)
+
+    def compact(self) -> None:
+        """Drop the figures and editions that have been replaced."""
+        self._editions.replace(_latest(self._editions.read()))
+        self._figures.replace(self._figures.read().join(self._editions.read(), _WRITE, "left_semi"))
+
 
 def watch_inbox(
     warehouse: Warehouse,
@@ -46,59 +80,60 @@ def watch_inbox(
 ) -> DataFrame:
     """Handle the workbooks that arrived since the last call, and return the snapshots.
 
-    A publisher's snapshot holds the valid records of its last delivered workbook that succeeded.
-    A failed workbook, or an older one that comes late, is logged and changes nothing. The stream
-    knows a file by its path, so a new edition needs a new name.
+    A failed workbook, or an older one that comes late, is logged and changes nothing. A file is
+    known by its path, so a new edition needs a new name.
     """
     inbox = inbox.of(*(spec.source_name for spec in specs))
-    deliveries = warehouse.create().table(DELIVERIES).create()
-    snapshots = warehouse.table(PUBLISHER_SNAPSHOTS).create()
+    handled = warehouse.create().table(HANDLED_DELIVERIES).create()
+    snapshots = PublisherSnapshots(warehouse)
+    unwatched = inbox.unwatched_files(handled.read())
 
-    def handle(files: DataFrame, epoch: int) -> None:
-        scan = scan_files(inbox.in_tasks(files), inbox.entries())
-        handled = deliveries.read().where(F.col("epoch") < epoch)
-        review = review_workbooks(scan.new_arrivals(handled), specs)
-        _log_once(warehouse, review, epoch)
-        snapshots.replace(_snapshots_after(review, snapshots.read(), deliveries.read()))
+    def take_in(files: DataFrame) -> None:
+        scan = scan_files(files, inbox.entries()).new_arrivals(handled.read())
+        review = review_workbooks(scan, specs)
+        _log_once(warehouse, review)
+        snapshots.update(review)
+        handled.append(review.outcomes)
 
-    catch_up(inbox.file_stream(files_per_trigger), warehouse.root, DELIVERIES.name, handle)
+    def handle(files: DataFrame, epoch: int) -> None:
+        nonlocal unwatched
+        # Spark would otherwise start a task for every 32 small files.
+        files = files.coalesce(warehouse.spark.sparkContext.defaultParallelism)
+        take_in(files if unwatched is None else files.unionByName(unwatched))
+        unwatched = None
+        if sinks.is_time_to_compact(epoch):
+            snapshots.compact()
+
+    sinks.catch_up(inbox.file_stream(files_per_trigger), warehouse.root, DELIVERIES.name, handle)
+    if unwatched is not None:
+        take_in(unwatched)
     return snapshots.read()
 
 
-def _log_once(warehouse: Warehouse, review: WorkbookReview, epoch: int) -> None:
-    """Log a run and the issues for each workbook, however often the epoch is repeated.
+def _log_once(warehouse: Warehouse, review: WorkbookReview) -> None:
+    """Log a run and the issues for each workbook, however often this is repeated.
 
     Run ids are stored before they are used. A repeat finds them, and calls on the run log are
     idempotent, so that only the issues have to be checked against what is already there.
     """
-    deliveries = warehouse.table(DELIVERIES)
-
-    def run_ids() -> DataFrame:
-        return deliveries.read().where(F.col("epoch") == epoch).select("doc_id", "run_id")
-
-    is_repeat = not run_ids().isEmpty()
-    unnumbered = review.outcomes.join(run_ids(), "doc_id", "left_anti")
-    numbered = warehouse.runs.with_new_ids(unnumbered, ["delivered_at", "doc_id"])
-    deliveries.append(numbered.withColumn("epoch", F.lit(epoch)))
-
-    runs = review.outcomes.join(run_ids(), "doc_id")
+    deliveries = warehouse.table(DELIVERIES).create()
+    earlier = materialize(review.outcomes.join(deliveries.read(), "doc_id"))
+    is_repeat = not earlier.isEmpty()
+    new = review.outcomes.join(earlier, "doc_id", "left_anti") if is_repeat else review.outcomes
+    numbered = warehouse.runs.with_new_ids(new, ["delivered_at", "doc_id"])
+    deliveries.append(numbered)
+
+    runs = numbered.unionByName(earlier)
     warehouse.runs.start_numbered(runs)
-    issues = issue_rows(review.rejected().join(run_ids(), "doc_id"))
+    issues = issue_rows(review.rejected().join(runs.select("doc_id", "run_id"), "doc_id"))
     if is_repeat:
         identity = ["run_id", "row_identifier", "issue_type"]
-        logged = warehouse.issues.read().join(run_ids(), "run_id", "left_semi")
+        logged = warehouse.issues.read().join(earlier, "run_id", "left_semi")
         issues = issues.join(logged, identity, "left_anti")
     warehouse.issues.append(issues, RECORD_ORDER)
     warehouse.runs.finish_all(runs.withColumnRenamed("reason", "error_message"))
 
 
-def _snapshots_after(review: WorkbookReview, stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The stored and the new rows, cut down to each publisher's winning workbook."""
-    winners = (
-        deliveries.where(F.col("status") == SUCCESS)
-        .groupBy("source_name", "publisher")
-        .agg(F.max(F.struct("delivered_at", "doc_id"))["doc_id"].alias("doc_id"))
-    )
-    figures = ["doc_id", "field_name", "production_date", F.col("volume_m3").try_cast(VOLUME)]
-    earlier = stored.join(review.outcomes, "doc_id", "left_anti")
-    return earlier.select(*figures).union(review.valid().select(*figures)).join(winners, "doc_id")
+def _latest(editions: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("delivered_at", *_WRITE)).alias("latest")
+    return editions.groupBy(*_PUBLISHER).agg(latest).select(*_PUBLISHER, "latest.*")

@@ -10,9 +10,9 @@ from reportflow.functions.numbers import ratio
 from reportflow.operators.conform import conform, loadable
 from reportflow.operators.joins import attach, broadcast_if_small
 from reportflow.operators.validation import check_rows, is_rejected, rejected_rows, valid_rows
-from reportflow.plans.loads import revision
 from reportflow.schemas import PRODUCTION, RECORD_KEY, VOLUME, VOLUME_TOTAL, Table
 from reportflow.session import materialize
+from reportflow.streaming.revisions import accepted_revisions
 from reportflow.streaming.sinks import KeyedTable, catch_up, start
 
 DAILY_ERROR_RATES = Table.plain(
@@ -136,22 +136,20 @@ def track_yearly_totals(records: DataFrame, batches: DataFrame, root: str) -> Da
     """Keep each key's latest revision, and the yearly totals of those. Returns the totals.
 
     Totals move by the difference between a key's new volume and its old one, so they are never
-    summed afresh.
+    summed afresh. The old one comes from the stream's state, so a micro-batch costs what it holds
+    and the table of current records is only appended to.
     """
     spark = records.sparkSession
     key, year = ("source_name", *RECORD_KEY), ("source_name", "production_year")
     current = KeyedTable(spark, root, CURRENT_RECORDS, key)
     totals = KeyedTable(spark, root, YEARLY_TOTALS, year)
 
-    def handle(arrivals: DataFrame, epoch: int) -> None:
-        incoming = materialize(arrivals.groupBy(*key).agg(F.max(revision()).alias("latest")))
-        held = current.before(epoch, incoming).select(*key, revision().alias("held"))
-        compared = attach(incoming, held, key).where("held IS NULL OR latest > held")
-        revised = materialize(compared.select(*key, "latest.*", "held"))
+    def handle(revisions: DataFrame, epoch: int) -> None:
+        revised = materialize(revisions)
         change = materialize(
             revised.groupBy("source_name", production_year()).agg(
-                F.count_if(F.col("held").isNull()).alias("key_count"),
-                F.expr("sum(volume_m3 - coalesce(held.volume_m3, 0)) AS total_volume_m3"),
+                F.count_if(F.col("replaced_m3").isNull()).alias("key_count"),
+                F.expr("sum(volume_m3 - coalesce(replaced_m3, 0)) AS total_volume_m3"),
             )
         )
         current.upsert(revised, epoch)
@@ -159,5 +157,5 @@ def track_yearly_totals(records: DataFrame, batches: DataFrame, root: str) -> Da
         totals.upsert(totals.before(epoch, change).union(change).groupBy(*year).agg(*sums), epoch)
 
     taken = loadable(conform(valid_rows(check_rows(records, batches)), PRODUCTION))
-    catch_up(taken.select(*CURRENT_RECORDS.columns), root, YEARLY_TOTALS.name, handle)
+    catch_up(accepted_revisions(taken), root, YEARLY_TOTALS.name, handle)
     return totals.read()

@@ -1,7 +1,7 @@
 """Running a stream until it has caught up, and tables that a stream can upsert into."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,12 @@ from reportflow.sources.tables import StoredTable
 # Superseded rows are cleared out of a keyed table once in this many micro-batches.
 COMPACT_EVERY = 50
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 def start(writer: DataStreamWriter, root: str, name: str) -> StreamingQuery:
     """Start a stream that ends once it has handled all that is there now."""
@@ -29,29 +35,36 @@ def catch_up(
 
     After a stop the last epoch may be handed over again, so ``handle`` must be idempotent.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    with _one_task_per_core(stream.sparkSession):
-        start(writer, root, name).awaitTermination()
+    writer = _in_own_session(stream).writeStream.outputMode("update").foreachBatch(handle)
+    start(writer, root, name).awaitTermination()
+
+
+def is_time_to_compact(epoch: int) -> bool:
+    return epoch > 0 and epoch % COMPACT_EVERY == 0
 
 
-@contextmanager
-def _one_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """Replace two task counts that suit a stream badly, unless the session has chosen its own.
+def _in_own_session(stream: DataFrame) -> DataFrame:
+    """The stream in a copy of its session, with defaults that suit it where the caller set none.
 
-    By default Spark starts a task just to look up each file of a micro-batch. It also keeps state
-    in 200 parts, all of which a single machine would have to commit in every micro-batch.
+    State is never forgotten, so it must be able to outgrow the heap. By default Spark also starts
+    a task just to look up each file of a micro-batch, and keeps state in 200 parts, all of which a
+    single machine would have to commit every time. Other queries see none of these settings.
     """
-    names = ["spark.sql.sources.parallelPartitionDiscovery.parallelism"]
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores, **STATE_ON_DISK}
     if is_local(spark):
-        names.append("spark.sql.shuffle.partitions")
-    unset = [name for name in names if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = cores
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for name, value in (defaults | spark.conf.getAll).items():
+        if name not in inherited or (inherited[name] != value and spark.conf.isModifiable(name)):
+            own.conf.set(name, value)
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        spark.catalog.dropGlobalTempView(view)
 
 
 class KeyedTable:
@@ -84,7 +97,7 @@ class KeyedTable:
         return self._newest(wanted).drop("epoch")
 
     def upsert(self, changes: DataFrame, epoch: int) -> None:
-        if epoch and epoch % COMPACT_EVERY == 0:
+        if is_time_to_compact(epoch):
             settled = self._newest(self._table.read().where(F.col("epoch") < epoch))
             self._table.replace(settled.orderBy(*self.key))
         self._table.append(changes.withColumn("epoch", F.lit(epoch)))

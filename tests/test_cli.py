@@ -5,12 +5,12 @@ import pytest
 
 from reportflow.cli import main, named_queries
 from reportflow.plans.reports import REPORTS
-from reportflow.schemas import GAS_PRODUCTION
+from reportflow.schemas import ETL_RUNS, GAS_PRODUCTION
 from reportflow.sources.database import DatabaseTable
 from reportflow.sources.warehouse import Warehouse
 from reportflow.specs import GAS
 from tests.builders import report, workbook
-from tests.compare import load_table, tuples
+from tests.compare import frame, load_table, tuples
 
 
 @pytest.fixture
@@ -47,6 +47,14 @@ def test_a_scheduled_refresh_can_load_a_database(spark, files, stored, database,
     main(["scheduled", "--retry-wait", "0", "--to-database", *files, *stored])
     loaded = DatabaseTable(spark, database, GAS_PRODUCTION).read()
     assert tuples(loaded, "id", "field_name", "volume_m3") == [(1, "GAS", 3_000_000)]
+    assert tuples(DatabaseTable(spark, database, ETL_RUNS).read(), "status") == [("success",)] * 2
+
+
+def test_all_abandoned_runs_can_be_written_out(spark, stored, tmp_path):
+    running = [(n, "feed", None, None, "running") for n in range(300)]
+    Warehouse(spark, stored[1]).create().runs.adopt(frame(spark, "etl_runs", running))
+    main(["close-abandoned", "--output", str(tmp_path / "closed"), *stored])
+    assert spark.read.parquet(str(tmp_path / "closed")).where("status = 'failed'").count() == 300
 
 
 def test_unpacked_workbooks_can_be_audited_and_watched(spark, data_root, stored, tmp_path):

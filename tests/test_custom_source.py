@@ -4,7 +4,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from reportflow.plans.custom_source import Stages, run_batches, run_source
+from reportflow.plans.custom_source import Stages, log_batch_issues, run_batches, run_source
 from reportflow.schemas import RECORD_COLUMNS, RUN_COUNTERS
 from tests.builders import record
 from tests.compare import frame, tuples
@@ -80,3 +80,9 @@ def test_a_failed_stage_is_logged_with_the_counters_so_far(warehouse, run, fault
     [(message, *outcome)] = tuples(warehouse.runs.read(), "error_message", "status", *RUN_COUNTERS)
     assert outcome == ["failed", *counters]
     assert "out of order" in message
+
+
+def test_a_check_without_a_load_logs_no_rows_as_loaded(spark, warehouse):
+    records, batches = frame(spark, "raw_records", RECORDS), frame(spark, "record_batches", [])
+    assert log_batch_issues(warehouse, records, batches) == 2
+    assert tuples(warehouse.runs.read(), "status", *RUN_COUNTERS) == [("success", 3, 0, 1)]

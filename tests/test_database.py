@@ -1,15 +1,22 @@
 """JDBC loads, against a database inside the test's own process. All credentials are made up."""
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
 from reportflow.errors import LoadError
 from reportflow.plans.loads import refresh_table
-from reportflow.plans.maintenance import publish
+from reportflow.plans.migration import migrate, publish
+from reportflow.plans.workbook_refresh import refresh_all
 from reportflow.queries.sandbox import new_warehouse
 from reportflow.schemas import CORE_TABLES, OIL_PRODUCTION
 from reportflow.sources.database import Database, DatabaseTable
+from reportflow.sources.database_warehouse import DatabaseWarehouse
+from reportflow.specs import OIL
+from tests.builders import deliver, delivery, report
 from tests.compare import assert_same_rows, frame, tuples
 
 NOW = datetime(2026, 1, 1)
@@ -54,11 +61,12 @@ def test_a_refresh_keeps_the_tables_own_definition(spark, database):
     assert tuples(table.read()) == [(1, "LIGHT", None, None, None, "AB", NOW)]
     with pytest.raises(LoadError, match="oil_production"):
         load("LIGHT SWEET")
+    assert tuples(table.read(), "field_name") == [("LIGHT",)]
 
 
 def test_a_misfit_fails_the_load_before_the_table_is_emptied(spark, database):
     table = DatabaseTable(spark, database, OIL_PRODUCTION).create()
-    table.append(frame(spark, "oil_production", [(9, "OLD")]))
+    table.replace(frame(spark, "oil_production", [(9, "OLD")]))
     records = frame(spark, "row_id bigint, volume_m3 double", [(1, 1e13)])
     with pytest.raises(LoadError, match="volume_overflow"):
         refresh_table(table, records, ["row_id"], NOW)
@@ -69,18 +77,75 @@ def test_a_load_starts_over_if_a_task_committed_twice(spark, database, monkeypat
     table = DatabaseTable(spark, database, OIL_PRODUCTION).create()
     write = table._write
 
-    def write_twice_once(rows, mode):
+    def write_twice_once(rows, name, mode):
         monkeypatch.undo()
-        write(rows, mode)
-        write(rows, "append")
+        write(rows, name, mode)
+        write(rows, name, "append")
 
     monkeypatch.setattr(table, "_write", write_twice_once)
     table.replace(frame(spark, "oil_production", [(1, "LIGHT")]))
     assert tuples(table.read(), "id") == [(1,)]
 
 
-def test_published_tables_read_back_unchanged(spark, data_root, database):
+def test_published_rows_read_back_unchanged_or_are_in_quarantine(spark, data_root, database):
     warehouse = new_warehouse(spark, str(data_root / "sf0.001"), *CORE_TABLES)
     publish(warehouse, database)
-    for table in publish(warehouse, database):
-        assert_same_rows(tuples(table.read()), tuples(warehouse.table(table.definition).read()))
+    for table, quarantine in publish(warehouse, database):
+        rows = tuples(table.read()) + tuples(quarantine.read().drop("outcome"))
+        assert_same_rows(rows, tuples(warehouse.table(table.definition).read()))
+
+
+def test_migrated_tables_enforce_keys_and_fill_defaults(spark, warehouse, database):
+    def execute(sql):
+        with database.transaction(spark) as transaction:
+            transaction.execute(sql)
+
+    runs = [(4, "😀" * 100, None, None, "success"), (9, "x" * 100 + " ", None, None, "failed")]
+    issues = [(n, run_id, "feed", None, "code") for n, run_id in enumerate((4, 9, None), 1)]
+    warehouse.runs.adopt(frame(spark, "etl_runs", runs))
+    warehouse.issues.adopt(frame(spark, "quality_issues", [*issues, (8, 4)]))
+    for _ in range(2):
+        oil, _, runs, issues = migrate(warehouse, database)
+        assert tuples(runs.table.read(), "source_name", "started_at") == [("😀" * 100, None)]
+        assert tuples(runs.quarantine.read(), "run_id", "outcome") == [(9, "too_long")]
+    outcomes = dict(tuples(issues.quarantine.read(), "issue_id", "outcome"))
+    assert outcomes == {2: "orphan", 8: "incomplete"}
+
+    for refused in (
+        """INSERT INTO etl_runs ("run_id", "source_name") VALUES (4, 'feed')""",
+        """INSERT INTO etl_runs ("run_id", "source_name", "status") VALUES (7, 'feed', NULL)""",
+        """INSERT INTO quality_issues ("run_id", "source_name", "issue_type")
+           VALUES (9, 'feed', 'code')""",
+    ):
+        with pytest.raises(Exception, match="IntegrityConstraint"):
+            execute(refused)
+    execute("""INSERT INTO etl_runs ("source_name") VALUES ('feed')""")
+    execute("""INSERT INTO oil_production ("field_name") VALUES ('LIGHT')""")
+    execute("""DELETE FROM etl_runs WHERE "run_id" = 4""")
+    [run], [row] = runs.table.read().collect(), oil.table.read().collect()
+    assert (run.run_id, run.status, run.rows_loaded, run.error_rate) == (5, "running", 0, 0)
+    assert (row.id, row.province) == (1, "AB") and None not in (run.started_at, row.loaded_at)
+    assert tuples(issues.table.read(), "issue_id") == [(3,)]
+
+
+def test_a_run_is_logged_in_the_database_while_it_goes_on(spark, tmp_path, database):
+    prefixed = replace(database, table_prefix="trial_")
+    warehouse = DatabaseWarehouse(spark, tmp_path, prefixed, clock=lambda: NOW)
+    inbox = deliver(spark, tmp_path, delivery(1, report(["Light", 1], ["Heavy", 3], ["heavy", 4])))
+    refresh_all(warehouse, inbox, [OIL])
+
+    def out_of_reach(source_name):
+        assert tuples(warehouse.runs.read().where("run_id = 2"), "status") == [("running",)]
+        return DatabaseTable(spark, database, OIL_PRODUCTION)
+
+    with pytest.raises(LoadError) as raised:
+        refresh_all(warehouse, inbox, [OIL], targets=out_of_reach)
+    assert sorted(tuples(warehouse.runs.read())) == [
+        (1, "crude_oil", NOW, NOW, "success", 3, 1, 2, Decimal("0.6667"), None),
+        (2, "crude_oil", NOW, NOW, "failed", 3, 1, 2, Decimal("0.6667"), str(raised.value)),
+    ]
+    issues = sorted(tuples(warehouse.issues.read(), "issue_id", "run_id", "row_identifier"))
+    assert issues == [(1, 1, "1"), (2, 1, "2"), (3, 2, "1"), (4, 2, "2")]
+    assert tuples(warehouse.production("crude_oil").read(), "id", "field_name") == [(1, "LIGHT")]
+    with ThreadPoolExecutor(4) as pool:
+        assert sorted(pool.map(warehouse.runs.start, ["feed"] * 8)) == list(range(3, 11))

@@ -29,7 +29,12 @@ SQL = {
 # These return doubles that are read or rounded rather than computed, so every bit counts.
 EXACT = {"oil_report", "gas_report", "reports_by_spec", "parse_record_values", "valid_records"}
 # These report on the tables and runs themselves, which exist even without input.
-FIXED_ROWS = {"all_sources_refresh": 2, "strict_refresh_failure": 2, "create_tables": 4}
+FIXED_ROWS = {
+    "all_sources_refresh": 2,
+    "strict_refresh_failure": 2,
+    "database_audited_refresh": 2,
+    "create_tables": 4,
+}
 
 
 def compare(spark, data_dir, name):

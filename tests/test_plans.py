@@ -10,10 +10,13 @@ from reportflow.operators.joins import attach
 from reportflow.operators.reshape import locate_tables
 from reportflow.operators.validation import check_records
 from reportflow.plans.lookups import AuditLookup, ProductionLookup
+from reportflow.plans.workbook_review import check_workbooks
 from reportflow.queries import audit, production, records, sheets
 from reportflow.schemas import OIL_PRODUCTION, RECORD_COLUMNS
 from reportflow.sources.datasets import read_table
-from tests.builders import record, report, sheet_rows
+from reportflow.sources.workbooks import scan_inbox
+from reportflow.specs import OIL
+from tests.builders import deliver, delivery, record, report, sheet_rows
 from tests.compare import frame
 
 
@@ -44,7 +47,7 @@ def largest_share(rows):
 @pytest.mark.parametrize(
     "query, table, key",
     [
-        (sheets.reports_by_spec, "sheet_rows", "doc_id"),
+        (sheets.oil_report, "sheet_rows", "doc_id"),
         (sheets.dropped_cells, "sheet_rows", "doc_id"),
         (sheets.subtotal_reconciliation, "sheet_rows", "doc_id"),
         (records.valid_records, "raw_records", "batch_id"),
@@ -92,6 +95,29 @@ def test_a_sheet_with_all_of_the_rows_stays_spread_out(spark):
     assert largest_share(tables.labels()) < 0.2 and largest_share(tables.records()) < 0.2
 
 
+def test_the_copies_of_a_sheet_for_many_specs_are_spread_out(spark):
+    made = [(f"{n}", "crude_oil", "Table S4.1", None, 1, None) for n in range(400)]
+    rows = frame(spark, "sheet_rows", sheet_rows(1, report(["Light", 1])))
+    sheet, specs = frame(spark, "sheets", [(1, "crude_oil")]), frame(spark, "report_specs", made)
+    assert largest_share(locate_tables(sheet, rows, specs).records()) < 0.2
+
+
+def test_a_table_of_specs_costs_one_scan_and_one_more_shuffle(spark, data_dir):
+    text = plan(sheets.reports_by_spec(spark, data_dir))
+    assert text.count("sheet_rows.parquet") == 1
+    assert len(re.findall(r"Exchange \w+\(doc_id#\w+, spec", text)) == 1
+    assert not re.search("Python|Cartesian|NestedLoop", text)
+
+
+def test_workbooks_are_reshaped_once_and_a_long_one_stays_spread_out(spark, tmp_path):
+    grid = report(*([f"Pool {n}", n, n] for n in range(3000)))
+    scan = scan_inbox(deliver(spark, tmp_path, delivery(1, grid)))
+    text = plan(check_workbooks(scan, [OIL], task_rows=10_000))
+    assert text.count("Exchange hashpartitioning(doc_id") == text.count("FileScan") == 2
+    assert text.count("Exchange ") == 2
+    assert largest_share(check_workbooks(scan, [OIL], task_rows=50)) < 0.25
+
+
 def test_spark_can_split_a_hot_key_when_facts_are_attached(spark, settings):
     settings(
         {

@@ -1,5 +1,7 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +16,7 @@ from reportflow.plans.maintenance import close_abandoned, purge_runs
 from reportflow.schemas import OIL_PRODUCTION, RECORD_COLUMNS
 from reportflow.session import shared_folder
 from reportflow.sources.logs import Counters
-from reportflow.sources.tables import StoredTable
+from reportflow.sources.tables import IdCounter, StoredTable
 from reportflow.sources.warehouse import Warehouse
 from tests.builders import record
 from tests.compare import frame, tuples
@@ -84,11 +86,12 @@ def test_records_that_cannot_be_loaded_are_listed(spark):
 def test_an_upsert_stamps_only_what_it_changes_and_can_be_repeated(spark, oil):
     records = intake(spark, record(4), record(5, volume_m3="7"), record(1)).loadable()
     expected = [(4, 1000, "SK", EARLIER), (5, 7, "SK", NOW), (6, 1000, "AB", NOW)]
-    for now, actions in ((NOW, ["kept", "updated", "inserted"]), (LATER, ["kept"] * 3)):
+    first, again = ["kept", "updated", "inserted"], ["kept"] * 3
+    for now, actions in ((NOW, first), (NOW, again), (LATER, again)):
         merge = upsert_table(oil, records, now)
         merged = oil.read().orderBy("id")
         assert tuples(merged, "id", "volume_m3", "province", "loaded_at") == expected
-        assert [action for (action,) in tuples(merged, merge.action())] == actions
+        assert [row.action for row in sorted(merge.with_action(merged).collect())] == actions
 
 
 def test_sql_sees_the_current_version_and_the_defaults(spark, warehouse, oil):
@@ -117,18 +120,49 @@ def test_the_last_finish_wins_and_an_unknown_run_changes_nothing(spark, tmp_path
     assert sorted(tuples(runs.table.read())) == sorted(tuples(runs.read())) == expected
 
 
-def test_a_long_log_is_not_rewritten_for_a_few_calls(spark, warehouse, monkeypatch):
+def test_a_single_call_is_folded_into_a_long_log_too(spark, warehouse):
     runs = warehouse.runs
     runs.adopt(frame(spark, "etl_runs", [(n, f"feed {n}") for n in range(20_000)]))
     runs.start("feed")
-    with monkeypatch.context() as patch:
-        patch.setattr("reportflow.sources.logs.SHORT_LOG_BYTES", 0)
-        runs.compact(force=False)
-    assert (runs.table.read().count(), runs.read().count()) == (20_000, 20_001)
-    runs.compact(force=False)
+    runs.compact()
     assert runs.table.read().count() == 20_001
 
 
+def test_ids_avoid_rows_that_came_in_by_sql_or_a_plain_load_even_once_purged(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, catalog_database="filled_by_sql").create()
+    reject = frame(spark, "run_id long, source_name string, row_id long", [(2, "feed", 0)])
+    spark.sql("INSERT INTO filled_by_sql.etl_runs (run_id, status) VALUES (1, 'success')")
+    spark.sql("INSERT INTO filled_by_sql.quality_issues (issue_id) VALUES (4)")
+    warehouse.runs.finish(warehouse.runs.start("feed"), "failed")
+    warehouse.issues.append_rejects(reject, ["row_id"])
+    assert dict(tuples(warehouse.runs.read(), "run_id", "status")) == {1: "success", 2: "failed"}
+    assert sorted(tuples(warehouse.issues.read(), "issue_id")) == [(4,), (5,)]
+
+    warehouse.runs.table.replace(frame(spark, "etl_runs", [(30, "feed", EARLIER)]))
+    warehouse.issues.table.replace(frame(spark, "quality_issues", [(70, 30)]))
+    purge_runs(warehouse, NOW)
+    assert (warehouse.runs.start("feed"), warehouse.issues.last_id()) == (31, 70)
+
+
+def test_simultaneous_starts_get_different_ids_and_are_all_logged(spark, warehouse):
+    def start(n):
+        return Warehouse(spark, warehouse.root).runs.start(f"feed {n}"), f"feed {n}"
+
+    with ThreadPoolExecutor(8) as pool:
+        started = sorted(pool.map(start, range(16)))
+    assert [run_id for run_id, _ in started] == list(range(1, 17))
+    assert sorted(tuples(warehouse.runs.read(), "run_id", "source_name")) == started
+
+
+def test_rival_reservations_never_overlap_and_leave_nothing_to_list(warehouse):
+    counter = IdCounter(warehouse.issues.table)
+    assert counter.last() == 0
+    before = len(list(Path(warehouse.root).rglob("*")))
+    with ThreadPoolExecutor(4) as pool:
+        assert sorted(pool.map(counter.reserve, [3] * 200)) == list(range(1, 600, 3))
+    assert len(list(Path(warehouse.root).rglob("*"))) == before
+
+
 def test_a_finish_for_an_unknown_run_does_not_wait_for_its_id(warehouse):
     warehouse.runs.finish(1, "failed")
     warehouse.runs.start("feed")

@@ -2,18 +2,23 @@
 
 import random
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from reportflow.operators.validation import rejected_rows
 from reportflow.queries import audit, audit_sql, records, records_sql
+from reportflow.sources.datasets import stream_table
+from reportflow.sources.inbox import Inbox
 from reportflow.sources.logs import RunLog
-from reportflow.sources.tables import StoredTable
 from reportflow.specs import GAS, OIL
-from reportflow.streaming.deliveries import watch_inbox
-from reportflow.streaming.sinks import KeyedTable
-from tests.builders import deliver, delivery, report
+from reportflow.streaming.deliveries import PublisherSnapshots, watch_inbox
+from reportflow.streaming.records import CURRENT_RECORDS
+from reportflow.streaming.sinks import KeyedTable, catch_up
+from tests.builders import deliver, delivery, record, report, workbook
 from tests.compare import assert_matches_sql, load_table, tuples, write_table
 
 
@@ -60,10 +65,65 @@ def test_shuffled_arrivals_with_restarts_and_a_replay(
     assert_matches_sql(query(spark, arrived), odd_dir, sql)
 
 
-def test_a_stream_leaves_the_session_settings_as_they_were(spark, odd_dir):
-    before = spark.conf.getAll
-    audit.stream_run_status(spark, odd_dir)
-    assert spark.conf.getAll == before
+def test_record_checks_that_stop_in_the_middle_of_a_batch_route_each_row_once(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    def breaking_at_the_last(checked):
+        goes_on = F.assert_true(F.col("row_id") < last, "stopped").isNull()
+        return rejected_rows(checked).where(goes_on)
+
+    last = records.validate_records(spark, odd_dir).where("validation_errors LIKE 'invalid%'")
+    last = last.agg(F.max("row_id")).first()[0]
+    monkeypatch.setattr(records, "new_folder", lambda *_: str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr("reportflow.streaming.records.rejected_rows", breaking_at_the_last)
+        records.stream_record_checks(spark, odd_dir)
+    resumed = records.stream_record_checks(spark, odd_dir)
+    assert_matches_sql(resumed, odd_dir, records_sql.STREAM_RECORD_CHECKS)
+
+
+def test_a_later_batch_of_revisions_reads_none_of_the_current_records(spark, tmp_path, monkeypatch):
+    def totals_after(*arrivals):
+        write_table(tmp_path, "raw_records", arrivals)
+        return tuples(records.stream_yearly_totals(spark, str(tmp_path)))
+
+    monkeypatch.setattr(records, "new_folder", lambda *_: str(tmp_path / "output"))
+    write_table(tmp_path, "record_batches", [])
+    # An hour that the clocks of the session's zone skip.
+    then = datetime(2026, 3, 8, 2, 30, 0, 123456)
+    first = [record(n, submitted_at=then) for n in range(100)]
+    assert totals_after(*first) == [("crude_oil", 2024, 100, 100_000)]
+    files = tmp_path.glob("output/current_records/*/*.parquet")
+    stored = {path: path.read_bytes() for path in files}
+    for path in stored:
+        path.write_bytes(b"spoilt on purpose, so that reading it would fail")
+    revised = record(500, operator="Operator 1", volume_m3="0.25", submitted_at=then)
+    undated = record(501, operator="Operator 2", volume_m3="7")
+    assert totals_after(revised, undated) == [("crude_oil", 2024, 100, Decimal("99000.25"))]
+
+    for path, content in stored.items():
+        path.write_bytes(content)
+    current = KeyedTable(spark, tmp_path / "output", CURRENT_RECORDS, ["operator"]).read()
+    touched = current.where("row_id IN (1, 2, 500, 501)")
+    rows = tuples(touched, "row_id", "submitted_at", "volume_m3")
+    assert stored and sorted(rows) == [(2, then, 1000), (500, then, Decimal("0.25"))]
+
+
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_a_stream_has_its_own_settings_and_keeps_state_on_disk_by_default(
+    spark, odd_dir, tmp_path, chosen
+):
+    setting, seen = "spark.sql.streaming.stateStore.providerClass", []
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(setting, f"org.apache.spark.sql.execution.streaming.state.{chosen}")
+    before = session.conf.getAll
+
+    def handle(batch, epoch):
+        seen.append((batch.sparkSession.conf.get(setting).rpartition(".")[2], session.conf.getAll))
+
+    catch_up(stream_table(session, odd_dir, "run_events"), str(tmp_path), "probe", handle)
+    assert seen == [(chosen or "RocksDBStateStoreProvider", before)]
 
 
 def edition(doc_id, month, *data_rows, spec=OIL, **fields):
@@ -102,7 +162,7 @@ def test_a_stopped_watch_resumes_without_repeating_runs_or_issues(
     spark, tmp_path, warehouse, monkeypatch
 ):
     inbox = deliver(spark, tmp_path, edition(1, 1, ["Light", 1], ["Heavy", 1], ["Heavy", 2]))
-    for owner, method in ((RunLog, "start_numbered"), (StoredTable, "replace")):
+    for owner, method in ((RunLog, "start_numbered"), (PublisherSnapshots, "update")):
         with monkeypatch.context() as patch:
             fail_after(patch, owner, method)
             with pytest.raises(StreamingQueryException, match="stopped"):
@@ -110,3 +170,30 @@ def test_a_stopped_watch_resumes_without_repeating_runs_or_issues(
     assert tuples(watch_inbox(warehouse, inbox), "field_name") == [("LIGHT",)]
     assert tuples(warehouse.runs.read(), "run_id", "status", "rows_rejected") == [(1, "success", 2)]
     assert sorted(tuples(warehouse.issues.read(), "issue_id", "run_id")) == [(1, 1), (2, 1)]
+
+
+def test_a_new_workbook_rewrites_no_rows_of_other_publishers(spark, tmp_path, warehouse):
+    def figure_files():
+        return {str(path) for path in Path(warehouse.root).glob("snapshot_figures/*/*.parquet")}
+
+    first = edition(1, 1, ["North", 1]), edition(2, 1, ["South", 1], publisher="South Office")
+    watch_inbox(warehouse, deliver(spark, tmp_path, *first))
+    earlier = figure_files()
+    watch_inbox(warehouse, deliver(spark, tmp_path, edition(3, 2, ["North again", 1])))
+    assert tuples(spark.read.parquet(*figure_files() - earlier), "doc_id") == [(3,)]
+    snapshots = PublisherSnapshots(warehouse)
+    snapshots.compact()
+    assert sorted(tuples(snapshots.read(), "field_name")) == [("NORTH AGAIN",), ("SOUTH",)]
+
+
+def test_a_watch_takes_each_file_once_whatever_its_name_or_depth(spark, tmp_path, warehouse):
+    inbox = Inbox(spark, str(tmp_path / "in [box] 100%"))
+    for count, name in enumerate(["2025/é [final]%20.xlsx", "_late/a.xlsx"], 1):
+        path = Path(inbox.root, "crude_oil", name)
+        path.parent.mkdir(parents=True)
+        path.write_bytes(workbook(report([f"Edition {count}", 1])))
+        snapshots = watch_inbox(warehouse, inbox)
+        [(doc_id,)] = tuples(inbox.files().where(F.col("file_name") == name), "doc_id")
+        assert tuples(snapshots, "doc_id", "field_name") == [(doc_id, f"EDITION {count}")]
+    watch_inbox(warehouse, inbox)
+    assert warehouse.runs.read().count() == 2
