@@ -15,6 +15,7 @@ FEATURE_BITS = 22
 FEATURE_COUNT = 2**FEATURE_BITS
 
 _STEM_LENGTHS = range(3, 9)
+_BREVITY_WORDS = np.array([128, 256, 512, 1024, 2048])
 
 
 class Features(NamedTuple):
@@ -95,7 +96,8 @@ def style_features(texts: pa.Array) -> Features:
 def lexical_features(texts: pa.Array, only: np.ndarray | None = None) -> Features:
     """Log counts of the words in lower case, and of their beginnings, which inflections share.
 
-    With ``only``, other columns are dropped before they cost anything per word.
+    The ``brevity_columns`` are set too. With ``only``, the columns of other words are dropped
+    before they cost anything per word.
     """
     tokens = split_words(texts)
     spaced = pc.replace_substring_regex(pc.utf8_lower(tokens.vocabulary), r"[^\pL\pM\pN]+", " ")
@@ -112,7 +114,14 @@ def lexical_features(texts: pa.Array, only: np.ndarray | None = None) -> Feature
         return rows[places], columns[codes[places]]
 
     stems = (group(pc.utf8_slice_codeunits(words.vocabulary, 0, n), n) for n in _STEM_LENGTHS)
-    return Features.of(len(texts), [group(words.vocabulary, 0), *stems], log_counts=True)
+    brief, limits = np.nonzero(tokens.counts[:, None] < _BREVITY_WORDS)
+    groups = [group(words.vocabulary, 0), *stems, (brief, brevity_columns()[limits])]
+    return Features.of(len(texts), groups, log_counts=True)
+
+
+def brevity_columns() -> np.ndarray:
+    """The columns that say that a text has fewer than 128 words, fewer than 256, and so on."""
+    return _columns(_BREVITY_WORDS.astype(np.uint64), 1)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

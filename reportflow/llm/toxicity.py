@@ -9,18 +9,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportflow.llm.arrays import owners, text_chunks
 from reportflow.llm.columns import or_empty
-from reportflow.llm.features import Features, lexical_features, sigmoid
+from reportflow.llm.features import Features, brevity_columns, lexical_features, sigmoid
 from reportflow.llm.sampling import SampleBound, labelled_sample
 
 # A feature is a candidate if its G statistic reaches this, which chance does once in 1,000 times.
 _LEAST_EVIDENCE = 10.83
-_SHORT_TEXT_BYTES = 1000
 _LEAST_GAP = 1e-3
 _STEPS = 600
 _CHUNK_BYTES = 2 * 2**20
@@ -55,7 +53,7 @@ class ToxicityModel:
         """Each row's id, ``expected_severity``, median ``grade``, ``score`` and ``toxic``.
 
         ``score`` is the chance of a grade above 0, and ``toxic`` says if it reaches ``threshold``.
-        A null text is empty and scores lowest. Null and repeated ids pass through. Other columns
+        A null text is empty and has no cues. Null and repeated ids pass through. Other columns
         are ignored.
         """
         above = F.col("above")
@@ -75,8 +73,7 @@ class ToxicityModel:
         return docs.where(self.exceedance(text_col)[0] < threshold)
 
     def _totals(self, texts: pa.Array) -> np.ndarray:
-        found = lexical_features(texts, only=self.cues).restricted(self.cues)
-        return found.dot(self.weights) * _emphasis(pc.binary_length(texts).to_numpy())
+        return lexical_features(texts, only=self.cues).restricted(self.cues).dot(self.weights)
 
 
 def fit_toxicity(
@@ -97,28 +94,29 @@ def fit_toxicity(
     together. See ``labelled_sample`` for null and repeated labels. Without any toxic example, no
     text is toxic.
     """
-    features, grades, text_bytes = labelled_sample(
+    features, grades = labelled_sample(
         docs, labels, label_col, lexical_features, bound, id_col, text_col
     )
-    grades, scales = np.maximum(grades, 0), _emphasis(text_bytes)
-    cues = _candidate_cues(features, grades > 0)
+    grades = np.maximum(grades, 0)
+    # Brevity alone says nothing, but an ambiguous word is less often chance in a short text.
+    cues = np.union1d(_candidate_cues(features, grades > 0), brevity_columns())
     features = features.restricted(cues)
-    weights, thresholds = fit_cumulative_link(features, scales, len(cues), grades, penalty)
+    weights, thresholds = fit_cumulative_link(features, len(cues), grades, penalty)
     if grades.max(initial=0) == 1 and flag_grades > 1:
-        totals = (features.dot(weights) * scales)[grades > 0]
+        totals = features.dot(weights)[grades > 0]
         cuts = np.unique(np.quantile(totals, np.arange(1, flag_grades) / flag_grades))
         grades[grades > 0] += np.searchsorted(cuts, totals)
-        weights, thresholds = fit_cumulative_link(features, scales, len(cues), grades, penalty)
+        weights, thresholds = fit_cumulative_link(features, len(cues), grades, penalty)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], thresholds)
 
 
 def fit_cumulative_link(
-    features: Features, scales: np.ndarray, width: int, grades: np.ndarray, penalty: float
+    features: Features, width: int, grades: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest penalised likelihood, by projected Adam steps.
 
-    Each row of the ``width`` features is multiplied by its scale. Thresholds are fitted as the
-    first one and the positive gaps to the next, which keeps them in order.
+    There are ``width`` features. Thresholds are fitted as the first one and the positive gaps to
+    the next, which keeps them in order.
     """
     levels, rows = max(grades.max(initial=0), 1), owners(features.sizes())
     above = (np.array([(grades > k).sum() for k in range(levels)]) + 0.5) / (len(grades) + 2)
@@ -127,13 +125,13 @@ def fit_cumulative_link(
     values, mean, spread = np.maximum(start, floor), 0.0, 0.0
     for step in range(1, _STEPS + 1):
         limits = np.concatenate([[-np.inf], np.cumsum(values[width:]), [np.inf]])
-        totals = features.dot(values[:width]) * scales
+        totals = features.dot(values[:width])
         # The slopes of each row's negative log-likelihood in the limits below and above its grade.
         narrowness = 1 / np.expm1(limits[grades + 1] - limits[grades])
         lower = sigmoid(limits[grades] - totals) + narrowness
         upper = -sigmoid(totals - limits[grades + 1]) - narrowness
         by_limit = np.bincount(np.append(grades, grades + 1), np.append(lower, upper), levels + 2)
-        pull = np.bincount(features.columns, ((lower + upper) * scales)[rows], width)
+        pull = np.bincount(features.columns, (lower + upper)[rows], width)
         by_weight = penalty * (1 + 2 * values[:width]) - pull
         slope = np.concatenate([by_weight, np.cumsum(by_limit[levels:0:-1])[::-1]])
         mean, spread = 0.9 * mean + 0.1 * slope, 0.95 * spread + 0.05 * slope**2
@@ -142,11 +140,6 @@ def fit_cumulative_link(
     return values[:width], np.cumsum(values[width:])
 
 
-def _emphasis(text_bytes: np.ndarray) -> np.ndarray:
-    """Cues count up to three times in a very short text, and never less than once in a long one."""
-    return 1 + 2 * _SHORT_TEXT_BYTES / (text_bytes + _SHORT_TEXT_BYTES)
-
-
 def _candidate_cues(features: Features, is_toxic: np.ndarray) -> np.ndarray:
     """The features that are clearly commoner in toxic texts, by a likelihood-ratio test."""
     in_toxic = features.holders(is_toxic)

@@ -76,7 +76,7 @@ def test_the_ordinal_fit_recovers_the_model_that_made_the_grades():
     present = chance.random((20_000, 3)) < 0.4
     grades = np.searchsorted(thresholds, present @ weights + chance.logistic(size=len(present)))
     features = Features.of(len(present), [present.nonzero()])
-    fitted = fit_cumulative_link(features, np.ones(len(present)), 3, grades, penalty=0.0)
+    fitted = fit_cumulative_link(features, 3, grades, penalty=0.0)
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.1)
 
 
@@ -87,9 +87,9 @@ def test_the_sample_is_bounded_and_the_same_however_rows_are_dealt(spark):
     def sample(rows, bound):
         return labelled_sample(rows, known, "toxic", lexical_features, bound, "doc_id", "text")
 
-    features, marks, _ = sample(docs, SampleBound(rows=30))
+    features, marks = sample(docs, SampleBound(rows=30))
     assert marks.tolist() == [1] * 30
-    fewer, marks, _ = sample(docs.repartition(7), SampleBound(text_bytes=1000))
+    fewer, marks = sample(docs.repartition(7), SampleBound(text_bytes=1000))
     assert 5 < len(marks) < 20 and (fewer.columns == features.columns[: len(fewer.columns)]).all()
 
 
