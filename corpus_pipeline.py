@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportflow.llm.columns import or_empty
 from reportflow.llm.datasets import read_table
 from reportflow.llm.jaccard import drop_near_duplicates
 from reportflow.llm.mixing import SourceMixer
@@ -33,9 +34,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and count ``n_chars`` anew. Null texts stay as they are."""
-    masked = fit_pii(docs).redact(docs)
-    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Replace personal data by tags, and change ``n_chars`` by as much. Nulls stay as they are."""
+    stated, length = F.col("n_chars"), F.length(or_empty("text"))
+    masked = fit_pii(docs).redact(docs.withColumn("n_chars", stated - length))
+    return masked.withColumn("n_chars", stated + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
