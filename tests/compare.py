@@ -43,8 +43,8 @@ def tuples(rows, *columns):
 
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if Path(data_dir, f"{name}.parquet").exists():
+        for name in (path.stem for path in Path(data_dir).glob("*.parquet")):
+            if name in sql:
                 connection.register(name, load_table(data_dir, name))
         return connection.sql(sql).to_arrow_table()
 
