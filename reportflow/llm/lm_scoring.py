@@ -16,7 +16,11 @@ from reportflow.llm.automaton import BackoffAutomaton, NGrams, Smoothing
 from reportflow.llm.columns import id_and_text
 from reportflow.llm.corpus_counts import BLOCK_BYTES, Tally, map_with_counts
 from reportflow.llm.words import folded_words, hash_strings
+from reportflow.operators.groups import large_groups
+from reportflow.operators.joins import attach
+from reportflow.session import written
 
+_UNSALTED_REPEATS = 4
 _SCORES = (
     "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -61,11 +65,21 @@ def score_documents(
             rows, order, smoothing, fingerprint_bits, train_tokens, distinct_tokens
         )
 
-    scores = map_with_counts(texts, total_bytes, read_block, _SCORES, block_bytes)
+    scores = map_with_counts(_told_apart(texts), total_bytes, read_block, _SCORES, block_bytes)
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
     return scores.withColumn("perplexity", perplexity).withColumnRenamed("id", id_col)
 
 
+def _told_apart(texts: DataFrame) -> DataFrame:
+    """Salt the rows of much repeated ids, which might all be equal and so land in one block."""
+    repeated = large_groups(texts, ["id"], _UNSALTED_REPEATS)
+    if repeated is None:
+        return texts
+    others, hot = (attach(texts, repeated, ["id"], how) for how in ("left_anti", "left_semi"))
+    salted = written(hot.withColumn("salt", F.monotonically_increasing_id()))
+    return others.unionByName(salted, allowMissingColumns=True)
+
+
 def _training_words(batches):
     """Per chunk: its distinct training words, then one row with its sizes."""
     for chunk in text_chunks(batches):

@@ -41,6 +41,7 @@ def brute_force(rows, is_held_out, order):
 @pytest.mark.parametrize("order", [1, 3, 4])
 def test_the_automaton_gives_the_interpolated_probabilities(spark, order):
     rows = [(n, prose(n % 70, 3 * n, 60)) for n in range(90)] + awkward_rows()
+    rows += [(None, "wa we wi"), (100, "wa wa")] * 50
     docs = with_clashing_columns(documents(spark, rows))
     scores = score_documents(docs, F.col("doc_id") % 3 == 0, order, fingerprint_bits=64)
     expected = list(brute_force(rows, lambda n: n is not None and n % 3 == 0, order))

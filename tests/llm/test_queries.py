@@ -5,13 +5,11 @@ import math
 import zlib
 from collections import Counter
 
-import duckdb
 import pytest
 
 from reportflow.llm import queries, queries_sql
-from reportflow.llm.datasets import SCHEMAS
-from tests.compare import load_table, tuples
-from tests.llm.corpora import multiset, words_of
+from tests.compare import assert_matches_sql, load_table, tuples
+from tests.llm.corpora import words_of
 from tests.llm.pii_patterns import base_spans
 
 
@@ -26,13 +24,8 @@ def fold(doc_id):
 
 @pytest.mark.parametrize("name", ["archived_pages", "near_duplicate_groups"])
 def test_a_query_matches_its_sql(spark, data_dir, name):
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.register(table, load_table(data_dir, table))
-        expected = connection.sql(getattr(queries_sql, name.upper()))
-        rows = getattr(queries, name)(spark, data_dir)
-        assert rows.columns == expected.columns
-        assert multiset(rows) == Counter(expected.fetchall())
+    rows = getattr(queries, name)(spark, data_dir)
+    assert assert_matches_sql(rows, data_dir, getattr(queries_sql, name.upper())) > 0
 
 
 def test_every_embedding_gets_a_group(spark, data_dir):
