@@ -47,6 +47,13 @@ class Features(NamedTuple):
         bounds = np.searchsorted(cells, np.arange(row_count + 1) << FEATURE_BITS)
         return cls((cells & (FEATURE_COUNT - 1)).astype(np.int32), bounds)
 
+    @classmethod
+    def from_lists(cls, rows: pa.ListArray) -> "Features":
+        return cls(rows.flatten().to_numpy(), offsets(rows.value_lengths().to_numpy()))
+
+    def as_lists(self) -> pa.ListArray:
+        return pa.ListArray.from_arrays(self.bounds, self.columns.astype(np.int32))
+
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 

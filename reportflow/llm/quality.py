@@ -16,7 +16,7 @@ from reportflow.llm.arrays import text_chunks
 from reportflow.llm.columns import id_and_text
 from reportflow.llm.features import Features, sigmoid, style_features
 from reportflow.llm.logistic import fit_logistic
-from reportflow.llm.sampling import SampleBound, labelled_sample
+from reportflow.llm.sampling import SampleBound, collect_sample, labelled_sample
 
 _CALIBRATION_FOLDS = 4
 _TOLERANCE = 0.05
@@ -75,9 +75,8 @@ def fit_quality(
     ``cost`` weighs the hinge loss against the size of the weights. See ``labelled_sample`` for
     null and repeated labels. With one class all texts lean to it, and with none all score 0.5.
     """
-    features, marks = labelled_sample(
-        docs, labels, label_col, style_features, bound, id_col, text_col
-    )
+    sample = labelled_sample(docs, labels, label_col, style_features, bound, id_col, text_col)
+    features, marks = collect_sample(sample)
     is_good = marks > 0
     unseen = np.arange(len(marks)) % _CALIBRATION_FOLDS == _CALIBRATION_FOLDS - 1
     margins = _fit_hinge(features, is_good, ~unseen, cost).margins(features)[unseen]

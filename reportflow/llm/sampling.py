@@ -5,7 +5,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +40,8 @@ def labelled_sample(
     bound: SampleBound,
     id_col: str,
     text_col: str,
-) -> tuple[Features, np.ndarray]:
-    """The features and labels of a sample of whole, distinct, labelled texts.
+) -> DataFrame:
+    """The ``key``, ``label`` and ``features`` of a sample of whole, distinct, labelled texts.
 
     Null labels, null ids and labels of absent documents are ignored. A text counts once however
     often it occurs, with the highest of its labels.
@@ -63,16 +62,29 @@ def labelled_sample(
 
     def with_features(batches):
         for chunk in text_chunks(batches):
-            features = featurize(chunk["text"])
-            lists = pa.ListArray.from_arrays(features.bounds, features.columns)
-            yield pa.record_batch({"key": chunk["key"], "features": lists})
-
-    keys = F.broadcast(docs.sparkSession.createDataFrame(chosen.select(["key"])))
-    sample = texts.join(keys, "key", "left_semi").select("key", "text").dropDuplicates(["key"])
-    sample = sample.mapInArrow(with_features, "key long, features array<int>").toArrow()
-    # The order of the rows must not depend on how the tasks were cut.
-    rows = [row.values.to_numpy() for row in sample["features"]]
-    rows = [rows[place] for place in pc.index_in(chosen["key"], sample["key"]).to_pylist()]
+            features = featurize(chunk["text"]).as_lists()
+            yield chunk.select(["key", "label"]).append_column("features", features)
+
+    keys = F.broadcast(docs.sparkSession.createDataFrame(chosen.select(["key", "label"])))
+    sample = texts.drop("id").join(keys, "key").dropDuplicates(["key", "label"])
+    return sample.mapInArrow(with_features, "key long, label int, features array<int>")
+
+
+def collect_sample(
+    sample: DataFrame, only: np.ndarray | None = None
+) -> tuple[Features, np.ndarray]:
+    """A sample's features and labels, in an order that does not depend on how tasks were cut.
+
+    With ``only``, the tasks send just those columns, numbered anew from 0.
+    """
+
+    def restrict(batches):
+        for batch in batches:
+            features = Features.from_lists(batch["features"]).restricted(only).as_lists()
+            yield batch.select(["key", "label"]).append_column("features", features)
+
+    table = (sample if only is None else sample.mapInArrow(restrict, sample.schema)).toArrow()
+    order = np.argsort(table["key"].to_numpy())
+    rows = [table["features"][place].values.to_numpy() for place in order.tolist()]
     columns = np.concatenate([np.empty(0, np.int32), *rows])
-    features = Features(columns, offsets([len(row) for row in rows]))
-    return features, chosen["label"].to_numpy()
+    return Features(columns, offsets([len(row) for row in rows])), table["label"].to_numpy()[order]

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from reportflow.llm.arrays import owners, text_chunks
 from reportflow.llm.columns import or_empty
 from reportflow.llm.features import Features, brevity_columns, lexical_features, sigmoid
-from reportflow.llm.sampling import SampleBound, labelled_sample
+from reportflow.llm.sampling import SampleBound, collect_sample, labelled_sample
+from reportflow.session import written
 
 # A feature is a candidate if its G statistic reaches this, which chance does once in 1,000 times.
 _LEAST_EVIDENCE = 10.83
@@ -94,13 +95,11 @@ def fit_toxicity(
     together. See ``labelled_sample`` for null and repeated labels. Without any toxic example, no
     text is toxic.
     """
-    features, grades = labelled_sample(
-        docs, labels, label_col, lexical_features, bound, id_col, text_col
-    )
-    grades = np.maximum(grades, 0)
+    sample = labelled_sample(docs, labels, label_col, lexical_features, bound, id_col, text_col)
+    sample = written(sample.withColumn("label", F.greatest("label", F.lit(0))))
     # Brevity alone says nothing, but an ambiguous word is less often chance in a short text.
-    cues = np.union1d(_candidate_cues(features, grades > 0), brevity_columns())
-    features = features.restricted(cues)
+    cues = np.union1d(_candidate_cues(sample), brevity_columns())
+    features, grades = collect_sample(sample, only=cues)
     weights, thresholds = fit_cumulative_link(features, len(cues), grades, penalty)
     if grades.max(initial=0) == 1 and flag_grades > 1:
         totals = features.dot(weights)[grades > 0]
@@ -140,16 +139,18 @@ def fit_cumulative_link(
     return values[:width], np.cumsum(values[width:])
 
 
-def _candidate_cues(features: Features, is_toxic: np.ndarray) -> np.ndarray:
+def _candidate_cues(sample: DataFrame) -> np.ndarray:
     """The features that are clearly commoner in toxic texts, by a likelihood-ratio test."""
-    in_toxic = features.holders(is_toxic)
-    seen = np.flatnonzero(in_toxic)
-    toxic, harmless = in_toxic[seen].astype(float), features.holders(~is_toxic)[seen].astype(float)
-    all_toxic, all_harmless = is_toxic.sum(), (~is_toxic).sum()
 
-    def likelihood(hits: np.ndarray, tries: int) -> np.ndarray:
-        return sum(n * np.log(np.maximum(n, 1) / max(tries, 1)) for n in (hits, tries - hits))
+    def likelihood(hits: Column, tries: int) -> Column:
+        terms = (n * F.log(F.greatest(n, F.lit(1)) / max(tries, 1)) for n in (hits, tries - hits))
+        return sum(terms)
 
+    toxic, harmless = F.expr("count_if(label > 0)"), F.expr("count_if(label = 0)")
+    all_toxic, all_harmless = sample.agg(toxic, harmless).first()
     apart = likelihood(toxic, all_toxic) + likelihood(harmless, all_harmless)
-    evidence = 2 * (apart - likelihood(toxic + harmless, len(is_toxic)))
-    return seen[(evidence >= _LEAST_EVIDENCE) & (toxic * all_harmless > harmless * all_toxic)]
+    evidence = 2 * (apart - likelihood(toxic + harmless, all_toxic + all_harmless))
+    is_cue = (evidence >= _LEAST_EVIDENCE) & (toxic * all_harmless > harmless * all_toxic)
+    held = sample.select("label", F.explode(F.array_distinct("features")).alias("feature"))
+    cues = held.groupBy("feature").agg(is_cue.alias("is_cue")).where("is_cue")
+    return cues.toArrow()["feature"].to_numpy()

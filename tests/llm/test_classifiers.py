@@ -7,7 +7,7 @@ import pytest
 from reportflow.llm.datasets import SCHEMAS
 from reportflow.llm.features import Features, lexical_features
 from reportflow.llm.quality import fit_quality, log_count_ratios
-from reportflow.llm.sampling import SampleBound, labelled_sample
+from reportflow.llm.sampling import SampleBound, collect_sample, labelled_sample
 from reportflow.llm.toxicity import fit_cumulative_link, fit_toxicity
 from tests.compare import frame, tuples
 from tests.llm.corpora import awkward_rows, documents, multiset, prose, with_clashing_columns
@@ -85,7 +85,8 @@ def test_the_sample_is_bounded_and_the_same_however_rows_are_dealt(spark):
     known = labels(spark, [(n, 1, int(n >= 150)) for n in range(200)])
 
     def sample(rows, bound):
-        return labelled_sample(rows, known, "toxic", lexical_features, bound, "doc_id", "text")
+        drawn = labelled_sample(rows, known, "toxic", lexical_features, bound, "doc_id", "text")
+        return collect_sample(drawn)
 
     features, marks = sample(docs, SampleBound(rows=30))
     assert marks.tolist() == [1] * 30
