@@ -131,10 +131,6 @@ def brevity_columns() -> np.ndarray:
     return _columns(_BREVITY_WORDS.astype(np.uint64), 1)
 
 
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 * (1 + np.tanh(values / 2))
-
-
 def _columns(hashes: np.ndarray, kind: int) -> np.ndarray:
     """The column of each feature. Equal hashes of two kinds of feature get different ones."""
     return (chain_hash(hashes, kind) >> (64 - FEATURE_BITS)).view(np.int64)

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from reportflow.llm.features import sigmoid
+from reportflow.llm.logistic import sigmoid
 
 # A labeler's assumed accuracy counts as this many votes. It settles what the votes leave open.
 PRIOR_VOTES = 20.0

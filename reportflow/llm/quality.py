@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from reportflow.llm.arrays import text_chunks
 from reportflow.llm.columns import id_and_text
-from reportflow.llm.features import Features, sigmoid, style_features
-from reportflow.llm.logistic import fit_logistic
+from reportflow.llm.features import Features, style_features
+from reportflow.llm.logistic import fit_logistic, sigmoid
 from reportflow.llm.sampling import SampleBound, collect_sample, labelled_sample
 
 _CALIBRATION_FOLDS = 4

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from reportflow.llm.arrays import owners, text_chunks
 from reportflow.llm.columns import or_empty
-from reportflow.llm.features import Features, brevity_columns, lexical_features, sigmoid
+from reportflow.llm.features import Features, brevity_columns, lexical_features
+from reportflow.llm.logistic import sigmoid
 from reportflow.llm.sampling import SampleBound, collect_sample, labelled_sample
 from reportflow.session import written
 
