@@ -166,7 +166,7 @@ def _search(
     index = MultiIndex.fit(sample, size, threshold, settings.recall)
     cores = DenseCores.find(sample, threshold)
 
-    def survey(batches):
+    def locate(batches):
         for batch in _slices(batches):
             units = _units(batch)
             core, (rows, cells) = cores.of(units), index.traverse(units)
@@ -179,20 +179,20 @@ def _search(
 
     vectors = distinct.select("slot", "id", "copies", "vector")
     schema = f"{vectors.schema.toDDL()}, core long, home long, cells array<long>"
-    surveyed = written(vectors.mapInArrow(survey, schema))
+    located = written(vectors.mapInArrow(locate, schema))
     # One row per cell, so at most max_centroids squared.
     loads = (
-        surveyed.select("home", F.explode("cells").alias("cell"))
+        located.select("home", F.explode("cells").alias("cell"))
         .groupBy("cell")
         .agg(F.expr("count_if(cell = home) AS hosts"), F.count("*").alias("visits"))
         .where("hosts > 0")
         .toArrow()
     )
     layout = _Layout.of(loads, size, max(settings.part_values // length, 8))
-    routed = surveyed.mapInArrow(lambda batches: layout.route(batches), f"{schema}, {_ADDRESS}")
+    routed = located.mapInArrow(lambda batches: layout.route(batches), f"{schema}, {_ADDRESS}")
     parts = cut_into_parts(routed, F.col("slot")).groupBy("tile", *PARTS)
     verified = parts.applyInArrow(lambda part: _verify(part, threshold), _FINDINGS)
-    return verified.union(_links_within_cores(surveyed.where("core >= 0")))
+    return verified.union(_links_within_cores(located.where("core >= 0")))
 
 
 def _links_within_cores(members: DataFrame) -> DataFrame:
