@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reportflow.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# For writes whose completion is known in another way, which spares a call on storage.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # No result depends on any of these settings. They keep large and long-running jobs healthy.
 CONTEXT_SETTINGS = {
@@ -80,6 +82,6 @@ def written(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
     Folder(spark, folder).discard_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reportflow.errors import LoadError, load_errors
 from reportflow.schemas import Field, Table
+from reportflow.session import NO_SUCCESS_FILE
 from reportflow.sources.folders import Folder
 
 _COMPLETE = "_COMPLETE"
@@ -72,8 +73,7 @@ class StoredTable:
         try:
             self._write(rows, apart)
             for name in apart.names():
-                if name != "_SUCCESS":
-                    self.folder.move(f"{draft}/{name}", f"{version}/{name}")
+                self.folder.move(f"{draft}/{name}", f"{version}/{name}")
         finally:
             apart.discard()
         self._update_catalog()
@@ -102,7 +102,7 @@ class StoredTable:
         fields = (*self.definition.fields, *lineage)
         typed = [f"CAST(`{field.name}` AS {field.type}) AS `{field.name}`" for field in fields]
         with load_errors(self.name):
-            writer = rows.selectExpr(*typed).write
+            writer = rows.selectExpr(*typed).write.options(**NO_SUCCESS_FILE)
             writer.partitionBy(*self.definition.partition_by).parquet(version.path)
 
     def _load_target(self) -> Folder:
