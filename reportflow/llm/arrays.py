@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# How much text a task works on at once. Its arrays take some twenty times as much.
-CHUNK_BYTES = 4 * 2**20
+# How much text a task works on at once. Its arrays take some forty times as much.
+CHUNK_BYTES = 2**20
 
 
 def text_chunks(

@@ -33,6 +33,7 @@ from reportflow.session import written
 PART_SHINGLES = 500_000
 _DOCUMENT_SHINGLES = 200
 
+_BLOCK_BYTES = 4 * 2**20
 _LINK_COLUMNS = ["host", "visitor", "intersection_size", "union_size"]
 
 
@@ -73,7 +74,7 @@ class JaccardJoin:
         total_bytes = listed.agg(F.sum(F.col("bytes") + 64)).first()[0] or 0
         read_block = partial(ShingleBlock, similarity=similarity)
         self._sets = written(
-            map_with_counts(originals, total_bytes, read_block, ShingleBlock.SCHEMA)
+            map_with_counts(originals, total_bytes, read_block, ShingleBlock.SCHEMA, _BLOCK_BYTES)
         )
         measures = self._sets.select("digest", "size", F.col("id").alias("first"))
         first = F.when((F.col("size") > 0) & F.col("id").isNotNull(), F.col("first"))

@@ -82,7 +82,7 @@ def _told_apart(texts: DataFrame) -> DataFrame:
 
 def _training_words(batches):
     """Per chunk: its distinct training words, then one row with its sizes."""
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, BLOCK_BYTES):
         words = folded_words(chunk["text"].filter(pc.invert(chunk["held_out"])))
         hashes = hash_strings(words.vocabulary).view(np.int64)
         nothing = pa.nulls(len(hashes), pa.int64())

@@ -23,7 +23,6 @@ from reportflow.session import written
 _LEAST_EVIDENCE = 10.83
 _LEAST_GAP = 1e-3
 _STEPS = 600
-_CHUNK_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def weight_sums(texts: pa.Array) -> pa.Array:
-            chunks = text_chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
+            chunks = text_chunks([pa.record_batch({"text": texts})])
             return pa.array(np.concatenate([[], *(self._totals(c["text"]) for c in chunks)]))
 
         total = weight_sums(or_empty(text))
