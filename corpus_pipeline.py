@@ -22,14 +22,25 @@ from reportflow.llm.queries import MIX_MAX_REPEATS, MIX_SHARE, MIX_WEIGHTS
 from reportflow.llm.toxicity import fit_toxicity
 from reportflow.session import build_session, written
 
+# Spark's default of 64 MB is held several times per task, all of it outside the executor's heap.
+ARROW_BATCH_SETTING, ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session has chosen a size."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the labelled documents finds toxic. Null and empty texts stay."""
+    use_small_batches(spark)
     return fit_toxicity(docs, read_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies. Blank texts and null ids are in no group."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -51,6 +62,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     ``packing.assemble_sequences`` joins the result to one row per sequence.
     """
+    use_small_batches(spark)
     return pack_pieces(tokenize_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
