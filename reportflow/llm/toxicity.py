@@ -22,7 +22,7 @@ from reportflow.session import written
 # A feature is a candidate if its G statistic reaches this, which chance does once in 1,000 times.
 _LEAST_EVIDENCE = 10.83
 _LEAST_GAP = 1e-3
-_STEPS = 600
+_STEPS, _STEPS_PER_REVIEW = 600, 25
 
 
 @dataclass(frozen=True)
@@ -117,25 +117,31 @@ def fit_cumulative_link(
     There are ``width`` features. Thresholds are fitted as the first one and the positive gaps to
     the next, which keeps them in order.
     """
-    levels, rows = max(grades.max(initial=0), 1), owners(features.sizes())
+    levels, all_rows = max(grades.max(initial=0), 1), owners(features.sizes())
     above = (np.array([(grades > k).sum() for k in range(levels)]) + 0.5) / (len(grades) + 2)
     floor = np.concatenate([np.zeros(width), [-np.inf], np.full(levels - 1, _LEAST_GAP)])
     start = np.concatenate([np.zeros(width), np.diff(np.log(1 / above - 1), prepend=0)])
     values, mean, spread = np.maximum(start, floor), 0.0, 0.0
     for step in range(1, _STEPS + 1):
+        if is_review := step % _STEPS_PER_REVIEW == 1:
+            rows, columns = all_rows, features.columns
         limits = np.concatenate([[-np.inf], np.cumsum(values[width:]), [np.inf]])
-        totals = features.dot(values[:width])
+        totals = np.bincount(rows, values[columns], len(grades))
         # The slopes of each row's negative log-likelihood in the limits below and above its grade.
         narrowness = 1 / np.expm1(limits[grades + 1] - limits[grades])
         lower = sigmoid(limits[grades] - totals) + narrowness
         upper = -sigmoid(totals - limits[grades + 1]) - narrowness
         by_limit = np.bincount(np.append(grades, grades + 1), np.append(lower, upper), levels + 2)
-        pull = np.bincount(features.columns, (lower + upper)[rows], width)
+        pull = np.bincount(columns, (lower + upper)[rows], width)
         by_weight = penalty * (1 + 2 * values[:width]) - pull
         slope = np.concatenate([by_weight, np.cumsum(by_limit[levels:0:-1])[::-1]])
         mean, spread = 0.9 * mean + 0.1 * slope, 0.95 * spread + 0.05 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-3)
         values = np.maximum(values - 0.2 * (1 - step / _STEPS) * direction, floor)
+        if is_review:
+            # Most weights are 0 and want to stay there. They rest until the next review.
+            is_active = ((values > 0) | (slope < 0))[columns]
+            rows, columns = rows[is_active], columns[is_active]
     return values[:width], np.cumsum(values[width:])
 
 
