@@ -19,6 +19,13 @@ def text_chunks(
         starts = offsets(pc.binary_length(batch["text"]).to_numpy())[:-1]
         for first, end in pairwise(run_bounds(starts // max_bytes)):
             yield batch.slice(first, end - first)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker serves many tasks, and would keep their peaks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets(sizes: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.llm.arrays import offsets
+from reportflow.llm.arrays import offsets, release_memory
 
 BLOCK_BYTES = 6 * 2**20
 FAN_BITS = 8
@@ -75,6 +75,7 @@ def map_with_counts(
     hops = [_Hop(address_bits, low, high - low) for high, low in pairwise(cuts)]
 
     def ask(key, rows):
+        release_memory()
         ordered = []
         for keys, counts, bits in read_block(rows).tallies():
             unused, order = max(0, 64 - address_bits - bits), np.argsort(keys)
@@ -82,6 +83,7 @@ def map_with_counts(
         return _requests(key[0].as_py(), ordered, hops[0])
 
     def finish(rows, replies):
+        release_memory()
         block, totals = read_block(rows), []
         for kind, tally in enumerate(block.tallies()):
             totals.append(np.empty(len(tally.keys), np.int64))
