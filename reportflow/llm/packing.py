@@ -22,8 +22,8 @@ from reportflow.session import written
 
 CAPACITY = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
-# The most pieces of one length that one task ranks.
-TASK_PIECES = 100_000
+# How many tokens of one length are ranked together. A piece counts for some more than it has.
+SHARE_TOKENS, _PIECE_TOKENS = 2**21, 512
 
 _SLOT_COLUMNS = ["length", "first_rank", "end_rank", "first_sequence", "first_offset", "each"]
 
@@ -63,7 +63,7 @@ def tokenize_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, task_pieces: int = TASK_PIECES
+    pieces: DataFrame, capacity: int = CAPACITY, share_tokens: int = SHARE_TOKENS
 ) -> DataFrame:
     """Add to rows with a ``length`` their ``sequence_id`` and their ``offset`` in that sequence.
 
@@ -84,7 +84,7 @@ def pack_pieces(
 
     # A few slots per length, however many pieces there are.
     slots = F.broadcast(spark.createDataFrame(_slots(plan_patterns(counts))))
-    placed = _ranked(rows, counts, task_pieces).join(slots, "length")
+    placed = _ranked(rows, counts, share_tokens).join(slots, "length")
     return placed.where("first_rank <= rank AND rank < end_rank").selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) DIV each AS sequence_id",
@@ -134,9 +134,10 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
     return pa.table(list(columns), names=_SLOT_COLUMNS)
 
 
-def _ranked(rows: DataFrame, counts: np.ndarray, task_pieces: int) -> DataFrame:
+def _ranked(rows: DataFrame, counts: np.ndarray, share_tokens: int) -> DataFrame:
     """Add each row's ``rank`` within its length. Common lengths are ranked in salted shares."""
-    shares = F.from_json(F.lit(str((counts // task_pieces + 1).tolist())), "array<long>")
+    loads = counts * (np.arange(len(counts)) + _PIECE_TOKENS)
+    shares = F.from_json(F.lit(str((loads // share_tokens + 1).tolist())), "array<long>")
     salted = rows.withColumn("salt", F.pmod("hash", F.get(shares, F.col("length").cast("int"))))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     starts = salted.groupBy("length", "salt").count().withColumn("base", earlier)

@@ -60,7 +60,7 @@ def test_pieces_are_whole_and_fill_their_sequences_without_gaps(spark):
     rows = [(n, prose(n, n % 50)) for n in range(200)] + [(7, "a b c")] * 150
     rows += edges + awkward_rows()
     pieces = tokenize_pieces(with_clashing_columns(documents(spark, rows)), capacity=capacity)
-    placed = pack_pieces(pieces, capacity, task_pieces=40)
+    placed = pack_pieces(pieces, capacity, share_tokens=20_000)
 
     expected = Counter()
     for doc_id, text in rows:
