@@ -17,6 +17,8 @@ from reportflow.llm.columns import bind, id_and_text, indexes, or_empty
 # Cells per row of a fingerprint. Three rows of eight mostly yield a difference of a dozen.
 WIDTH = 8
 PARAGRAPH_BREAK = r"[\n\r]"
+# For texts that have lost their line breaks, in which any edit would change the only paragraph.
+SENTENCE_BREAK = r"[\n\r]|(?<=[.!?])[ \t]"
 
 _ROWS = 3
 _DIGESTS = "array<bigint>"
@@ -107,19 +109,24 @@ def difference(old: Column, new: Column) -> Column:
 
 
 def compare_versions(
-    old: DataFrame, new: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+    old: DataFrame,
+    new: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    separator: str = PARAGRAPH_BREAK,
 ) -> DataFrame:
     """What changed in each document between two snapshots. Only digests and cells are shuffled.
 
     Returns the id, ``old_fingerprint``, ``new_fingerprint`` and the fields of ``difference``. A
     null text, or a document that one side lacks, is empty. Null ids match nothing, so they are left
     out. Of several rows with one id, the one with the lowest digests counts. Other columns are
-    ignored.
+    ignored. Paragraphs end where the pattern ``separator`` matches.
     """
 
     def sketches(docs: DataFrame, name: str) -> DataFrame:
         texts = id_and_text(docs, id_col, text_col).where("id IS NOT NULL")
-        return texts.select("id", sketch("text").alias(name)).groupBy("id").agg(F.min(name))
+        sketched = texts.select("id", sketch("text", separator).alias(name))
+        return sketched.groupBy("id").agg(F.min(name))
 
     blank = sketch(F.lit(""))
     both = sketches(old, "old").join(sketches(new, "new"), "id", "full").toDF("id", "old", "new")

@@ -1,7 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reportflow.llm.fingerprints import compare_versions, fingerprint_difference, paragraph_digests
+from reportflow.llm.fingerprints import (
+    SENTENCE_BREAK,
+    compare_versions,
+    fingerprint_difference,
+    paragraph_digests,
+)
 from reportflow.session import written
 from tests.compare import tuples
 from tests.llm.corpora import documents, runs_python, with_clashing_columns
@@ -64,5 +69,12 @@ def test_stored_fingerprints_alone_yield_a_small_difference_and_admit_a_large_on
         assert row.found.complete == is_all
 
 
+def test_a_text_of_one_line_can_be_compared_by_its_sentences(spark):
+    old = documents(spark, [(1, "It rose by 1.5 metres. Why? Rain fell! It stopped.")])
+    new = documents(spark, [(1, "It rose by 1.5 metres.  Why?\nRain fell! It went on.")])
+    change = compare_versions(old, new, separator=SENTENCE_BREAK).first()
+    assert (len(change.removed), len(change.added), change.likeness) == (1, 1, 3 / 5)
+
+
 def test_empty_snapshots_have_no_changes(spark):
     assert compare_versions(documents(spark, []), documents(spark, [])).collect() == []
