@@ -1,33 +1,40 @@
 """Token ids of many texts at once."""
 
+import string
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from reportflow.llm.arrays import offsets
-from reportflow.llm.words import Words, split_words
+from reportflow.llm.words import Words, hash_strings, split_words
+
+REMEMBERED_WORDS = 600_000
 
 _IDS = pa.list_(pa.uint32())
-_WORDS_PER_CALL = 256
-_REMEMBERED_WORDS = 600_000
-_CLOSING_MARKS = r"^(\pL+)([.,;:!?]+)$"
-_PROBE = "It's  a Test,\tof 12 naïve words.\n\n(Straße) x.y ... end!"
+_WORDS_PER_CALL = 64
+_SLOTS_PER_WORD = 4
+_PROBE = f"It's  a Test,\tof 12 naïve words.\n\n(Straße) x.y ... {string.ascii_lowercase} end!"
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer does, without special tokens.
 
-    Where the tokenizer marks word ends and drops white space, a word's ids do not depend on its
-    neighbours. Each distinct word is then encoded once and remembered, which is several times
-    quicker. Any other tokenizer is handed the whole texts.
+    Where the tokenizer marks word ends, folds case and drops white space, a word's ids do not
+    depend on its neighbours. Each distinct word is then encoded once and remembered, which is
+    several times quicker. Any other tokenizer is handed the whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
+        # Words of a to z alone need no normalising, which is up to half of their cost.
+        self._bare = Tokenizer(self.tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
+        self._memory = _WordMemory(remembered_words)
         self.by_word = False
         if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
             vocabulary = self.tokenizer.get_vocab()
@@ -39,36 +46,39 @@ class TextEncoder:
         return self._word_by_word(texts) if self.by_word else self._whole(texts.to_pylist())
 
     def _whole(self, texts: list[str]) -> pa.ListArray:
-        encoded = (self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
-        return pa.array([np.array(ids, np.uint32) for ids in encoded], _IDS)
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encoded], _IDS)
 
     def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = split_words(texts.cast(pa.string()))
-        parts = split_words(pc.replace_substring_regex(words.vocabulary, _CLOSING_MARKS, r"\1 \2"))
-        return _spelled_out(words, _spelled_out(parts, self._recalled(parts.vocabulary)))
-
-    def _recalled(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. The first ones met are remembered, common words among them."""
-        places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        sources = np.full(len(words), -1)
-        sources[places[places >= 0]] = np.flatnonzero(places >= 0)
-        is_new, is_plain = sources < 0, pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-        plain, other = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
-        new = np.concatenate([plain, other])
-        sources[new] = len(self._known_words) + np.arange(len(new))
-
-        spelt = words.take(plain).to_numpy(zero_copy_only=False)
-        calls = np.array_split(spelt, len(spelt) // _WORDS_PER_CALL + 1)
-        fresh = [*map(self._plain_words, calls), self._whole(words.take(other).to_pylist())]
-        ids = pa.concat_arrays([self._known_ids, *fresh])
-        if len(self._known_words) < _REMEMBERED_WORDS:
-            self._known_words = pa.concat_arrays([self._known_words, words.take(new)])
-            self._known_ids = ids
-        return ids.take(sources)
-
-    def _plain_words(self, words: np.ndarray) -> pa.ListArray:
+        parts = _stems_and_marks(words.vocabulary)
+        return _spelled_out(words, _spelled_out(parts, self._word_ids(parts.vocabulary)))
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Those not remembered are encoded, like with like."""
+        slots = self._memory.slots(words)
+        is_known, known_ids = self._memory.recall(words, slots)
+        is_alpha = _mask(pc.utf8_is_alpha(words))
+        is_bare = _mask(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)))
+        ways = [
+            (is_bare, lambda some: self._joined(some, self._bare)),
+            (is_alpha & ~is_bare, lambda some: self._joined(some, self.tokenizer)),
+            (~is_alpha, self._whole),
+        ]
+        places, calls = [], [pa.array([], _IDS)]
+        for is_suited, encode in ways:
+            places.append(np.flatnonzero(is_suited & ~is_known))
+            spelt = words.take(places[-1]).to_numpy(zero_copy_only=False).tolist()
+            for first in range(0, len(spelt), _WORDS_PER_CALL):
+                calls.append(encode(spelt[first : first + _WORDS_PER_CALL]))
+        new, new_ids = np.concatenate(places), pa.concat_arrays(calls)
+        self._memory.remember(words.take(new), slots[new], new_ids)
+        in_order = np.argsort(np.concatenate([np.flatnonzero(is_known), new]))
+        return pa.concat_arrays([known_ids, new_ids]).take(in_order)
+
+    def _joined(self, words: list[str], tokenizer: Tokenizer) -> pa.ListArray:
         """Encode words of letters in one call, and part them at the word ends."""
-        (encoded,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        (encoded,) = tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
         ids = np.array(encoded.ids, np.uint32)
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         if len(ends) != len(words):
@@ -76,8 +86,56 @@ class TextEncoder:
         return pa.ListArray.from_arrays(np.append(0, ends), ids)
 
 
+class _WordMemory:
+    """The ids of the first words met, common words among them.
+
+    A word's hash names one slot, which belongs to the first word that asked for it. So a lookup
+    costs the same however many words are held. A word without a slot is just encoded again.
+    """
+
+    def __init__(self, capacity: int):
+        self._capacity = capacity
+        self._holders = np.full(_SLOTS_PER_WORD * capacity + 1, -1, np.int32)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+
+    def slots(self, words: pa.Array) -> np.ndarray:
+        return hash_strings(words) % len(self._holders)
+
+    def recall(self, words: pa.Array, slots: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """Which of the words are held, and the ids of those."""
+        holders = self._holders[slots]
+        held = self._words.take(pa.array(holders, mask=holders < 0))
+        is_known = _mask(pc.equal(held, words))
+        return is_known, self._ids.take(holders[is_known])
+
+    def remember(self, words: pa.Array, slots: np.ndarray, ids: pa.ListArray) -> None:
+        count = len(self._words)
+        taken = np.flatnonzero(self._holders[slots] < 0)[: self._capacity - count]
+        if len(taken):
+            self._holders[slots[taken]] = count + np.arange(len(taken))
+            self._words = pa.concat_arrays([self._words, words.take(taken)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(taken)])
+
+
+def _stems_and_marks(words: pa.StringArray) -> Words:
+    """Each word as two parts: its folded letters and its closing marks, or else itself and ''."""
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    has_stem, lengths = pc.utf8_is_alpha(stems), pc.binary_length(words).to_numpy()
+    words = pc.if_else(has_stem, pc.ascii_lower(words), words)
+    firsts = np.where(_mask(has_stem), pc.binary_length(stems).to_numpy(), lengths)
+    cuts = offsets(np.column_stack([firsts, lengths - firsts]).ravel()).astype(np.int32)
+    letters = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_buffer()
+    parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), letters)
+    encoded = parts.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.full(len(words), 2))
+
+
 def _spelled_out(words: Words, ids: pa.ListArray) -> pa.ListArray:
     """The ids of each text, from the ``ids`` of each word of its vocabulary."""
     in_order = ids.take(words.codes)
     bounds = in_order.offsets.to_numpy()[offsets(words.counts)]
     return pa.ListArray.from_arrays(bounds, in_order.values)
+
+
+def _mask(truths: pa.BooleanArray) -> np.ndarray:
+    return truths.fill_null(False).to_numpy(zero_copy_only=False)

@@ -15,12 +15,13 @@ from tests.compare import frame, tuples
 from tests.llm.corpora import awkward_rows, documents, multiset, prose, with_clashing_columns
 
 CHARACTERS = " \n\t\xa0 .,!'sİßΣé😀7ǅ́\x1c"
-FRAGMENTS = [*CHARACTERS, "word", "'ll", "<|endoftext|>", "J̌"]
+FRAGMENTS = [*CHARACTERS, *"S_$<|>", "word", "Word", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "J̌"]
 TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 
 
-def encoder_of(name):
-    return TextEncoder(Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
+def encoder_of(name, **options):
+    definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+    return TextEncoder(definition, **options)
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER_FILE, "byte_bpe_50k.json"])
@@ -37,6 +38,15 @@ def test_the_encoder_gives_the_ids_of_its_tokenizer(encoder, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+@pytest.mark.parametrize("remembered_words", [0, 3, 200])
+def test_a_full_memory_and_words_that_share_a_slot_change_no_ids(remembered_words):
+    encoder = encoder_of(TOKENIZER_FILE, remembered_words=remembered_words)
+    for seed in range(8):
+        texts = [prose(seed, 300), f"{prose(seed % 3, 40).title()}?! No. {seed}, déjà vu."]
+        expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
 @pytest.mark.parametrize("plan", [plan_patterns, best_fit])
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 9) | st.integers(1, 10**12)))
 def test_a_plan_places_every_piece_once_and_overfills_nothing(plan, counts):
