@@ -44,7 +44,8 @@ class SheetArchive:
         with_rows = stored_rows.select("doc_id").distinct().join(unfinished, "doc_id", "left_anti")
         known = materialize(listed.union(with_rows).distinct())
 
-        scan = scan_files(inbox.files(known), inbox.entries().join(known, "doc_id", "left_anti"))
+        files = inbox.unopened_files(known)
+        scan = scan_files(files, inbox.entries().join(known, "doc_id", "left_anti"))
         inventory = materialize(scan.inventory())
         new = inventory.where(F.col("status") == OK)
         rows = scan.rows.join(new, "doc_id", "left_semi")
