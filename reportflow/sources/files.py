@@ -5,14 +5,16 @@ empty files and names that start with ``_`` or a dot without a word. A delivery
 like that. The module is sent to the executors by value; its task code uses nothing else of ours.
 """
 
+import os
 import re
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ _LISTING = (
 # Decoding is slow per byte, and opening a file takes time whatever its size.
 _BYTES_PER_TASK, _FILES_PER_TASK = 16 * 2**20, 2_000
 # A Python worker holds several copies of a batch of files, and keeps that memory afterwards.
-_BYTES_PER_BATCH = 2**20
+_BYTES_PER_BATCH, _NAMES_PER_BATCH = 2**20, 1_000
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -97,8 +99,8 @@ def _list_folders(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Itera
         for folder in batch.to_pylist():
             storage, base = FileSystem.from_uri(folder["root"])
             own = storage.get_file_info(folder["path"] or base)
-            entries = [own] if own.is_file else storage.get_file_info(FileSelector(own.path))
-            rows = [
+            entries = [own] if own.is_file else _folder_entries(storage, own.path)
+            rows = (
                 {
                     **folder,
                     "path": entry.path,
@@ -109,8 +111,19 @@ def _list_folders(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Itera
                 }
                 for entry in entries
                 if own.is_file or not BOOKKEEPING.fullmatch(entry.base_name)
-            ]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            )
+            while some := list(islice(rows, _NAMES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _folder_entries(storage: FileSystem, path: str) -> Iterator[FileInfo]:
+    """What lies directly in a folder. Arrow lists it in one piece, so a mounted one is scanned."""
+    if not isinstance(storage, LocalFileSystem):
+        yield from storage.get_file_info(FileSelector(path))
+        return
+    with os.scandir(path) as children:
+        entries = (storage.get_file_info(child.path) for child in children)
+        yield from (entry for entry in entries if entry.type != FileType.NotFound)
 
 
 def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from reportflow.plans.sheet_archive import SheetArchive
 from reportflow.session import written
@@ -57,3 +58,21 @@ def test_one_python_worker_reads_and_decodes_a_file(spark, tmp_path, monkeypatch
     assert tuples(archive.rows.read().selectExpr("cells[0].text")) == [("Light",)]
     assert tuples(workbooks.scan_inbox(inbox).cells(), "text") == [("Light",)]
     assert [plan.count("MapInArrow") for plan in plans] == [1, 1]
+
+
+def test_a_large_folder_is_listed_whole_in_small_batches(tmp_path):
+    names = [f"{n:04}.xlsx" for n in range(2500)]
+    for name in [*names, "_SUCCESS"]:
+        (tmp_path / name).touch()
+    (tmp_path / "dangling.xlsx").symlink_to(tmp_path / "absent")
+    root = pa.RecordBatch.from_pylist([{"root": tmp_path.as_uri(), "path": None}])
+    batches = list(files._list_folders([root], pa.schema({"file_name": pa.string()})))
+    assert sorted(pa.Table.from_batches(batches)["file_name"].to_pylist()) == names
+    assert max(batch.num_rows for batch in batches) <= 1000
+
+
+def test_a_folder_that_is_not_mounted_is_listed_through_its_file_system(tmp_path):
+    (tmp_path / "oil").mkdir()
+    (tmp_path / "oil" / "review.xlsx").touch()
+    storage = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    assert [entry.path for entry in files._folder_entries(storage, "oil")] == ["oil/review.xlsx"]
