@@ -1,6 +1,7 @@
 """What the plans look like, where that decides whether a job holds up on a large cluster."""
 
 import re
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -95,6 +96,29 @@ def test_a_sheet_with_all_of_the_rows_stays_spread_out(spark):
     assert largest_share(tables.labels()) < 0.2 and largest_share(tables.records()) < 0.2
 
 
+@pytest.mark.parametrize("sheet_count, spec_count", [(2000, None), (500, 4)])
+def test_many_cells_get_more_tasks_than_the_session_sets(spark, settings, sheet_count, spec_count):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    ids = spark.range(sheet_count).toDF("doc_id")
+    wide = frame(spark, "sheet_rows", sheet_rows(0, report(["Light", 1, 2, *[None] * 1000])))
+    made = [(f"{n}", "crude_oil", "Table S4.1", None, 1000, None) for n in range(spec_count or 0)]
+    specs = frame(spark, "report_specs", made) if made else [OIL]
+    listed = ids.withColumn("source_name", F.lit("crude_oil"))
+    figures = locate_tables(listed, ids.crossJoin(wide.drop("doc_id")), specs).figures()
+    light = figures.where("field_name = 'LIGHT' AND volume_m3 IN (1000, 2000)")
+    assert light.count() == 4000
+    assert largest_share(figures) < 0.3
+
+
+def test_the_cells_counted_while_decoding_decide_the_tasks(spark, settings, tmp_path):
+    scan = scan_inbox(deliver(spark, tmp_path, delivery(1, report(["Light", 1, *[0] * 1000]))))
+    assert 1000 < scan.cell_count < 1020
+    settings({"spark.sql.shuffle.partitions": "1"})
+    checked = check_workbooks(replace(scan, cell_count=2_000_000), [OIL], task_rows=10_000)
+    assert checked.rdd.getNumPartitions() == 4
+    assert plan(checked).count("Exchange ") == 2
+
+
 def test_the_copies_of_a_sheet_for_many_specs_are_spread_out(spark):
     made = [(f"{n}", "crude_oil", "Table S4.1", None, 1, None) for n in range(400)]
     rows = frame(spark, "sheet_rows", sheet_rows(1, report(["Light", 1])))
