@@ -118,11 +118,16 @@ class _WordMemory:
 
 
 def _stems_and_marks(words: pa.StringArray) -> Words:
-    """Each word as two parts: its folded letters and its closing marks, or else itself and ''."""
+    """Each word as two parts: its folded letters and its closing marks, or else itself and ''.
+
+    Marks are parted only from an ASCII letter. Others, such as İ, may be normalised to end in a
+    combining mark, which the tokenizer takes together with the punctuation after it.
+    """
     stems = pc.ascii_rtrim(words, string.punctuation)
     has_stem, lengths = pc.utf8_is_alpha(stems), pc.binary_length(words).to_numpy()
     words = pc.if_else(has_stem, pc.ascii_lower(words), words)
-    firsts = np.where(_mask(has_stem), pc.binary_length(stems).to_numpy(), lengths)
+    ends_in_ascii = _mask(pc.string_is_ascii(pc.utf8_slice_codeunits(stems, -1)))
+    firsts = np.where(_mask(has_stem) & ends_in_ascii, pc.binary_length(stems).to_numpy(), lengths)
     cuts = offsets(np.column_stack([firsts, lengths - firsts]).ravel()).astype(np.int32)
     letters = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_buffer()
     parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), letters)

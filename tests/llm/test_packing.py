@@ -38,6 +38,12 @@ def test_the_encoder_gives_the_ids_of_its_tokenizer(encoder, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+@pytest.mark.parametrize("text", ["İ.", "HADİ!?", "\u095b,", "\ufb2a."])
+def test_a_letter_that_normalises_to_a_combining_mark_keeps_its_punctuation(encoder, text):
+    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(pa.array([text])).to_pylist() == [expected]
+
+
 @pytest.mark.parametrize("remembered_words", [0, 3, 200])
 def test_a_full_memory_and_words_that_share_a_slot_change_no_ids(remembered_words):
     encoder = encoder_of(TOKENIZER_FILE, remembered_words=remembered_words)
