@@ -8,6 +8,7 @@ import sys
 from collections.abc import Iterable, Iterator
 from datetime import datetime
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,7 +22,10 @@ from reportflow.schemas import VOLUME
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SERIES = ("source_name", "field_name", "operator")
+_ENTRY = ["day", "time", "row", "hundredths"]
 _UNDATED = -(2**63)
+# Shared by the results of all series. Making labels anew costs more than revising a series.
+_LABELS = {"index": pd.RangeIndex(1), "columns": pd.Index(["series", "changes"])}
 
 
 def accepted_revisions(records: DataFrame) -> DataFrame:
@@ -46,10 +50,8 @@ def accepted_revisions(records: DataFrame) -> DataFrame:
         .applyInPandasWithState(
             _revise, "series string, changes string", "held array<long>", "update", "NoTimeout"
         )
-        .select(
-            F.from_json("series", "array<string>").alias("names"),
-            F.explode(F.from_json("changes", "array<array<long>>")).alias("change"),
-        )
+        .select(F.from_json("series", "array<string>").alias("names"), "changes")
+        .select("names", F.explode(F.from_json("changes", "array<array<long>>")).alias("change"))
     )
 
     def volume(place: int):
@@ -69,29 +71,31 @@ def accepted_revisions(records: DataFrame) -> DataFrame:
 def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per series and batch, so that a much revised key is no burden on the shuffle."""
     for batch in batches:
-        entries = batch["entry"].flatten().to_numpy().reshape(-1, 4).tolist()
-        by_series: dict[str, dict[int, list[int]]] = {}
-        for entry, series in sorted(zip(entries, batch["series"].to_pylist())):
-            by_series.setdefault(series, {})[entry[0]] = entry
-        flat = pa.array(map(_flattened, by_series.values()), pa.list_(pa.int64()))
-        yield pa.record_batch({"series": pa.array(list(by_series), pa.string()), "entries": flat})
+        series = batch["series"].dictionary_encode()
+        rows = pd.DataFrame(batch["entry"].flatten().to_numpy().reshape(-1, 4), columns=_ENTRY)
+        ordered = rows.assign(series=series.indices.to_numpy()).sort_values(["series", *_ENTRY])
+        latest = ordered.drop_duplicates(["series", "day"], keep="last")
+        starts = latest["series"].searchsorted(np.arange(len(series.dictionary) + 1))
+        flat = pa.ListArray.from_arrays(4 * starts, latest[_ENTRY].to_numpy().ravel())
+        yield pa.record_batch({"series": series.dictionary, "entries": flat})
 
 
 def _revise(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState):
-    held = {entry[0]: entry for entry in _entries(state.get[0] if state.exists else [])}
+    held = {entry[0]: entry for entry in _entries(state.get[0])} if state.exists else {}
     current = dict(held)
     for rows in arrivals:
-        for flat in rows["entries"].to_numpy():
-            for entry in _entries(flat.tolist()):
-                current[entry[0]] = max(entry, current.get(entry[0], entry))
+        for _, flat in rows.to_numpy().tolist():
+            for entry in _entries(flat):
+                if entry > current.get(entry[0], []):
+                    current[entry[0]] = entry
     changes = [new + held.get(day, [])[3:] for day, new in current.items() if new != held.get(day)]
     if changes:
         state.update((_flattened(current),))
-        yield pd.DataFrame({"series": [key[0]], "changes": [str(changes)]})
+        yield pd.DataFrame(np.array([[key[0], str(changes)]], object), dtype=object, **_LABELS)
 
 
-def _entries(flat: list[int]) -> Iterator[list[int]]:
-    return (list(flat[start : start + 4]) for start in range(0, len(flat), 4))
+def _entries(flat: list[int] | np.ndarray) -> list[list[int]]:
+    return np.asarray(flat, np.int64).reshape(-1, 4).tolist()
 
 
 def _flattened(by_day: dict[int, list[int]]) -> list[int]:
