production_upsert: join the stored table once, not four times

Symptom: Merging 29 MB of input wrote 243 MB of shuffle and read 278 MB.
Evidence: Four sort-merge joins moved the table: to find new keys (read twice for the range sample), to revise rows, to list the revised ids, and to attach the actions. Revisions were also scattered by key, which compresses badly.
Fix: Find new keys in the aggregate that picks the latest revisions, shuffled by series in tasks sized by rows; large series still combine first. Read the action from the load time, and join by id only when ids or load times are ambiguous.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 660 -> 678 s, shuffle 2.84 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.55 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2582 -> 2353 s, shuffle 17.18 -> 9.59 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 5.10 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 439 -> 439 MB; with hot keys, at 1 GB of input CPU 773 -> 760 s, shuffle 3.43 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -5,7 +5,7 @@ counted first, by an aggregate that combines before its shuffle. The many small
 window, and only the few large ones take a costlier way that keeps them spread over many tasks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from reportflow.session import materialize
 
 # The most rows of one group that a task is given.
 TASK_ROWS = 20_000
+# The rows of many small groups that a task is given together.
+PARTITION_ROWS = 8 * TASK_ROWS
 
 
 def column_sums(rows: DataFrame, *values: Column) -> list[int]:
@@ -36,6 +38,31 @@ def large_groups(
     return broadcast_at_size(large, size) if (size := seen.get["bytes"]) else None
 
 
+def tasks_for(row_count: int) -> int:
+    """How many tasks rows need that compress so well that their shuffled size would mislead."""
+    return row_count // PARTITION_ROWS + 1
+
+
+def by_scope(
+    rows: DataFrame,
+    scope: Sequence[str],
+    on_small: Callable[[DataFrame], DataFrame],
+    on_large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Do work by key, where every key lies within one ``scope``, such as a batch.
+
+    Small scopes are shuffled whole, and ``on_small`` needs no shuffle of its own. Their rows repeat
+    each other's names, so they compress far better than when they are scattered by key.
+    ``on_large`` gets the rows of the other scopes, still spread out.
+    """
+    tasks = tasks_for(rows.count())
+    large = large_groups(rows, scope, TASK_ROWS)
+    if large is None:
+        return on_small(rows.repartition(tasks, *scope))
+    small = on_small(attach(rows, large, scope, "left_anti").repartition(tasks, *scope))
+    return small.unionByName(on_large(attach(rows, large, scope, "left_semi")))
+
+
 def over_small_groups(
     rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]
 ) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from reportflow.operators.joins import attach
 from reportflow.operators.reshape import locate_tables
 from reportflow.operators.validation import check_records
+from reportflow.plans import loads
 from reportflow.plans.lookups import AuditLookup, ProductionLookup
 from reportflow.plans.workbook_review import check_workbooks
-from reportflow.queries import audit, production, records, sheets
+from reportflow.queries import audit, production, records, sheets, storage
 from reportflow.schemas import OIL_PRODUCTION, RECORD_COLUMNS
 from reportflow.sources.datasets import read_table
 from reportflow.sources.workbooks import scan_inbox
@@ -153,6 +154,25 @@ def test_spark_can_split_a_hot_key_when_facts_are_attached(spark, settings):
     assert "skew=true" in plan(attach(rows, rows.groupBy("key").count(), ["key"]))
 
 
+def test_the_actions_of_an_upsert_need_no_shuffle_of_the_table(spark, data_dir):
+    text = plan(storage.production_upsert(spark, data_dir))
+    assert text.count("FileScan") == 1 and "Exchange" not in text
+
+
+def test_revisions_and_new_keys_take_one_shuffle_and_a_hot_key_combines_first(spark, monkeypatch):
+    made = [record(n, **({"operator": "Hot"} if n % 2 else {})) for n in range(400)]
+    rows, stored = frame(spark, "raw_records", made), frame(spark, "raw_records", made[:2])
+    revisions = loads.latest_revisions(rows, stored)
+    text = plan(revisions)
+    assert text.count("Exchange ") == 1 and "Join" not in text
+
+    monkeypatch.setattr("reportflow.operators.groups.TASK_ROWS", 100)
+    spread = loads.latest_revisions(rows, stored)
+    assert re.search(r"Exchange hashpartitioning\(.*production_date.*\n.*partial_max", plan(spread))
+    assert sorted(spread.collect()) == sorted(revisions.collect())
+    assert sorted(row.latest.row_id for row in spread.collect() if row.is_stored) == [0, 399]
+
+
 def test_production_lookups_prune_folders_and_push_their_filter_down(spark, data_dir, tmp_path):
     lookup = ProductionLookup(spark, tmp_path, OIL_PRODUCTION)
     lookup.write(read_table(spark, data_dir, "oil_production"))

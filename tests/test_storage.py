@@ -94,6 +94,40 @@ def test_an_upsert_stamps_only_what_it_changes_and_can_be_repeated(spark, oil):
         assert [row.action for row in sorted(merge.with_action(merged).collect())] == actions
 
 
+@pytest.mark.parametrize(
+    "stored, expected",
+    [
+        ([], [(1, 7, "inserted")]),
+        ([(1, "A", None), (2, "A", 7)], [(1, 7, "updated"), (2, 7, "kept")]),
+        ([(-2, None, 1)], [(-1, 7, "inserted"), (-2, 1, "kept")]),
+        ([(1, "A", 1), (1, "A", 1)], [(1, 7, "updated")] * 4),
+        ([(1, "A", 1), (1, "B", 1)], [(1, 1, "updated"), (1, 7, "updated")]),
+        ([(None, "A", 1)], [(None, 7, "kept")]),
+    ],
+)
+def test_an_upsert_into_odd_rows(spark, oil, stored, expected):
+    rows = [(n, "LIGHT", operator, DAY, volume) for n, operator, volume in stored]
+    oil.replace(frame(spark, "oil_production", rows))
+    merge = upsert_table(oil, intake(spark, record(1, operator="A", volume_m3="7")).loadable(), NOW)
+    for merged in (oil.read(), oil.read().drop("loaded_at")):
+        actions = tuples(merge.with_action(merged), "id", "volume_m3", "action")
+        assert sorted(actions, key=str) == expected
+
+
+def test_an_upsert_of_no_records_or_of_a_null_key(spark, oil):
+    oil.clear()
+    nameless = intake(spark, record(1)).loadable().replace("Operator 1", None)
+    for records, ids in ((nameless.limit(0), []), (nameless, [(1,)]), (nameless, [(1,), (2,)])):
+        merge = upsert_table(oil, records, NOW)
+        assert sorted(tuples(merge.with_action(oil.read()), "id")) == ids
+
+
+def test_an_upsert_of_nothing_loadable_into_an_empty_table(spark, oil):
+    oil.clear()
+    records = intake(spark, record(1, operator=None)).materialized().loadable()
+    assert upsert_table(oil, records, NOW).with_action(oil.read()).isEmpty()
+
+
 def test_sql_sees_the_current_version_and_the_defaults(spark, warehouse, oil):
     reopened = Warehouse(spark, warehouse.root, catalog_database="reopened").create()
     assert spark.table("reopened.oil_production").count() == 2
