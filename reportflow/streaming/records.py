stream_duplicate_keys: shuffle arriving records once, by batch

Symptom: Flagging duplicates in 23 MB of records wrote 152 MB of shuffle and read 71 MB.
Evidence: Counting by key wrote 70 MB, since few rows combine and scattered names compress badly. Another 81 MB went into a join with remembered keys although none could match. The arrivals were then joined back to the repeated keys.
Fix: Count copies in a window after one shuffle by batch, which makes the join back needless; large batches and hot keys stay spread out. Look up only keys in the range of remembered batches, and measure the matches before joining them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 454 -> 420 s, shuffle 2.77 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.30 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 336 -> 122 MB; at 6 GB of input CPU 2188 -> 1554 s, shuffle 16.73 -> 2.38 GB, spill 1.76 -> 0.00 GB, read 1.25 -> 2.98 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 973 -> 772 MB; with hot keys, at 1 GB of input CPU 563 -> 468 s, shuffle 2.80 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.59 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 336 -> 143 MB.

@@ -1,5 +1,6 @@
 """Checks and figures over a stream of raw records. ``batches`` is always a fixed table."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from reportflow.functions.dates import production_year
 from reportflow.functions.numbers import ratio
 from reportflow.operators.conform import conform, loadable
+from reportflow.operators.groups import by_scope, over_groups, over_small_groups
 from reportflow.operators.joins import attach, broadcast_if_small
 from reportflow.operators.validation import check_rows, is_rejected, rejected_rows, valid_rows
 from reportflow.schemas import PRODUCTION, RECORD_KEY, VOLUME, VOLUME_TOTAL, Table
@@ -110,23 +112,23 @@ def flag_duplicates(records: DataFrame, root: str) -> DataFrame:
     flagged = KeyedTable(spark, root, FLAGGED_ROWS, ["row_id"])
 
     def handle(arrivals: DataFrame, epoch: int) -> None:
-        new = materialize(
-            arrivals.groupBy(*key).agg(F.min("row_id").alias("lowest"), F.count("*").alias("new"))
+        counted = materialize(_count_copies(arrivals, key))
+        is_lowest = F.col("row_id").eqNullSafe(F.col("lowest"))
+        known = materialize(seen.before(epoch, counted.where(is_lowest)))
+        rows = attach(counted, broadcast_if_small(known), key).withColumns(
+            {
+                "anchor": F.coalesce("anchor", "lowest"),
+                "first_row_id": F.least("first_row_id", "lowest"),
+                "copy_count": F.coalesce("copy_count", F.lit(0)) + F.col("new"),
+            }
         )
-        keys = materialize(
-            attach(new, seen.before(epoch, new), key).select(
-                *key,
-                F.coalesce("anchor", "lowest").alias("anchor"),
-                F.least("first_row_id", "lowest").alias("first_row_id"),
-                (F.coalesce("copy_count", F.lit(0)) + F.col("new")).alias("copy_count"),
-            )
-        )
-        twins = keys.where(F.col("copy_count") > 1)
+        copies = materialize(rows.where(F.col("copy_count") > 1).drop(*RECORD_KEY))
+        twins = copies.where(is_lowest)
         anchors = twins.select(F.col("anchor").alias("row_id"), "batch_id", "anchor")
-        copies = attach(arrivals, broadcast_if_small(twins), key, "inner").where("row_id <> anchor")
+        others = copies.where("row_id <> anchor").select(anchors.columns)
         repeated.upsert(twins, epoch)
-        flagged.upsert(anchors.union(copies.select(anchors.columns)), epoch)
-        seen.upsert(keys, epoch)
+        flagged.upsert(anchors.union(others), epoch)
+        seen.upsert(rows.where(is_lowest), epoch)
 
     catch_up(records.select("row_id", *key), root, FLAGGED_ROWS.name, handle)
     return attach(flagged.read(), repeated.read(), ["anchor"], "inner").drop("anchor")
@@ -159,3 +161,14 @@ def track_yearly_totals(records: DataFrame, batches: DataFrame, root: str) -> Da
     taken = loadable(conform(valid_rows(check_rows(records, batches)), PRODUCTION))
     catch_up(accepted_revisions(taken), root, YEARLY_TOTALS.name, handle)
     return totals.read()
+
+
+def _count_copies(arrivals: DataFrame, key: list[str]) -> DataFrame:
+    """Add to each arrival the ``lowest`` row id of its key, and how many ``new`` rows that has."""
+    counts = {"lowest": F.min("row_id"), "new": F.count("*")}
+    return by_scope(
+        arrivals,
+        ["batch_id"],
+        partial(over_small_groups, keys=key, aggregates=counts),
+        partial(over_groups, keys=key, aggregates=counts),
+    )

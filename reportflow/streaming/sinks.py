@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -88,12 +88,17 @@ class KeyedTable:
     def before(self, epoch: int, keys: DataFrame) -> DataFrame:
         """The rows of the given distinct ``keys``, as they stood before ``epoch`` began.
 
-        The key's first column must not be null. Files outside its range in ``keys`` are skipped.
+        The key's first column must not be null. Files outside its range in ``keys`` are skipped,
+        and keys outside its range in the remaining rows are not shuffled.
         """
         leading = F.col(self.key[0])
-        in_range = leading.between(*keys.agg(F.min(leading), F.max(leading)).first())
-        earlier = self._table.read().where((F.col("epoch") < epoch) & in_range)
-        wanted = attach(earlier, keys.select(*self.key), self.key, "left_semi")
+
+        def in_range_of(rows: DataFrame) -> Column:
+            return leading.between(*rows.agg(F.min(leading), F.max(leading)).first())
+
+        earlier = self._table.read().where((F.col("epoch") < epoch) & in_range_of(keys))
+        sought = keys.where(in_range_of(earlier)).select(*self.key)
+        wanted = attach(earlier, sought, self.key, "left_semi")
         return self._newest(wanted).drop("epoch")
 
     def upsert(self, changes: DataFrame, epoch: int) -> None:

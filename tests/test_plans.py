@@ -15,9 +15,11 @@ from reportflow.plans.lookups import AuditLookup, ProductionLookup
 from reportflow.plans.workbook_review import check_workbooks
 from reportflow.queries import audit, production, records, sheets, storage
 from reportflow.schemas import OIL_PRODUCTION, RECORD_COLUMNS
+from reportflow.session import materialize
 from reportflow.sources.datasets import read_table
 from reportflow.sources.workbooks import scan_inbox
 from reportflow.specs import OIL
+from reportflow.streaming import records as streams
 from tests.builders import deliver, delivery, record, report, sheet_rows
 from tests.compare import frame
 
@@ -173,6 +175,28 @@ def test_revisions_and_new_keys_take_one_shuffle_and_a_hot_key_combines_first(sp
     assert sorted(row.latest.row_id for row in spread.collect() if row.is_stored) == [0, 399]
 
 
+def test_arriving_records_are_shuffled_once_to_flag_duplicates(spark, data_dir, monkeypatch):
+    def noting_shuffles(rows):
+        text = rows._jdf.queryExecution().executedPlan().toString()
+        shuffles.extend(re.findall(r"Exchange hashpartitioning\((.*)\)", text))
+        return materialize(rows)
+
+    shuffles, size = [], read_table(spark, data_dir, "raw_records").count()
+    monkeypatch.setattr("reportflow.operators.groups.PARTITION_ROWS", size // 3 + 1)
+    monkeypatch.setattr(streams, "materialize", noting_shuffles)
+    assert not records.stream_duplicate_keys(spark, data_dir).isEmpty()
+    assert len(shuffles) == 1 and re.fullmatch(r"batch_id#\w+, 3", shuffles[0])
+
+
+def test_the_arrivals_of_a_large_batch_and_its_hot_key_stay_spread_out(spark):
+    arrivals = spark.range(0, 60_000, 1, 8).selectExpr(
+        "id AS row_id", "1 AS batch_id", "if(id % 2 = 0, id, NULL) AS operator"
+    )
+    counted = streams._count_copies(arrivals, ["batch_id", "operator"])
+    assert counted.where("lowest = 1 AND new = 30000").count() == 30_000
+    assert largest_share(counted) < 0.1
+
+
 def test_production_lookups_prune_folders_and_push_their_filter_down(spark, data_dir, tmp_path):
     lookup = ProductionLookup(spark, tmp_path, OIL_PRODUCTION)
     lookup.write(read_table(spark, data_dir, "oil_production"))

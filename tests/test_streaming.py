@@ -82,6 +82,30 @@ def test_record_checks_that_stop_in_the_middle_of_a_batch_route_each_row_once(
     assert_matches_sql(resumed, odd_dir, records_sql.STREAM_RECORD_CHECKS)
 
 
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_duplicates_among_odd_arrivals(spark, tmp_path, monkeypatch, as_if_large):
+    def flagged_after(*arrivals):
+        write_table(tmp_path, "raw_records", arrivals)
+        return sorted(tuples(records.stream_duplicate_keys(spark, str(tmp_path))))
+
+    monkeypatch.setattr(records, "new_folder", lambda *_: str(tmp_path / "output"))
+    if as_if_large:
+        monkeypatch.setattr("reportflow.operators.groups.TASK_ROWS", 2)
+        monkeypatch.setattr("reportflow.operators.joins.BROADCAST_BYTES", 0)
+    blank = dict.fromkeys(["field_name", "operator", "production_date"])
+    assert flagged_after() == []
+    assert flagged_after(
+        *[record(3)] * 2,
+        record(4, **blank),
+        record(5, **dict.fromkeys(blank, "")),
+        record(6, batch_id=2, **blank),
+        *(record(n, batch_id=None, **blank) for n in (7, 8)),
+    ) == [(3, 1, 3, 2), (7, None, 7, 2), (8, None, 7, 2)]
+    assert flagged_after(
+        record(1, **blank), record(2, **blank), record(3), record(9, batch_id=3, **blank)
+    ) == [(1, 1, 1, 3), (2, 1, 1, 3), (3, 1, 3, 3), (4, 1, 1, 3), (7, None, 7, 2), (8, None, 7, 2)]
+
+
 def test_a_later_batch_of_revisions_reads_none_of_the_current_records(spark, tmp_path, monkeypatch):
     def totals_after(*arrivals):
         write_table(tmp_path, "raw_records", arrivals)
